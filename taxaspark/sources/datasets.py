@@ -1,5 +1,6 @@
 """The input datasets, by path or as one folder of Parquet tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,9 @@ from pyspark.sql.types import StructType
 
 from taxaspark import schemas
 from taxaspark.operators.catalog import validated_taxa
+from taxaspark.sources import vector
 from taxaspark.sources.jsonl import jsonl_scan
+from taxaspark.sources.species_files import species_file_scan
 
 TABLES = {
     "genome_catalog": schemas.CATALOG,
@@ -48,6 +51,27 @@ def read_validated(spark: SparkSession, path: str) -> DataFrame:
     return listed.withColumns({"species": F.col("scientificname"), "date_seen": F.lit(None).cast("timestamp")})
 
 
+def read_records(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Occurrence records from species files, or from a Parquet table of raw records if the path is named so."""
+    if path.rstrip("/").endswith(".parquet"):
+        return read_dataset(spark, path, schemas.RAW_OCCURRENCE)
+    return species_file_scan(spark, path, strict)
+
+
+def read_layer(spark: SparkSession, path: str, layer: str, attributes: Sequence[str] = ()) -> DataFrame:
+    """Polygons from GeoJSON lines or from a feature table. Of a table that holds several layers, ``layer`` is taken."""
+    if is_json(path):
+        return vector.read_polygons(spark, path, attributes)
+    labels = schemas.uniform(["layer", *(name.lower() for name in attributes)], schemas.TEXT)
+    schema = schemas.struct(labels, feature_id=schemas.LONG, rings=schemas.POLYGONS["rings"].dataType)
+    return read_dataset(spark, path, schema).where(F.col("layer").isNull() | (F.col("layer") == layer))
+
+
+def read_country_points(spark: SparkSession, path: str) -> DataFrame:
+    """Country label points from GeoJSON lines or from a table."""
+    return vector.read_points(spark, path) if is_json(path) else read_dataset(spark, path, schemas.COUNTRY_POINTS)
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """A folder that holds each of ``TABLES`` as ``<name>.parquet``."""
