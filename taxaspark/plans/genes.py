@@ -9,7 +9,7 @@ from taxaspark.operators.catalog import gtf_url_lookup, new_accessions
 from taxaspark.plans import JobResult
 from taxaspark.sources import gene_files
 from taxaspark.sources.jsonl import jsonl_sink
-from taxaspark.sources.tables import LOAD_ID, Table, clustered_append
+from taxaspark.sources.tables import LOAD_ID, Table, table_append
 from taxaspark.workspace import lookup_table, materialize, materialize_measured
 
 MANIFEST_NAME = "gtf_manifest.jsonl"
@@ -45,7 +45,7 @@ def run_gtf_ingest(
 
 
 def _store_genes(files: DataFrame, lines: DataFrame, table: Table, status_output: str, run_id: str) -> JobResult:
-    clustered_append(materialize(genes.gene_rows(lines)), table, run_id, CLUSTER_BY)
+    table_append(materialize(genes.gene_rows(lines)), table, run_id, CLUSTER_BY)
     statuses = files.join(genes.gtf_file_status(files, lines), "accession")
     statuses, counts = _counted_by_status(statuses, genes.SUCCESS, genes.EMPTY, genes.FAILED)
     jsonl_sink(statuses, status_output)

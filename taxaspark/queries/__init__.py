@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = ("taxonomy", "occurrences", "cleaning", "spatial", "ecology", "genes", "runs", "streams", "models")
+_MODULES = ("taxonomy", "occurrences", "cleaning", "spatial", "ecology", "genes", "runs", "streams", "models", "steps")
 
 
 def all_queries() -> dict[str, Query]:

@@ -7,7 +7,7 @@ see half a load, and a restarted job that repeats a load replaces it rather than
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,7 @@ def numbered_load(number: int) -> str:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast the fields of ``schema`` by name. A value that does not fit its type becomes null."""
-    return rows.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema))
+    return rows.selectExpr(*(f"try_cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
 
 
 @dataclass(frozen=True)
@@ -60,41 +60,34 @@ class Table:
         return numbered_load(max((int(name[len(prefix) :]) + 1 for name in names if name.startswith(prefix)), default=0))
 
 
-def _write(rows: DataFrame, table: Table, load_id: Column | str, cluster_by: Sequence[str]) -> int:
+def _check_target(spark: SparkSession, table: Table, load_id: Column | str | None) -> None:
     if not isinstance(load_id, Column) and not load_id:
         raise ValueError("Appending to a table needs a run id, so that a restart cannot double its rows.")
-    names = filesystem.child_names(rows.sparkSession, table.path)
-    if any(not name.startswith((f"{LOAD_ID}=", "_", ".")) for name in names):
+    if any(not name.startswith((f"{LOAD_ID}=", "_", ".")) for name in filesystem.child_names(spark, table.path)):
         raise ValueError(f"{table.path} is not a table of loads. Import it into a new table first.")
 
-    loaded = conform(rows.withColumn(LOAD_ID, F.lit(load_id)), schemas.struct(table.schema, load_id=schemas.TEXT))
-    is_complete = F.lit(True)
-    for field in table.schema:
-        if not field.nullable:
-            is_complete &= F.col(field.name).isNotNull()
 
-    check = Observation()
-    accepted = loaded.observe(check, F.count_if(~is_complete).alias("rejected")).where(is_complete)
-    if cluster_by:
-        # The hash lets one cluster of any size span several files.
-        ranges = accepted.repartitionByRange(*cluster_by, F.xxhash64(*table.schema.names))
-        accepted = ranges.sortWithinPartitions(LOAD_ID, *cluster_by)
-    accepted.write.partitionBy(LOAD_ID).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path)
-    if not check.get["rejected"]:
-        return 0
-    incomplete = Observation()
-    _write(loaded.where(~is_complete).observe(incomplete, F.count("*").alias("rows")), table.rejected, F.col(LOAD_ID), ())
-    return incomplete.get["rows"]
-
-
-def table_append(rows: DataFrame, table: Table, load_id: Column | str) -> int:
-    """Add rows to a table as one load, or as several if ``load_id`` is a column.
+def _replace_loads(rows: DataFrame, path: str) -> None:
+    rows.write.partitionBy(LOAD_ID).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
-    Rows that lack a required field go to ``table.rejected``; their number is returned.
-    """
-    return _write(rows, table, load_id, ())
 
+def table_append(rows: DataFrame, table: Table, load_id: Column | str, cluster_by: Sequence[str] = ()) -> int:
+    """Add rows to a table as one load, or as several if ``load_id`` is a column.
 
-def clustered_append(rows: DataFrame, table: Table, load_id: str, cluster_by: Sequence[str]) -> int:
-    """``table_append`` with files that hold sorted ranges of ``cluster_by``, so that filters on it skip most of them."""
-    return _write(rows, table, load_id, cluster_by)
+    Rows that lack a required field go to ``table.rejected``, and their number is returned. With ``cluster_by`` each
+    file holds a sorted range of those columns, so that filters on them skip most files.
+    """
+    _check_target(rows.sparkSession, table, load_id)
+    rows = conform(rows.withColumn(LOAD_ID, F.lit(load_id)), schemas.struct(table.schema, load_id=schemas.TEXT))
+    n_rejected = 0
+    if required := [field.name for field in table.schema if not field.nullable]:
+        incomplete = rows.where(" OR ".join(f"`{name}` IS NULL" for name in required))
+        if n_rejected := incomplete.count():
+            _replace_loads(incomplete, table.rejected.path)
+        rows = rows.dropna(subset=required)
+    if cluster_by:
+        # The hash lets a cluster of any size span several files.
+        ranges = rows.repartitionByRange(*cluster_by, F.xxhash64(*table.schema.names))
+        rows = ranges.sortWithinPartitions(LOAD_ID, *cluster_by)
+    _replace_loads(rows, table.path)
+    return n_rejected
