@@ -43,14 +43,21 @@ def signed_area(ring: Column) -> Column:
     return doubled / 2
 
 
+def ends(line: Column) -> tuple[Column, Column, Column, Column]:
+    """``x1``, ``y1``, ``x2`` and ``y2`` of an edge."""
+    return line["x1"], line["y1"], line["x2"], line["y2"]
+
+
 def lon_at(line: Column, lat: Column) -> Column:
     """Where the line through an edge meets a latitude; null for a level edge."""
-    return line.x1 + (line.x2 - line.x1) * F.try_divide(lat - line.y1, line.y2 - line.y1)
+    x1, y1, x2, y2 = ends(line)
+    return x1 + (x2 - x1) * F.try_divide(lat - y1, y2 - y1)
 
 
 def side_of(line: Column, lon: Column, lat: Column) -> Column:
     """Positive for a point left of a directed edge, negative on its right, zero on its line."""
-    return (line.x2 - line.x1) * (lat - line.y1) - (line.y2 - line.y1) * (lon - line.x1)
+    x1, y1, x2, y2 = ends(line)
+    return (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1)
 
 
 def encloses(edges: Column, lon: Column, lat: Column) -> Column:
@@ -59,12 +66,13 @@ def encloses(edges: Column, lon: Column, lat: Column) -> Column:
     It is when a ray to the east crosses an odd number of edges and the point lies on none.
     """
 
-    def step(inside: Column, e: Column) -> Column:
-        side = side_of(e, lon, lat)
+    def step(inside: Column, line: Column) -> Column:
+        x1, y1, x2, y2 = ends(line)
+        side = side_of(line, lon, lat)
         return (
-            F.when((e.y1 - lat) * (e.y2 - lat) > 0, inside)
-            .when((side == 0) & ((e.x1 - lon) * (e.x2 - lon) <= 0), None)
-            .when(((e.y1 > lat) != (e.y2 > lat)) & ((side > 0) == (e.y2 > e.y1)), ~inside)
+            F.when((y1 - lat) * (y2 - lat) > 0, inside)
+            .when((side == 0) & ((x1 - lon) * (x2 - lon) <= 0), None)
+            .when(((y1 > lat) != (y2 > lat)) & ((side > 0) == (y2 > y1)), ~inside)
             .otherwise(inside)
         )
 

@@ -10,10 +10,14 @@ import json
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from taxaspark.functions.numbers import lenient_double, lenient_long
-from taxaspark.schemas import json_spelling
+from taxaspark.schemas import DOUBLE, LONG, TEXT, json_spelling, struct
+
+_NUMBER_READERS = {LONG: lenient_long, DOUBLE: lenient_double}
+# A raw control character is valid neither inside nor outside a JSON string.
+_NEVER_JSON = "\x01"
 
 
 def json_object(line: Column) -> Column:
@@ -22,7 +26,8 @@ def json_object(line: Column) -> Column:
     checksum = F.xxhash64(line)
     pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), checksum.cast("string"), F.lit("]")))
     complete = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "long") == checksum)
-    return F.when(line.rlike(r"\A\s*\{"), F.try_variant_get(F.get(complete, 0), "$[0]", "variant"))
+    is_object = F.ltrim(line, F.lit(" \t\r\n")).startswith("{")
+    return F.when(is_object, F.try_variant_get(F.get(complete, 0), "$[0]", "variant"))
 
 
 def has_key(record: Column, key: str) -> Column:
@@ -45,26 +50,46 @@ def string_value(record: Column, key: str) -> Column:
     return F.when(value_type(record, key) == "STRING", text_value(record, key))
 
 
-def typed_values(record: Column, schema: StructType) -> dict[str, Column]:
-    """The fields of ``schema`` taken from an object. Numbers may be quoted; what does not fit its type is null."""
+def file_schema(schema: StructType) -> StructType:
+    """How to parse JSON objects of ``schema``. Top-level numbers are taken as text, since writers may quote them."""
+    return struct(**{f.name: TEXT if f.dataType in _NUMBER_READERS else f.dataType for f in json_spelling(schema)})
+
+
+def parsed_as(record: Column, schema: StructType) -> Column:
+    """An object as a struct of ``file_schema(schema)``; a value that does not fit its type is null."""
+    return F.try_variant_get(record, "$", file_schema(schema).simpleString())
+
+
+def declared_values(schema: StructType, parent: str | None = None) -> dict[str, Column]:
+    """The fields of ``schema`` from columns, or from the fields of ``parent``, that follow its ``file_schema``."""
     values = {}
     for field, spelt in zip(schema, json_spelling(schema)):
-        if isinstance(field.dataType, DoubleType):
-            values[field.name] = lenient_double(text_value(record, spelt.name))
-        elif isinstance(field.dataType, LongType):
-            values[field.name] = lenient_long(text_value(record, spelt.name))
+        source = f"{parent}.`{spelt.name}`" if parent else f"`{spelt.name}`"
+        if read_number := _NUMBER_READERS.get(field.dataType):
+            values[field.name] = read_number(F.expr(source))
         else:
-            value = F.try_variant_get(record, f"$.{spelt.name}", spelt.dataType.simpleString())
-            values[field.name] = value.cast(field.dataType)
+            values[field.name] = F.expr(f"CAST({source} AS {field.dataType.simpleString()})")
     return values
 
 
 def requoted(line: Column) -> Column:
-    """Python dict text as JSON when only the kind of quotes can differ between the two, else null."""
-    return F.when(~line.rlike(r'["\\]|null|true|false'), F.replace(line, F.lit("'"), F.lit('"')))
+    """Python dict text as JSON when the two can differ only in their quotes; any other line unchanged.
+
+    Between double-quoted strings, single quotes that pair up can only be the ends of other strings.
+    """
+
+    def requote(piece: Column, position: Column) -> Column:
+        n_quotes = F.octet_length(piece) - F.octet_length(F.replace(piece, F.lit("'"), F.lit("")))
+        swapped = F.when(n_quotes % 2 == 0, F.replace(piece, F.lit("'"), F.lit('"'))).otherwise(_NEVER_JSON)
+        return F.when(position % 2 == 0, swapped).otherwise(piece)
+
+    is_plain = line.startswith("{'")
+    for marker in ("\\", "null", "true", "false"):
+        is_plain &= ~line.contains(marker)
+    return F.when(is_plain, F.array_join(F.transform(F.split(line, '"'), requote), '"')).otherwise(line)
 
 
-@F.arrow_udf(StringType())
+@F.arrow_udf(TEXT)
 def python_literal_as_json(lines: pa.Array) -> pa.Array:
     """Python literals as JSON text, null where a line is none. Nothing in a line is ever executed."""
 

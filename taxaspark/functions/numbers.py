@@ -29,13 +29,13 @@ def decimal_value(text: Column) -> Column:
 
 def lenient_double(text: Column) -> Column:
     """The finite number that a text spells, else null."""
-    return finite(decimal_value(text))
+    return F.nullif(F.nullif(decimal_value(text), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def lenient_long(text: Column) -> Column:
     """The whole number that a text spells, else null: ``12``, ``12.0`` and ``1.2e1`` all give 12."""
     exact = F.when(text.rlike(_DECIMAL), text.try_cast("decimal(38,18)"))
-    return F.when(exact % 1 == 0, exact.try_cast("long"))
+    return F.when(text.rlike(r"\A[0-9]++\z"), text.try_cast("long")).when(exact % 1 == 0, exact.try_cast("long"))
 
 
 def round_half_even(value: Column, decimals: int = 2) -> Column:

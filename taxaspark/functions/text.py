@@ -16,6 +16,14 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def single_spaced(text: Column) -> Column:
+    """Turn every run of white space into one space. Most text has nothing to turn and is spared the slow pattern."""
+    is_plain = F.octet_length(text) == F.length(text)
+    for gap in ["  ", *(space for space in WHITE_SPACE if space < " ")]:
+        is_plain &= ~text.contains(gap)
+    return F.when(is_plain, text).otherwise(F.regexp_replace(text, f"[{SPACE_CLASS}]+", " "))
+
+
 def is_filled(text: Column) -> Column:
     """True for text that is neither null nor empty; never null."""
     return text.isNotNull() & (text != "")

@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from taxaspark.models.scaling import Scaling, complete_rows
+from taxaspark.operators.relational import computed_once, small_table
 from taxaspark.schemas import CLIMATE_VARIABLES, DOUBLE, LONG, TEXT, struct
 from taxaspark.workspace import lookup_table, materialize_measured
 
@@ -41,9 +40,9 @@ def fit_components(
         for number in range(1, n_components + 1):
             axis, share = eigenvectors[:, -number], eigenvalues[-number] / len(eigenvalues)
             axis = axis * np.sign(axis[np.abs(axis).argmax()])
-            axes += [dict(zip(AXES.names, (number, name, loading, share))) for name, loading in zip(used.moments, axis)]
+            axes += [(number, name, loading, share) for name, loading in zip(used.moments, axis)]
     scaling.save(spark, f"{folder}/scaling")
-    spark.createDataFrame(pa.Table.from_pylist(axes, to_arrow_schema(AXES)), AXES).write.parquet(f"{folder}/axes")
+    small_table(spark, AXES, axes).write.parquet(f"{folder}/axes")
     return spark.read.schema(AXES).parquet(f"{folder}/axes")
 
 
@@ -58,7 +57,7 @@ def project(climate: DataFrame, folder: str) -> DataFrame:
 
 
 def _with_features(cells: DataFrame, scaling: Scaling) -> DataFrame:
-    scaled = complete_rows(cells, list(scaling.moments)).withColumn("scaled", scaling.vector())
+    scaled = computed_once(complete_rows(cells, list(scaling.moments)), scaled=scaling.vector())
     return scaled.withColumn("features", array_to_vector("scaled"))
 
 

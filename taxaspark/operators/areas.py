@@ -16,8 +16,6 @@ from taxaspark.operators.relational import computed_once
 from taxaspark.operators.tiles import TILE, edges_by_tile, points_in_polygons, polygon_edges, polygon_tiles
 from taxaspark.workspace import lookup_table, materialize
 
-BAND_DEGREES = 0.25
-
 # Area per square degree as a function of latitude.
 Density = Callable[[Column], Column]
 
@@ -47,13 +45,14 @@ def edge_pieces(edges: Column) -> Column:
     )
 
 
-def pieces_by_band(edges: DataFrame, name: str) -> DataFrame:
+def pieces_by_band(edges: DataFrame, name: str, band_degrees: float) -> DataFrame:
     """Replace ``edge`` with its piece ``name`` in every ``band`` of latitude that it crosses."""
     line, band = F.col("edge"), F.col("band")
     south, north = F.least(line.y1, line.y2), F.greatest(line.y1, line.y2)
-    bands = F.sequence(F.floor(south / BAND_DEGREES), F.ceil(north / BAND_DEGREES) - 1)
-    piece = _as_piece(line, F.greatest(south, band * BAND_DEGREES), F.least(north, (band + 1) * BAND_DEGREES))
-    return computed_once(edges.where(~_is_level(line)).withColumn("band", F.explode(bands)), **{name: piece}).drop("edge")
+    bands = F.sequence(F.floor(south / band_degrees), F.ceil(north / band_degrees) - 1)
+    piece = _as_piece(line, F.greatest(south, band * band_degrees), F.least(north, (band + 1) * band_degrees))
+    crossings = edges.where(~_is_level(line)).withColumn("band", F.explode(bands))
+    return computed_once(crossings, **{name: piece}).drop("edge")
 
 
 def _weighted_trapezoid(south: Column, north: Column, south_width: Column, north_width: Column, density: Density):
@@ -133,7 +132,6 @@ def union_edges(polygons: DataFrame) -> DataFrame:
     # The outside of a northward edge lies to its east.
     probes = parts.withColumn("outward", F.explode(F.lit([-1, 1])))
     lon = (line.x1 + line.x2) / 2 + F.col("outward") * F.signum(line.y2 - line.y1) * _NUDGE_DEGREES
-    covering = points_in_polygons(probes, tiles, lon, (line.y1 + line.y2) / 2)
-    owner, feature = F.col("owner"), F.col("feature_id")
-    hidden = covering.where((feature < owner) | ((feature > owner) & (F.col("outward") == 1)))
+    could_hide = F.expr("feature_id < owner OR (feature_id > owner AND outward = 1)")
+    hidden = points_in_polygons(probes, tiles, lon, (line.y1 + line.y2) / 2, could_hide)
     return parts.join(hidden.select("owner", "edge"), ["owner", "edge"], "left_anti").select("edge")

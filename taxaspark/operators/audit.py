@@ -4,7 +4,7 @@ Every function takes ``lines``, a table of ``file_path``, ``line_no`` and ``line
 row without text. All runs are handled at once and never affect each other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark import layout
@@ -23,18 +23,21 @@ STAGES = {"download": ("expected", "raw"), "cleaning": ("raw", "cleaned"), "spat
 ALL_STAGES = "all"
 
 _EVIDENCE = ("expected", "raw", "cleaned", "summarized", "dead")
-_RUN_FILE = r"(?s)\Aruns/window_start=([^/]*)/run_ts=([^/]*)/(.*)"
-_SPECIES_FILE = r"\Aoccurrences/(raw|cleaned)/occ_([^/]*)\.jsonl\z"
 
 
-def _matching(rows: DataFrame, source: str, pattern: str, *groups: str) -> DataFrame:
-    captured = {name: F.regexp_extract(source, pattern, number) for number, name in enumerate(groups, 1)}
-    return rows.where(F.col(source).rlike(pattern)).withColumns(captured)
+def _between(rows: DataFrame, source: Column, prefix: str, suffix: str, name: str) -> DataFrame:
+    """Keep the rows whose ``source`` has a prefix and a suffix, and add what stands between them as ``name``."""
+    inner = F.substr(source, F.lit(len(prefix) + 1), F.length(source) - len(prefix + suffix))
+    return rows.where(source.startswith(prefix) & source.endswith(suffix)).withColumn(name, inner)
 
 
 def run_lines(lines: DataFrame) -> DataFrame:
-    """The lines that belong to a run, with the run and the file's place in it as ``artifact``."""
-    return _matching(lines, "file_path", _RUN_FILE, *RUN, "artifact")
+    """The lines under ``runs/window_start=<W>/run_ts=<T>/``, with the run and the rest of the path as ``artifact``."""
+    rows = computed_once(lines, folders=F.split("file_path", "/", 4))
+    rows = rows.where("size(folders) = 4 AND get(folders, 0) = 'runs'")
+    for position, name in enumerate(RUN, 1):
+        rows = _between(rows, F.get("folders", position), f"{name}=", "", name)
+    return rows.withColumn("artifact", F.get("folders", 3)).drop("folders")
 
 
 def artifact_lines(lines: DataFrame, artifact: str) -> DataFrame:
@@ -43,8 +46,10 @@ def artifact_lines(lines: DataFrame, artifact: str) -> DataFrame:
 
 
 def species_file_lines(lines: DataFrame) -> DataFrame:
-    """The lines of raw and cleaned species files, with ``stage`` and ``species_key``."""
-    return _matching(run_lines(lines), "artifact", _SPECIES_FILE, "stage", "species_key")
+    """The lines of a run's ``occurrences/<stage>/occ_<species_key>.jsonl``, where the stage is raw or cleaned."""
+    rows = computed_once(run_lines(lines), folders=F.split("artifact", "/")).withColumn("stage", F.get("folders", 1))
+    rows = rows.where("size(folders) = 3 AND get(folders, 0) = 'occurrences' AND stage IN ('raw', 'cleaned')")
+    return _between(rows, F.get("folders", 2), "occ_", ".jsonl", "species_key").drop("folders")
 
 
 def _records(lines: DataFrame, artifact: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark.functions.geodesy import SPHERE_RADIUS_M, haversine_m, on_globe
-from taxaspark.functions.geometry import point
+from taxaspark.functions.geometry import encloses, point
 from taxaspark.functions.numbers import decimal_value, finite
-from taxaspark.operators.relational import computed_once, first_rows
-from taxaspark.operators.tiles import TILE, coverage_mask, tile_of, tiles_of_box, with_covered, wrapped_boxes
+from taxaspark.operators.relational import computed_once, first_rows, union_all
+from taxaspark.operators.tiles import TILE, polygon_tiles, tile_of, tiles_of_box, wrapped_boxes
 from taxaspark.schemas import LATITUDE, LONGITUDE, SITE, UNCERTAINTY
 from taxaspark.workspace import lookup_table, materialize
 
@@ -39,20 +39,24 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """Thresholds together with the map lookups they need. Build it once and use it for any number of batches."""
+    """Thresholds together with the map lookup they need. Build it once and use it for any number of batches."""
 
-    land: DataFrame
-    centroids: DataFrame
+    tiles: DataFrame
     thresholds: Thresholds
 
     @classmethod
     def build(cls, land: DataFrame, country_points: DataFrame, thresholds: Thresholds = Thresholds()):
-        """Index land polygons and country label points by map tile."""
-        return cls(coverage_mask(land), centroid_tiles(country_points, thresholds.max_centroid_distance), thresholds)
+        """Gather, in one row per map tile, its ``pieces`` of land and the ``centroids`` that may be near it."""
+        centroids = _centroid_tiles(country_points, thresholds.max_centroid_distance)
+        tiles = (
+            union_all(polygon_tiles(land), centroids)
+            .groupBy(*TILE)
+            .agg(F.collect_list("edges").alias("pieces"), F.collect_set("centroid").alias("centroids"))
+        )
+        return cls(lookup_table(tiles), thresholds)
 
 
-def centroid_tiles(country_points: DataFrame, distance_m: float) -> DataFrame:
-    """A lookup from each tile to the country points that may lie within ``distance_m`` of it."""
+def _centroid_tiles(country_points: DataFrame, distance_m: float) -> DataFrame:
     lat, lon = F.col("lat"), F.col("lon")
     reach = math.degrees(distance_m / SPHERE_RADIUS_M) + 1e-9
     polemost = F.least(F.abs(lat) + reach, F.lit(90.0))
@@ -60,8 +64,7 @@ def centroid_tiles(country_points: DataFrame, distance_m: float) -> DataFrame:
     boxes = country_points.withColumns(
         {"south": lat - reach, "north": lat + reach, "west": lon - width, "east": lon + width}
     )
-    reached = tiles_of_box(wrapped_boxes(boxes))
-    return lookup_table(reached.groupBy(*TILE).agg(F.collect_set(point(lon, lat)).alias("centroids")))
+    return tiles_of_box(wrapped_boxes(boxes)).select(*TILE, point(lon, lat).alias("centroid"))
 
 
 def parse_site(raw: DataFrame) -> DataFrame:
@@ -78,16 +81,17 @@ def _at_origin() -> Column:
     return (F.col(LATITUDE) == 0) & (F.col(LONGITUDE) == 0)
 
 
-def _with_land(records: DataFrame, rules: CleaningRules) -> DataFrame:
-    return with_covered(records, rules.land, F.col(LONGITUDE), F.col(LATITUDE), "is_on_land")
-
-
-def _with_centroid(records: DataFrame, rules: CleaningRules) -> DataFrame:
+def _with_map_tests(records: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Add ``is_on_land`` and ``is_at_centroid``. A tile has one row in the lookup, so no record is lost or doubled."""
     lat, lon = F.col(LATITUDE), F.col(LONGITUDE)
     limit = rules.thresholds.max_centroid_distance
-    near = F.exists("centroids", lambda centroid: haversine_m(lat, lon, centroid.lat, centroid.lon) <= limit)
-    candidates = records.withColumns(tile_of(lon, lat)).join(rules.centroids, TILE, "left")
-    return candidates.select(*records.columns, near.eqNullSafe(True).alias("is_at_centroid"))
+    ashore = F.exists("pieces", lambda edges: encloses(edges, lon, lat))
+    central = F.exists("centroids", lambda centroid: haversine_m(lat, lon, centroid.lat, centroid.lon) <= limit)
+    return (
+        records.withColumns(tile_of(lon, lat))
+        .join(rules.tiles, TILE, "left")
+        .withColumns({"is_on_land": ashore.eqNullSafe(True), "is_at_centroid": central.eqNullSafe(True)})
+    )
 
 
 def drop_zero_coords(records: DataFrame) -> DataFrame:
@@ -107,24 +111,18 @@ def uncertainty_band(records: DataFrame, thresholds: Thresholds = Thresholds())
 
 def on_land(records: DataFrame, rules: CleaningRules) -> DataFrame:
     """Keep records strictly inside a land polygon; coastlines and lakes are outside."""
-    return _with_land(records, rules).where("is_on_land").drop("is_on_land")
+    return _with_map_tests(records, rules).where("is_on_land").select(*records.columns)
 
 
 def away_from_centroids(records: DataFrame, rules: CleaningRules) -> DataFrame:
     """Drop records near a country's label point, where records that name only the country tend to be put."""
-    return _with_centroid(records, rules).where(~F.col("is_at_centroid")).drop("is_at_centroid")
+    return _with_map_tests(records, rules).where("NOT is_at_centroid").select(*records.columns)
 
 
 def passing_records(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """The raw records that pass all five rules, with their three numbers parsed. Also works on a stream."""
-    return (
-        parse_site(raw)
-        .transform(drop_zero_coords)
-        .transform(drop_invalid_coords)
-        .transform(uncertainty_band, rules.thresholds)
-        .transform(on_land, rules)
-        .transform(away_from_centroids, rules)
-    )
+    plausible = uncertainty_band(drop_invalid_coords(drop_zero_coords(parse_site(raw))), rules.thresholds)
+    return _with_map_tests(plausible, rules).where("is_on_land AND NOT is_at_centroid").select(*raw.columns)
 
 
 def preference() -> list[Column]:
@@ -153,7 +151,7 @@ def with_fault(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         F.col("is_at_centroid"),
     ]
     fault = F.coalesce(*(F.when(failed, name) for name, failed in zip(FAULTS, failures, strict=True)))
-    return _with_centroid(_with_land(parse_site(raw), rules), rules).select(*raw.columns, fault.alias("fault"))
+    return _with_map_tests(parse_site(raw), rules).select(*raw.columns, fault.alias("fault"))
 
 
 def with_verdict(raw: DataFrame, rules: CleaningRules) -> DataFrame:

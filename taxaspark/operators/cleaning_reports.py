@@ -11,6 +11,7 @@ from taxaspark.functions.json_values import json_object
 from taxaspark.functions.names import species_from_key
 from taxaspark.functions.numbers import percent, total
 from taxaspark.operators.cleaning import FAULTS, PLACE, CleaningRules, passing_records, with_fault
+from taxaspark.operators.relational import widen
 from taxaspark.schemas import LATITUDE, LONGITUDE, UNCERTAINTY
 
 MIN_RANGE_POINTS = 3
@@ -100,7 +101,7 @@ def retention_summary(lines: DataFrame) -> DataFrame:
     has a raw record or a cleaned file, even an empty one.
     """
     is_record = json_object(F.col("line_text")).isNotNull()
-    files = lines.groupBy("species_key", "stage").agg(F.count_if(is_record).alias("n_records"))
+    files = widen(lines).groupBy("species_key", "stage").agg(F.count_if(is_record).alias("n_records"))
     is_cleaned = F.col("stage") == "cleaned"
     species = files.groupBy("species_key").agg(
         total(F.when(~is_cleaned, F.col("n_records"))).alias("total_records"),

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark.functions.numbers import total
-from taxaspark.functions.text import SPACE_CLASS, is_filled, strip
-from taxaspark.operators.relational import as_rows, computed_once, first_rows, union_all
+from taxaspark.functions.text import is_filled, single_spaced, strip
+from taxaspark.operators.relational import as_rows, computed_once, first_rows, union_all, widen
 from taxaspark.schemas import GENE_ATTRIBUTES
 from taxaspark.workspace import lookup_table, materialize
 
@@ -15,10 +15,6 @@ PROTEIN_CODING = "protein_coding"
 _FIELD_COUNT = 9
 _TYPE_FIELD, _START_FIELD, _END_FIELD, _ATTRIBUTE_FIELD = 2, 3, 4, 8
 
-# An attribute counts when exactly two words stand between its semicolons, so a value with a space in it is lost.
-_GAP, _WORD = f"[{SPACE_CLASS}]", f"[^;{SPACE_CLASS}]++"
-_ATTRIBUTE = rf";{_GAP}*+({_WORD}){_GAP}++({_WORD}){_GAP}*+(?=;|\z)"
-
 # Record type -> the attribute that identifies a feature of that type, and the name of its count.
 _COUNTED_FEATURES = {
     "gene": ("gene_id", "n_genes"),
@@ -29,8 +25,10 @@ _COUNTED_FEATURES = {
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    fields = F.split(strip(F.col("line_text")), "\t", _FIELD_COUNT + 1)
-    return computed_once(lines, fields=fields).drop("line_text")
+    line = F.col("line_text")
+    # Nearly all lines run from a sequence name to a semicolon, and need no stripping.
+    stripped = F.when(line.endswith(";") & F.ascii(line).between(ord("!"), ord("~")), line).otherwise(strip(line))
+    return computed_once(widen(lines), fields=F.split(stripped, "\t", _FIELD_COUNT + 1)).drop("line_text")
 
 
 def _is_feature() -> Column:
@@ -54,16 +52,18 @@ def gtf_features(lines: DataFrame) -> DataFrame:
 
 
 def gtf_attributes(features: DataFrame) -> DataFrame:
-    """Replace ``attributes`` with one column per known key, without quotes. Of a repeated key the last value wins."""
-    text = F.concat(F.lit(";"), "attributes")
-    keys, values = (F.reverse(F.regexp_extract_all(text, F.lit(_ATTRIBUTE), group)) for group in (1, 2))
-
-    def value_of(key: str) -> Column:
-        index = F.array_position("keys", key).cast("int") - 1
-        return F.replace(F.get("values", index), F.lit('"'), F.lit("")).alias(key)
+    """Replace ``attributes`` with one column per known key, without quotes. Of a repeated key the last value wins.
 
-    kept = features.drop("attributes").columns
-    return computed_once(features, keys=keys, values=values).select(*kept, *map(value_of, GENE_ATTRIBUTES))
+    An item counts when exactly two words stand between its semicolons, so a value with a space in it is lost.
+    """
+    items = F.reverse(F.split(single_spaced(F.col("attributes")), ";"))
+    keys = F.expr("transform(items, item -> if(substring_index(item, ' ', 2) = item, left(item, instr(item, ' ')), NULL))")
+    values = [
+        f"""replace(substr(get(items, int(array_position(keys, '{key} ')) - 1), {len(key) + 2}), '"', '') AS {key}"""
+        for key in GENE_ATTRIBUTES
+    ]
+    itemized = computed_once(features, items=F.transform(items, lambda item: F.trim(item)))
+    return computed_once(itemized, keys=keys).selectExpr(*features.drop("attributes").columns, *values)
 
 
 def gene_rows(lines: DataFrame, record_type: str | None = None) -> DataFrame:

@@ -4,54 +4,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark.functions.json_values import (
+    declared_values,
     has_key,
     json_object,
+    parsed_as,
     python_literal_as_json,
     requoted,
     string_value,
     text_value,
-    typed_values,
     value_type,
 )
-from taxaspark.operators.relational import computed_once
+from taxaspark.operators.relational import computed_once, widen
 from taxaspark.schemas import OCCURRENCE, SUMMARY
 
 
 def normalize_legacy_columns(record: Column) -> dict[str, Column]:
-    """The fields of an occurrence. The old key ``licence`` is used only when ``license`` is absent, not when null."""
-    values = typed_values(record, OCCURRENCE)
-    values["license"] = F.when(has_key(record, "license"), values["license"]).otherwise(text_value(record, "licence"))
-    return values
+    """Today's spelling of old keys. ``licence`` stands in only when ``license`` is absent, not when it is null."""
+    license_text = F.when(has_key(record, "license"), text_value(record, "license"))
+    return {"license": license_text.otherwise(text_value(record, "licence"))}
 
 
 def parse_occurrences(lines: DataFrame) -> DataFrame:
     """Add the fields of an occurrence, and ``is_loaded``: whether ``line_text`` is one complete JSON object."""
     record = F.col("record")
-    parsed = computed_once(lines, record=json_object(F.col("line_text")))
-    return parsed.withColumns({**normalize_legacy_columns(record), "is_loaded": record.isNotNull()}).drop("record")
+    values = declared_values(OCCURRENCE, "fields") | normalize_legacy_columns(record) | {"is_loaded": record.isNotNull()}
+    parsed = computed_once(widen(lines), record=json_object(F.col("line_text")))
+    return computed_once(parsed, fields=parsed_as(record, OCCURRENCE)).withColumns(values).drop("record", "fields")
 
 
 def legacy_summary_scan(lines: DataFrame) -> DataFrame:
     """Add ``record``: the object that ``line_text`` holds as JSON or as Python dict text, else null.
 
-    Only dict text with apostrophes, escapes or ``None`` in it is handed to Python.
+    Only dict text with escapes or ``None`` in it is handed to Python.
     """
     text, record = F.col("line_text"), F.col("record")
-    parsed = computed_once(lines, record=json_object(F.coalesce(requoted(text), text)))
-    parsed = computed_once(parsed, converted=python_literal_as_json(F.when(record.isNull(), text)))
-    return computed_once(parsed, record=F.coalesce(record, json_object(F.col("converted")))).drop("converted")
+    parsed = computed_once(widen(lines), as_json=requoted(text))
+    parsed = computed_once(parsed, record=json_object(F.col("as_json")))
+    parsed = computed_once(parsed, as_json=python_literal_as_json(F.when(record.isNull(), text)))
+    return computed_once(parsed, record=F.coalesce(record, json_object(F.col("as_json")))).drop("as_json")
 
 
 def parse_summaries(lines: DataFrame) -> DataFrame:
     """Add the fields of an accession's summary, and ``is_loaded``: whether the line has all three identifiers."""
     record = F.col("record")
-    tax_id = text_value(record, "tax_id")
-    kind = value_type(record, "tax_id")
+    tax_id, kind = text_value(record, "tax_id"), value_type(record, "tax_id")
     is_whole = (kind == "BIGINT") | ((kind == "STRING") & tax_id.rlike(r"\A[0-9]+\z"))
-    values = typed_values(record, SUMMARY) | {
+    values = declared_values(SUMMARY, "fields") | {
         "accession": string_value(record, "accession"),
         "species": string_value(record, "species"),
         "tax_id": F.when(is_whole, tax_id.try_cast("long")),
     }
-    identified = F.col("accession").isNotNull() & F.col("species").isNotNull() & F.col("tax_id").isNotNull()
-    return legacy_summary_scan(lines).withColumns(values).withColumn("is_loaded", identified).drop("record")
+    return (
+        computed_once(legacy_summary_scan(lines), fields=parsed_as(record, SUMMARY))
+        .withColumns(values)
+        .withColumn("is_loaded", F.expr("accession IS NOT NULL AND species IS NOT NULL AND tax_id IS NOT NULL"))
+        .drop("record", "fields")
+    )

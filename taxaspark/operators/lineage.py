@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from taxaspark.functions.numbers import total
 from taxaspark.functions.text import is_filled
 from taxaspark.operators.catalog import is_finished, taxon_text, validated_taxa, with_gated
+from taxaspark.operators.relational import widen
 from taxaspark.schemas import LINEAGE, RANK_COLUMNS
 
 # What ``ena_error`` and ``ena_warning`` can say.
@@ -48,11 +49,8 @@ def lineage_enrich(taxa: DataFrame, documents: DataFrame) -> DataFrame:
     Only the requested documents are parsed, each once however often its taxon repeats.
     """
     wanted = taxa.select(taxon_text().alias("document_id")).distinct()
-    parsed = (
-        documents.select(taxon_text().alias("document_id"), "xml_text")
-        .join(wanted, "document_id", "left_semi")
-        .select("document_id", _read_documents("xml_text").alias("lineage"))
-    )
+    texts = documents.select(taxon_text().alias("document_id"), "xml_text").join(wanted, "document_id", "left_semi")
+    parsed = widen(texts).select("document_id", _read_documents("xml_text").alias("lineage"))
     error = (
         F.when(~is_filled(taxon_text()), NO_TAX_ID)
         .when(F.col("document_id").isNull(), NO_DOCUMENT)

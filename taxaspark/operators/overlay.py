@@ -12,12 +12,15 @@ from taxaspark.operators.buffers import buffer_boxes, buffer_slabs, reach_at
 from taxaspark.operators.relational import computed_once, spread, union_all
 from taxaspark.operators.tiles import TILE, polygon_edges, polygon_tiles, tile_index, tiles_of_box
 from taxaspark.schemas import LATITUDE, LONGITUDE, SITE
-from taxaspark.workspace import lookup_table, materialize
+from taxaspark.workspace import lookup_scan, lookup_table, materialize
 
 # Output field -> attribute of the ecoregion layer.
 ECOREGION_FIELDS = {"realm": "realm", "biome": "biome_name", "ecoregion": "eco_name"}
 OCCUPIED_SHARE = 0.33
 
+# About the length of a border's edges, so that a slab meets few that lie north or south of it.
+_BAND_DEGREES = 1 / 32
+
 
 def _candidates(sites: DataFrame, polygons: DataFrame) -> DataFrame:
     """Per site, polygon and tile: ``holds_site``, and the polygon's ``near_edges`` that reach the buffer's box."""
@@ -77,7 +80,7 @@ def buffer_contacts(sites: DataFrame, polygons: DataFrame) -> DataFrame:
 def region_overlay(sites: DataFrame, regions: DataFrame, fields: Mapping[str, str] = ECOREGION_FIELDS) -> DataFrame:
     """Per site whose buffer meets a region, the sorted distinct names of each field. Any contact counts."""
     names = [F.col(attribute).cast("string").alias(field) for field, attribute in fields.items()]
-    met = buffer_contacts(sites, regions).join(lookup_table(regions.select("feature_id", *names)), "feature_id")
+    met = buffer_contacts(sites, regions).join(lookup_scan(regions.select("feature_id", *names)), "feature_id")
     return met.groupBy(*SITE).agg(
         F.count("*").alias("n_polygons"), *(F.sort_array(F.collect_set(field)).alias(field) for field in fields)
     )
@@ -112,8 +115,8 @@ def overlap_shares(
     )
     slabs = buffer_slabs(buffer_boxes(spread(near_outline.distinct(), *pair)))
     outline = slabs.select(*pair, (centre == F.col(LONGITUDE)).alias("is_unshifted"), F.explode(sides).alias("edge"))
-    buffers = pieces_by_band(outline, "a")
-    borders = lookup_table(pieces_by_band(polygon_edges(regions), "b"))
+    buffers = pieces_by_band(outline, "a", _BAND_DEGREES)
+    borders = lookup_table(pieces_by_band(polygon_edges(regions), "b", _BAND_DEGREES))
     terms = union_all(
         shared_area_terms(buffers.join(borders, ["feature_id", "band"]), pair),
         buffers.where("is_unshifted").select(*pair, own_area(F.col("a")).alias("whole"), F.lit(0.0).alias("shared")),
@@ -124,6 +127,6 @@ def overlap_shares(
     return (
         _contacts(candidates)
         .join(measured, pair, "left")
-        .join(lookup_table(regions.select("feature_id", name)), "feature_id")
+        .join(lookup_scan(regions.select("feature_id", name)), "feature_id")
         .select(*pair, name, share.alias("overlap_share"), (share >= occupied_share).alias("occupied"))
     )

@@ -1,15 +1,21 @@
 """Building blocks that keep hot keys and costly expressions under control."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from taxaspark.workspace import lookup_table, materialize
+from taxaspark.workspace import lookup_table, materialize, scan_bytes
 
 PAIR_BLOCK_ROWS = 256
 
+_TRIVIAL_SCAN_BYTES = 2**18
+_FULL_TASK_BYTES = 2**26
+
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1, rank: str | None = None
@@ -48,7 +54,7 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expressions into it, once per mention. It
     does not look through a generator, so each row passes through one that yields exactly that row.
     """
-    kept = [name for name in rows.columns if name not in columns]
+    kept = [name for name in rows.columns if name not in columns] if columns.keys() & rows.columns else ["*"]
     return rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
@@ -66,6 +72,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), F.xxhash64(*keys))
 
 
+def widen(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that is too small to give every core a task, ahead of costly parsing. A large one is left alone."""
+    if not scan.isStreaming and _TRIVIAL_SCAN_BYTES < scan_bytes(scan) < task_count(scan) * _FULL_TASK_BYTES:
+        return scan.repartition(task_count(scan))
+    return scan
+
+
 def span(first: Column, last: Column) -> Column:
     """The whole numbers from ``first`` to ``last``; null, rather than a descending list, when there are none."""
     return F.when(first <= last, F.sequence(first, last))
@@ -76,6 +89,12 @@ def as_rows(key: str, values: Mapping[str, Sequence[Column]]) -> Column:
     return F.inline(F.array(*(F.struct(F.lit(name).alias(key), *columns) for name, columns in values.items())))
 
 
+def small_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A handful of computed rows as a DataFrame. They pass through Arrow, which needs no Python worker."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """All rows of several tables, matched by column name; missing columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

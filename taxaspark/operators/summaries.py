@@ -1,19 +1,21 @@
 """Climate and region summaries of annotated records."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark.functions.numbers import finite, is_finite, round_half_even
 from taxaspark.operators.annotation import climate_value
-from taxaspark.operators.relational import as_rows
+from taxaspark.operators.relational import as_rows, computed_once
 from taxaspark.schemas import CLIMATE, LATITUDE, LONGITUDE, REGIONS, STATISTICS
 from taxaspark.workspace import lookup_table
 
 QUANTILES = {"median": 0.5, "p5": 0.05, "p95": 0.95}
 STATISTIC_COLUMNS = ("mean", "sd", "median", "p5", "p95", "min_value", "max_value")
 
+MAX_GATHERED_RECORDS = 5000
+
 _GROUP = ["accession", "variable"]
 
 
@@ -22,51 +24,88 @@ def nested_names(records: DataFrame, column: str) -> list[str]:
     return records.schema[column].dataType.names
 
 
-def climate_values(records: DataFrame, keep: Sequence[str], variables: Sequence[str] | None = None) -> DataFrame:
-    """One row per record and finite climate value: the ``keep`` columns, ``variable`` and ``value``."""
-    values = {name: [climate_value(name).alias("value")] for name in variables or nested_names(records, CLIMATE)}
-    return records.select(*keep, as_rows("variable", values)).where(is_finite(F.col("value")))
+def climate_values(records: DataFrame, variables: Sequence[str] | None = None) -> DataFrame:
+    """One row per record and finite climate value: ``accession``, ``variable`` and ``value``."""
+    values = {name: [F.expr(f"{CLIMATE}.`{name}` AS value")] for name in variables or nested_names(records, CLIMATE)}
+    return records.select("accession", as_rows("variable", values)).where(is_finite(F.col("value")))
 
 
-def exact_statistics(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Count, mean, population deviation, extremes and linearly interpolated quantiles of ``value`` per key.
+def _interpolated(value_at: Callable[[str], str], size: str, share: float) -> str:
+    position = f"{share!r}D * (n_values - 1)"
+    below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
+    return f"{below} + ({above} - {below}) * ({share!r}D * ({size} - 1) % 1)"
 
-    Values are first counted, which spreads a hot key over all tasks. Only that histogram is sorted per key; as
-    climate values have two decimals, its size does not depend on how many records the key has.
-    """
-    value, copies, size = F.col("value"), F.col("count"), F.col("n_values")
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+def _from_sorted_lists(records: DataFrame, variables: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    # Whatever is not a finite number becomes NaN, which one pass over each list removes.
+    missing = "double('NaN')"
+    row = ", ".join(f"coalesce({CLIMATE}.`{v}` + 0 * {CLIMATE}.`{v}`, {missing}) AS `{v}`" for v in variables)
+    lists = {name: [F.expr(f"rows.`{name}` AS values")] for name in variables}
+    quantile_columns = [
+        f"{_interpolated('values[int({})]'.format, 'n_values', share)} AS {name}" for name, share in quantiles.items()
+    ]
+    gathered = records.repartition("accession").groupBy("accession").agg(F.expr(f"collect_list(struct({row})) AS rows"))
+    ordered = F.expr(f"sort_array(array_remove(values, {missing}))")
+    return (
+        computed_once(gathered.select("accession", as_rows("variable", lists)), values=ordered)
+        .where("size(values) > 0")
+        .selectExpr("*", "bigint(size(values)) AS n_values")
+        .transform(computed_once, mean=F.expr("aggregate(values, 0D, (total, x) -> total + x) / n_values"))
+        .selectExpr(
+            *_GROUP,
+            "n_values",
+            "mean",
+            "sqrt(aggregate(values, 0D, (total, x) -> total + (x - mean) * (x - mean)) / n_values) AS sd",
+            *quantile_columns,
+            "values[0] AS min_value",
+            "element_at(values, -1) AS max_value",
+        )
+    )
+
+
+def _from_histograms(records: DataFrame, variables: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    ascending = "PARTITION BY accession, variable ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND"
     histogram = (
-        values.groupBy(*keys, value)
-        .count()
-        .select(
+        climate_values(records, variables)
+        .groupBy(*_GROUP, "value")
+        .agg(F.count("*").alias("copies"))
+        .selectExpr(
             "*",
-            F.sum(copies).over(ascending.rowsBetween(Window.unboundedPreceding, 0)).alias("up_to"),
-            F.sum(copies).over(whole).alias("n_values"),
-            F.sum(copies * value).over(whole).alias("total"),
+            f"sum(copies) OVER ({ascending} CURRENT ROW) AS up_to",
+            f"sum(copies) OVER ({ascending} UNBOUNDED FOLLOWING) AS n_values",
+            f"sum(copies * value) OVER ({ascending} UNBOUNDED FOLLOWING) AS total",
         )
     )
-    mean = F.col("total") / size
-
-    def quantile(share: float) -> Column:
-        position = share * (size - 1)
-        below, above = (F.min(F.when(F.col("up_to") > index, value)) for index in (F.floor(position), F.ceil(position)))
-        return below + (above - below) * F.max(position - F.floor(position))
-
-    return histogram.groupBy(*keys).agg(
-        F.max(size).alias("n_values"),
-        F.max(mean).alias("mean"),
-        F.sqrt(F.sum(copies * F.pow(value - mean, 2) / size)).alias("sd"),
-        *(quantile(share).alias(name) for name, share in quantiles.items()),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-    )
+    value_at = "min(value) FILTER (WHERE up_to > {})".format
+    statistics = [
+        "max(n_values) AS n_values",
+        "max(total / n_values) AS mean",
+        "sqrt(sum(copies * pow(value - total / n_values, 2) / n_values)) AS sd",
+        *(f"{_interpolated(value_at, 'max(n_values)', share)} AS {name}" for name, share in quantiles.items()),
+        "min(value) AS min_value",
+        "max(value) AS max_value",
+    ]
+    return histogram.groupBy(*_GROUP).agg(*map(F.expr, statistics))
+
+
+def exact_statistics(records: DataFrame, variables: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Count, mean, population deviation, interpolated quantiles and extremes per accession and variable.
+
+    An accession of up to ``MAX_GATHERED_RECORDS`` records is gathered and sorted in one task. The values of a larger
+    one are counted by all tasks, and only that histogram is sorted; as climate values have two decimals, its size does
+    not depend on the number of records.
+    """
+    records = records.where(F.col("accession").isNotNull())
+    large = lookup_table(records.groupBy("accession").count().where(F.col("count") > MAX_GATHERED_RECORDS))
+    if large.isEmpty():
+        return _from_sorted_lists(records, variables, quantiles)
+    ordinary = _from_sorted_lists(records.join(large, "accession", "left_anti"), variables, quantiles)
+    return ordinary.unionByName(_from_histograms(records.join(large, "accession", "left_semi"), variables, quantiles))
 
 
 def climate_summary(records: DataFrame, variables: Sequence[str] | None = None) -> DataFrame:
     """Seven statistics, to two decimals, per accession and variable that has a value."""
-    statistics = exact_statistics(climate_values(records, ["accession"], variables), _GROUP, QUANTILES)
+    statistics = exact_statistics(records, variables or nested_names(records, CLIMATE), QUANTILES)
     return statistics.select(*_GROUP, *(round_half_even(F.col(name)).alias(name) for name in STATISTIC_COLUMNS))
 
 
@@ -96,7 +135,7 @@ def approximate_percentiles(records: DataFrame, rank_error: float = 0.005) -> Da
 def climate_outliers(records: DataFrame, spread: float = 3.0, min_values: int = 10) -> DataFrame:
     """Values more than ``spread`` interquartile ranges outside the quartiles of their accession."""
     tolerance = 1e-6
-    quartiles = exact_statistics(climate_values(records, ["accession"]), _GROUP, {"q1": 0.25, "q3": 0.75})
+    quartiles = exact_statistics(records, nested_names(records, CLIMATE), {"q1": 0.25, "q3": 0.75})
     # All variables of an accession share one row, so records are joined whole and unpivoted afterwards.
     index = F.array_position(F.lit(nested_names(records, CLIMATE)), F.col("variable")) - 1
     fences = (
@@ -148,8 +187,8 @@ def identities(records: DataFrame, key: str) -> DataFrame:
 def _nest(rows: DataFrame, key: str, label: str, entry: Column, labels: Sequence[str], name: str) -> DataFrame:
     """Fold rows into the struct column ``name``, with one field per label; null for a label without a row."""
     entries = rows.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(label, entry))).alias("entries"))
-    fields = [F.try_element_at("entries", F.lit(field)).alias(field) for field in labels]
-    return entries.select(key, F.struct(*fields).alias(name))
+    fields = ", ".join(f"try_element_at(entries, '{field}') AS `{field}`" for field in labels)
+    return entries.selectExpr(key, f"struct({fields}) AS `{name}`")
 
 
 def nest_climate(summary: DataFrame, variables: Sequence[str]) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from taxaspark.functions.geometry import edge, encloses, lon_at, ring_edges, signed_area
 from taxaspark.functions.numbers import clamp
 from taxaspark.operators.relational import computed_once, span, spread, task_count
-from taxaspark.workspace import lookup_table
 
 # A power of two, so that dividing a coordinate by it is exact.
 TILE_DEGREES = 0.5
@@ -91,14 +90,14 @@ def polygon_tiles(polygons: DataFrame) -> DataFrame:
     own_edges = F.array(line, handover(line.x1, line.y1), handover(line.x2, line.y2))
     outline = (
         edges_by_tile(polygon_edges(polygons))
-        .repartition(task_count(polygons), "feature_id", "tile_row")
+        .repartition(task_count(polygons), "tile_row")
         .groupBy("feature_id", *TILE)
         .agg(
             F.flatten(F.collect_list(own_edges)).alias("edges"),
             F.count_if(F.col("is_first") & crosses_top).alias("top_crossings"),
         )
     )
-    westwards = Window.partitionBy("feature_id", "tile_row").orderBy(column.desc())
+    westwards = Window.partitionBy("tile_row", "feature_id").orderBy(column.desc())
     outline = outline.select(
         "*",
         ((F.sum("top_crossings").over(westwards) - F.col("top_crossings")) % 2 == 1).alias("odd_beyond"),
@@ -114,18 +113,9 @@ def polygon_tiles(polygons: DataFrame) -> DataFrame:
     )
 
 
-def points_in_polygons(points: DataFrame, tiles: DataFrame, lon: Column, lat: Column) -> DataFrame:
-    """One row per point and polygon that strictly holds it, with the other columns of the polygon's ``tiles``."""
-    candidates = points.withColumns(tile_of(lon, lat)).join(tiles, TILE)
+def points_in_polygons(
+    points: DataFrame, tiles: DataFrame, lon: Column, lat: Column, wanted: Column | bool = True
+) -> DataFrame:
+    """One row per point and polygon of ``tiles`` that strictly holds it. Only ``wanted`` pairs are tested."""
+    candidates = points.withColumns(tile_of(lon, lat)).join(tiles, TILE).where(F.lit(wanted))
     return candidates.where(encloses(F.col("edges"), lon, lat)).drop(*TILE, "edges")
-
-
-def coverage_mask(polygons: DataFrame) -> DataFrame:
-    """A lookup with one row per tile, for ``with_covered``."""
-    return lookup_table(polygon_tiles(polygons).groupBy(*TILE).agg(F.collect_list("edges").alias("pieces")))
-
-
-def with_covered(points: DataFrame, mask: DataFrame, lon: Column, lat: Column, name: str) -> DataFrame:
-    """Add the column ``name``: whether some polygon of the mask strictly holds the point. No row is lost or doubled."""
-    covered = F.exists("pieces", lambda edges: encloses(edges, lon, lat)).eqNullSafe(True)
-    return points.withColumns(tile_of(lon, lat)).join(mask, TILE, "left").select(*points.columns, covered.alias(name))

@@ -13,7 +13,7 @@ from taxaspark.operators.buffers import buffer_boxes, buffer_slabs, reach_at
 from taxaspark.operators.relational import computed_once, span, union_all
 from taxaspark.operators.tiles import TILE, polygon_tiles, tile_of
 from taxaspark.schemas import CLIMATE_VARIABLES, SITE
-from taxaspark.workspace import lookup_table
+from taxaspark.workspace import lookup_scan, lookup_table
 
 # Cells of one raster row that share a join key.
 STRIP_CELLS = 32
@@ -41,7 +41,8 @@ def cells_in_buffers(sites: DataFrame, cells: DataFrame, grid: Grid = Grid()) ->
     """
     strips = span(F.floor(F.col("first_col") / STRIP_CELLS), F.floor(F.col("last_col") / STRIP_CELLS))
     runs = _raster_runs(sites, grid).withColumn("strip", F.explode(strips))
-    matches = runs.join(cells.withColumn("strip", F.floor(F.col("cell_col") / STRIP_CELLS)), ["cell_row", "strip"])
+    keyed_cells = lookup_scan(cells.withColumn("strip", F.floor(F.col("cell_col") / STRIP_CELLS)))
+    matches = runs.join(keyed_cells, ["cell_row", "strip"])
     inside = F.col("cell_col").between(F.col("first_col"), F.col("last_col"))
     return matches.where(inside).select(*SITE, *cells.columns)
 

@@ -4,9 +4,12 @@ A job that appends to a table takes a ``run_id``. Starting it again under the sa
 attempt wrote, so a job that was stopped at any point can simply be repeated.
 """
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 
 class JobResult(NamedTuple):
@@ -14,3 +17,10 @@ class JobResult(NamedTuple):
 
     rows: DataFrame
     counts: dict[str, int]
+
+
+def together(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run independent writes at the same time, so that small ones do not leave the cluster idle in turn."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            outcome.result()

@@ -1,11 +1,13 @@
 """The job that audits stored runs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark.functions.numbers import total
 from taxaspark.operators import audit
-from taxaspark.plans import JobResult
+from taxaspark.plans import JobResult, together
 from taxaspark.sources.jsonl import jsonl_sink, text_sink
 from taxaspark.workspace import materialize, materialize_measured
 
@@ -22,16 +24,16 @@ LIST_NAMES = {
 }
 
 
-def write_lists(listed: DataFrame, column: str, names: list[str], folder: str) -> None:
+def _write_lists(listed: DataFrame, column: str, names: list[str], folder: str) -> None:
     """Write the lines of each named list unchanged, so that they can be fed straight back to the failed stage."""
-    for name in names:
-        text_sink(listed.where(F.col(column) == name).select("line_text"), f"{folder}/{LIST_NAMES[name]}")
+    lists = {f"{folder}/{LIST_NAMES[name]}": listed.where(F.col(column) == name).select("line_text") for name in names}
+    together(listed.sparkSession, *(partial(text_sink, lines, path) for path, lines in lists.items()))
 
 
 def write_rerun_lists(lines: DataFrame, progress: DataFrame, folder: str) -> DataFrame:
     """Write, and return, the validated taxa that must be run again: one list per stage and one for all."""
     listed = materialize(audit.rerun_lists(lines, progress))
-    write_lists(listed, "list_name", [audit.ALL_STAGES, *audit.STAGES], folder)
+    _write_lists(listed, "list_name", [audit.ALL_STAGES, *audit.STAGES], folder)
     return listed
 
 
@@ -42,6 +44,6 @@ def run_audit(lines: DataFrame, folder: str) -> JobResult:
         audit.audit_summary(lines, progress, triaged), runs=F.count("*"), species_missed=total("total_species_missed")
     )
     write_rerun_lists(lines, progress, folder)
-    write_lists(triaged, "triage", [audit.RERUN, audit.TAXONOMIC_ISSUE], folder)
+    _write_lists(triaged, "triage", [audit.RERUN, audit.TAXONOMIC_ISSUE], folder)
     jsonl_sink(summary, f"{folder}/{SUMMARY_NAME}")
     return JobResult(summary, counts)

@@ -5,31 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taxaspark import filesystem, schemas
-from taxaspark.functions.numbers import lenient_double, lenient_long
+from taxaspark.functions.json_values import declared_values, file_schema
 from taxaspark.sources.outputs import replacing
 
-_NUMBER_READERS = {schemas.LONG: lenient_long, schemas.DOUBLE: lenient_double}
 
-
-def file_schema(schema: StructType) -> StructType:
-    """How to parse JSON lines of ``schema``. Top-level numbers are taken as text, since writers may quote them."""
-    spelt = schemas.json_spelling(schema)
-    return schemas.struct(**{f.name: schemas.TEXT if f.dataType in _NUMBER_READERS else f.dataType for f in spelt})
-
-
-def declared_columns(schema: StructType) -> list[Column]:
-    """The columns of ``schema`` from rows that were parsed with ``file_schema``."""
-    columns = []
-    for field, spelt in zip(schema, schemas.json_spelling(schema)):
-        value, read_number = F.col(f"`{spelt.name}`"), _NUMBER_READERS.get(field.dataType)
-        columns.append((read_number(value) if read_number else value.cast(field.dataType)).alias(field.name))
-    return columns
+def as_declared(parsed: DataFrame, schema: StructType, *kept: str) -> DataFrame:
+    """The ``kept`` columns and those of ``schema``, from rows that were parsed with its ``file_schema``."""
+    return parsed.select(*kept, *declared_values(schema).values()).toDF(*kept, *schema.names)
 
 
 def jsonl_scan(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
     """Read the files or folders that match a pattern. A line that is not a JSON object fails the job."""
     parsed = spark.read.schema(file_schema(schema)).json(pattern, mode="FAILFAST", recursiveFileLookup=True)
-    return parsed.select(*declared_columns(schema))
+    return as_declared(parsed, schema)
 
 
 def json_line(rows: DataFrame, *names: str) -> Column:

@@ -69,6 +69,8 @@ def read_raster_layers(spark: SparkSession, folder: str, nodata: float | None =
     )
     return (
         points.where(is_finite(reading) & ~reading.eqNullSafe(nodata))
+        # The values of a cell lie in different files, so there is nothing to combine before the shuffle.
+        .repartition("cell_row", "cell_col")
         .groupBy("cell_row", "cell_col")
         .agg(*(F.max(F.when(F.col("layer") == index, reading)).alias(name) for index, name in enumerate(layers)))
     )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaspark import filesystem, layout
+from taxaspark.functions.json_values import file_schema
 from taxaspark.operators.relational import computed_once, union_all
 from taxaspark.schemas import OCCURRENCE, RAW_RECORD
-from taxaspark.sources.jsonl import declared_columns, file_schema, json_line
+from taxaspark.sources.jsonl import as_declared, json_line
 from taxaspark.sources.lines import output_path
 
 _BOOKKEEPING = (layout.DEAD_LETTERS_NAME, layout.DOWNLOAD_SUMMARY_NAME)
@@ -23,13 +24,11 @@ def _options(strict: bool) -> dict[str, str]:
 def _with_origin(parsed: DataFrame) -> DataFrame:
     uri = F.col("_metadata.file_path")
     name = F.substring_index(output_path(uri), "/", -1)
-    stamp = F.regexp_extract(uri, r"/run_ts=([0-9]{8}T[0-9]{6})/", 1)
+    stamp = F.regexp_extract(F.substring_index(uri, "/run_ts=", -1), r"\A([0-9]{8}T[0-9]{6})/", 1)
     run_ts = F.when(stamp != "", F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX")))
     # Spark tests this on the file listing, so leftovers of an interrupted write are never opened.
     records = parsed.where(~name.isin(*_BOOKKEEPING) & ~uri.endswith(".tmp"))
-    return computed_once(records, file_name=name, run_ts=run_ts).select(
-        "file_name", "run_ts", *declared_columns(RAW_RECORD)
-    )
+    return as_declared(computed_once(records, file_name=name, run_ts=run_ts), RAW_RECORD, "file_name", "run_ts")
 
 
 def species_file_scan(spark: SparkSession, pattern: str, strict: bool = True) -> DataFrame:

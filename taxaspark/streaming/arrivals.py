@@ -3,11 +3,12 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from taxaspark.functions.json_values import file_schema
+from taxaspark.operators.relational import task_count, widen
 from taxaspark.sources.datasets import is_json
-from taxaspark.sources.jsonl import declared_columns, file_schema
+from taxaspark.sources.jsonl import as_declared
 
 
 def read_arrivals(spark: SparkSession, pattern: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -16,13 +17,14 @@ def read_arrivals(spark: SparkSession, pattern: str, schema: StructType, files_p
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_json(pattern):
-        return reader.schema(file_schema(schema)).json(pattern, mode="FAILFAST").select(*declared_columns(schema))
+        return as_declared(reader.schema(file_schema(schema)).json(pattern, mode="FAILFAST"), schema)
     return reader.schema(schema).parquet(pattern)
 
 
 def replay(rows: DataFrame, landing: str, batches: int = 3) -> DataFrame:
     """Deliver a stored table through a new landing folder in a few batches, to start a stream from history."""
-    batch = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(landing)
+    n_rows, dealt = rows.count(), widen(rows)
+    rows_per_file = math.ceil(n_rows / (batches * (1 if dealt is rows else task_count(rows))))
+    dealt.write.options(**{"maxRecordsPerFile": rows_per_file, "parquet.enable.dictionary": "false"}).parquet(landing)
     n_files = len(rows.sparkSession.read.schema(rows.schema).parquet(landing).inputFiles())
     return read_arrivals(rows.sparkSession, landing, rows.schema, math.ceil(n_files / batches))

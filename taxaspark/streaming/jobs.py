@@ -79,7 +79,7 @@ def climate_moments(annotated: DataFrame, store: StreamStore) -> DataFrame:
     keys = ["accession", "variable"]
     statistics = {"mean": F.avg, "sd": F.stddev_pop, "min_value": F.min, "max_value": F.max}
     moments = (
-        climate_values(annotated, ["accession"])
+        climate_values(annotated)
         .groupBy(*keys)
         .agg(F.count("*").alias("n_values"), *(round_half_even(of("value")).alias(n) for n, of in statistics.items()))
     )

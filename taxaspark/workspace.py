@@ -19,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A lookup is broadcast only under both bounds; the row bound guards against tables that compress very well.
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_STORED_BYTES = 16 * 2**20
+# Input tables are compressed harder, so their bound is lower.
+BROADCAST_MAX_SCAN_BYTES = 4 * 2**20
 
 _session_folders: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
 
@@ -45,7 +47,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def _store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(path)
+    # Dictionaries cost more to build than they save in a table that is read a few times, and they hide its size.
+    rows.write.option("parquet.enable.dictionary", "false").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -74,3 +77,16 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     if size.get["rows"] <= BROADCAST_MAX_ROWS and filesystem.stored_bytes(spark, path) <= BROADCAST_MAX_STORED_BYTES:
         return F.broadcast(stored)
     return stored.hint("merge")
+
+
+def scan_bytes(scan: DataFrame) -> int:
+    """Spark's estimate of the size of a plain table scan, which it takes from the sizes of the files."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def lookup_scan(scan: DataFrame) -> DataFrame:
+    """``lookup_table`` for a table that is stored already.
+
+    Deciding here also stops Spark from broadcasting the other side, whose size it underrates after an ``explode``.
+    """
+    return F.broadcast(scan) if scan_bytes(scan) <= BROADCAST_MAX_SCAN_BYTES else scan.hint("merge")

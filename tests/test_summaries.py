@@ -7,6 +7,7 @@ from taxaspark import schemas
 from taxaspark.operators import diversity, niches, specimens, summaries
 from taxaspark.plans.spatial import run_climate_summary, run_region_summary
 from taxaspark.queries import ecology, occurrences, spatial
+from taxaspark.sources.datasets import DataFolder
 from tests import brute_force
 from tests.support import assert_same_rows, json_lines, rows_of, run_sql, sql_rows, table
 
@@ -24,6 +25,12 @@ def test_the_seven_statistics_skip_what_is_not_a_number(spark, tmp_path):
     assert written["B"] is None and written["A"]["bio3"] is None and written["A"]["bio1"]["p95"] == 9.1
 
 
+def test_large_accessions_get_the_same_statistics_from_histograms(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(summaries, "MAX_GATHERED_RECORDS", 4)
+    summary = summaries.climate_summary(DataFolder(spark, data_dir)["annotated_occurrences"])
+    assert_same_rows(summary, sql_rows(data_dir, "climate_summary"))
+
+
 def test_an_empty_region_list_is_not_a_missing_one(spark, tmp_path):
     rows = [annotated("A", {"realm": ["é", "Z", None, "Z"], "biome": []}), annotated("A", {"realm": ["a "]}), annotated("B")]
     result = run_region_summary(table(spark, schemas.ANNOTATED, rows), str(tmp_path))
