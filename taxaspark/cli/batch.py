@@ -43,7 +43,11 @@ def taxonomy(
 
 
 def occurrences(
-    spark: SparkSession, validated: o.Validated, export: o.Export, output: o.Folder, limit: o.Limit = RECORDS_PER_SPECIES
+    spark: SparkSession,
+    validated: o.Validated,
+    export: o.Export,
+    output: o.Folder,
+    limit: o.Limit = RECORDS_PER_SPECIES,
 ) -> dict:
     """Fetch the specimen records of validated taxa into species files."""
     feed = read_dataset(spark, export, schemas.OCCURRENCE_EXPORT)

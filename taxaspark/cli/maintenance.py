@@ -1,5 +1,7 @@
 """Commands that audit and repair runs, load layers, keep tables current and run ready-made queries."""
 
+import json
+from pathlib import Path
 from typing import Annotated
 
 from pyspark.sql import SparkSession
@@ -83,6 +85,20 @@ def import_gate(
     table_append(read_dataset(spark, log, schemas.GATE_LOG), Table(gate, schemas.GATE_LOG), run_id)
 
 
+def load_table(
+    spark: SparkSession,
+    files: Pattern,
+    schema: Annotated[str, "local JSON file that lists the table's fields by name, type and mode"],
+    table: o.TablePath,
+    run_id: o.RunId,
+    cluster_by: Annotated[str, "columns to cluster the files by, separated by commas"] = None,
+) -> dict:
+    """Append any job's JSON lines to a table with a schema of your own."""
+    target = Table(table, schemas.from_field_list(json.loads(Path(schema).read_text("utf-8"))))
+    rows = jsonl_scan(spark, files, schemas.requiring(target.schema))
+    return {"set_aside": table_append(rows, target, run_id, cluster_by.split(",") if cluster_by else ())}
+
+
 def load_vector(
     spark: SparkSession,
     files: Pattern,
@@ -145,6 +161,7 @@ COMMANDS = (
     summary_backfill,
     to_check_report,
     import_gate,
+    load_table,
     load_vector,
     load_raster,
     upsert,

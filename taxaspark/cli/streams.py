@@ -69,4 +69,6 @@ def stream_genes(spark: SparkSession, landing: Landing, store: Store, poll_secon
     jobs.load_genes(read_arrivals(spark, landing, schemas.GENE_LINES), StreamStore(store, poll_seconds))
 
 
-COMMANDS = (stream_taxonomy, stream_cleaning, stream_history, stream_intake, stream_ranges, stream_climate, stream_genes)
+COMMANDS = (
+    stream_taxonomy, stream_cleaning, stream_history, stream_intake, stream_ranges, stream_climate, stream_genes
+)

@@ -82,9 +82,12 @@ def _nearest_in_blocks(count: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def climate_analogues(
-    records: DataFrame, count: int = N_ANALOGUES, variables: Sequence[str] = CLIMATE_VARIABLES, list_size: int = LIST_SIZE
+    records: DataFrame,
+    count: int = N_ANALOGUES,
+    variables: Sequence[str] = CLIMATE_VARIABLES,
+    list_size: int = LIST_SIZE,
 ) -> DataFrame:
-    """For each accession, about the ``count`` nearest others by their standardized mean climate, with true distances."""
+    """For each accession, about the ``count`` nearest others by standardized mean climate, with true distances."""
     means = records.groupBy("accession").agg(*(F.avg(finite(climate_value(name))).alias(name) for name in variables))
     means, size = materialize_measured(means.dropna(), profiles=F.count("*"))
     profiles = means.select("accession", Scaling.fit(means, variables).vector().alias("vector"))

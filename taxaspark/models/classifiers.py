@@ -70,6 +70,7 @@ def predict_biomes(examples: DataFrame, path: str) -> tuple[DataFrame, float | N
 def threat_examples(export: DataFrame) -> DataFrame:
     """One row per species: its assessed risk, if any, and measures of how often, widely and long it was collected."""
     lat, lon, category = F.col(LATITUDE), F.col(LONGITUDE), F.col("iucnredlistcategory")
+    is_threatened = F.when(category.isin(*THREATENED), True).when(category.isin(*UNTHREATENED), False)
     is_located = on_globe(lat, lon) & ((lat != 0) | (lon != 0))
     elevation = F.when(F.col("elevation").between(*_PLAUSIBLE_ELEVATION_M), F.col("elevation"))
     # Quartiles rather than extremes, because a single misplaced record would make any range look large.
@@ -87,7 +88,7 @@ def threat_examples(export: DataFrame) -> DataFrame:
         .groupBy("specieskey")
         .agg(
             F.count("*").alias("n_records"),
-            F.max(F.when(category.isin(*THREATENED, *UNTHREATENED), category.isin(*THREATENED))).alias("known_threatened"),
+            F.max(is_threatened).alias("known_threatened"),
             (F.col("specieskey") % HOLD_OUT_EVERY == 0).alias("held_out"),
             *(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in zip(_THREAT_INPUTS, measures, strict=True)),
         )
@@ -97,7 +98,9 @@ def threat_examples(export: DataFrame) -> DataFrame:
 def fit_threat_model(examples: DataFrame, path: str) -> None:
     """Fit a logistic regression on the assessed species that are not held out, and store it under a new path."""
     assessed = examples.where(F.col("known_threatened").isNotNull() & ~F.col("held_out"))
-    training = assessed.select(*_THREAT_INPUTS, F.col("known_threatened").cast("long").alias("id"), F.lit(1.0).alias("weight"))
+    training = assessed.select(
+        *_THREAT_INPUTS, F.col("known_threatened").cast("long").alias("id"), F.lit(1.0).alias("weight")
+    )
     # A faint example of either label keeps the fit defined when the data lacks one or both.
     prior = examples.sparkSession.range(2, numPartitions=1).withColumn("weight", F.lit(1e-6))
     training = training.unionByName(prior, allowMissingColumns=True).fillna(0.0)

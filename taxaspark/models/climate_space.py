@@ -77,13 +77,16 @@ def fit_zones(
     with a weight.
     """
     scaling = Scaling.fit(complete_rows(cells, variables), variables)
-    climates, size = materialize_measured(complete_rows(cells, variables).groupBy(*variables).count(), rows=F.count("*"))
+    climates, size = materialize_measured(
+        complete_rows(cells, variables).groupBy(*variables).count(), rows=F.count("*")
+    )
     if not size["rows"]:
         return cells.selectExpr("cell_row", "cell_col", "0L AS zone_no", "0D AS squared_distance").limit(0)
 
     training, fits = _with_features(climates, scaling).select("features", "count"), []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=n_zones, weightCol="count", seed=seed, initSteps=2 + seed, maxIter=100, tol=0.005).fit(training)
+        k_means = KMeans(k=n_zones, weightCol="count", seed=seed, initSteps=2 + seed, maxIter=100, tol=0.005)
+        model = k_means.fit(training)
         unused = min(n_zones, size["rows"]) - np.count_nonzero(model.summary.clusterSizes)
         fits.append((unused, model.summary.trainingCost, seed, model))
         if len(fits) >= starts and not min(fits)[0]:

@@ -29,7 +29,11 @@ def climb(nodes: DataFrame, sums: Sequence[str] = ()) -> tuple[DataFrame, bool]:
     """
     jump = F.col("jump")
     state = nodes.select(
-        "usagekey", F.col("parent").alias("jump"), F.col("usagekey").alias("top"), F.lit(0).cast("long").alias("depth"), *sums
+        "usagekey",
+        F.col("parent").alias("jump"),
+        F.col("usagekey").alias("top"),
+        F.lit(0).cast("long").alias("depth"),
+        *sums,
     )
     n_targets = None
     while True:
@@ -58,7 +62,7 @@ def climb(nodes: DataFrame, sums: Sequence[str] = ()) -> tuple[DataFrame, bool]:
 
 
 def synonym_resolution(backbone: DataFrame) -> DataFrame:
-    """The accepted name of every row, or why it has none: its chain of synonyms is ``dangling`` or ends in a ``cycle``."""
+    """The accepted name of every row, or why it has none: its chain is ``dangling`` or ends in a ``cycle``."""
     is_synonym = F.col("taxonomicstatus").eqNullSafe("SYNONYM")
     synonyms = backbone.where(is_synonym).select("usagekey", "acceptedusagekey")
     accepted = backbone.where(~is_synonym).select(
@@ -70,7 +74,12 @@ def synonym_resolution(backbone: DataFrame) -> DataFrame:
     followed = (
         walks.join(synonyms.withColumnRenamed("usagekey", "top"), "top")
         .join(accepted, F.col("acceptedusagekey") == F.col("resolved_key"), "left")
-        .select("usagekey", outcome.alias("outcome"), *accepted.columns, F.when(resolved, F.col("depth") + 1).alias("n_hops"))
+        .select(
+            "usagekey",
+            outcome.alias("outcome"),
+            *accepted.columns,
+            F.when(resolved, F.col("depth") + 1).alias("n_hops"),
+        )
     )
     return followed.union(accepted.select("resolved_key", F.lit("resolved"), "*", F.lit(0)))
 

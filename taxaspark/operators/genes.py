@@ -57,7 +57,9 @@ def gtf_attributes(features: DataFrame) -> DataFrame:
     An item counts when exactly two words stand between its semicolons, so a value with a space in it is lost.
     """
     items = F.reverse(F.split(single_spaced(F.col("attributes")), ";"))
-    keys = F.expr("transform(items, item -> if(substring_index(item, ' ', 2) = item, left(item, instr(item, ' ')), NULL))")
+    keys = F.expr(
+        "transform(items, item -> if(substring_index(item, ' ', 2) = item, left(item, instr(item, ' ')), NULL))"
+    )
     values = [
         f"""replace(substr(get(items, int(array_position(keys, '{key} ')) - 1), {len(key) + 2}), '"', '') AS {key}"""
         for key in GENE_ATTRIBUTES

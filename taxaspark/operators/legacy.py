@@ -27,7 +27,8 @@ def normalize_legacy_columns(record: Column) -> dict[str, Column]:
 def parse_occurrences(lines: DataFrame) -> DataFrame:
     """Add the fields of an occurrence, and ``is_loaded``: whether ``line_text`` is one complete JSON object."""
     record = F.col("record")
-    values = declared_values(OCCURRENCE, "fields") | normalize_legacy_columns(record) | {"is_loaded": record.isNotNull()}
+    values = declared_values(OCCURRENCE, "fields") | normalize_legacy_columns(record)
+    values["is_loaded"] = record.isNotNull()
     parsed = computed_once(widen(lines), record=json_object(F.col("line_text")))
     return computed_once(parsed, fields=parsed_as(record, OCCURRENCE)).withColumns(values).drop("record", "fields")
 

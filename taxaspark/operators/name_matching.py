@@ -63,7 +63,7 @@ def _with_signature(rows: DataFrame, text: Column, growths: tuple[int, ...]) ->
 
 
 def near_spellings(names: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Every ``scientificname`` of ``names`` with each row of ``spellings`` whose ``canonicalname`` is two edits away at most.
+    """Each ``scientificname`` with every row of ``spellings`` whose ``canonicalname`` is at most two edits away.
 
     Two edits can spoil only two of a spelling's eight segments, so name and spelling agree on the other six. Joining
     on those misses nothing, and as they reach well into the epithet it stays selective inside a very large genus.
@@ -106,6 +106,7 @@ def backbone_match(taxa: DataFrame, backbone: DataFrame) -> DataFrame:
     exact = _exact_matches(_distinct_names(taxa), backbone)
     others = _unmatched(exact)
     near = near_spellings(others, _usages(backbone, ["SPECIES"])).where(genus == genus_of(F.col("canonicalname")))
+    genera = others.join(_usages(backbone, ["GENUS"]), genus == F.col("canonicalname"))
 
     def rated(matches: DataFrame, kind: str, confidence: Column | int) -> DataFrame:
         return matches.withColumns({"gbif_matchtype": F.lit(kind), "gbif_confidence": F.lit(confidence).cast("long")})
@@ -113,7 +114,7 @@ def backbone_match(taxa: DataFrame, backbone: DataFrame) -> DataFrame:
     candidates = union_all(
         rated(exact.where(F.col("canonicalname").isNotNull()), "EXACT", EXACT_CONFIDENCE),
         rated(near, "FUZZY", EXACT_CONFIDENCE - CONFIDENCE_PER_EDIT * F.col("edit_distance")),
-        rated(others.join(_usages(backbone, ["GENUS"]), genus == F.col("canonicalname")), "HIGHERRANK", GENUS_CONFIDENCE),
+        rated(genera, "HIGHERRANK", GENUS_CONFIDENCE),
         rated(others, "NONE", 0),
     )
     best = first_rows(candidates, ["scientificname"], [F.desc("gbif_confidence"), "gbif_usagekey"])

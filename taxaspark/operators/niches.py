@@ -79,7 +79,9 @@ def climate_envelope_cells(records: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
     ends = F.stack(F.lit(2), F.col("temp_low") - _TOLERANCE, F.lit(-1), F.col("temp_high") + _TOLERANCE, F.lit(1))
-    readings = _rain_intervals(envelopes, shifts).select("accession", "shift", "node", ends.alias("temperature", "sign"))
+    readings = _rain_intervals(envelopes, shifts).select(
+        "accession", "shift", "node", ends.alias("temperature", "sign")
+    )
     colder = F.sum("count").over(Window.partitionBy("shift", "node").orderBy(temperature))
     inside = (
         union_all(readings, counts)
@@ -112,7 +114,9 @@ def congener_niche_overlap(records: DataFrame, min_records: int = MIN_NICHE_RECO
     )
     a, b = F.col("a"), F.col("b")
     shared = F.array_intersect(F.map_keys(a.bins), F.map_keys(b.bins))
-    overlap = F.aggregate("shared", F.lit(0.0), lambda so_far, key: so_far + F.least(a.bins[key] / a.n, b.bins[key] / b.n))
+    overlap = F.aggregate(
+        "shared", F.lit(0.0), lambda so_far, key: so_far + F.least(a.bins[key] / a.n, b.bins[key] / b.n)
+    )
     return computed_once(partners(niches, ["genus"], "species"), shared=shared).select(
         a.species.alias("species_a"),
         b.species.alias("species_b"),

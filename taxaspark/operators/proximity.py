@@ -64,15 +64,17 @@ def isolated_records(records: DataFrame, outlier_distance_m: float = OUTLIER_DIS
     """
     places = materialize(places_of(records).withColumn("curve", z_order(F.col(LATITUDE), F.col(LONGITUDE))))
     # Slices of equal size cut a hot species apart. That only loosens the bounds at their ends.
-    sliced = places.repartitionByRange(task_count(places), "species", "curve").withColumn("slice", F.spark_partition_id())
+    sliced = places.repartitionByRange(task_count(places), "species", "curve")
     along = Window.partitionBy("slice", "species").orderBy("curve", LATITUDE, LONGITUDE)
     here, bound = F.col("here"), F.col("bound")
     around_the_world = F.lit(math.pi * SPHERE_RADIUS_M)
     bounded = materialize(
-        sliced.withColumn("here", _position())
+        sliced.withColumns({"slice": F.spark_partition_id(), "here": _position()})
         .withColumns({"before": F.lag(here).over(along), "after": F.lead(here).over(along)})
         .withColumn("bound", F.least(_metres(here, F.col("before")), _metres(here, F.col("after")), around_the_world))
-        .select("species", "here", *_AXES, bound, F.ceil(F.log(float(_REFINEMENT), 2 * (bound + _SLACK_M))).alias("level"))
+        .select(
+            "species", "here", *_AXES, bound, F.ceil(F.log(float(_REFINEMENT), 2 * (bound + _SLACK_M))).alias("level")
+        )
     )
 
     size, reach = F.pow(F.lit(_REFINEMENT), "level"), bound + _SLACK_M
@@ -91,9 +93,14 @@ def isolated_records(records: DataFrame, outlier_distance_m: float = OUTLIER_DIS
 
 def _boxes(places: DataFrame, size: float) -> DataFrame:
     """Per species and cube of a size, the ``box`` around its places, with their number and one of them."""
-    extent = [extreme(axis).alias(f"{name}_{axis}") for axis in _AXES for name, extreme in (("min", F.min), ("max", F.max))]
+    extent = [
+        extreme(axis).alias(f"{name}_{axis}") for axis in _AXES for name, extreme in (("min", F.min), ("max", F.max))
+    ]
     boxes = places.groupBy("species", "cell", _cube(size * _REFINEMENT).alias("parent"), _cube(size).alias("cube")).agg(
-        F.count("*").alias("n_places"), F.min(LATITUDE).alias("lat"), F.min_by(LONGITUDE, LATITUDE).alias("lon"), *extent
+        F.count("*").alias("n_places"),
+        F.min(LATITUDE).alias("lat"),
+        F.min_by(LONGITUDE, LATITUDE).alias("lon"),
+        *extent,
     )
     return boxes.select("species", "parent", F.struct(*boxes.drop("species", "parent").columns).alias("box"))
 

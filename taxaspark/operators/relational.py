@@ -73,7 +73,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def widen(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that is too small to give every core a task, ahead of costly parsing. A large one is left alone."""
+    """Deal out a scan that is too small to give every core a task, ahead of costly parsing. Others are left alone."""
     if not scan.isStreaming and _TRIVIAL_SCAN_BYTES < scan_bytes(scan) < task_count(scan) * _FULL_TASK_BYTES:
         return scan.repartition(task_count(scan))
     return scan

@@ -118,7 +118,9 @@ def refetch_changes(raw: DataFrame) -> DataFrame:
     returns = (
         parse_site(raw.select(*_RECORD, "run_ts", *SITE))
         .distinct()
-        .select(*fetch, F.lag("run_ts").over(history).alias("last_seen"), (site == F.lag(site).over(history)).alias("same"))
+        .select(
+            *fetch, F.lag("run_ts").over(history).alias("last_seen"), (site == F.lag(site).over(history)).alias("same")
+        )
         .groupBy(*fetch, "last_seen")
         .agg(F.count("*").alias("n_records"), F.count_if("same").alias("n_same"))
     )

@@ -204,7 +204,7 @@ def nest_regions(summary: DataFrame, key: str, fields: Sequence[str], regions: s
 
 
 def merge_summaries(records: DataFrame) -> DataFrame:
-    """One nested row per accession with ``n_records`` and both summaries; either is null when there is nothing to say."""
+    """One nested row per accession with ``n_records`` and both summaries; either may be null."""
     climate = nest_climate(climate_summary(records), nested_names(records, CLIMATE))
     regions = nest_regions(region_summary(records, "accession"), "accession", nested_names(records, REGIONS))
     return identities(records, "accession").join(climate, "accession", "left").join(regions, "accession", "left")

@@ -25,7 +25,9 @@ def _backfill(parsed: DataFrame, table: Table, load_id: Column | str, strict: bo
     if counts["unreadable"]:
         failed = parsed.where(F.col("line_text").isNotNull())
         if strict:
-            raise ValueError(f"{counts['unreadable']} lines cannot be loaded, one of them in {failed.first().file_path}")
+            raise ValueError(
+                f"{counts['unreadable']} lines cannot be loaded, one of them in {failed.first().file_path}"
+            )
         table_append(failed, unreadable_lines(table.path), load_id)
     loaded = parsed.where(is_loaded).drop("is_loaded", "line_text")
     table_append(loaded, table, load_id)

@@ -95,11 +95,13 @@ def run_cleaned_merge(raw: DataFrame, rules: CleaningRules, folder: str) -> JobR
     run_micros = F.unix_micros("run_ts").alias("run")
     # One row per fetch, of which there are about a dozen a year.
     size_after = dict(log.read(spark).select(run_micros, "n_stored").collect())
-    pending = raw.where(~run_micros.isin(*size_after)) if size_after else raw
+    pending = raw.where(~run_micros.isin(*size_after).eqNullSafe(True)) if size_after else raw
+    n_raw = dict(pending.groupBy(run_micros).count().collect())
+    if None in n_raw:
+        raise ValueError("Some records belong to no fetch. Species files must lie under a run_ts=<stamp> folder.")
     best = first_rows(passing_records(pending, rules), ["run_ts", *PLACE], preference())
     candidates = materialize(best.withColumn("run", run_micros), partition_by=["run"])
     n_candidates = dict(candidates.groupBy("run").count().collect())
-    n_raw = dict(pending.groupBy(run_micros).count().collect())
 
     n_stored = max(size_after.values(), default=0)
     for run in sorted(n_raw):

@@ -17,7 +17,9 @@ from taxaspark.sources.tables import Table, table_append
 from taxaspark.workspace import materialize, materialize_measured
 
 
-def run_fetch(validated: DataFrame, export: DataFrame, folder: str, limit: int = fetch.RECORDS_PER_SPECIES) -> JobResult:
+def run_fetch(
+    validated: DataFrame, export: DataFrame, folder: str, limit: int = fetch.RECORDS_PER_SPECIES
+) -> JobResult:
     """Write up to ``limit`` specimen records per validated taxon to its species file, with dead letters and a summary.
 
     A species without records gets an empty file: that supersedes older records and tells the audit it was not lost.

@@ -1,4 +1,4 @@
-SELECT tax_id, species, date_seen, gbif_matchtype, gbif_confidence, status AS logged_status,
-    if(coalesce(species, '') = '' OR gbif_matchtype IN ('NONE', 'HIGHERRANK')
-        OR (gbif_matchtype = 'FUZZY' AND coalesce(gbif_confidence, 0) < 95), 'to_check', 'validated') AS status
-FROM gate_log
+-- uses: routed_documents
+SELECT tax_id, scientificname, gbif_matchtype, gbif_confidence,
+    if(gbif_confidence >= 95, 'validated', 'to_check') AS status
+FROM genome_catalog LEFT JOIN routed_documents USING (tax_id)

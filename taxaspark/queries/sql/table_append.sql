@@ -1,4 +1 @@
-SELECT accession, species, try_cast(g.tax_id AS BIGINT) AS tax_id, gbif_usagekey
-FROM gate_log g
-WHERE status = 'validated' AND accession IS NOT NULL AND species IS NOT NULL
-    AND try_cast(g.tax_id AS BIGINT) IS NOT NULL
+SELECT * FROM gate_log WHERE tax_id IS NOT NULL AND accession IS NOT NULL AND species IS NOT NULL

@@ -37,11 +37,11 @@ def incremental_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How today's rules would route the name service's answers in the gate log, beside the logged status."""
-    answers = DataFolder(spark, data_dir)["gate_log"].withColumnRenamed("status", "logged_status")
-    answers = answers.withColumns({"scientificname": F.col("species"), "gbif_acceptedusagekey": F.lit(None)})
-    columns = ["tax_id", "species", "date_seen", "gbif_matchtype", "gbif_confidence", "logged_status", "status"]
-    return name_matching.route_name_matches(answers).select(*columns)
+    """How every catalog taxon would be routed today if there were no gate."""
+    data = DataFolder(spark, data_dir)
+    taxa = data["genome_catalog"].select("tax_id")
+    routed = name_matching.validate_taxa(taxa, data["taxon_xml"], data["name_backbone"])
+    return routed.select("tax_id", "scientificname", "gbif_matchtype", "gbif_confidence", "status")
 
 
 def gtf_url_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +169,14 @@ def species_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the validated attempts of the gate log into a new taxonomy table, and return the rows that it accepted."""
-    table = tables.Table(scratch_path(spark, "taxonomy"), schemas.TAXONOMY)
-    taxa = inputs.validated(DataFolder(spark, data_dir)).withColumns(dict.fromkeys(schemas.LINEAGE.names, F.lit(None)))
-    tables.table_append(taxa, table, inputs.RUN_ID)
-    return table.read(spark).select("accession", "species", "tax_id", "gbif_usagekey")
+    """Load the gate log into a table that requires all three identifiers, and return the rows that it accepted."""
+    table = tables.Table(scratch_path(spark, "attempts"), schemas.requiring(schemas.GATE_LOG, *schemas.TAXON.names))
+    tables.table_append(DataFolder(spark, data_dir)["gate_log"], table, inputs.RUN_ID)
+    return table.read(spark).drop(tables.LOAD_ID)
+
+
+def clustered_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed into a table that is clustered by species, and return the keys of its rows."""
+    table = tables.Table(scratch_path(spark, "feed"), schemas.OCCURRENCE_EXPORT)
+    tables.table_append(DataFolder(spark, data_dir)["occurrence_export"], table, inputs.RUN_ID, ["specieskey"])
+    return table.read(spark).select("specieskey", "gbifid", "lastinterpreted")

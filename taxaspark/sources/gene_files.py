@@ -102,7 +102,9 @@ def gtf_stage_files(
         return pa.array([DOWNLOADED if succeeded else FAILED for succeeded in outcomes], pa.string())
 
     accession, url = F.col("accession"), F.col("gtf_url")
-    wanted = files.withColumn("gtf_path", F.when(is_filled(accession) & is_filled(url), staged_path(staging, accession)))
+    wanted = files.withColumn(
+        "gtf_path", F.when(is_filled(accession) & is_filled(url), staged_path(staging, accession))
+    )
     source = url if mirror is None else staged_path(filesystem.qualified(spark, mirror), accession)
     missing = wanted.where(F.col("gtf_path").isNotNull()).groupBy("gtf_path").agg(F.min(source).alias("source"))
     missing = spread(missing.join(present, "gtf_path", "left_anti"), "gtf_path")

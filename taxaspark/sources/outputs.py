@@ -10,11 +10,18 @@ _WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS(\.crc)?|_temporary)")
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that may supersede an earlier Spark output at ``path``, but refuses a path that holds anything else."""
-    foreign = [name for name in filesystem.child_names(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a job's output. Choose another path.")
-    return rows.write.mode("overwrite")
+    """A writer that supersedes an earlier output of this library at ``path``, and refuses to touch anything else.
+
+    A hidden marker beside the output tells it from somebody's table that was named by mistake.
+    """
+    spark = rows.sparkSession
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    marker = f"{parent}{slash}.{name}.output"
+    present = filesystem.child_names(spark, path)
+    if present and not (filesystem.exists(spark, marker) and all(map(_WRITTEN_BY_SPARK.fullmatch, present))):
+        raise FileExistsError(f"{path} holds files that are not an earlier output of a job. Choose another path.")
+    filesystem.touch(spark, marker)
+    return rows.write.mode("overwrite" if present else "append")
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:

@@ -57,7 +57,8 @@ class Table:
         """The id that follows the table's numbered loads."""
         prefix = f"{LOAD_ID}=n"
         names = filesystem.child_names(spark, self.path)
-        return numbered_load(max((int(name[len(prefix) :]) + 1 for name in names if name.startswith(prefix)), default=0))
+        numbers = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return numbered_load(max(numbers, default=-1) + 1)
 
 
 def _check_target(spark: SparkSession, table: Table, load_id: Column | str | None) -> None:

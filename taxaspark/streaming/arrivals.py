@@ -11,7 +11,9 @@ from taxaspark.sources.datasets import is_json
 from taxaspark.sources.jsonl import as_declared
 
 
-def read_arrivals(spark: SparkSession, pattern: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, pattern: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream JSON lines if the pattern is named so, else Parquet files."""
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch:

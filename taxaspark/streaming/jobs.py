@@ -28,7 +28,9 @@ def gate_taxa(
     """
 
     def validate(batch: DataFrame, load_id: str) -> None:
-        once_each = first_rows(batch, ["tax_id", "annotation_complete"], [F.array_size("annotation").desc(), "annotation"])
+        once_each = first_rows(
+            batch, ["tax_id", "annotation_complete"], [F.array_size("annotation").desc(), "annotation"]
+        )
         outputs = TaxonomyOutputs(f"{store.folder}/batches/{load_id}", gate=gate)
         run_taxonomy(once_each, documents, backbone, outputs, f"{name}-{load_id}")
 

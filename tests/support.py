@@ -83,16 +83,22 @@ def _sort_key(row: Sequence) -> tuple:
         return value.timestamp() if isinstance(value, datetime) else value
 
     floats = [value for value in row if isinstance(value, float)]
-    return repr([plain(value) for value in row if not isinstance(value, float)]), [f"{value + 0.0:.9e}" for value in floats]
+    return repr([plain(value) for value in row if not isinstance(value, float)]), [
+        f"{value + 0.0:.9e}" for value in floats
+    ]
 
 
 def _is_same(actual, expected, tolerance: float) -> bool:
     if isinstance(actual, float) and expected is not None:
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=tolerance) or (actual != actual and expected != expected)
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=tolerance) or (
+            actual != actual and expected != expected
+        )
     return actual == expected
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     """Equal as bags of rows, with a tolerance for floating-point values."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
     expected = sorted(expected, key=_sort_key)

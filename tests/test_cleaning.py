@@ -15,7 +15,12 @@ from tests.support import assert_same_rows, box, executed_plan, polygons, rows_o
 
 
 def record(gbifid, lat, lon, uncertainty="2000", file_name="occ_Aba_cede.jsonl", month=1):
-    return {"gbifid": gbifid, "file_name": file_name, "run_ts": utc(2025, month, 1), **dict(zip(SITE, (lat, lon, uncertainty)))}
+    return {
+        "gbifid": gbifid,
+        "file_name": file_name,
+        "run_ts": utc(2025, month, 1),
+        **dict(zip(SITE, (lat, lon, uncertainty))),
+    }
 
 
 VERDICTS = [
@@ -66,7 +71,9 @@ def jagged_ring(rng, lon, lat, low, high):
 
 def test_tiles_answer_like_whole_polygons_even_on_outlines_and_tile_borders(spark):
     rng = random.Random(1)
-    shapes = [[jagged_ring(rng, 0, 0, 3, 7)[:: rng.choice((1, -1))], jagged_ring(rng, 0, 0, 1.5, 2.2)] for _ in range(12)]
+    shapes = [
+        [jagged_ring(rng, 0, 0, 3, 7)[:: rng.choice((1, -1))], jagged_ring(rng, 0, 0, 1.5, 2.2)] for _ in range(12)
+    ]
     shapes += [[box(-6, -6, 6, 6)], [[(-7, -7), (7, 6.875), (7, 7)]], [box(0.125, 0.125, 0.375, 0.375)]]
     points = [(x / 8, y / 8) for x in range(-60, 61) for y in range(-60, 61)]
     expected = [
@@ -136,7 +143,8 @@ def test_a_merge_that_was_stopped_goes_on_with_the_unfinished_run(spark, raw, ru
     resumed = incremental.run_cleaned_merge(raw, rules, str(tmp_path))
     assert resumed.counts == {"runs_merged": 2}
     assert_same_rows(
-        resumed.rows, [(utc(2025, 1, 1), 18, 4, 0, 0, 4), (utc(2025, 2, 1), 2, 0, 1, 0, 4), (utc(2025, 3, 1), 1, 0, 0, 1, 4)]
+        resumed.rows,
+        [(utc(2025, 1, 1), 18, 4, 0, 0, 4), (utc(2025, 2, 1), 2, 0, 1, 0, 4), (utc(2025, 3, 1), 1, 0, 0, 1, 4)],
     )
     assert_same_rows(incremental.read_merged_records(spark, str(tmp_path)), rows_of(cleaning.clean(raw, rules)))
     assert incremental.run_cleaned_merge(raw, rules, str(tmp_path)).counts == {"runs_merged": 0}

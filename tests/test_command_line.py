@@ -57,10 +57,14 @@ def test_the_stages_one_by_one(run, tmp_path):
     summary = run("occurrences", "export", validated=validated, output=raw)
     assert [summary] == json_lines(raw / "summary_occ_download.jsonl")
     assert summary == {"species_succeeded": 3, "species_failed": 1, "occurrences_written": 5}
-    assert [(letter["tax_id"], letter["status"]) for letter in json_lines(raw / "dead_records.jsonl")] == [("8", "FAILURE")]
+    assert [
+        (letter["tax_id"], letter["status"]) for letter in json_lines(raw / "dead_records.jsonl")
+    ] == [("8", "FAILURE")]
 
     everything = tmp_path / "all.jsonl"
-    assert run("cleaning", "land country_points", records=raw, output=cleaned, consolidated=everything) == {"cleaned": 4}
+    assert run(
+        "cleaning", "land country_points", records=raw, output=cleaned, consolidated=everything
+    ) == {"cleaned": 4}
     assert [len(record) for record in json_lines(everything)] == [22] * 4
     run("retention", raw=raw, cleaned=cleaned, output=tmp_path / "retention.jsonl")
     assert json_lines(tmp_path / "retention.jsonl") == [
@@ -70,26 +74,44 @@ def test_the_stages_one_by_one(run, tmp_path):
     at_pole = {"species": "Aba cede", "decimalLatitude": 90, "decimalLongitude": 0, "coordinateUncertaintyInMeters": 1}
     write_lines(cleaned / "occ_Odd.jsonl", at_pole, {"decimalLatitude": "n/a"})
     annotated = tmp_path / "annotated.jsonl"
-    counts = run("spatial", "cells regions", records=cleaned, annotated_output=annotated, summary_output=tmp_path / "s.jsonl")
+    counts = run(
+        "spatial", "cells regions", records=cleaned, annotated_output=annotated, summary_output=tmp_path / "s.jsonl"
+    )
     assert counts == {"buffers_made": 4, "buffers_over_pole": 1, "records_skipped": 1}
     run("climate-summary", annotated=annotated, output=tmp_path / "c.jsonl")
     run("region-summary", annotated=annotated, output=tmp_path / "r.jsonl")
     (merged,), (climate,), (regions,) = (json_lines(tmp_path / name) for name in ("s.jsonl", "c.jsonl", "r.jsonl"))
     assert merged["clim_CHELSA"] == climate["clim_CHELSA"] and merged["biogeo_Ecoregion"] == regions["biogeo_Ecoregion"]
-    assert climate["clim_CHELSA"]["bio1"] == {"mean": 15, "sd": 5, "median": 15, "p5": 10.5, "p95": 19.5, "min": 10, "max": 20}
+    assert climate["clim_CHELSA"]["bio1"] == {
+        "mean": 15, "sd": 5, "median": 15, "p5": 10.5, "p95": 19.5, "min": 10, "max": 20
+    }
     assert regions["biogeo_Ecoregion"]["ecoregion"] == {"count": 2, "values": ["East", "West"]}
 
-    assert run("ranges", records=cleaned, table=tmp_path / "ranges", run_id=1) == {"species": 2, "too_few_points": 1, "set_aside": 1}
+    assert run("ranges", records=cleaned, table=tmp_path / "ranges", run_id=1) == {
+        "species": 2, "too_few_points": 1, "set_aside": 1
+    }
     assert run("provenance", "catalog", validated=validated, output=tmp_path / "links.jsonl")["links"] == 3
 
     (tmp_path / "G1.1.gtf.gz").write_bytes(gzip.compress(b"1\ts\tgene\t1\t9\t.\t+\t.\tgene_id 1\n"))
-    run("gtf-ingest", "catalog", validated=validated, staging=tmp_path / "gtf", output=tmp_path, mirror=tmp_path, retry_wait=0)
-    counts = run("gtf-load", manifest=tmp_path / "gtf_manifest.jsonl", table=tmp_path / "genes", run_id=1, output=tmp_path / "g")
+    run(
+        "gtf-ingest",
+        "catalog",
+        validated=validated,
+        staging=tmp_path / "gtf",
+        output=tmp_path,
+        mirror=tmp_path,
+        retry_wait=0,
+    )
+    counts = run(
+        "gtf-load", manifest=tmp_path / "gtf_manifest.jsonl", table=tmp_path / "genes", run_id=1, output=tmp_path / "g"
+    )
     assert counts == {"success": 1, "empty": 0, "failed": 0}
 
 
 def test_a_full_run_resumes_after_a_stop_without_doubling_rows(spark, run, inputs, tmp_path, monkeypatch):
-    options = inputs | {"runs": tmp_path / "runs", "tables": tmp_path, "window_start": "2025-01-06", "run_ts": "20250107T000000"}
+    options = inputs | {
+        "runs": tmp_path / "runs", "tables": tmp_path, "window_start": "2025-01-06", "run_ts": "20250107T000000"
+    }
     touch = full_run.filesystem.touch
 
     def stop_before_cleaning_is_marked(session, marker):
@@ -114,7 +136,9 @@ def test_a_full_run_resumes_after_a_stop_without_doubling_rows(spark, run, input
 
 
 def test_the_report_of_a_full_run(spark, run, inputs, tmp_path):
-    assert run("query", name="full_run_job", data=Path(inputs["catalog"]).parent, output=tmp_path / "report") == {"rows": 4}
+    assert run(
+        "query", name="full_run_job", data=Path(inputs["catalog"]).parent, output=tmp_path / "report"
+    ) == {"rows": 4}
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "report")).drop("gtf_url"),
         [
@@ -127,7 +151,9 @@ def test_the_report_of_a_full_run(spark, run, inputs, tmp_path):
 
 
 def test_an_audit_list_feeds_the_taxonomy_rerun(run, tmp_path):
-    folder, failed = tmp_path / "runs/window_start=2024-01-01/run_ts=1", {"tax_id": 3, "accession": "G3.1", "ena_error": "timeout"}
+    folder, failed = tmp_path / "runs/window_start=2024-01-01/run_ts=1", {
+        "tax_id": 3, "accession": "G3.1", "ena_error": "timeout"
+    }
     write_lines(folder / "taxonomy/taxonomy_tocheck.jsonl", failed, {"gbif_matchType": None}, {"ena_error": 5})
     lost = {"scientificName": "Aba v-rara x", "note": "kept"}
     write_lines(folder / "taxonomy/taxonomy_validated.jsonl", lost, {"scientificName": "Aba cede fina"})
@@ -142,7 +168,9 @@ def test_an_audit_list_feeds_the_taxonomy_rerun(run, tmp_path):
     assert json_lines(audit / "audit_rerun_cleaning.jsonl") == [{"scientificName": "Aba cede fina"}]
 
     rerun_file = audit / "audit_rerun_taxonomy_validation.jsonl"
-    run("taxonomy-rerun", "documents backbone", rerun_file=rerun_file, output=tmp_path, gate=tmp_path / "gate", run_id=1)
+    run(
+        "taxonomy-rerun", "documents backbone", rerun_file=rerun_file, output=tmp_path, gate=tmp_path / "gate", run_id=1
+    )
     (mended,) = json_lines(tmp_path / "taxonomy_validated.jsonl")
     assert (mended["scientificName"], mended["ena_error"]) == ("Aba rara", None)
     run("import-gate", log=tmp_path / "gate", gate=tmp_path / "copy", run_id="history")
@@ -153,13 +181,17 @@ def test_occurrence_backfill_mends_the_old_spelling_and_replaces_runs(spark, run
     old = {"gbifID": "1", "licence": "old", "tax_id": 7, "decimalLatitude": " 1.5 "}
     both = {"gbifID": "2", "licence": "old", "license": None, "decimalLatitude": True}
     # The cut line is made up for the test.
-    path = write_lines(tmp_path / "window_start=w/run_ts=t/occurrences/cleaned/occ_A.jsonl", old, both, "", '{"gbifID": "3"')
+    path = write_lines(
+        tmp_path / "window_start=w/run_ts=t/occurrences/cleaned/occ_A.jsonl", old, both, "", '{"gbifID": "3"'
+    )
     options = {"files": tmp_path / "*/*/occurrences/cleaned/occ_*.jsonl", "table": str(tmp_path / "table")}
     with pytest.raises(ValueError, match="occ_A.jsonl"):
         run("occurrence-backfill", **options, run_id=0, strict=True)
     for run_id in (1, 2):
         assert run("occurrence-backfill", **options, run_id=run_id, replace_runs=True) == {"loaded": 2, "unreadable": 1}
-    stored = Table(options["table"], schemas.OCCURRENCE).read(spark).select("gbifid", "license", "tax_id", schemas.LATITUDE)
+    stored = Table(options["table"], schemas.OCCURRENCE).read(spark).select(
+        "gbifid", "license", "tax_id", schemas.LATITUDE
+    )
     assert_same_rows(stored, [("1", "old", "7", 1.5), ("2", None, None, None)])
     ((source, text),) = rows_of(unreadable_lines(options["table"]).read(spark), "file_path", "line_text")
     assert source.endswith(path) and text == '{"gbifID": "3"'
@@ -167,14 +199,27 @@ def test_occurrence_backfill_mends_the_old_spelling_and_replaces_runs(spark, run
 
 def test_summary_backfill_reads_both_notations_alike_and_runs_neither(spark, run, tmp_path):
     regions = {"realm": {"count": 3, "values": ["d'Île", 'say "None"', "a\xa0b\U0001f332"]}, "biome": None}
-    summary = {"accession": "G1", "species": "Aba", "tax_id": "7", "clim_CHELSA": {"bio1": {"max": 3}}, "biogeo_Ecoregion": regions}
+    summary = {
+        "accession": "G1",
+        "species": "Aba",
+        "tax_id": "7",
+        "clim_CHELSA": {"bio1": {"max": 3}},
+        "biogeo_Ecoregion": regions,
+    }
     # These lines, one of them hostile, are made up for the test.
     marker = tmp_path / "executed"
-    bad = [f"{{'accession': open({str(marker)!r}, 'w').name}}", summary | {"tax_id": 7.5}, summary | {"species": 1}, repr(summary)[:-1]]
+    bad = [
+        f"{{'accession': open({str(marker)!r}, 'w').name}}",
+        summary | {"tax_id": 7.5},
+        summary | {"species": 1},
+        repr(summary)[:-1],
+    ]
     files = write_lines(tmp_path / "summary.jsonl", summary, repr(summary), *bad)
     assert run("summary-backfill", files=files, table=tmp_path / "table", run_id=1) == {"loaded": 2, "unreadable": 4}
     first, second = rows_of(Table(str(tmp_path / "table"), schemas.SUMMARY).read(spark))
-    assert first == second and first[2] == 7 and first[3]["bio1"]["max"] == 3.0 and first[4]["realm"] == regions["realm"]
+    assert first == second and first[2] == 7 and first[3]["bio1"]["max"] == 3.0 and first[4][
+        "realm"
+    ] == regions["realm"]
     assert not marker.exists()
 
 
@@ -183,6 +228,29 @@ def test_batches_in_any_order_and_twice_over_give_the_same_table(spark, run, tmp
     january, february = incremental.monthly_batches(world.frame(spark, "occurrence_export"))
     for batch in (february, january, january):
         incremental.merge_versions(batch, str(tmp_path / "shuffled"))
-    ordered, shuffled = (incremental.read_eligible_records(spark, str(tmp_path / name)) for name in ("ordered", "shuffled"))
+    ordered, shuffled = (
+        incremental.read_eligible_records(spark, str(tmp_path / name)) for name in ("ordered", "shuffled")
+    )
     assert sorted(rows_of(ordered, "gbifid")) == list(zip("12346"))
     assert_same_rows(shuffled, rows_of(ordered))
+
+
+def test_layers_and_tables_are_loaded_from_text_and_then_used(spark, run, tmp_path):
+    square = [[[5, 5], [15, 5], [15, 15], [5, 15], [5, 5]]]
+    land = write_lines(tmp_path / "land.geojsonl", {"geometry": {"type": "Polygon", "coordinates": square}})
+    points = write_lines(tmp_path / "points.geojsonl", {"geometry": {"type": "Point", "coordinates": [12, 10]}})
+    assert run("load-vector", files=land, output=tmp_path / "land") == {"polygons": 1}
+    write_lines(tmp_path / "layers/climate_bio1_v1", "0.25 0.25 2931.5")
+    run("load-raster", folder=tmp_path / "layers", output=tmp_path / "cells", cells_per_degree=2)
+    assert rows_of(spark.read.parquet(str(tmp_path / "cells")), "cell_row", "cell_col") == [(179, 360)]
+
+    place = {"decimalLatitude": 10, "coordinateUncertaintyInMeters": 1000}
+    records = [place | {"gbifID": lon, "decimalLongitude": lon} for lon in (10, 12, 20)]
+    files = write_lines(tmp_path / "run_ts=20250101T000000/occ_A.jsonl", *records, {"species": "Aba"})
+    run("merge-cleaned", records=files, land=tmp_path / "land", country_points=points, output=tmp_path / "merged")
+    assert rows_of(incremental.read_merged_records(spark, str(tmp_path / "merged")), "gbifid") == [("10",)]
+
+    fields = write_lines(tmp_path / "fields.json", [{"name": "gbifID", "type": "INTEGER", "mode": "REQUIRED"}])
+    counts = run("load-table", files=files, schema=fields, table=tmp_path / "ids", run_id=1, cluster_by="gbifid")
+    assert counts == {"set_aside": 1}
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path / "ids")), "gbifid")) == [(10,), (12,), (20,)]

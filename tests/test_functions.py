@@ -55,28 +55,37 @@ def test_rounding_ignores_binary_noise_and_sends_ties_to_even(spark):
 
 
 @pytest.mark.parametrize(
-    "variable, stored, real", [("bio1", 2931.5, 20.0), ("bio12", 125.0, 12.0), ("bio12", 0.0, 0.0), ("snow", 1.234, 1.23)]
+    "variable, stored, real",
+    [("bio1", 2931.5, 20.0), ("bio12", 125.0, 12.0), ("bio12", 0.0, 0.0), ("snow", 1.234, 1.23)],
 )
 def test_climate_units(spark, variable, stored, real):
-    assert evaluate(spark, lambda value: climate.climate_units(variable, value), {stored: real}, "double") == {stored: real}
+    assert evaluate(
+        spark, lambda value: climate.climate_units(variable, value), {stored: real}, "double"
+    ) == {stored: real}
 
 
 def test_geodesy_against_published_figures(spark):
     x, y = geodesy.equal_area_xy(F.lit(180.0), F.lit(90.0))
-    degree, antipode = (geodesy.haversine_m(*map(F.lit, ends)) for ends in ((0.0, 0.0, 1.0, 0.0), (8.0, 0.0, -8.0, 180.0)))
+    degree, antipode = (
+        geodesy.haversine_m(*map(F.lit, ends)) for ends in ((0.0, 0.0, 1.0, 0.0), (8.0, 0.0, -8.0, 180.0))
+    )
     figures = spark.range(1).select(x, y, degree, antipode, geodesy.metres_to_pole(F.lit(0.0))).first()
     assert list(figures) == pytest.approx([17367530.45, 7342230.14, 111194.93, 20015086.80, 10001965.73], abs=0.2)
 
 
 def test_a_line_counts_only_as_one_complete_json_object(spark):
     # The broken lines are made up for the test.
-    broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"b": 2}', '{"a": 1}]', '{"a": {"b": 1}', "{'a': 1}", "[1]", "null"]
+    broken = [
+        '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"b": 2}', '{"a": 1}]', '{"a": {"b": 1}', "{'a': 1}", "[1]", "null"
+    ]
     cases = {'{"a": null}': True, " {} \r": True, "": False, None: False} | dict.fromkeys(broken, False)
     assert evaluate(spark, lambda line: json_values.json_object(line).isNotNull(), cases) == cases
 
 
 def test_periods_are_in_utc_whatever_the_session_zone(spark):
-    weeks = {utc(2025, 1, 5, 23, 59): utc(2024, 12, 30), utc(2025, 1, 6): utc(2025, 1, 6), utc(1969, 1, 1): utc(1968, 12, 30)}
+    weeks = {
+        utc(2025, 1, 5, 23, 59): utc(2024, 12, 30), utc(2025, 1, 6): utc(2025, 1, 6), utc(1969, 1, 1): utc(1968, 12, 30)
+    }
     assert evaluate(spark, dates.utc_week_start, weeks, "timestamp") == weeks
     months = {utc(2024, 12, 31, 23, 59): 202412, utc(2025, 1, 1): 202501}
     assert evaluate(spark, dates.utc_month, months, "timestamp") == months

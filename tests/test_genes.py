@@ -27,7 +27,9 @@ def test_attributes_and_skipped_lines(spark):
         line("unknown 1"): (None,) * 4,
     }
     skipped = ["", " ", "#" + line('gene_id "G3"'), line(""), line('gene_id "G4"').removeprefix("1")]
-    rows = genes.gene_rows(table(spark, "accession string, line_text string", [("A", text) for text in [*parsed, *skipped]]))
+    rows = genes.gene_rows(
+        table(spark, "accession string, line_text string", [("A", text) for text in [*parsed, *skipped]])
+    )
     assert rows.columns == schemas.GENES.names
     assert_same_rows(rows.select("gene_id", "tag", "gene_name", "exon_number"), parsed.values())
 
@@ -44,14 +46,17 @@ def test_loading_reports_every_file_and_skips_what_is_loaded(spark, tmp_path):
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    manifest = table(spark, "accession string, gtf_path string", [(n, str(tmp_path / n)) for n in [*contents, "good", "missing"]])
+    manifest = table(
+        spark, "accession string, gtf_path string", [(n, str(tmp_path / n)) for n in [*contents, "good", "missing"]]
+    )
     target, statuses = str(tmp_path / "genes"), tmp_path / "status.jsonl"
 
     loaded = run_gtf_load(manifest, target, str(statuses), "first").rows.groupBy("accession").count()
     counts = dict(rows_of(loaded))
     assert counts.keys() == {"good", "cut"} and counts["good"] == 1 and 1000 < counts["cut"] < 30_000
     assert {entry["accession"]: entry["status"] for entry in json_lines(statuses)} == (
-        {"good": "SUCCESS", "comments": "EMPTY", "nothing": "EMPTY"} | dict.fromkeys(["cut", "plain", "missing"], "FAILED")
+        {"good": "SUCCESS", "comments": "EMPTY", "nothing": "EMPTY"}
+        | dict.fromkeys(["cut", "plain", "missing"], "FAILED")
     )
     for run_id in ("first", "second"):
         run_gtf_load(manifest, target, str(statuses), run_id)
@@ -66,8 +71,12 @@ def test_files_are_staged_once_and_only_new_ones_enter_the_manifest(spark, tmp_p
     taxa, catalog = table(spark, "tax_id string", zip("112356")), world.frame(spark, "genome_catalog")
 
     result = run_gtf_ingest(taxa, catalog, str(staging), str(tmp_path / "out"), str(mirror), retry_wait_seconds=0)
-    assert dict(rows_of(result.rows, "tax_id", "status")) == {1: "DOWNLOADED", 2: "ALREADY_EXISTS", 3: "FAILED", 6: "NO_URL"}
-    assert {file.name: file.read_bytes() for file in staging.iterdir()} == {"G1.1.gtf.gz": b"one", "G2.1.gtf.gz": b"old"}
+    assert dict(rows_of(result.rows, "tax_id", "status")) == {
+        1: "DOWNLOADED", 2: "ALREADY_EXISTS", 3: "FAILED", 6: "NO_URL"
+    }
+    assert {file.name: file.read_bytes() for file in staging.iterdir()} == {
+        "G1.1.gtf.gz": b"one", "G2.1.gtf.gz": b"old"
+    }
     assert [entry["accession"] for entry in json_lines(tmp_path / "out/gtf_manifest.jsonl")] == ["G1.1"]
 
     run_gtf_ingest(taxa, catalog, str(staging), str(tmp_path / "out"), str(mirror), True, retry_wait_seconds=0)
@@ -101,9 +110,16 @@ def assert_nearly_all(found, true_pairs):
 
 def test_similar_genomes_with_many_copies_and_a_gene_that_all_share(spark):
     rng = random.Random(9)
-    sets = {f"R{n:03}": {"actin", *(f"g{n % 6}-{i}" for i in rng.sample(range(12), rng.randint(2, 10)))} for n in range(150)}
+    sets = {
+        f"R{n:03}": {"actin", *(f"g{n % 6}-{i}" for i in rng.sample(range(12), rng.randint(2, 10)))} for n in range(150)
+    }
     sets |= {f"C{n:03}": sets["R000"] | {"x", "y"} for n in range(60)}
-    rows = [(accession, "gene", spelt) for accession, names in sets.items() for n in names for spelt in (n, n.upper(), "", None)]
+    rows = [
+        (accession, "gene", spelt)
+        for accession, names in sets.items()
+        for n in names
+        for spelt in (n, n.upper(), "", None)
+    ]
     true_pairs = [
         (a, b, len(sets[a] & sets[b]), jaccard)
         for a, b in itertools.combinations(sorted(name for name in sets if len(sets[name]) >= 5), 2)

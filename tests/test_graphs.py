@@ -29,7 +29,9 @@ def test_components_of_a_long_chain_and_a_hub_across_partitions(spark, uncoalesc
     edges = table(spark, "scope long, src long, dst long", [(number, *link) for number, link in enumerate(links)])
     found = brute_force.grouped((component, node) for node, component in rows_of(connected_components(edges)))
     expected = brute_force.components(itertools.chain(*links), links)
-    assert sorted(map(sorted, found.values())) == sorted(sorted(nodes) for node, nodes in expected.items() if node == min(nodes))
+    assert sorted(map(sorted, found.values())) == sorted(
+        sorted(nodes) for node, nodes in expected.items() if node == min(nodes)
+    )
     assert connected_components(edges.limit(0)).count() == 0
 
 
@@ -64,7 +66,9 @@ def test_synonyms_resolve_through_chains_loops_and_dead_ends(spark, pointers):
     for key in pointers:
         *before, last = walk(pointers, key, lambda step: step not in accepted)
         failure = "cycle" if pointers[last] in pointers else "dangling"
-        expected.append((key, "resolved", last, f"Name {last}", len(before)) if last in accepted else (key, failure, *[None] * 3))
+        expected.append(
+            (key, "resolved", last, f"Name {last}", len(before)) if last in accepted else (key, failure, *[None] * 3)
+        )
     assert_same_rows(backbone.synonym_resolution(table(spark, schemas.BACKBONE, rows)), expected)
 
 
@@ -105,13 +109,18 @@ def places():
     rng = random.Random(7)
 
     def cloud(lon, lat, spread, count):
-        return [(rng.uniform(lon - spread, lon + spread), rng.uniform(lat - spread, lat + spread)) for _ in range(count)]
+        return [
+            (rng.uniform(lon - spread, lon + spread), rng.uniform(lat - spread, lat + spread)) for _ in range(count)
+        ]
 
     def diagonal(offset):
         return [(20 + step / 4000 + offset, step / 4000 - offset) for step in range(240)]
 
     return {
-        "dense with strays": cloud(8, 47, 0.001, 150) + cloud(8, 47, 0.8, 250) + cloud(0, 0, 80, 20) + [(-172.0, -47.0)],
+        "dense with strays": cloud(8, 47, 0.001, 150)
+        + cloud(8, 47, 0.8, 250)
+        + cloud(0, 0, 80, 20)
+        + [(-172.0, -47.0)],
         "just apart": diagonal(0) + diagonal(0.06362),
         "just linked": diagonal(0) + diagonal(0.06359),
         "antimeridian": [(179.99, 5.0), (-179.99, 5.0), (180.0, 9.0), (-180.0, 9.0), (170.0, 5.0)],
@@ -130,7 +139,9 @@ def test_nearest_places_are_exact_at_any_distance(spark, places):
     expected = []
     for species, points in places.items():
         for point in points:
-            nearest = min((brute_force.great_circle_m(point, other) for other in points if other != point), default=None)
+            nearest = min(
+                (brute_force.great_circle_m(point, other) for other in points if other != point), default=None
+            )
             expected.append((species, point[1], point[0], nearest, (nearest or 0) > 1e6))
     assert_same_rows(proximity.isolated_records(place_records(spark, places)), expected, 1e-6)
 
@@ -141,5 +152,7 @@ def test_populations_in_crowded_cells_and_around_the_globe(spark, places):
         links = [pair for pair in itertools.combinations(points, 2) if brute_force.great_circle_m(*pair) <= 10_000]
         for (lon, lat), population in brute_force.components(points, links).items():
             expected.append((species, lat, lon, *min(point[::-1] for point in population), len(population)))
-    assert {(row[0], row[-1]) for row in expected if row[0].startswith("just")} == {("just apart", 240), ("just linked", 480)}
+    assert {(row[0], row[-1]) for row in expected if row[0].startswith("just")} == {
+        ("just apart", 240), ("just linked", 480)
+    }
     assert_same_rows(proximity.population_clusters(place_records(spark, places)), expected, 0)

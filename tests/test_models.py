@@ -93,7 +93,11 @@ def assert_good_analogues(result, names, profiles):
 
 def test_approx_climate_analogues_query(spark, large_dir):
     means = ", ".join(f"avg(clim_chelsa.{name}) FILTER (isfinite(clim_chelsa.{name}))" for name in CLIMATE_VARIABLES)
-    rows = [row for row in run_sql(large_dir, f"SELECT accession, {means} FROM annotated_occurrences GROUP BY 1")[1] if None not in row]
+    rows = [
+        row
+        for row in run_sql(large_dir, f"SELECT accession, {means} FROM annotated_occurrences GROUP BY 1")[1]
+        if None not in row
+    ]
     result = rows_of(models.approx_climate_analogues(spark, large_dir))
     assert_good_analogues(result, [row[0] for row in rows], np.array([row[1:] for row in rows]))
 
@@ -103,7 +107,9 @@ def test_analogues_with_many_short_lists_and_a_third_of_the_profiles_equal(spark
     profiles = np.random.default_rng(13).normal(size=(n_profiles, 4)) * (1, 30, 5, 0)
     profiles[: n_profiles // 3] = profiles[0]
     names, variables = [f"A{n}" for n in range(n_profiles)], CLIMATE_VARIABLES[:4]
-    rows = [{"accession": name, schemas.CLIMATE: dict(zip(variables, profile))} for name, profile in zip(names, profiles)]
+    rows = [
+        {"accession": name, schemas.CLIMATE: dict(zip(variables, profile))} for name, profile in zip(names, profiles)
+    ]
     records = table(spark, schemas.ANNOTATED, [*rows, {"accession": "incomplete", schemas.CLIMATE: {"bio1": 1.0}}])
     assert_good_analogues(rows_of(analogues.climate_analogues(records, 5, variables, list_size)), names, profiles)
 
@@ -127,20 +133,28 @@ def test_threat_model_query(spark, large_dir):
 @pytest.mark.parametrize("labels", [["cold", "warm"], ["only", "only"], [None, None]])
 def test_held_out_biomes_never_reach_the_model(spark, tmp_path, labels):
     def record(tax_id, value, *biomes):
-        return {"tax_id": tax_id, schemas.CLIMATE: dict.fromkeys(CLIMATE_VARIABLES, value), schemas.REGIONS: {"biome": biomes}}
+        return {
+            "tax_id": tax_id,
+            schemas.CLIMATE: dict.fromkeys(CLIMATE_VARIABLES, value),
+            schemas.REGIONS: {"biome": biomes},
+        }
 
     rows = [record(1, value, label, label, None) for value, label in enumerate(labels)] * 10
     rows += [record(5, 0, "secret")] * 50 + [record(2, 1, "either", "or"), record(3, math.nan, "incomplete")]
     examples = classifiers.biome_examples(table(spark, schemas.ANNOTATED, rows))
     classifiers.fit_biome_model(examples, str(tmp_path / "model"))
     predictions, _ = classifiers.predict_biomes(examples, str(tmp_path / "model"))
-    assert set(rows_of(predictions.where("tax_id > 1"), "tax_id", "predicted_biome")) == {(5, labels[0]), (2, labels[1])}
+    assert set(rows_of(predictions.where("tax_id > 1"), "tax_id", "predicted_biome")) == {
+        (5, labels[0]), (2, labels[1])
+    }
 
 
 @pytest.mark.parametrize("training_category", ["EN", "DD"])
 def test_threat_scores_without_both_labels_or_any_measurements(spark, tmp_path, training_category):
     categories = {1: training_category, 5: "CR", 10: "LC"}
-    rows = [{"gbifid": str(key), "specieskey": key, "iucnredlistcategory": category} for key, category in categories.items()]
+    rows = [
+        {"gbifid": str(key), "specieskey": key, "iucnredlistcategory": category} for key, category in categories.items()
+    ]
     examples = classifiers.threat_examples(table(spark, schemas.OCCURRENCE_EXPORT, rows))
     classifiers.fit_threat_model(examples, str(tmp_path / "model"))
     scored, quality = classifiers.score_threats(examples, str(tmp_path / "model"))
@@ -151,7 +165,9 @@ def test_niches_favour_held_out_places_of_their_own_species(spark, large_dir):
     records = DataFolder(spark, large_dir)["annotated_occurrences"]
     held_out = F.xxhash64(schemas.LATITUDE, schemas.LONGITUDE) % 4 == 0
     niches = habitat.fit_niches(records.where(~held_out))
-    places = habitat.record_climate(records.where(held_out)).select(F.col("species").alias("found"), "temperature", "wetness")
+    places = habitat.record_climate(records.where(held_out)).select(
+        F.col("species").alias("found"), "temperature", "wetness"
+    )
     trials = niches.join(places, F.xxhash64("species") % 10 == F.xxhash64("found") % 10)
     accepted = (habitat.suitability() >= habitat.MIN_SUITABILITY).cast("double")
     shares = dict(rows_of(trials.groupBy((F.col("species") == F.col("found")).alias("own")).agg(F.avg(accepted))))
@@ -163,7 +179,9 @@ def test_habitat_is_mapped_near_the_records_only_also_across_the_antimeridian(sp
         climate = {"bio1": temperature, "bio12": 500.0}
         return {"species": species, "decimallatitude": lat, "decimallongitude": 179.9, schemas.CLIMATE: climate}
 
-    records = [record("Aba cede", n / 20) for n in range(6)] + [record("Aba cede", 0.4, math.nan)] + [record("Aba rara", 0.1)] * 9
+    records = [record("Aba cede", n / 20) for n in range(6)] + [
+        record("Aba cede", 0.4, math.nan)
+    ] + [record("Aba rara", 0.1)] * 9
     climates = [(43199, 2931.5), (43198, 2531.5), (43197, None), (0, 2931.5), (20000, 2931.5)]
     cells = [{"cell_row": 10799, "cell_col": column, "bio1": bio1, "bio12": 5000.0} for column, bio1 in climates]
     records = table(spark, schemas.ANNOTATED, records)
@@ -173,5 +191,9 @@ def test_habitat_is_mapped_near_the_records_only_also_across_the_antimeridian(sp
 
 
 def test_habitat_suitability_query(spark, data_dir):
-    blocks = rows_of(models.habitat_suitability(spark, data_dir), "n_cells", "n_suitable", "mean_suitability", "max_suitability")
-    assert blocks and all(suitable <= cells and 0 <= mean <= best + 1e-12 <= 1.001 for cells, suitable, mean, best in blocks)
+    blocks = rows_of(
+        models.habitat_suitability(spark, data_dir), "n_cells", "n_suitable", "mean_suitability", "max_suitability"
+    )
+    assert blocks and all(
+        suitable <= cells and 0 <= mean <= best + 1e-12 <= 1.001 for cells, suitable, mean, best in blocks
+    )

@@ -36,11 +36,15 @@ def test_known_range_areas(spark):
 
 def test_hulls_do_not_depend_on_how_points_are_split(spark, monkeypatch):
     rng = random.Random(3)
-    points = {f"lattice {n}": [(rng.randint(0, 4) / 10, rng.randint(0, 4) / 10) for _ in range(n)] for n in range(1, 40)}
+    points = {
+        f"lattice {n}": [(rng.randint(0, 4) / 10, rng.randint(0, 4) / 10) for _ in range(n)] for n in range(1, 40)
+    }
     points["hot"] = [(rng.gauss(0, 9), rng.gauss(0, 9)) for _ in range(12_000)]
     points["circle"] = [(math.cos(step / 16), math.sin(step / 16)) for step in range(100)]
     expected = [
-        (name, number, lat, lon) for name, own in points.items() for number, (lon, lat) in enumerate(brute_force.hull(own))
+        (name, number, lat, lon)
+        for name, own in points.items()
+        for number, (lon, lat) in enumerate(brute_force.hull(own))
     ]
     monkeypatch.setattr(hulls, "_POINTS_PER_MERGE", 100)
     for partitions in (1, 7):
@@ -58,7 +62,9 @@ def test_land_that_several_polygons_cover_counts_once(spark):
         for shape in ([union, box(1, 61, 2, 62)], touching_and_nested[-1])
     )
     sea = [(50, 89), (51, 89), (50, 90)]
-    outlines = ranges.species_hulls(records(spark, {"Aba coastal": outline, "Aba marine": sea, "Aba lone": [(1, 60.5)]}))
+    outlines = ranges.species_hulls(
+        records(spark, {"Aba coastal": outline, "Aba marine": sea, "Aba lone": [(1, 60.5)]})
+    )
     result = rows_of(ranges.range_on_land(outlines, polygons(spark, *overlapping, *touching_and_nested)))
     assert {name: areas for name, *areas in result} == {
         "Aba coastal": pytest.approx([brute_force.surface_km2(outline), on_land], rel=1e-5),
@@ -83,7 +89,9 @@ def test_congeners_that_nest_cross_touch_or_miss(spark):
 @pytest.fixture(scope="module")
 def places(data_dir):
     return brute_force.grouped(
-        (species, (lon, lat)) for species, lat, lon, n_rows in sql_rows(data_dir, "species_places") for _ in range(n_rows)
+        (species, (lon, lat))
+        for species, lat, lon, n_rows in sql_rows(data_dir, "species_places")
+        for _ in range(n_rows)
     )
 
 
@@ -93,7 +101,9 @@ def outlines(places):
 
 
 def test_range_job_query(spark, data_dir):
-    files = brute_force.grouped((row[0], row[1:]) for row in sql_rows(data_dir, "cleaned_records", "file_name, lon, lat, accession"))
+    files = brute_force.grouped(
+        (row[0], row[1:]) for row in sql_rows(data_dir, "cleaned_records", "file_name, lon, lat, accession")
+    )
     expected = [
         (
             name,
@@ -114,7 +124,9 @@ def test_stream_range_updates_query(spark, data_dir, places):
 
 
 def test_range_hulls_query(spark, data_dir, outlines):
-    expected = [(name, number, lat, lon) for name, corners in outlines.items() for number, (lon, lat) in enumerate(corners)]
+    expected = [
+        (name, number, lat, lon) for name, corners in outlines.items() for number, (lon, lat) in enumerate(corners)
+    ]
     assert_same_rows(ecology.range_hulls(spark, data_dir), expected, 0)
 
 

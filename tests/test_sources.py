@@ -24,8 +24,12 @@ def test_json_lines_come_back_as_written_with_camel_case_keys_and_nulls(spark, t
 
 
 def test_numbers_may_be_quoted_but_a_broken_line_fails_the_scan(spark, tmp_path):
-    good = write_lines(tmp_path / "good.jsonl", {"tax_id": 7, "gbif_usageKey": "8"}, "", {"tax_id": "9", "gbif_usageKey": "x"})
-    assert_same_rows(jsonl_scan(spark, good, schemas.GATE_LOG).select("tax_id", "gbif_usagekey"), [("7", 8), ("9", None)])
+    good = write_lines(
+        tmp_path / "good.jsonl", {"tax_id": 7, "gbif_usageKey": "8"}, "", {"tax_id": "9", "gbif_usageKey": "x"}
+    )
+    assert_same_rows(
+        jsonl_scan(spark, good, schemas.GATE_LOG).select("tax_id", "gbif_usagekey"), [("7", 8), ("9", None)]
+    )
     # The cut line is made up for the test.
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         jsonl_scan(spark, write_lines(tmp_path / "cut.jsonl", '{"tax_id": 1'), schemas.GATE_LOG).collect()
@@ -33,7 +37,8 @@ def test_numbers_may_be_quoted_but_a_broken_line_fails_the_scan(spark, tmp_path)
 
 def test_an_output_never_replaces_files_that_no_job_wrote(spark, tmp_path):
     notes = write_lines(tmp_path / "notes.txt", "keep me")
-    for path in (str(tmp_path), notes):
+    spark.range(1).write.parquet(str(tmp_path / "input"))
+    for path in (str(tmp_path), notes, str(tmp_path / "input")):
         with pytest.raises(FileExistsError):
             jsonl_sink(spark.range(1), path)
     assert (tmp_path / "notes.txt").read_text() == "keep me\n"
@@ -51,7 +56,9 @@ def test_dead_letters_appear_only_when_needed_and_do_not_go_stale(spark, tmp_pat
 
 def test_writing_species_again_replaces_them_whole_and_leaves_others_alone(spark, tmp_path):
     def records(*pairs):
-        return table(spark, schemas.RAW_OCCURRENCE, [{"file_name": f"occ_{key}.jsonl", "gbifid": n} for key, n in pairs])
+        return table(
+            spark, schemas.RAW_OCCURRENCE, [{"file_name": f"occ_{key}.jsonl", "gbifid": n} for key, n in pairs]
+        )
 
     species_partitioned_sink(records(("A", "1"), ("A", "2"), ("B", "3"), ("C", "4")), str(tmp_path))
     species_partitioned_sink(records(("A", "5")), str(tmp_path), empty_files=records(("C", None)))
@@ -64,12 +71,16 @@ def test_writing_species_again_replaces_them_whole_and_leaves_others_alone(spark
 def test_plain_species_files_are_read_without_the_leftovers_around_them(spark, tmp_path):
     folder = tmp_path / "old runs+/run_ts=20250102T030405/raw"
     # The cut lines are made up for the test.
-    write_lines(folder / "occ_Aba_cede.jsonl", {"gbifID": 1, "decimalLatitude": 1.5}, {"decimalLatitude": " 2 "}, '{"gbifID": ')
+    write_lines(
+        folder / "occ_Aba_cede.jsonl", {"gbifID": 1, "decimalLatitude": 1.5}, {"decimalLatitude": " 2 "}, '{"gbifID": '
+    )
     write_lines(folder / "occ_Bea_nova.jsonl.tmp", {"gbifID": "3"})
     write_lines(folder / "dead_records.jsonl", {"species": "Cea marina"})
     write_lines(folder / "summary_occ_download.jsonl", {"species_failed": 1})
     origin = "occ_Aba_cede.jsonl", utc(2025, 1, 2, 3, 4, 5)
-    found = species_file_scan(spark, str(folder), strict=False).select("file_name", "run_ts", "gbifid", schemas.LATITUDE)
+    found = species_file_scan(spark, str(folder), strict=False).select(
+        "file_name", "run_ts", "gbifid", schemas.LATITUDE
+    )
     assert_same_rows(found, [(*origin, "1", "1.5"), (*origin, None, " 2 ")])
 
 
@@ -80,7 +91,11 @@ def test_a_table_sets_incomplete_rows_aside_and_repeats_no_load(spark, tmp_path)
     ]
     target = Table(str(tmp_path / "table"), schemas.from_field_list(fields))
     assert target.read(spark).count() == 0
-    rows = table(spark, "tax_id string, range struct<realms: array<string>>", [("1", {"realms": ["a"]}), ("x", None), (None, None)])
+    rows = table(
+        spark,
+        "tax_id string, range struct<realms: array<string>>",
+        [("1", {"realms": ["a"]}), ("x", None), (None, None)],
+    )
     assert [table_append(rows, target, load) for load in ("first", "first", "2")] == [2, 2, 2]
     assert_same_rows(target.read(spark), [(1, {"realms": ["a"]}, load) for load in ("first", "2")])
     assert target.rejected.read(spark).count() == 4
@@ -139,21 +154,33 @@ def test_unusable_layers_are_refused(spark, tmp_path, bad, complaint):
 
 
 def test_point_layers(spark, tmp_path):
-    assert rows_of(vector.read_points(spark, write_lines(tmp_path / "p.geojsonl", feature("Point", [1, 2.5])))) == [(2.5, 1.0)]
+    assert rows_of(
+        vector.read_points(spark, write_lines(tmp_path / "p.geojsonl", feature("Point", [1, 2.5])))
+    ) == [(2.5, 1.0)]
 
 
 def test_raster_layers_become_one_table_that_is_read_by_area(spark, tmp_path):
     grid, layers, stored = Grid(cells_per_degree=100), tmp_path / "layers", str(tmp_path / "cells")
-    write_lines(layers / "climate_bio1_v1", "# crs=EPSG:4326", "-179.995 89.995 0", f"10.005 -0.005 {math.pi}", "5.005 5.005 nan")
+    write_lines(
+        layers / "climate_bio1_v1",
+        "# crs=EPSG:4326",
+        "-179.995 89.995 0",
+        f"10.005 -0.005 {math.pi}",
+        "5.005 5.005 nan",
+    )
     write_lines(layers / "climate_snow.xyz", "-179.995 89.995 -9999", "10.005 -0.005 2\r", "")
     raster.write_cells(raster.read_raster_layers(spark, str(layers), nodata=-9999, grid=grid), stored)
-    assert_same_rows(raster.read_cells(spark, stored, ["bio1", "snow"]), [(0, 0, 0.0, None), (9000, 19000, math.pi, 2.0)], 0)
+    assert_same_rows(
+        raster.read_cells(spark, stored, ["bio1", "snow"]), [(0, 0, 0.0, None), (9000, 19000, math.pi, 2.0)], 0
+    )
     area = raster.read_cells(spark, stored, ["snow"], (9.0, -1.0, 11.0, 1.0), grid)
     assert rows_of(area) == [(9000, 19000, 2.0)]
     assert "PartitionFilters: []" not in executed_plan(area)
 
 
-@pytest.mark.parametrize("line", ["# crs=EPSG:3035", "4321000.004166667 3210000.004166667 1", "0.0 0.0 1", "not a cell"])
+@pytest.mark.parametrize(
+    "line", ["# crs=EPSG:3035", "4321000.004166667 3210000.004166667 1", "0.0 0.0 1", "not a cell"]
+)
 def test_rasters_in_another_system_are_refused(spark, tmp_path, line):
     write_lines(tmp_path / "climate_bio1_v1", line)
     with pytest.raises(Exception, match="EPSG:4326"):

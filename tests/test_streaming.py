@@ -69,9 +69,16 @@ def test_ranges_grow_from_stored_corners_and_survive_a_stop(land, kept, monkeypa
 
 
 def test_a_better_record_in_a_later_species_file_takes_the_place(spark, kept, tmp_path):
-    rules = CleaningRules.build(world.frame(spark, "map_polygons").where("layer = 'land'"), world.frame(spark, "country_points"))
+    rules = CleaningRules.build(
+        world.frame(spark, "map_polygons").where("layer = 'land'"), world.frame(spark, "country_points")
+    )
     for number, uncertainty, holder in ((1, 3000, "1"), (2, "2000", "2"), (3, 2500, "2")):
-        record = {"gbifID": number, "decimalLatitude": 10, "decimalLongitude": "10.0", "coordinateUncertaintyInMeters": uncertainty}
+        record = {
+            "gbifID": number,
+            "decimalLatitude": 10,
+            "decimalLongitude": "10.0",
+            "coordinateUncertaintyInMeters": uncertainty,
+        }
         write_lines(tmp_path / f"landing/run_ts=2025010{number}T000000/occ_Aba_cede.jsonl", record)
         cleaned = jobs.clean_records(species_file_stream(spark, str(tmp_path / "landing")), rules, kept)
         assert rows_of(cleaned, "file_name", "gbifid") == [("occ_Aba_cede.jsonl", holder)]
@@ -88,4 +95,6 @@ def test_a_taxon_that_is_delivered_again_passes_the_gate_once(spark, land, kept,
 def test_stream_taxonomy_gate_query(spark, data_dir):
     added = stream_taxonomy_gate(spark, data_dir)
     columns = "tax_id::VARCHAR, accession, species, gbif_usagekey, gbif_matchtype, gbif_confidence, status"
-    assert_same_rows(added.where("date_seen IS NOT NULL").drop("date_seen"), sql_rows(data_dir, "taxonomy_job", columns))
+    assert_same_rows(
+        added.where("date_seen IS NOT NULL").drop("date_seen"), sql_rows(data_dir, "taxonomy_job", columns)
+    )

@@ -13,12 +13,20 @@ from tests.support import assert_same_rows, json_lines, rows_of, run_sql, sql_ro
 
 
 def annotated(accession, regions=None, **climate):
-    return {"accession": accession, "species": accession, "tax_id": 1, schemas.CLIMATE: climate or None, schemas.REGIONS: regions}
+    return {
+        "accession": accession,
+        "species": accession,
+        "tax_id": 1,
+        schemas.CLIMATE: climate or None,
+        schemas.REGIONS: regions,
+    }
 
 
 def test_the_seven_statistics_skip_what_is_not_a_number(spark, tmp_path):
     rows = [annotated("A", bio1=value) for value in (1, 2, 4, 10, None, math.nan, -math.inf)]
-    result = run_climate_summary(table(spark, schemas.ANNOTATED, [*rows, annotated("A", bio2=0), annotated("B")]), str(tmp_path))
+    result = run_climate_summary(
+        table(spark, schemas.ANNOTATED, [*rows, annotated("A", bio2=0), annotated("B")]), str(tmp_path)
+    )
     expected = [("A", "bio1", "A", 1, 4.25, 3.49, 3.0, 1.15, 9.1, 1.0, 10.0), ("A", "bio2", "A", 1, *[0.0] * 7)]
     assert_same_rows(result.rows, expected)
     written = {line["accession"]: line["clim_CHELSA"] for line in json_lines(tmp_path)}
@@ -32,7 +40,9 @@ def test_large_accessions_get_the_same_statistics_from_histograms(spark, data_di
 
 
 def test_an_empty_region_list_is_not_a_missing_one(spark, tmp_path):
-    rows = [annotated("A", {"realm": ["é", "Z", None, "Z"], "biome": []}), annotated("A", {"realm": ["a "]}), annotated("B")]
+    rows = [
+        annotated("A", {"realm": ["é", "Z", None, "Z"], "biome": []}), annotated("A", {"realm": ["a "]}), annotated("B")
+    ]
     result = run_region_summary(table(spark, schemas.ANNOTATED, rows), str(tmp_path))
     assert_same_rows(result.rows, [("A", "realm", 1, 3, ["Z", "a ", "é"]), ("A", "biome", 1, 0, [])])
     assert sorted(line["species"] for line in json_lines(tmp_path)) == ["A", "B"]
@@ -40,31 +50,57 @@ def test_an_empty_region_list_is_not_a_missing_one(spark, tmp_path):
 
 def test_outliers_need_ten_values_and_repeat_with_their_rows(spark):
     values = {"A": [5] * 12 + [5.0000005, 6, 6, -1, math.inf], "B": [5] * 8 + [99]}
-    records = table(spark, schemas.ANNOTATED, [annotated(name, bio7=value) for name in values for value in values[name]])
+    records = table(
+        spark, schemas.ANNOTATED, [annotated(name, bio7=value) for name in values for value in values[name]]
+    )
     flagged = summaries.climate_outliers(records).select("accession", "variable", "climate_value", "side")
     assert_same_rows(flagged, [("A", "bio7", 6.0, "high")] * 2 + [("A", "bio7", -1.0, "low")])
 
 
 def test_only_real_dates_from_1600_on_are_dated(spark):
-    undated = ["1900-02-29", "1599", "2001-13", "2001-1-1", "20010101", "01/02/2001", "summer 1990", "2001-01-01 10:00", "", None]
+    undated = [
+        "1900-02-29",
+        "1599",
+        "2001-13",
+        "2001-1-1",
+        "20010101",
+        "01/02/2001",
+        "summer 1990",
+        "2001-01-01 10:00",
+        "",
+        None,
+    ]
     cases = {" 2000-02-29T10:00 ": (2000, True), "1600/1700": (1600, False), "1999-12": (1999, False)}
     cases |= dict.fromkeys(undated, (None, None))
-    assert_same_rows(specimens.with_event_year(table(spark, "eventdate string", zip(cases))), [(t, *r) for t, r in cases.items()])
+    assert_same_rows(
+        specimens.with_event_year(table(spark, "eventdate string", zip(cases))), [(t, *r) for t, r in cases.items()]
+    )
 
 
 def test_envelopes_of_every_width_count_the_cells_on_their_ends(spark):
     rng = random.Random(10)
     climates = [(rng.randint(-3, 3), rng.randint(-20, 300)) for _ in range(1500)]
-    cells = [{"bio1": (temperature + 273.15) * 10, "bio12": rain * 10} for temperature, rain in climates] + [{"bio1": 1.0}]
-    bounds = {f"A{n}": (*sorted(rng.choices(range(-3, 4), k=2)), (low := rng.randint(-30, 300)), low + n * n // 9) for n in range(60)}
+    cells = [
+        {"bio1": (temperature + 273.15) * 10, "bio12": rain * 10} for temperature, rain in climates
+    ] + [{"bio1": 1.0}]
+    bounds = {
+        f"A{n}": (*sorted(rng.choices(range(-3, 4), k=2)), (low := rng.randint(-30, 300)), low + n * n // 9)
+        for n in range(60)
+    }
     records = [annotated(name, bio1=ends[i], bio12=ends[i + 2]) for name, ends in bounds.items() for i in (0, 0, 1, 1)]
-    counts = {name: sum(t0 <= t <= t1 and r0 <= r <= r1 for t, r in climates) for name, (t0, t1, r0, r1) in bounds.items()}
-    result = niches.climate_envelope_cells(table(spark, schemas.ANNOTATED, records), table(spark, schemas.CLIMATE_CELLS, cells))
+    counts = {
+        name: sum(t0 <= t <= t1 and r0 <= r <= r1 for t, r in climates) for name, (t0, t1, r0, r1) in bounds.items()
+    }
+    result = niches.climate_envelope_cells(
+        table(spark, schemas.ANNOTATED, records), table(spark, schemas.CLIMATE_CELLS, cells)
+    )
     assert_same_rows(result, [(name, *map(float, bounds[name]), count, count / 1500) for name, count in counts.items()])
 
 
 def greedy_cover(places):
-    cells = brute_force.grouped(((math.floor(lat * 2), math.floor(lon * 2)), species) for species, lat, lon, *_ in places)
+    cells = brute_force.grouped(
+        ((math.floor(lat * 2), math.floor(lon * 2)), species) for species, lat, lon, *_ in places
+    )
     picks, covered = [], set()
     while len(picks) < 20:
         cell = min(cells, key=lambda cell: (-len(set(cells[cell]) - covered), cell))
@@ -88,7 +124,9 @@ def test_priority_cells_query(spark, data_dir):
 
 
 def test_approx_climate_percentiles_query(spark, data_dir):
-    values = brute_force.grouped((row[:2], row[2]) for row in sorted(sql_rows(data_dir, "climate_values", "accession, variable, x")))
+    values = brute_force.grouped(
+        (row[:2], row[2]) for row in sorted(sql_rows(data_dir, "climate_values", "accession, variable, x"))
+    )
     result = {row[:2]: row[2:] for row in rows_of(spatial.approx_climate_percentiles(spark, data_dir))}
     assert result.keys() == values.keys()
     for key, (n, *estimates) in result.items():
@@ -99,7 +137,7 @@ def test_approx_climate_percentiles_query(spark, data_dir):
 
 
 def test_approx_country_richness_query(spark, data_dir):
-    exact = """SELECT if(grouping(countrycode) = 1, 'world', 'country'), countrycode, count(*), count(DISTINCT file_name),
-        count(DISTINCT gbifid) FROM raw_occurrences GROUP BY ROLLUP (countrycode)"""
+    exact = """SELECT if(grouping(countrycode) = 1, 'world', 'country'), countrycode, count(*),
+        count(DISTINCT file_name), count(DISTINCT gbifid) FROM raw_occurrences GROUP BY ROLLUP (countrycode)"""
     expected = {row[:3]: pytest.approx(row[3:], rel=0.05, abs=1) for row in run_sql(data_dir, exact)[1]}
     assert {row[:3]: row[3:] for row in rows_of(occurrences.approx_country_richness(spark, data_dir))} == expected

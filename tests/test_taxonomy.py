@@ -17,8 +17,20 @@ def test_lineage_documents_of_every_quality(spark):
     # The broken documents are made up for the test.
     ranks = '<taxon rank="genus" scientificName="A"/><taxon rank="genus" scientificName="B"/><taxon rank="Genus"/>'
     cases = [
-        (f'<any><taxon scientificName=" A &amp; &#215; "><lineage>{ranks}</lineage></taxon></any>', " A & × ", "B", None, None),
-        (f'<r><taxon scientificName="x"><lineage/><lineage>{ranks}</lineage></taxon><taxon/></r>', "x", None, None, None),
+        (
+            f'<any><taxon scientificName=" A &amp; &#215; "><lineage>{ranks}</lineage></taxon></any>',
+            " A & × ",
+            "B",
+            None,
+            None,
+        ),
+        (
+            f'<r><taxon scientificName="x"><lineage/><lineage>{ranks}</lineage></taxon><taxon/></r>',
+            "x",
+            None,
+            None,
+            None,
+        ),
         ('<r><taxon scientificname="x"/></r>', None, None, None, lineage.NO_LINEAGE),
         ('<r><TAXON scientificName="x"/><b><taxon/></b></r>', None, None, lineage.NO_TAXON, None),
         ('<r><taxon scientificName="x"/></r> trailing', None, None, lineage.NO_DOCUMENT, None),
@@ -58,8 +70,12 @@ def test_no_near_spelling_is_missed(spark):
 
 
 def test_the_first_rule_that_finds_a_row_decides_the_match(spark):
-    usages = [(9, "Aba cede", "SPECIES"), (4, "Aba cede", "SUBSPECIES"), (7, "Aba code", "SPECIES"), (1, "Aba", "GENUS")]
-    backbone = table(spark, schemas.BACKBONE, [dict(zip(("usagekey", "canonicalname", "taxonrank"), row)) for row in usages])
+    usages = [
+        (9, "Aba cede", "SPECIES"), (4, "Aba cede", "SUBSPECIES"), (7, "Aba code", "SPECIES"), (1, "Aba", "GENUS")
+    ]
+    backbone = table(
+        spark, schemas.BACKBONE, [dict(zip(("usagekey", "canonicalname", "taxonrank"), row)) for row in usages]
+    )
     expected = [
         ("Aba cede", "EXACT", 100, 4),
         ("Aba cide", "FUZZY", 96, 7),
@@ -84,7 +100,9 @@ def test_recorded_service_answers_are_routed(spark):
         ("", None, None, 5, "to_check"),
     ]
     layout = "scientificname string, gbif_matchtype string, gbif_confidence long, gbif_acceptedusagekey long"
-    assert_same_rows(name_matching.route_name_matches(table(spark, layout, [(*row[:3], 5) for row in expected])), expected)
+    assert_same_rows(
+        name_matching.route_name_matches(table(spark, layout, [(*row[:3], 5) for row in expected])), expected
+    )
 
 
 @pytest.mark.parametrize("pages, ids", [(1, [1, 2]), (2, [1, 2, 3, 4]), (0, [1, 2, 3, 4, 5, 6])])
@@ -107,7 +125,9 @@ def test_a_restarted_run_loses_and_doubles_nothing_and_the_next_run_is_empty(spa
         patch.setattr(catalog, "gate_log_union", stop)
         taxonomy.run_taxonomy(*sources, outputs, "first")
     for _ in range(2):
-        assert taxonomy.run_taxonomy(*sources, outputs, "first").counts == {"validated": 4, "to_check": 1, "set_aside": 1}
+        assert taxonomy.run_taxonomy(*sources, outputs, "first").counts == {
+            "validated": 4, "to_check": 1, "set_aside": 1
+        }
 
     stored = Table(outputs.table, schemas.TAXONOMY)
     assert sorted(rows_of(stored.read(spark), "tax_id")) == [(1,), (2,), (3,)]

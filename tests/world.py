@@ -52,9 +52,13 @@ CATALOG = [entry(tax_id) for tax_id in range(1, 8)]
 ROWS = {
     "genome_catalog": CATALOG,
     "taxon_xml": [
-        (tax_id, f'<set><taxon scientificName="{name}"><lineage/></taxon></set>') for tax_id, name in NAMES.items() if tax_id != 4
+        (tax_id, f'<set><taxon scientificName="{name}"><lineage/></taxon></set>')
+        for tax_id, name in NAMES.items()
+        if tax_id != 4
+    ],
+    "name_backbone": [
+        {"usagekey": 100 + tax_id, "canonicalname": name, "taxonrank": "SPECIES"} for tax_id, name in NAMES.items()
     ],
-    "name_backbone": [{"usagekey": 100 + tax_id, "canonicalname": name, "taxonrank": "SPECIES"} for tax_id, name in NAMES.items()],
     "occurrence_export": [
         version("1", 101, 10, 10),
         version("2", 101, 10, 11),
