@@ -68,21 +68,27 @@ def _contacts(candidates: DataFrame) -> DataFrame:
     passes_west = (F.col("south_offset") < -F.col("south_reach")) & (F.col("north_offset") < -F.col("north_reach"))
     columns = [*SITE, "feature_id", "holds_site"]
     touching = in_slab.where(~passes_east & ~passes_west).select(*columns)
-    both = candidates.where("holds_site").select(*columns).unionByName(touching)
-    return both.groupBy(*SITE, "feature_id").agg(F.bool_or("holds_site").alias("holds_site"))
+    return candidates.where("holds_site").select(*columns).unionByName(touching)
 
 
 def buffer_contacts(sites: DataFrame, polygons: DataFrame) -> DataFrame:
-    """One row per site and ``feature_id`` that share any point; ``holds_site`` if the site is strictly inside."""
+    """The sites and each ``feature_id`` that their buffers share a point with, in one or more rows.
+
+    One of these rows has ``holds_site`` set if the site lies strictly inside the polygon.
+    """
     return _contacts(_candidates(sites, polygons))
 
 
+def _n_polygons() -> Column:
+    return F.size(F.collect_set("feature_id")).cast("long").alias("n_polygons")
+
+
 def region_overlay(sites: DataFrame, regions: DataFrame, fields: Mapping[str, str] = ECOREGION_FIELDS) -> DataFrame:
     """Per site whose buffer meets a region, the sorted distinct names of each field. Any contact counts."""
     names = [F.col(attribute).cast("string").alias(field) for field, attribute in fields.items()]
     met = buffer_contacts(sites, regions).join(lookup_scan(regions.select("feature_id", *names)), "feature_id")
     return met.groupBy(*SITE).agg(
-        F.count("*").alias("n_polygons"), *(F.sort_array(F.collect_set(field)).alias(field) for field in fields)
+        _n_polygons(), *(F.sort_array(F.collect_set(field)).alias(field) for field in fields)
     )
 
 
@@ -91,11 +97,7 @@ def near_misses(sites: DataFrame, polygons: DataFrame) -> DataFrame:
     met = (
         buffer_contacts(sites, polygons)
         .groupBy(*SITE)
-        .agg(
-            F.min("feature_id").alias("feature_id"),
-            F.count("*").alias("n_polygons"),
-            F.bool_or("holds_site").alias("is_held"),
-        )
+        .agg(F.min("feature_id").alias("feature_id"), _n_polygons(), F.bool_or("holds_site").alias("is_held"))
     )
     return met.where(~F.col("is_held")).drop("is_held")
 
@@ -126,6 +128,8 @@ def overlap_shares(
     share = clamp(F.coalesce("share", F.lit(1.0)), 0.0, 1.0)
     return (
         _contacts(candidates)
+        .select(*pair)
+        .distinct()
         .join(measured, pair, "left")
         .join(lookup_scan(regions.select("feature_id", name)), "feature_id")
         .select(*pair, name, share.alias("overlap_share"), (share >= occupied_share).alias("occupied"))

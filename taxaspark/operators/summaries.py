@@ -4,12 +4,13 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from taxaspark.functions.numbers import finite, is_finite, round_half_even
 from taxaspark.operators.annotation import climate_value
-from taxaspark.operators.relational import as_rows, computed_once
+from taxaspark.operators.relational import as_rows, computed_once, union_all
 from taxaspark.schemas import CLIMATE, LATITUDE, LONGITUDE, REGIONS, STATISTICS
-from taxaspark.workspace import lookup_table
+from taxaspark.workspace import lookup_table, materialize
 
 QUANTILES = {"median": 0.5, "p5": 0.05, "p95": 0.95}
 STATISTIC_COLUMNS = ("mean", "sd", "median", "p5", "p95", "min_value", "max_value")
@@ -184,30 +185,47 @@ def identities(records: DataFrame, key: str) -> DataFrame:
     return chosen.select(key, *(F.col("chosen")[name].alias(name) for name in others), "n_records")
 
 
-def _nest(rows: DataFrame, key: str, label: str, entry: Column, labels: Sequence[str], name: str) -> DataFrame:
-    """Fold rows into the struct column ``name``, with one field per label; null for a label without a row."""
-    entries = rows.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(label, entry))).alias("entries"))
-    fields = ", ".join(f"try_element_at(entries, '{field}') AS `{field}`" for field in labels)
-    return entries.selectExpr(key, f"struct({fields}) AS `{name}`")
+def climate_entries(summary: DataFrame) -> DataFrame:
+    """A ``climate_summary`` as a part for ``gather_summaries``."""
+    statistics = ", ".join(f"{column} AS {name}" for column, name in zip(STATISTIC_COLUMNS, STATISTICS.names))
+    return summary.selectExpr("accession", f"struct(variable, struct({statistics})) AS {CLIMATE}")
 
 
-def nest_climate(summary: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """A ``climate_summary`` as one nested row per accession."""
-    entry = F.struct(*(F.col(column).alias(name) for column, name in zip(STATISTIC_COLUMNS, STATISTICS.names)))
-    return _nest(summary, "accession", "variable", entry, variables, CLIMATE)
+def region_entries(summary: DataFrame, key: str, regions: str = REGIONS) -> DataFrame:
+    """A ``region_summary`` as a part for ``gather_summaries``."""
+    names = "struct(region_count AS count, region_values AS values)"
+    return summary.selectExpr(key, f"struct(region_field, {names}) AS `{regions}`")
 
 
-def nest_regions(summary: DataFrame, key: str, fields: Sequence[str], regions: str = REGIONS) -> DataFrame:
-    """A ``region_summary`` as one nested row per ``key``."""
-    entry = F.struct(F.col("region_count").alias("count"), F.col("region_values").alias("values"))
-    return _nest(summary, key, "region_field", entry, fields, regions)
+def gather_summaries(owners: DataFrame, key: str, *parts: DataFrame) -> DataFrame:
+    """Give each row of ``owners`` one map per part, from variable or region field to its figures."""
+    maps = [part.drop(key).columns[0] for part in parts]
+    return (
+        union_all(owners, *parts)
+        .where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(
+            *(F.max(name).alias(name) for name in owners.drop(key).columns),
+            *(F.map_from_entries(F.collect_list(name)).alias(name) for name in maps),
+        )
+    )
+
+
+def as_nested(gathered: DataFrame, records: DataFrame) -> DataFrame:
+    """Turn gathered maps into structs with the fields that ``records`` has. An empty map becomes null."""
+    nested = {}
+    for name in (field.name for field in gathered.schema if isinstance(field.dataType, MapType)):
+        fields = ", ".join(f"try_element_at(`{name}`, '{label}') AS `{label}`" for label in nested_names(records, name))
+        nested[name] = F.expr(f"if(size(`{name}`) > 0, struct({fields}), NULL)")
+    return gathered.withColumns(nested)
 
 
 def merge_summaries(records: DataFrame) -> DataFrame:
     """One nested row per accession with ``n_records`` and both summaries; either may be null."""
-    climate = nest_climate(climate_summary(records), nested_names(records, CLIMATE))
-    regions = nest_regions(region_summary(records, "accession"), "accession", nested_names(records, REGIONS))
-    return identities(records, "accession").join(climate, "accession", "left").join(regions, "accession", "left")
+    climate = climate_entries(climate_summary(records))
+    regions = region_entries(region_summary(records, "accession"), "accession")
+    gathered = gather_summaries(identities(records, "accession"), "accession", climate, regions)
+    return as_nested(materialize(gathered), records)
 
 
 def summary_by_variable(records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 
 SEMI_MAJOR = 6378137.0
 E2 = (2 - 1 / 298.257223563) / 298.257223563
+SHIFTS = [np.array([shift, 0]) for shift in (-360, 0, 360)]
 
 
 def great_circle_m(a: Sequence[float], b: Sequence[float]) -> float:
@@ -181,3 +182,53 @@ def edit_distance(a: str, b: str) -> int:
         for j, other in enumerate(b, 1):
             diagonal, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, diagonal + (letter != other))
     return row[-1]
+
+
+class Layer:
+    """Polygons by id, for brute-force overlays."""
+
+    def __init__(self, shapes: dict[int, list]):
+        self.rings = {key: [np.array(ring, float) for ring in rings] for key, rings in shapes.items()}
+        self.edges = {key: edges_of(rings) for key, rings in self.rings.items()}
+        self.ids = np.array(list(shapes))
+        self.low, self.high = (
+            np.array([extreme(rings[0], 0) for rings in self.rings.values()]) for extreme in (np.min, np.max)
+        )
+
+    def met_by(self, ring: np.ndarray | None) -> list[int]:
+        moved = [] if ring is None else [ring + shift for shift in SHIFTS]
+        return sorted(
+            {
+                int(key)
+                for copy in moved
+                for key in self.ids[((self.low <= copy.max(0)) & (self.high >= copy.min(0))).all(1)]
+                if ring_meets(copy, self.edges[key])
+            }
+        )
+
+    def share(self, key: int, ring: np.ndarray) -> float:
+        common = sum(common_area(self.rings[key], ring[::-1] + shift) for shift in SHIFTS)
+        return common / planar_area(ring)
+
+
+class Raster:
+    """Cells with their values, for brute-force zonal means."""
+
+    def __init__(self, cells: list[dict], variables, cells_per_degree: int = 120):
+        self.cells, self.variables = cells, variables
+        indexes = np.array([(cell["cell_col"] + 0.5, -cell["cell_row"] - 0.5) for cell in cells])
+        self.centres = indexes / cells_per_degree + (-180, 90)
+
+    def over(self, ring: np.ndarray | None) -> tuple:
+        inside = []
+        for copy in [] if ring is None else [ring + shift for shift in SHIFTS]:
+            near = np.flatnonzero(((self.centres >= copy.min(0)) & (self.centres <= copy.max(0))).all(1))
+            inside += list(near[strictly_inside(edges_of([copy]), self.centres[near])])
+        return len(inside), *(
+            reported(name, [self.cells[i][name] for i in inside]) for name in self.variables
+        )
+
+
+def map_layer(features, name):
+    chosen = {key: feature["rings"] for key, feature in features.items() if feature["layer"] == name}
+    return Layer({key: [[(p["lon"], p["lat"]) for p in ring] for ring in rings] for key, rings in chosen.items()})
