@@ -1,10 +1,12 @@
 """Metadata calls on whatever file system Spark is configured for (local, HDFS or an object store)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,6 +22,12 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that a glob pattern matches."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location) or []]
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names directly under a folder; none when the folder is missing."""
     system, location = _resolve(spark, folder)
@@ -52,10 +60,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the Spark application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a new folder that lasts until the Spark application ends or the returned function is called."""
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return lambda: system.delete(location, True) and system.cancelDeleteOnExit(location)

@@ -69,7 +69,8 @@ def _centroid_tiles(country_points: DataFrame, distance_m: float) -> DataFrame:
 
 def parse_site(raw: DataFrame) -> DataFrame:
     """Turn the coordinates and the uncertainty into finite numbers; anything else becomes null."""
-    parsed = computed_once(raw, **{name: decimal_value(F.col(name).cast("string")) for name in SITE})
+    texts = {name: decimal_value(F.col(name)) for name, kind in raw.dtypes if name in SITE and kind == "string"}
+    parsed = computed_once(raw, **texts) if texts else raw
     return parsed.select(*(finite(F.col(name)).alias(name) if name in SITE else name for name in raw.columns))
 
 

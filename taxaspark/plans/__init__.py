@@ -6,6 +6,7 @@ attempt wrote, so a job that was stopped at any point can simply be repeated.
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -22,5 +23,5 @@ class JobResult(NamedTuple):
 def together(spark: SparkSession, *writes: Callable[[], object]) -> None:
     """Run independent writes at the same time, so that small ones do not leave the cluster idle in turn."""
     with ThreadPoolExecutor(len(writes)) as pool:
-        for outcome in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+        for outcome in [pool.submit(copy_context().run, inheritable_thread_target(spark)(write)) for write in writes]:
             outcome.result()

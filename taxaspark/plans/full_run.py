@@ -25,6 +25,7 @@ from taxaspark.sources.datasets import read_validated
 from taxaspark.sources.jsonl import jsonl_scan
 from taxaspark.sources.lines import read_runs
 from taxaspark.sources.species_files import species_file_scan
+from taxaspark.workspace import scratch_scope
 
 STAGES = ("taxonomy", "fetch", "cleaning", "spatial", "range", "provenance", "audit")
 
@@ -81,7 +82,8 @@ class FullRun:
             if filesystem.exists(self.spark, marker):
                 _log.info("Stage %s of run %s is already done.", stage, self.run_id)
                 continue
-            result = getattr(self, f"_{stage}")()
+            with scratch_scope(self.spark):
+                result = getattr(self, f"_{stage}")()
             counts |= {f"{stage}.{name}": value for name, value in result.counts.items()}
             filesystem.touch(self.spark, marker)
         return counts

@@ -11,12 +11,10 @@ import itertools
 import shutil
 import time
 import urllib.request
-import uuid
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from taxaspark import filesystem
 from taxaspark.functions.text import is_filled
 from taxaspark.operators.relational import spread, union_all
 from taxaspark.schemas import TEXT, struct
+from taxaspark.sources.task_files import opened, published
 from taxaspark.workspace import lookup_table
 
 NO_URL, ALREADY_EXISTS, DOWNLOADED, FAILED = "NO_URL", "ALREADY_EXISTS", "DOWNLOADED", "FAILED"
@@ -40,18 +39,6 @@ def staged_path(folder: str, accession: Column) -> Column:
     return F.concat(F.lit(f"{folder.rstrip('/')}/"), F.url_encode(accession), F.lit(SUFFIX))
 
 
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and the path within it for a path as Spark writes it."""
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), path.removeprefix("file:").removeprefix("//")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
-def _open_stored(path: str):
-    system, location = locate(path)
-    return system.open_input_stream(location, compression=None)
-
-
 def _open_link(url: str):
     # Links come from data, which must not be able to reach into an executor's own files.
     if not url.startswith(_WEB_SCHEMES):
@@ -61,21 +48,14 @@ def _open_link(url: str):
 
 def copy_file(source: str, target: str, is_link: bool, retry_wait_seconds: float) -> bool:
     """Copy bytes unchanged, with retries. The target's name appears only once the copy is complete."""
-    system, location = locate(target)
-    partial = f"{location}.{uuid.uuid4().hex}.partial"
     for attempt in range(ATTEMPTS):
         time.sleep(retry_wait_seconds * attempt)
-        try:
-            with _open_link(source) if is_link else _open_stored(source) as incoming:
-                with system.open_output_stream(partial, compression=None) as outgoing:
-                    shutil.copyfileobj(incoming, outgoing)
+        with contextlib.suppress(OSError, ValueError, http.client.HTTPException):
+            with _open_link(source) if is_link else opened(source) as incoming, published(target) as outgoing:
+                shutil.copyfileobj(incoming, outgoing)
                 if getattr(incoming, "length", None):
                     raise OSError("The connection closed before the announced length was sent.")
-            system.move(partial, location)
             return True
-        except (OSError, ValueError, http.client.HTTPException):
-            with contextlib.suppress(OSError):
-                system.delete_file(partial)
     return False
 
 
@@ -116,7 +96,7 @@ def gtf_stage_files(
 
 def _lines_of(path: str | None) -> Iterator[str | None]:
     try:
-        with _open_stored(path or "") as stored, gzip.open(stored) as unzipped:
+        with opened(path or "") as stored, gzip.open(stored) as unzipped:
             for line in unzipped:
                 with contextlib.suppress(UnicodeDecodeError):
                     yield line.removesuffix(b"\n").decode()

@@ -1,19 +1,29 @@
 """Occurrence records kept as one JSON-lines output per species.
 
-Outputs are written as partitions, ``file_name=occ_<key>.jsonl/``, so that a large species can have many part files.
-Plain ``occ_<key>.jsonl`` files are read just as well.
+A species is normally one file, ``occ_<key>.jsonl``. One with too many records for a single task is a partition of part
+files instead, ``file_name=occ_<key>.jsonl/``. Readers treat both alike.
 """
 
+import itertools
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaspark import filesystem, layout
 from taxaspark.functions.json_values import file_schema
-from taxaspark.operators.relational import computed_once, union_all
+from taxaspark.operators.relational import computed_once, task_count, union_all
 from taxaspark.schemas import OCCURRENCE, RAW_RECORD
 from taxaspark.sources.jsonl import as_declared, json_line
-from taxaspark.sources.lines import output_path
+from taxaspark.sources.lines import output_path, with_partitions
+from taxaspark.sources.task_files import is_reachable, published
+from taxaspark.workspace import lookup_table
+
+MAX_FILE_RECORDS = 100_000
 
+_SAFE_NAME = r"\Aocc_\w{0,200}\.jsonl\z"
 _BOOKKEEPING = (layout.DEAD_LETTERS_NAME, layout.DOWNLOAD_SUMMARY_NAME)
 
 
@@ -36,7 +46,8 @@ def species_file_scan(spark: SparkSession, pattern: str, strict: bool = True) ->
 
     An unreadable line fails the job, or is skipped when ``strict`` is off.
     """
-    return _with_origin(spark.read.schema(file_schema(RAW_RECORD)).options(**_options(strict)).json(pattern))
+    reader = spark.read.schema(file_schema(RAW_RECORD)).options(**_options(strict))
+    return _with_origin(reader.json(with_partitions(spark, pattern)))
 
 
 def species_file_stream(spark: SparkSession, pattern: str) -> DataFrame:
@@ -44,16 +55,46 @@ def species_file_stream(spark: SparkSession, pattern: str) -> DataFrame:
     return _with_origin(spark.readStream.schema(file_schema(RAW_RECORD)).options(**_options(True)).json(pattern))
 
 
+def _publish_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for file_name, lines in itertools.groupby(rows, lambda row: row[0]):
+        with published(f"{folder}/{file_name}") as file:
+            file.writelines(line + b"\n" for _, line in lines if line)
+    yield from ()
+
+
+def _write_files(lines: DataFrame, folder: str) -> None:
+    gathered = lines.repartition(task_count(lines), "file_name").sortWithinPartitions("file_name")
+    encoded = gathered.select("file_name", F.col("line").cast("binary"))
+    encoded.mapInArrow(partial(_publish_files, folder), encoded.schema).write.format("noop").mode("append").save()
+
+
+def _write_partitions(lines: DataFrame, folder: str) -> None:
+    writer = lines.hint("rebalance", "file_name").write.partitionBy("file_name")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
+
+
 def species_partitioned_sink(records: DataFrame, folder: str, empty_files: DataFrame | None = None) -> None:
     """Replace the output of every species in ``records``, each at once, and leave other species alone.
 
-    The names in ``empty_files`` get an output without records: one blank line, which every reader skips.
+    The names in ``empty_files`` get an output without records. Tasks put the files in place themselves, because
+    Spark's commit moves partitions one at a time, which takes hours for a million species.
     """
-    if any(name.startswith("occ_") for name in filesystem.child_names(records.sparkSession, folder)):
-        raise FileExistsError(f"{folder} holds plain species files, which would be read along with the new outputs.")
+    spark = records.sparkSession
+    folder = filesystem.qualified(spark, folder)
+    filesystem.make_folder(spark, folder)
     lines = records.select("file_name", json_line(records, *OCCURRENCE.names).alias("line"))
     if empty_files is not None:
         lines = union_all(lines, empty_files.select("file_name"))
-    # Rebalancing gathers each species in one task, but splits one that is too large for it.
-    writer = lines.hint("rebalance", "file_name").write.partitionBy("file_name")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
+    if not is_reachable(folder):
+        _write_partitions(lines, folder)
+        return
+
+    # A species that was a partition once stays one, so that its earlier records are always the ones replaced.
+    earlier = [name.removeprefix("file_name=") for name in filesystem.matching_names(spark, f"{folder}/file_name=*")]
+    is_safe = F.col("file_name").rlike(_SAFE_NAME)
+    is_split = (F.col("count") > MAX_FILE_RECORDS) | F.col("file_name").isin(earlier) | ~is_safe
+    split = lookup_table(lines.groupBy("file_name").count().where(is_split).select("file_name"))
+    _write_files(union_all(lines.join(split, "file_name", "left_anti"), split.where(is_safe)), folder)
+    if not split.isEmpty():
+        _write_partitions(lines.join(split, "file_name", "left_semi"), folder)

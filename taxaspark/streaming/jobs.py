@@ -15,6 +15,7 @@ from taxaspark.operators.summaries import climate_values
 from taxaspark.plans.taxonomy import TaxonomyOutputs, run_taxonomy
 from taxaspark.sources.tables import LOAD_ID, Table, table_append
 from taxaspark.streaming.store import StreamStore
+from taxaspark.workspace import scratch_scope
 
 _RANGES = schemas.struct(species=schemas.TEXT, n_points=schemas.LONG, corners=schemas.RING, range_km2=schemas.DOUBLE)
 
@@ -32,7 +33,8 @@ def gate_taxa(
             batch, ["tax_id", "annotation_complete"], [F.array_size("annotation").desc(), "annotation"]
         )
         outputs = TaxonomyOutputs(f"{store.folder}/batches/{load_id}", gate=gate)
-        run_taxonomy(once_each, documents, backbone, outputs, f"{name}-{load_id}")
+        with scratch_scope(batch.sparkSession):
+            run_taxonomy(once_each, documents, backbone, outputs, f"{name}-{load_id}")
 
     store.each_batch(entries, validate)
     logged = Table(gate, schemas.GATE_LOG).read(entries.sparkSession)
@@ -48,8 +50,21 @@ def clean_records(raw: DataFrame, rules: cleaning.CleaningRules, store: StreamSt
 
 
 def record_history(export: DataFrame, store: StreamStore) -> DataFrame:
-    """Keep every version of every record exactly once, however often it is delivered."""
-    return store.append(export.dropDuplicates(["gbifid", "lastinterpreted"]).withColumn("is_eligible", is_eligible()))
+    """Keep every version of every record exactly once, however often and however late it is delivered.
+
+    The table itself remembers what was seen. Unlike ``dropDuplicates``, that needs no state which grows for ever, and
+    a flood of copies is thinned out before it is shuffled.
+    """
+    version = ["gbifid", "lastinterpreted"]
+    flagged = export.withColumn("is_eligible", is_eligible())
+    table = store.table(flagged.schema)
+
+    def add_unseen(batch: DataFrame, load_id: str) -> None:
+        seen = table.read(batch.sparkSession, excluding=load_id).select(*version)
+        table_append(first_rows(batch, version, version).join(seen, version, "left_anti"), table, load_id)
+
+    store.each_batch(flagged, add_unseen)
+    return table.read(export.sparkSession).drop(LOAD_ID)
 
 
 def summarize_history(history: DataFrame) -> DataFrame:

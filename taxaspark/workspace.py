@@ -6,7 +6,9 @@ A result that is read more than once, or that feeds the next pass of an iteratio
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,6 +25,7 @@ BROADCAST_MAX_STORED_BYTES = 16 * 2**20
 BROADCAST_MAX_SCAN_BYTES = 4 * 2**20
 
 _session_folders: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,15 +38,30 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], object]]:
+    folder = f"{shared_folder(spark).rstrip('/')}/taxaspark-{uuid.uuid4().hex}"
+    return folder, filesystem.make_temporary_folder(spark, folder)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    shared = shared_folder(spark)
-    folders = _session_folders.setdefault(spark, {})
-    if shared not in folders:
-        folder = f"{shared.rstrip('/')}/taxaspark-{uuid.uuid4().hex}"
-        filesystem.make_session_folder(spark, folder)
-        folders[shared] = folder
-    return f"{folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder. It lasts until the application, or the enclosing ``scratch_scope``, ends."""
+    folder = _scoped_folder.get()
+    if folder is None:
+        folders, shared = _session_folders.setdefault(spark, {}), shared_folder(spark)
+        folder = folders[shared] = folders.get(shared) or _new_folder(spark)[0]
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that are made within a block when it ends, as a long-lived stream must."""
+    folder, remove = _new_folder(spark)
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        remove()
 
 
 def _store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from taxaspark import schemas
 from taxaspark.grid import Grid
-from taxaspark.sources import raster, vector
+from taxaspark.sources import raster, species_files, vector
 from taxaspark.sources.jsonl import dead_letter_sink, jsonl_scan, jsonl_sink
 from taxaspark.sources.lines import read_lines
 from taxaspark.sources.species_files import species_file_scan, species_partitioned_sink
@@ -54,18 +54,40 @@ def test_dead_letters_appear_only_when_needed_and_do_not_go_stale(spark, tmp_pat
     assert json_lines(path) == []
 
 
-def test_writing_species_again_replaces_them_whole_and_leaves_others_alone(spark, tmp_path):
-    def records(*pairs):
-        return table(
-            spark, schemas.RAW_OCCURRENCE, [{"file_name": f"occ_{key}.jsonl", "gbifid": n} for key, n in pairs]
-        )
+@pytest.mark.parametrize("reachable", [True, False])
+def test_species_are_replaced_whole_as_they_grow_and_shrink(spark, tmp_path, monkeypatch, reachable):
+    monkeypatch.setattr(species_files, "MAX_FILE_RECORDS", 2)
+    monkeypatch.setattr(species_files, "is_reachable", lambda folder: reachable)
 
-    species_partitioned_sink(records(("A", "1"), ("A", "2"), ("B", "3"), ("C", "4")), str(tmp_path))
-    species_partitioned_sink(records(("A", "5")), str(tmp_path), empty_files=records(("C", None)))
-    found = species_file_scan(spark, str(tmp_path)).select("file_name", "gbifid")
-    assert_same_rows(found, [("occ_A.jsonl", "5"), ("occ_B.jsonl", "3")])
+    def pairs(ids_by_key):
+        return [(f"occ_{key}.jsonl", gbifid) for key, ids in ids_by_key.items() for gbifid in ids]
+
+    expected = {}
+    for change in ({"A": "12", "B": "3", "C": "456", "D": "7"}, {"A": "890", "C": "1", "D": ""}, {"C": ""}):
+        records = table(spark, schemas.RAW_OCCURRENCE, [{"file_name": name, "gbifid": n} for name, n in pairs(change)])
+        emptied = table(spark, "file_name string", [(f"occ_{key}.jsonl",) for key, ids in change.items() if not ids])
+        species_partitioned_sink(records, str(tmp_path), emptied)
+        expected |= change
+        assert_same_rows(species_file_scan(spark, str(tmp_path)).select("file_name", "gbifid"), pairs(expected))
     listed = {path.rsplit("/", 1)[1] for (path,) in rows_of(read_lines(spark, str(tmp_path)), "file_path")}
-    assert listed == {"occ_A.jsonl", "occ_B.jsonl", "occ_C.jsonl"}
+    assert listed == {f"occ_{key}.jsonl" for key in "ABCD"}
+    assert (tmp_path / "occ_B.jsonl").is_file() == reachable
+
+
+def test_a_pattern_of_plain_files_finds_partitioned_species_too(spark, tmp_path):
+    write_lines(tmp_path / "occ_A.jsonl", {"gbifID": "1"})
+    write_lines(tmp_path / "file_name=occ_B.jsonl/part-0", {"gbifID": "2"})
+    pattern = str(tmp_path / "occ_*.jsonl")
+    assert sorted(rows_of(species_file_scan(spark, pattern), "gbifid")) == [("1",), ("2",)]
+    for overlapping in (pattern, str(tmp_path / "*.jsonl")):
+        assert read_lines(spark, overlapping).where("line_text IS NOT NULL").count() == 2
+
+
+def test_a_file_name_in_the_data_cannot_leave_the_folder(spark, tmp_path):
+    records = table(spark, schemas.RAW_OCCURRENCE, [{"file_name": "../occ_A.jsonl", "gbifid": "1"}])
+    species_partitioned_sink(records, str(tmp_path / "out"))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
+    assert [line["gbifID"] for line in json_lines(tmp_path / "out")] == ["1"]
 
 
 def test_plain_species_files_are_read_without_the_leftovers_around_them(spark, tmp_path):
