@@ -9,8 +9,9 @@ from taxaspark.operators.annotation import Layers
 from taxaspark.operators.cleaning import CleaningRules, Thresholds
 from taxaspark.operators.overlay import ECOREGION_FIELDS
 from taxaspark.schemas import CLIMATE_VARIABLES
+from taxaspark.sources import raster
 from taxaspark.sources.datasets import read_country_points, read_layer
-from taxaspark.sources.raster import read_cells
+from taxaspark.workspace import materialize
 
 Catalog = Annotated[str, "genome catalog (Parquet or JSON lines)"]
 Documents = Annotated[str, "table of lineage XML documents"]
@@ -21,9 +22,9 @@ Records = Annotated[str, "folder or pattern of species files, or a Parquet table
 AnnotatedRecords = Annotated[str, "annotated records (Parquet or JSON lines)"]
 Land = Annotated[str, "land polygons (GeoJSON lines or feature table)"]
 CountryPoints = Annotated[str, "country label points (GeoJSON lines or table)"]
-Cells = Annotated[str, "climate cell table, as load-raster writes it"]
+Cells = Annotated[str, "climate cell table, or a folder with one 'x y value' layer per variable"]
 Regions = Annotated[str, "ecoregion polygons (GeoJSON lines or feature table)"]
-Variables = Annotated[str, "climate variables, separated by commas"]
+Variables = Annotated[str, "climate variables to take from a table, separated by commas"]
 RegionFields = Annotated[str, "output field=layer attribute pairs, separated by commas"]
 CellsPerDegree = Annotated[float, "resolution of the raster"]
 
@@ -55,7 +56,11 @@ def annotation_layers(
     spark: SparkSession, cells: str, regions: str, variables: str, region_fields: str, cells_per_degree: float
 ) -> Layers:
     """The layers that the raster and region options describe."""
-    names = variables.split(",")
+    grid = Grid(cells_per_degree)
+    if raster.is_cell_table(spark, cells):
+        climate = raster.read_cells(spark, cells, variables.split(","))
+    else:
+        climate = materialize(raster.read_raster_layers(spark, cells, grid=grid))
     fields = dict(pair.split("=") for pair in region_fields.split(","))
     polygons = read_layer(spark, regions, "ecoregion", list(fields.values()))
-    return Layers(read_cells(spark, cells, names), polygons, names, fields, Grid(cells_per_degree))
+    return Layers(climate, polygons, climate.drop("cell_row", "cell_col").columns, fields, grid)

@@ -26,57 +26,39 @@ def _candidates(sites: DataFrame, polygons: DataFrame) -> DataFrame:
     """Per site, polygon and tile: ``holds_site``, and the polygon's ``near_edges`` that reach the buffer's box."""
     lat, lon = F.col(LATITUDE), F.col(LONGITUDE)
     in_own_tile = (F.col("tile_row") == tile_index(lat)) & (F.col("tile_col") == tile_index(lon))
-
-    def is_near(line: Column) -> Column:
-        return (
-            (F.least(line.x1, line.x2) <= F.col("east"))
-            & (F.greatest(line.x1, line.x2) >= F.col("west"))
-            & (F.least(line.y1, line.y2) <= F.col("north"))
-            & (F.greatest(line.y1, line.y2) >= F.col("south"))
-        )
-
+    near_edges = """filter(edges, e -> least(e.x1, e.x2) <= east AND greatest(e.x1, e.x2) >= west
+        AND least(e.y1, e.y2) <= north AND greatest(e.y1, e.y2) >= south)"""
     candidates = computed_once(
         tiles_of_box(buffer_boxes(sites)).join(lookup_table(polygon_tiles(polygons)), TILE),
         holds_site=in_own_tile & encloses(F.col("edges"), lon, lat),
-        near_edges=F.filter("edges", is_near),
-    )
-    return materialize(
-        candidates.where(F.col("holds_site") | (F.size("near_edges") > 0)).select(
-            *SITE, "radius_m", "centre_lon", "feature_id", "holds_site", "near_edges"
-        )
+        near_edges=F.expr(near_edges),
     )
+    relevant = candidates.where("holds_site OR size(near_edges) > 0")
+    return relevant.select(*SITE, "radius_m", "centre_lon", "feature_id", "holds_site", "near_edges")
 
 
-def _contacts(candidates: DataFrame) -> DataFrame:
-    """A buffer meets a polygon when the polygon holds its site or the outline touches one of its slabs.
+def buffer_contacts(sites: DataFrame, polygons: DataFrame) -> DataFrame:
+    """The sites and each ``feature_id`` that their buffers share a point with, in one or more rows.
 
-    Most sites lie far from any outline and are settled without building their buffer.
+    A buffer meets a polygon when the polygon holds its site, which sets ``holds_site`` in one of the rows, or when the
+    outline touches one of its slabs, which sets ``is_near_outline``. Most sites lie far from any outline and are
+    settled without building their buffer.
     """
-    line = F.col("edge")
+    line, holds_site = F.col("edge"), F.col("holds_site")
     south = F.greatest(F.least(line.y1, line.y2), F.col("bottom_lat"))
     north = F.least(F.greatest(line.y1, line.y2), F.col("top_lat"))
-    undecided = spread(candidates.where(~F.col("holds_site")), *SITE, "near_edges")
-    in_slab = buffer_slabs(undecided).withColumn("edge", F.explode("near_edges")).where(south <= north)
+    slabs = buffer_slabs(_candidates(sites, polygons), first_only=holds_site)
     in_slab = computed_once(
-        in_slab,
+        slabs.withColumn("edge", F.explode_outer("near_edges")).where(holds_site | (south <= north)),
         south_offset=F.coalesce(lon_at(line, south), line.x1) - F.col("centre_lon"),
         north_offset=F.coalesce(lon_at(line, north), line.x2) - F.col("centre_lon"),
         south_reach=reach_at(south),
         north_reach=reach_at(north),
     )
-    passes_east = (F.col("south_offset") > F.col("south_reach")) & (F.col("north_offset") > F.col("north_reach"))
-    passes_west = (F.col("south_offset") < -F.col("south_reach")) & (F.col("north_offset") < -F.col("north_reach"))
-    columns = [*SITE, "feature_id", "holds_site"]
-    touching = in_slab.where(~passes_east & ~passes_west).select(*columns)
-    return candidates.where("holds_site").select(*columns).unionByName(touching)
-
-
-def buffer_contacts(sites: DataFrame, polygons: DataFrame) -> DataFrame:
-    """The sites and each ``feature_id`` that their buffers share a point with, in one or more rows.
-
-    One of these rows has ``holds_site`` set if the site lies strictly inside the polygon.
-    """
-    return _contacts(_candidates(sites, polygons))
+    passes_east = F.expr("south_offset > south_reach AND north_offset > north_reach")
+    passes_west = F.expr("south_offset < -south_reach AND north_offset < -north_reach")
+    touching = in_slab.where(holds_site | ~(passes_east | passes_west))
+    return touching.select(*SITE, "radius_m", "feature_id", holds_site, line.isNotNull().alias("is_near_outline"))
 
 
 def _n_polygons() -> Column:
@@ -106,16 +88,18 @@ def overlap_shares(
     sites: DataFrame, regions: DataFrame, name: str = "eco_name", occupied_share: float = OCCUPIED_SHARE
 ) -> DataFrame:
     """Per site and polygon that its buffer meets, the share of the buffer's area that lies in the polygon."""
-    pair = [*SITE, "feature_id"]
-    candidates = _candidates(sites, regions)
+    pair = [*SITE, "radius_m", "feature_id"]
+    contacts = buffer_contacts(sites, regions).groupBy(*pair).agg(F.bool_or("is_near_outline").alias("is_near_outline"))
+    contacts = materialize(contacts)
 
-    near_outline = candidates.where(F.size("near_edges") > 0).select(*pair, "radius_m", F.lit(True).alias("has_buffer"))
+    # A buffer that no outline comes near lies wholly inside its polygon, and need not be measured.
+    near_outline = contacts.where("is_near_outline").select(*pair, F.lit(True).alias("has_buffer"))
     centre, top, bottom = F.col("centre_lon"), F.col("top_lat"), F.col("bottom_lat")
     sides = F.array(
         edge(centre + F.col("bottom_reach"), bottom, centre + F.col("top_reach"), top),
         edge(centre - F.col("top_reach"), top, centre - F.col("bottom_reach"), bottom),
     )
-    slabs = buffer_slabs(buffer_boxes(spread(near_outline.distinct(), *pair)))
+    slabs = buffer_slabs(buffer_boxes(spread(near_outline, *pair)))
     outline = slabs.select(*pair, (centre == F.col(LONGITUDE)).alias("is_unshifted"), F.explode(sides).alias("edge"))
     buffers = pieces_by_band(outline, "a", _BAND_DEGREES)
     borders = lookup_table(pieces_by_band(polygon_edges(regions), "b", _BAND_DEGREES))
@@ -127,10 +111,7 @@ def overlap_shares(
 
     share = clamp(F.coalesce("share", F.lit(1.0)), 0.0, 1.0)
     return (
-        _contacts(candidates)
-        .select(*pair)
-        .distinct()
-        .join(measured, pair, "left")
+        contacts.join(measured, pair, "left")
         .join(lookup_scan(regions.select("feature_id", name)), "feature_id")
-        .select(*pair, name, share.alias("overlap_share"), (share >= occupied_share).alias("occupied"))
+        .select(*SITE, "feature_id", name, share.alias("overlap_share"), (share >= occupied_share).alias("occupied"))
     )

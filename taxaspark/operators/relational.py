@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from taxaspark.workspace import lookup_table, materialize, scan_bytes
 
 PAIR_BLOCK_ROWS = 256
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _TRIVIAL_SCAN_BYTES = 2**18
 _FULL_TASK_BYTES = 2**26
@@ -59,9 +60,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def task_count(rows: DataFrame) -> int:
-    """How many tasks keep the whole cluster busy."""
+    """How many tasks keep the whole cluster busy: one per core, or as many shuffle partitions as were asked for."""
     spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -11,8 +11,8 @@ from taxaspark.functions.geometry import edge, encloses, lon_at, ring_edges, sig
 from taxaspark.functions.numbers import clamp
 from taxaspark.operators.relational import computed_once, span, spread, task_count
 
-# A power of two, so that dividing a coordinate by it is exact.
-TILE_DEGREES = 0.5
+# A power of two, so that dividing a coordinate by it is exact. Smaller tiles suit more detailed outlines.
+TILE_DEGREES = 1.0
 TILE = ["tile_row", "tile_col"]
 
 _MARGIN_DEGREES = 1e-9

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxaspark import layout, schemas
+from taxaspark import filesystem, layout, schemas
 from taxaspark.functions.names import key_from_path
 from taxaspark.operators import fetch
 from taxaspark.operators.cleaning import CleaningRules, clean, parse_site, with_verdict
@@ -43,6 +43,17 @@ def run_fetch(
     return JobResult(records, summary.first().asDict())
 
 
+def _emptied_files(raw: DataFrame, cleaned: DataFrame, folder: str) -> DataFrame | None:
+    """The species that lost all their records now but have an earlier output, which must not live on.
+
+    The others get no file, since that is how the audit finds them.
+    """
+    if not filesystem.exists(raw.sparkSession, folder):
+        return None
+    earlier = list_files(raw.sparkSession, folder).select(F.substring_index("file_path", "/", -1).alias("file_name"))
+    return earlier.intersect(raw.select("file_name").distinct()).subtract(cleaned.select("file_name").distinct())
+
+
 def run_cleaning(
     raw: DataFrame,
     rules: CleaningRules,
@@ -53,7 +64,7 @@ def run_cleaning(
 ) -> JobResult:
     """Clean raw records into species files and, if asked, into one consolidated output and the occurrence table."""
     cleaned, counts = materialize_measured(clean(raw, rules), cleaned=F.count("*"))
-    species_partitioned_sink(cleaned, folder)
+    species_partitioned_sink(cleaned, folder, _emptied_files(raw, cleaned, folder))
     if consolidated:
         jsonl_sink(cleaned.select(*schemas.OCCURRENCE.names), consolidated)
     if table:

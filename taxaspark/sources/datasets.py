@@ -64,7 +64,7 @@ def read_layer(spark: SparkSession, path: str, layer: str, attributes: Sequence[
         return vector.read_polygons(spark, path, attributes)
     labels = schemas.uniform(["layer", *(name.lower() for name in attributes)], schemas.TEXT)
     schema = schemas.struct(labels, feature_id=schemas.LONG, rings=schemas.POLYGONS["rings"].dataType)
-    return read_dataset(spark, path, schema).where(F.col("layer").isNull() | (F.col("layer") == layer))
+    return vector.checked(read_dataset(spark, path, schema).where(F.coalesce("layer", F.lit(layer)) == layer))
 
 
 def read_country_points(spark: SparkSession, path: str) -> DataFrame:

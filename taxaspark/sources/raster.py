@@ -83,6 +83,11 @@ def write_cells(cells: DataFrame, path: str) -> None:
     ordered.write.partitionBy(*_ZONE).parquet(path)
 
 
+def is_cell_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds Parquet cells rather than text layers."""
+    return any(name.endswith(".parquet") or name.startswith(_ZONE) for name in filesystem.child_names(spark, path))
+
+
 def read_cells(
     spark: SparkSession,
     path: str,

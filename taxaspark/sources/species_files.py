@@ -19,7 +19,7 @@ from taxaspark.schemas import OCCURRENCE, RAW_RECORD
 from taxaspark.sources.jsonl import as_declared, json_line
 from taxaspark.sources.lines import output_path, with_partitions
 from taxaspark.sources.task_files import is_reachable, published
-from taxaspark.workspace import lookup_table
+from taxaspark.workspace import lookup_table, materialize
 
 MAX_FILE_RECORDS = 100_000
 
@@ -85,7 +85,7 @@ def species_partitioned_sink(records: DataFrame, folder: str, empty_files: DataF
     filesystem.make_folder(spark, folder)
     lines = records.select("file_name", json_line(records, *OCCURRENCE.names).alias("line"))
     if empty_files is not None:
-        lines = union_all(lines, empty_files.select("file_name"))
+        lines = union_all(lines, materialize(empty_files.select("file_name")))
     if not is_reachable(folder):
         _write_partitions(lines, folder)
         return

@@ -36,6 +36,14 @@ def _features(spark: SparkSession, path: str, attributes: Sequence[str], kinds:
     return refuse_unless(parsed.where(kind.isNotNull()), kind.isin(*kinds), "Unexpected geometry", kind)
 
 
+def checked(polygons: DataFrame) -> DataFrame:
+    """Fail the job if a polygon has an open ring or coordinates that cannot be degrees."""
+    in_degrees = F.forall(F.flatten("rings"), lambda corner: on_globe(corner.lat, corner.lon))
+    closed = F.forall("rings", lambda ring: (F.size(ring) >= 4) & (ring[0] == F.element_at(ring, -1)))
+    polygons = refuse_unless(polygons, in_degrees, "A feature is not in EPSG:4326", F.col("feature_id"))
+    return refuse_unless(polygons, closed, "A ring is not closed", F.col("feature_id"))
+
+
 def with_bounds(polygons: DataFrame) -> DataFrame:
     """Add the bounding box of each polygon's shell."""
     shell = F.col("rings")[0]
@@ -73,11 +81,7 @@ def read_polygons(spark: SparkSession, path: str, attributes: Sequence[str] = ()
         feature_id=F.coalesce(F.when(is_single, F.col("id").try_cast("long")), F.xxhash64("id", "properties", "part")),
         rings=F.transform("part", lambda ring: F.transform(ring, lambda pair: point(pair[0], pair[1]))),
     ).select("feature_id", *kept, "rings")
-
-    in_degrees = F.forall(F.flatten("rings"), lambda corner: on_globe(corner.lat, corner.lon))
-    closed = F.forall("rings", lambda ring: (F.size(ring) >= 4) & (ring[0] == F.element_at(ring, -1)))
-    polygons = refuse_unless(polygons, in_degrees, "A feature is not in EPSG:4326", F.col("feature_id"))
-    return with_bounds(refuse_unless(polygons, closed, "A ring is not closed", F.col("feature_id")))
+    return with_bounds(checked(polygons))
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:

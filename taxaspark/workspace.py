@@ -24,6 +24,9 @@ BROADCAST_MAX_STORED_BYTES = 16 * 2**20
 # Input tables are compressed harder, so their bound is lower.
 BROADCAST_MAX_SCAN_BYTES = 4 * 2**20
 
+# Dictionaries cost more to build than they save in a table that is read a few times, and they hide its size.
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _session_folders: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
@@ -65,8 +68,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    # Dictionaries cost more to build than they save in a table that is read a few times, and they hide its size.
-    rows.write.option("parquet.enable.dictionary", "false").partitionBy(*partition_by).parquet(path)
+    rows.write.options(**SCRATCH_OPTIONS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,9 @@ from taxaspark.workspace import SHARED_FOLDER_SETTING
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # The tables are small, so a JVM that starts quickly beats one that optimizes hard.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # Results must not depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

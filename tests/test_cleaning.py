@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from taxaspark import schemas, workspace
 from taxaspark.operators import cleaning, cleaning_reports, tiles
 from taxaspark.plans import incremental
-from taxaspark.plans.occurrences import run_quarantine
+from taxaspark.plans.occurrences import run_cleaning, run_quarantine
 from taxaspark.schemas import SITE
+from taxaspark.sources.species_files import species_file_scan
 from taxaspark.sources.tables import Table
 from tests import brute_force
 from tests.support import assert_same_rows, box, executed_plan, polygons, rows_of, table, utc
@@ -117,6 +118,14 @@ def test_layers_too_large_to_broadcast_give_the_same_records(spark, raw, rules,
     assert_same_rows(shuffled, rows_of(cleaning.clean(raw, rules)))
 
 
+def test_a_species_that_loses_all_records_does_not_keep_its_earlier_file(spark, raw, rules, tmp_path):
+    run_cleaning(raw.where("gbifid = '18'"), rules, str(tmp_path))
+    assert species_file_scan(spark, str(tmp_path)).count() == 1
+    strictest = cleaning.CleaningRules(rules.tiles, cleaning.Thresholds(1, 1))
+    run_cleaning(raw, strictest, str(tmp_path))
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"occ_Aba_fina.jsonl": ""}
+
+
 def test_the_sweep_has_all_its_rows_even_without_records(raw, rules):
     sweep = cleaning_reports.uncertainty_sweep(raw.limit(0), rules)
     assert rows_of(sweep, "n_records", "n_species", "n_species_with_range") == [(0, 0, 0)] * 16

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from taxaspark import cli, schemas
+from taxaspark.cli.options import annotation_layers
 from taxaspark.plans import full_run, incremental
 from taxaspark.plans.backfill import unreadable_lines
 from taxaspark.sources.tables import Table
@@ -244,6 +245,10 @@ def test_layers_and_tables_are_loaded_from_text_and_then_used(spark, run, tmp_pa
     run("load-raster", folder=tmp_path / "layers", output=tmp_path / "cells", cells_per_degree=2)
     assert rows_of(spark.read.parquet(str(tmp_path / "cells")), "cell_row", "cell_col") == [(179, 360)]
 
+    for cells in ("layers", "cells"):
+        layers = annotation_layers(spark, str(tmp_path / cells), land, "bio1", "name=NAME", 2)
+        assert (layers.variables, rows_of(layers.cells)) == (["bio1"], [(179, 360, 2931.5)])
+
     place = {"decimalLatitude": 10, "coordinateUncertaintyInMeters": 1000}
     records = [place | {"gbifID": lon, "decimalLongitude": lon} for lon in (10, 12, 20)]
     files = write_lines(tmp_path / "run_ts=20250101T000000/occ_A.jsonl", *records, {"species": "Aba"})
