@@ -12,6 +12,7 @@ from taxaspark.operators.hulls import range_area
 from taxaspark.operators.relational import union_all
 from taxaspark.plans import JobResult
 from taxaspark.sources.jsonl import dead_letter_sink, jsonl_sink
+from taxaspark.sources.lines import list_files
 from taxaspark.sources.species_files import species_partitioned_sink
 from taxaspark.sources.tables import Table, table_append
 from taxaspark.workspace import materialize, materialize_measured

@@ -81,6 +81,8 @@ def clip(ring: Sequence, convex: Sequence) -> np.ndarray:
     """The part of a ring inside a counter-clockwise convex one (Sutherland and Hodgman)."""
     points = np.asarray(ring, float)
     for x1, y1, x2, y2 in edges_of([convex]):
+        if not len(points):
+            break
         side = (x2 - x1) * (points[:, 1] - y1) - (y2 - y1) * (points[:, 0] - x1)
         if (side >= 0).all():
             continue
@@ -207,7 +209,11 @@ class Layer:
         )
 
     def share(self, key: int, ring: np.ndarray) -> float:
-        common = sum(common_area(self.rings[key], ring[::-1] + shift) for shift in SHIFTS)
+        common = 0.0
+        for copy in (ring[::-1] + shift for shift in SHIFTS):
+            (west, south), (east, north) = copy.min(0), copy.max(0)
+            frame = [(west, south), (east, south), (east, north), (west, north)]
+            common += common_area([clip(own, frame) for own in self.rings[key]], copy)
         return common / planar_area(ring)
 
 
