@@ -1,6 +1,7 @@
 """The structure of climate space: its main axes of variation and its zones."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from taxaspark.models.scaling import Scaling, complete_rows
 from taxaspark.operators.relational import computed_once, small_table
 from taxaspark.schemas import CLIMATE_VARIABLES, DOUBLE, LONG, TEXT, struct
+from taxaspark.session import together
 from taxaspark.workspace import lookup_table, materialize_measured
 
 AXES = struct(component_no=LONG, variable=TEXT, loading=DOUBLE, explained_share=DOUBLE)
@@ -19,7 +21,7 @@ AXES = struct(component_no=LONG, variable=TEXT, loading=DOUBLE, explained_share=
 N_COMPONENTS = 3
 N_ZONES = 8
 
-_MAX_STARTS = 10
+_MAX_STARTS = 18
 
 
 def fit_components(
@@ -68,31 +70,38 @@ def assign_zones(cells: DataFrame, folder: str) -> DataFrame:
     return zoned.select("cell_row", "cell_col", F.col("prediction").cast("long").alias("zone_no"), "scaled")
 
 
+def _best_k_means(training: DataFrame, n_zones: int, n_distinct: int, starts: int) -> KMeansModel:
+    """The tightest of several fits. More are tried only while every one of them leaves a zone unused."""
+
+    def fit(seed: int) -> tuple[int, float, int, KMeansModel]:
+        k_means = KMeans(
+            k=n_zones, weightCol="count", seed=seed, initSteps=2 + 4 * (seed // starts), maxIter=100, tol=0.02
+        )
+        model = k_means.fit(training)
+        unused = min(n_zones, n_distinct) - np.count_nonzero(model.summary.clusterSizes)
+        return unused, model.summary.trainingCost, seed, model
+
+    fits = []
+    while not fits or (min(fits)[0] and len(fits) < _MAX_STARTS):
+        fits += together(training.sparkSession, *(partial(fit, len(fits) + start) for start in range(starts)))
+    return min(fits)[-1]
+
+
 def fit_zones(
-    cells: DataFrame, folder: str, variables: Sequence[str] = CLIMATE_VARIABLES, n_zones: int = N_ZONES, starts: int = 2
+    cells: DataFrame, folder: str, variables: Sequence[str] = CLIMATE_VARIABLES, n_zones: int = N_ZONES, starts: int = 6
 ) -> DataFrame:
     """Learn climate zones by k-means, store them in a new folder, and give each cell its zone and distance.
 
-    The best of ``starts`` fits is kept; more are tried only while a zone stays unused. Equal cells are fitted once,
-    with a weight.
+    Equal cells are fitted once, with a weight.
     """
-    scaling = Scaling.fit(complete_rows(cells, variables), variables)
-    climates, size = materialize_measured(
-        complete_rows(cells, variables).groupBy(*variables).count(), rows=F.count("*")
-    )
+    usable = complete_rows(cells, variables)
+    climates, size = materialize_measured(usable.groupBy(*variables).count(), rows=F.count("*"))
     if not size["rows"]:
         return cells.selectExpr("cell_row", "cell_col", "0L AS zone_no", "0D AS squared_distance").limit(0)
-
-    training, fits = _with_features(climates, scaling).select("features", "count"), []
-    for seed in range(_MAX_STARTS):
-        k_means = KMeans(k=n_zones, weightCol="count", seed=seed, initSteps=2 + seed, maxIter=100, tol=0.005)
-        model = k_means.fit(training)
-        unused = min(n_zones, size["rows"]) - np.count_nonzero(model.summary.clusterSizes)
-        fits.append((unused, model.summary.trainingCost, seed, model))
-        if len(fits) >= starts and not min(fits)[0]:
-            break
+    scaling = Scaling.fit(usable, variables)
     scaling.save(cells.sparkSession, f"{folder}/scaling")
-    min(fits)[-1].save(f"{folder}/centres")
+    training = _with_features(climates, scaling).select("features", "count")
+    _best_k_means(training, n_zones, size["rows"], starts).save(f"{folder}/centres")
 
     zoned = assign_zones(cells, folder)
     values = [F.col("scaled")[position] for position in range(len(variables))]

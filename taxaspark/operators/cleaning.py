@@ -163,7 +163,8 @@ def with_verdict(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """
     screened = with_fault(raw.withColumn("as_sent", F.struct(*SITE)), rules)
     screened = materialize(screened.withColumn("row_id", F.monotonically_increasing_id()))
-    winners = first_rows(screened.where(F.col("fault").isNull()), PLACE, [*preference(), "row_id"])
-    marked = screened.join(winners.select("row_id", F.lit("kept").alias("won")), "row_id", "left")
+    passing, failing = screened.where("fault IS NULL"), screened.where("fault IS NOT NULL")
+    winners = first_rows(passing, PLACE, [*preference(), "row_id"]).select("row_id", F.lit("kept").alias("won"))
+    marked = union_all(passing.join(winners, "row_id", "left"), failing)
     originals = [F.col("as_sent")[name].alias(name) if name in SITE else name for name in raw.columns]
     return marked.select(*originals, F.coalesce("fault", "won", F.lit("duplicate")).alias("verdict"))

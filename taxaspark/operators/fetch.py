@@ -30,6 +30,11 @@ def latest_versions(export: DataFrame) -> DataFrame:
     return first_rows(export, ["gbifid"], [F.desc("lastinterpreted")])
 
 
+def not_older_than(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored versions that could repeat or supersede one in ``batch``. The scan skips all older files."""
+    return stored.where(F.col("lastinterpreted") >= batch.agg(F.min("lastinterpreted")).scalar())
+
+
 def eligible_occurrences(export: DataFrame) -> DataFrame:
     """The records whose newest version is eligible. An older version never stands in for a withdrawn record."""
     return latest_versions(export).where(is_eligible())

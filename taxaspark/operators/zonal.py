@@ -11,9 +11,9 @@ from taxaspark.functions.numbers import finite
 from taxaspark.grid import Grid
 from taxaspark.operators.buffers import buffer_boxes, buffer_slabs, reach_at
 from taxaspark.operators.relational import computed_once, span, union_all
-from taxaspark.operators.tiles import TILE, polygon_tiles, tile_of
+from taxaspark.operators.tiles import TILE, polygon_tiles, tile_of, tiles_of_box
 from taxaspark.schemas import CLIMATE_VARIABLES, SITE
-from taxaspark.workspace import lookup_scan, lookup_table
+from taxaspark.workspace import is_small_scan, lookup_scan, lookup_table
 
 # Cells of one raster row that share a join key.
 STRIP_CELLS = 32
@@ -33,6 +33,13 @@ def _raster_runs(sites: DataFrame, grid: Grid) -> DataFrame:
     return runs.select(*SITE, "cell_row", "first_col", "last_col")
 
 
+def _cells_near(sites: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
+    """The cells in the map tiles that some buffer reaches, so that a small run does not shuffle the world's raster."""
+    reached = lookup_table(tiles_of_box(buffer_boxes(sites)).select(*TILE).distinct())
+    tile = tile_of(grid.centre_lon(F.col("cell_col")), grid.centre_lat(F.col("cell_row")))
+    return cells.withColumns(tile).join(reached, TILE, "left_semi").drop(*TILE)
+
+
 def cells_in_buffers(sites: DataFrame, cells: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """One row per site and raster cell whose centre lies in its buffer.
 
@@ -41,7 +48,8 @@ def cells_in_buffers(sites: DataFrame, cells: DataFrame, grid: Grid = Grid()) ->
     """
     strips = span(F.floor(F.col("first_col") / STRIP_CELLS), F.floor(F.col("last_col") / STRIP_CELLS))
     runs = _raster_runs(sites, grid).withColumn("strip", F.explode(strips))
-    keyed_cells = lookup_scan(cells.withColumn("strip", F.floor(F.col("cell_col") / STRIP_CELLS)))
+    nearby = cells if is_small_scan(cells) else _cells_near(sites, cells, grid)
+    keyed_cells = lookup_scan(nearby.withColumn("strip", F.floor(F.col("cell_col") / STRIP_CELLS)))
     matches = runs.join(keyed_cells, ["cell_row", "strip"])
     inside = F.col("cell_col").between(F.col("first_col"), F.col("last_col"))
     return matches.where(inside).select(*SITE, *cells.columns)

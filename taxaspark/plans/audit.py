@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from taxaspark.functions.numbers import total
 from taxaspark.operators import audit
-from taxaspark.plans import JobResult, together
+from taxaspark.plans import JobResult
+from taxaspark.session import together
 from taxaspark.sources.jsonl import jsonl_sink, text_sink
 from taxaspark.workspace import materialize, materialize_measured
 
@@ -40,10 +41,13 @@ def write_rerun_lists(lines: DataFrame, progress: DataFrame, folder: str) -> Dat
 def run_audit(lines: DataFrame, folder: str) -> JobResult:
     """Write the rerun lists, the triage lists and one summary line for every run in ``lines``."""
     progress, triaged = materialize(audit.species_progress(lines)), materialize(audit.triage_to_check(lines))
-    summary, counts = materialize_measured(
-        audit.audit_summary(lines, progress, triaged), runs=F.count("*"), species_missed=total("total_species_missed")
-    )
-    write_rerun_lists(lines, progress, folder)
-    _write_lists(triaged, "triage", [audit.RERUN, audit.TAXONOMIC_ISSUE], folder)
-    jsonl_sink(summary, f"{folder}/{SUMMARY_NAME}")
-    return JobResult(summary, counts)
+
+    def write_summary() -> JobResult:
+        measures = {"runs": F.count("*"), "species_missed": total("total_species_missed")}
+        summary, counts = materialize_measured(audit.audit_summary(lines, progress, triaged), **measures)
+        jsonl_sink(summary, f"{folder}/{SUMMARY_NAME}")
+        return JobResult(summary, counts)
+
+    write_triage = partial(_write_lists, triaged, "triage", [audit.RERUN, audit.TAXONOMIC_ISSUE], folder)
+    write_reruns = partial(write_rerun_lists, lines, progress, folder)
+    return together(lines.sparkSession, write_summary, write_triage, write_reruns)[0]

@@ -1,7 +1,7 @@
 """Jobs that keep standing tables current, batch by batch.
 
 A merge never rewrites its table. It adds one load with the rows that changed, and readers take the newest row of each
-key. So a merge costs what its batch costs, and one that is stopped leaves the earlier state untouched.
+key. A merge that is stopped therefore leaves the earlier state untouched.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from taxaspark import schemas
 from taxaspark.functions.dates import utc_month
 from taxaspark.operators.cleaning import PLACE, CleaningRules, passing_records, preference
-from taxaspark.operators.fetch import is_eligible, latest_versions
+from taxaspark.operators.fetch import is_eligible, latest_versions, not_older_than
 from taxaspark.operators.relational import first_rows
 from taxaspark.plans import JobResult
 from taxaspark.sources.tables import LOAD_ID, Table, table_append
@@ -32,7 +32,7 @@ def merge_versions(batch: DataFrame, table: str) -> None:
     A withdrawal is stored as a marker, so an older version that arrives later cannot bring the record back.
     """
     spark, target = batch.sparkSession, Table(table, RECORD_CHANGES)
-    stored = target.read(spark).select(F.col("gbifid").alias("stored_id"), F.col("lastinterpreted").alias("stored_at"))
+    stored = not_older_than(batch, target.read(spark)).selectExpr("gbifid AS stored_id", "lastinterpreted AS stored_at")
     superseded = (F.col("gbifid") == F.col("stored_id")) & (F.col("lastinterpreted") <= F.col("stored_at"))
     changes = latest_versions(batch).join(stored, superseded, "left_anti").withColumn("is_removed", ~is_eligible())
     table_append(changes, target, target.next_load(spark))
@@ -73,7 +73,11 @@ def read_merged_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def _merge_candidates(candidates: DataFrame, records: Table, load_id: str) -> dict[str, int]:
     quality = F.struct(schemas.UNCERTAINTY, "gbifid")
-    holders = records.current(candidates.sparkSession, PLACE, excluding=load_id).select(*PLACE, quality.alias("holder"))
+    holders = (
+        records.current(candidates.sparkSession, PLACE, excluding=load_id)
+        .join(candidates.select("file_name").distinct(), "file_name", "left_semi")
+        .select(*PLACE, quality.alias("holder"))
+    )
     is_new = F.col("holder").isNull()
     outcome = Observation()
     changes = (

@@ -1,5 +1,7 @@
 """Jobs that fetch and clean occurrence records, and measure what is left of them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from taxaspark.operators.cleaning_reports import retention_summary
 from taxaspark.operators.hulls import range_area
 from taxaspark.operators.relational import union_all
 from taxaspark.plans import JobResult
+from taxaspark.session import together
 from taxaspark.sources.jsonl import dead_letter_sink, jsonl_sink
 from taxaspark.sources.lines import list_files
 from taxaspark.sources.species_files import species_partitioned_sink
@@ -18,6 +21,15 @@ from taxaspark.sources.tables import Table, table_append
 from taxaspark.workspace import materialize, materialize_measured
 
 
+def _write_fetch_reports(requests: DataFrame, records: DataFrame, folder: str) -> dict[str, int]:
+    status = F.when(F.col("error_text").isNull(), fetch.SUCCESS).otherwise(fetch.FAILURE)
+    outcomes = requests.withColumn("status", status).withColumnRenamed("error_text", "error")
+    dead_letter_sink(outcomes.where(F.col("status") == fetch.FAILURE), f"{folder}/{layout.DEAD_LETTERS_NAME}")
+    summary = fetch.download_summary(union_all(outcomes, records.select(F.lit(1).alias("n_occurrences"))))
+    jsonl_sink(summary, f"{folder}/{layout.DOWNLOAD_SUMMARY_NAME}")
+    return summary.first().asDict()
+
+
 def run_fetch(
     validated: DataFrame, export: DataFrame, folder: str, limit: int = fetch.RECORDS_PER_SPECIES
 ) -> JobResult:
@@ -27,21 +39,11 @@ def run_fetch(
     """
     requests = materialize(fetch.request_projection(validated))
     records = materialize(fetch.species_occurrences(requests, export, limit))
-    failed = F.col("error_text").isNotNull()
-
-    without_records = requests.where(~failed).select("file_name").subtract(records.select("file_name").distinct())
-    species_partitioned_sink(records, folder, without_records)
-
-    letters = requests.where(failed).withColumnRenamed("error_text", "error").withColumn("status", F.lit(fetch.FAILURE))
-    dead_letter_sink(letters, f"{folder}/{layout.DEAD_LETTERS_NAME}")
-
-    outcomes = union_all(
-        requests.select(F.when(failed, fetch.FAILURE).otherwise(fetch.SUCCESS).alias("status")),
-        records.select(F.lit(1).alias("n_occurrences")),
-    )
-    summary = fetch.download_summary(outcomes)
-    jsonl_sink(summary, f"{folder}/{layout.DOWNLOAD_SUMMARY_NAME}")
-    return JobResult(records, summary.first().asDict())
+    served = requests.where(F.col("error_text").isNull()).select("file_name")
+    without_records = served.subtract(records.select("file_name").distinct())
+    write_files = partial(species_partitioned_sink, records, folder, without_records)
+    _, counts = together(export.sparkSession, write_files, partial(_write_fetch_reports, requests, records, folder))
+    return JobResult(records, counts)
 
 
 def _emptied_files(raw: DataFrame, cleaned: DataFrame, folder: str) -> DataFrame | None:
@@ -65,11 +67,12 @@ def run_cleaning(
 ) -> JobResult:
     """Clean raw records into species files and, if asked, into one consolidated output and the occurrence table."""
     cleaned, counts = materialize_measured(clean(raw, rules), cleaned=F.count("*"))
-    species_partitioned_sink(cleaned, folder, _emptied_files(raw, cleaned, folder))
+    writes = [partial(species_partitioned_sink, cleaned, folder, _emptied_files(raw, cleaned, folder))]
     if consolidated:
-        jsonl_sink(cleaned.select(*schemas.OCCURRENCE.names), consolidated)
+        writes.append(partial(jsonl_sink, cleaned.select(*schemas.OCCURRENCE.names), consolidated))
     if table:
-        table_append(cleaned, Table(table, schemas.OCCURRENCE), run_id)
+        writes.append(partial(table_append, cleaned, Table(table, schemas.OCCURRENCE), run_id))
+    together(raw.sparkSession, *writes)
     return JobResult(cleaned, counts)
 
 

@@ -10,6 +10,7 @@ from taxaspark import layout, schemas
 from taxaspark.operators import catalog as catalog_ops
 from taxaspark.operators.name_matching import validate_taxa
 from taxaspark.plans import JobResult
+from taxaspark.session import together
 from taxaspark.sources.jsonl import dead_letter_sink, jsonl_sink
 from taxaspark.sources.tables import Table, table_append
 from taxaspark.workspace import materialize_measured
@@ -31,10 +32,16 @@ def store_checked_taxa(checked: DataFrame, outputs: TaxonomyOutputs, run_id: str
         checked, validated=F.count_if(is_validated), to_check=F.count_if(~is_validated)
     )
     validated, to_check = checked.where(is_validated), checked.where(~is_validated)
-    for rows, name in ((validated, layout.VALIDATED_NAME), (to_check, layout.TO_CHECK_NAME)):
-        jsonl_sink(rows.select(*schemas.CHECKED_TAXON.names), f"{outputs.folder}/{name}")
-    if outputs.table:
-        counts["set_aside"] = table_append(validated, Table(outputs.table, schemas.TAXONOMY), run_id)
+
+    def write_lists() -> None:
+        for rows, name in ((validated, layout.VALIDATED_NAME), (to_check, layout.TO_CHECK_NAME)):
+            jsonl_sink(rows.select(*schemas.CHECKED_TAXON.names), f"{outputs.folder}/{name}")
+
+    def write_table() -> None:
+        if outputs.table:
+            counts["set_aside"] = table_append(validated, Table(outputs.table, schemas.TAXONOMY), run_id)
+
+    together(checked.sparkSession, write_lists, write_table)
     if outputs.gate:
         attempts = catalog_ops.gate_log_union(validated, to_check, datetime.now(timezone.utc))
         table_append(attempts, Table(outputs.gate, schemas.GATE_LOG), run_id)

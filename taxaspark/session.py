@@ -1,7 +1,10 @@
-"""The Spark session used by the command line."""
+"""Starting a Spark session, and running several of its jobs at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -13,6 +16,8 @@ SETTINGS = {
     # Recording the Python call site of every column expression takes longer than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Of a key that a JSON line repeats, take the last value rather than call the line unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -23,3 +28,10 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent actions, run at the same time so that small ones do not idle the cluster in turn."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -59,14 +59,19 @@ def _publish_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for file_name, lines in itertools.groupby(rows, lambda row: row[0]):
         with published(f"{folder}/{file_name}") as file:
-            file.writelines(line + b"\n" for _, line in lines if line)
+            for _, line in lines:
+                file.write(line or b"")
+            # To a worker whose executor dies, the input may simply seem to end.
+            if line is not None:
+                raise EOFError(f"The records of {file_name} broke off.")
     yield from ()
 
 
-def _write_files(lines: DataFrame, folder: str) -> None:
-    gathered = lines.repartition(task_count(lines), "file_name").sortWithinPartitions("file_name")
-    encoded = gathered.select("file_name", F.col("line").cast("binary"))
-    encoded.mapInArrow(partial(_publish_files, folder), encoded.schema).write.format("noop").mode("append").save()
+def _write_files(lines: DataFrame, names: DataFrame, folder: str) -> None:
+    """Write one file for each of ``names``, whose row comes last and marks the file as complete."""
+    encoded = union_all(lines, names).select("file_name", F.concat("line", F.lit("\n")).cast("binary").alias("line"))
+    gathered = encoded.repartition(task_count(lines), "file_name").sortWithinPartitions("file_name", F.isnull("line"))
+    gathered.mapInArrow(partial(_publish_files, folder), names.schema).write.format("noop").mode("append").save()
 
 
 def _write_partitions(lines: DataFrame, folder: str) -> None:
@@ -78,7 +83,7 @@ def species_partitioned_sink(records: DataFrame, folder: str, empty_files: DataF
     """Replace the output of every species in ``records``, each at once, and leave other species alone.
 
     The names in ``empty_files`` get an output without records. Tasks put the files in place themselves, because
-    Spark's commit moves partitions one at a time, which takes hours for a million species.
+    Spark's commit would move the partitions of all species one after the other, on one machine.
     """
     spark = records.sparkSession
     folder = filesystem.qualified(spark, folder)
@@ -94,7 +99,8 @@ def species_partitioned_sink(records: DataFrame, folder: str, empty_files: DataF
     earlier = [name.removeprefix("file_name=") for name in filesystem.matching_names(spark, f"{folder}/file_name=*")]
     is_safe = F.col("file_name").rlike(_SAFE_NAME)
     is_split = (F.col("count") > MAX_FILE_RECORDS) | F.col("file_name").isin(earlier) | ~is_safe
-    split = lookup_table(lines.groupBy("file_name").count().where(is_split).select("file_name"))
-    _write_files(union_all(lines.join(split, "file_name", "left_anti"), split.where(is_safe)), folder)
+    sizes = lines.groupBy("file_name").count()
+    split = lookup_table(sizes.where(is_split).select("file_name"))
+    _write_files(lines.join(split, "file_name", "left_anti"), sizes.where(is_safe).select("file_name"), folder)
     if not split.isEmpty():
         _write_partitions(lines.join(split, "file_name", "left_semi"), folder)

@@ -7,7 +7,7 @@ from taxaspark import schemas
 from taxaspark.functions.dates import utc_week_start
 from taxaspark.functions.numbers import round_half_even
 from taxaspark.operators import cleaning, hulls
-from taxaspark.operators.fetch import is_eligible
+from taxaspark.operators.fetch import is_eligible, not_older_than
 from taxaspark.operators.genes import gene_rows
 from taxaspark.operators.ranges import located
 from taxaspark.operators.relational import first_rows
@@ -60,7 +60,7 @@ def record_history(export: DataFrame, store: StreamStore) -> DataFrame:
     table = store.table(flagged.schema)
 
     def add_unseen(batch: DataFrame, load_id: str) -> None:
-        seen = table.read(batch.sparkSession, excluding=load_id).select(*version)
+        seen = not_older_than(batch, table.read(batch.sparkSession, excluding=load_id)).select(*version)
         table_append(first_rows(batch, version, version).join(seen, version, "left_anti"), table, load_id)
 
     store.each_batch(flagged, add_unseen)

@@ -1,15 +1,31 @@
 """Where a stream keeps its checkpoint and its table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from taxaspark.operators.relational import SHUFFLE_PARTITIONS, task_count
 from taxaspark.schemas import requiring
 from taxaspark.sources.tables import LOAD_ID, Table, numbered_load, table_append
 
 
+@contextmanager
+def _state_sized_to_cluster(stream: DataFrame) -> Iterator[None]:
+    """A stream keeps for life the number of partitions it starts with, so Spark's default of 200 must not decide it."""
+    settings = stream.sparkSession.conf
+    if settings.get(SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    settings.set(SHUFFLE_PARTITIONS, task_count(stream))
+    try:
+        yield
+    finally:
+        settings.unset(SHUFFLE_PARTITIONS)
+
+
 @dataclass(frozen=True)
 class StreamStore:
     """A stream's folder. With ``poll_seconds`` it runs until stopped; without, it takes what has arrived and ends.
@@ -28,12 +44,9 @@ class StreamStore:
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append") -> None:
         """Call ``handle`` with the rows and the load id of every batch."""
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        query = (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda rows, number: handle(rows, numbered_load(number)))
-            .trigger(**trigger)
-            .start(checkpointLocation=f"{self.folder}/checkpoint")
-        )
+        writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, numbered_load(number)))
+        with _state_sized_to_cluster(stream):
+            query = writer.trigger(**trigger).start(outputMode=mode, checkpointLocation=f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()
         finally:

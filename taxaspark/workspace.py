@@ -104,9 +104,14 @@ def scan_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small_scan(scan: DataFrame) -> bool:
+    """Whether a stored table is small enough to broadcast."""
+    return scan_bytes(scan) <= BROADCAST_MAX_SCAN_BYTES
+
+
 def lookup_scan(scan: DataFrame) -> DataFrame:
     """``lookup_table`` for a table that is stored already.
 
     Deciding here also stops Spark from broadcasting the other side, whose size it underrates after an ``explode``.
     """
-    return F.broadcast(scan) if scan_bytes(scan) <= BROADCAST_MAX_SCAN_BYTES else scan.hint("merge")
+    return F.broadcast(scan) if is_small_scan(scan) else scan.hint("merge")

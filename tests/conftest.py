@@ -17,6 +17,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         # Results must not depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # Any join that lacks a condition fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", "local[4]", settings)

@@ -1,5 +1,6 @@
 import math
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,18 @@ def test_species_are_replaced_whole_as_they_grow_and_shrink(spark, tmp_path, mon
     assert (tmp_path / "occ_B.jsonl").is_file() == reachable
 
 
+def test_a_species_whose_records_break_off_keeps_its_earlier_file(tmp_path):
+    write_lines(tmp_path / "occ_B.jsonl", "earlier")
+    received = pa.record_batch(
+        {"file_name": ["occ_A.jsonl", "occ_A.jsonl", "occ_B.jsonl"], "line": [b"a\n", None, b"b\n"]}
+    )
+    with pytest.raises(EOFError):
+        list(species_files._publish_files(str(tmp_path), [received]))
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {
+        "occ_A.jsonl": "a\n", "occ_B.jsonl": "earlier\n"
+    }
+
+
 def test_a_pattern_of_plain_files_finds_partitioned_species_too(spark, tmp_path):
     write_lines(tmp_path / "occ_A.jsonl", {"gbifID": "1"})
     write_lines(tmp_path / "file_name=occ_B.jsonl/part-0", {"gbifID": "2"})
