@@ -1 +1,4 @@
-"""Table operators: each function takes and returns DataFrames and reads or writes no dataset of its own."""
+"""Table operators: each function takes and returns DataFrames.
+
+They know no paths. Some run part of their work at once, to store an intermediate table (see ``workspace``).
+"""

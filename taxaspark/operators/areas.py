@@ -55,7 +55,9 @@ def pieces_by_band(edges: DataFrame, name: str, band_degrees: float) -> DataFram
     return computed_once(crossings, **{name: piece}).drop("edge")
 
 
-def _weighted_trapezoid(south: Column, north: Column, south_width: Column, north_width: Column, density: Density):
+def _weighted_trapezoid(
+    south: Column, north: Column, south_width: Column, north_width: Column, density: Density
+) -> Column:
     """The integral over latitude of a width times a density, both linear."""
     low, high = density(south), density(north)
     return (north - south) * (south_width * (2 * low + high) + north_width * (low + 2 * high)) / 6

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ class CleaningRules:
     thresholds: Thresholds
 
     @classmethod
-    def build(cls, land: DataFrame, country_points: DataFrame, thresholds: Thresholds = Thresholds()):
+    def build(cls, land: DataFrame, country_points: DataFrame, thresholds: Thresholds = Thresholds()) -> Self:
         """Gather, in one row per map tile, its ``pieces`` of land and the ``centroids`` that may be near it."""
         centroids = _centroid_tiles(country_points, thresholds.max_centroid_distance)
         tiles = (

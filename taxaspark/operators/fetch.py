@@ -1,5 +1,7 @@
 """Selecting the specimen records of validated taxa from the occurrence feed."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,12 @@ def latest_versions(export: DataFrame) -> DataFrame:
     return first_rows(export, ["gbifid"], [F.desc("lastinterpreted")])
 
 
-def not_older_than(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored versions that could repeat or supersede one in ``batch``. The scan skips all older files."""
-    return stored.where(F.col("lastinterpreted") >= batch.agg(F.min("lastinterpreted")).scalar())
+def not_older_than(batch: DataFrame, stored: DataFrame, start: datetime | None = None) -> DataFrame:
+    """The stored versions that could repeat or supersede one in ``batch``. The scan skips all older files.
+
+    If the ``start`` of the batch's period is known, the batch need not be read to find it.
+    """
+    return stored.where(F.col("lastinterpreted") >= (start or batch.agg(F.min("lastinterpreted")).scalar()))
 
 
 def eligible_occurrences(export: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from taxaspark.functions.numbers import total
 from taxaspark.functions.text import is_filled
 from taxaspark.operators.catalog import is_finished, taxon_text, validated_taxa, with_gated
-from taxaspark.operators.relational import widen
+from taxaspark.operators.relational import computed_once, widen
 from taxaspark.schemas import LINEAGE, RANK_COLUMNS
 
 # What ``ena_error`` and ``ena_warning`` can say.
@@ -50,7 +50,7 @@ def lineage_enrich(taxa: DataFrame, documents: DataFrame) -> DataFrame:
     """
     wanted = taxa.select(taxon_text().alias("document_id")).distinct()
     texts = documents.select(taxon_text().alias("document_id"), "xml_text").join(wanted, "document_id", "left_semi")
-    parsed = widen(texts).select("document_id", _read_documents("xml_text").alias("lineage"))
+    parsed = computed_once(widen(texts), lineage=_read_documents("xml_text")).drop("xml_text")
     error = (
         F.when(~is_filled(taxon_text()), NO_TAX_ID)
         .when(F.col("document_id").isNull(), NO_DOCUMENT)

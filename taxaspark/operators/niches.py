@@ -1,5 +1,7 @@
 """The temperature and rainfall that species live in."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ _TOLERANCE = 1e-6
 _LEVEL_BITS = 2
 
 
-def _whole_millimetres(rain: Column, rounding) -> Column:
+def _whole_millimetres(rain: Column, rounding: Callable[[Column], Column]) -> Column:
+    """Rainfall as a whole number, held within bounds at which the interval arithmetic cannot overflow."""
     return rounding(clamp(rain, -1e15, 1e15))
 
 

@@ -26,13 +26,14 @@ MERGED_RUNS = schemas.struct(
 )
 
 
-def merge_versions(batch: DataFrame, table: str) -> None:
-    """Apply one batch of the occurrence feed: inserts, corrections and withdrawals.
+def merge_versions(batch: DataFrame, table: str, start: datetime | None = None) -> None:
+    """Apply one batch of the occurrence feed, none of it from before ``start``: inserts, corrections and withdrawals.
 
     A withdrawal is stored as a marker, so an older version that arrives later cannot bring the record back.
     """
     spark, target = batch.sparkSession, Table(table, RECORD_CHANGES)
-    stored = not_older_than(batch, target.read(spark)).selectExpr("gbifid AS stored_id", "lastinterpreted AS stored_at")
+    stored = not_older_than(batch, target.read(spark), start)
+    stored = stored.selectExpr("gbifid AS stored_id", "lastinterpreted AS stored_at")
     superseded = (F.col("gbifid") == F.col("stored_id")) & (F.col("lastinterpreted") <= F.col("stored_at"))
     changes = latest_versions(batch).join(stored, superseded, "left_anti").withColumn("is_removed", ~is_eligible())
     table_append(changes, target, target.next_load(spark))
@@ -43,21 +44,21 @@ def read_eligible_records(spark: SparkSession, table: str) -> DataFrame:
     return Table(table, RECORD_CHANGES).current(spark, ["gbifid"]).where(~F.col("is_removed")).drop("is_removed")
 
 
-def monthly_batches(export: DataFrame) -> Iterator[DataFrame]:
-    """The feed by UTC calendar month, each as a time range that reaches the scan."""
+def monthly_batches(export: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
+    """The start and the rows of each UTC calendar month, selected by a time range that reaches the scan."""
     moment = F.col("lastinterpreted")
     for (number,) in sorted(export.select(utc_month(moment)).distinct().collect()):
         year, month = divmod(number, 100)
         start = datetime(year, month, 1, tzinfo=timezone.utc)
         end = datetime(year + month // 12, month % 12 + 1, 1, tzinfo=timezone.utc)
-        yield export.where((moment >= start) & (moment < end))
+        yield start, export.where((moment >= start) & (moment < end))
 
 
 def run_upsert(export: DataFrame, table: str) -> JobResult:
     """Apply a stretch of the occurrence feed month by month."""
     batches = list(monthly_batches(export))
-    for batch in batches:
-        merge_versions(batch, table)
+    for start, batch in batches:
+        merge_versions(batch, table, start)
     return JobResult(read_eligible_records(export.sparkSession, table), {"batches": len(batches)})
 
 

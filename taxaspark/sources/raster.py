@@ -29,8 +29,9 @@ def layer_files(spark: SparkSession, folder: str) -> dict[str, str]:
         tokens = name.split("_")
         if len(tokens) > 1 and not name.startswith(("_", ".")) and not name.endswith(_SIDECARS):
             variable = PurePosixPath(tokens[1]).stem.lower()
-            if layers.setdefault(variable, f"{folder}/{name}") != f"{folder}/{name}":
-                raise ValueError(f"{folder} holds more than one layer of {variable}.")
+            if variable in layers or not variable.isalnum():
+                raise ValueError(f"The layer {name} in {folder} does not name a variable of its own.")
+            layers[variable] = f"{folder}/{name}"
     if not layers:
         raise FileNotFoundError(f"{folder} holds no layer named like climate_<variable>_v1.")
     return layers

@@ -21,7 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", "local[4]", settings)
+    # Four cores, and a second attempt for a task that fails, as on a cluster.
+    session = build_session("tests", "local[4,2]", settings)
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")

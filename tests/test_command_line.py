@@ -226,7 +226,7 @@ def test_summary_backfill_reads_both_notations_alike_and_runs_neither(spark, run
 
 def test_batches_in_any_order_and_twice_over_give_the_same_table(spark, run, tmp_path):
     assert run("upsert", "export", table=tmp_path / "ordered") == {"batches": 2}
-    january, february = incremental.monthly_batches(world.frame(spark, "occurrence_export"))
+    (_, january), (_, february) = incremental.monthly_batches(world.frame(spark, "occurrence_export"))
     for batch in (february, january, january):
         incremental.merge_versions(batch, str(tmp_path / "shuffled"))
     ordered, shuffled = (
