@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in itertools.count():
         placed = edges.hint("rebalance", "scope").sortWithinPartitions("scope", "src", "dst")
         hashed = placed.select("src", "dst", F.xxhash64(F.lit(seed), "src"), F.xxhash64(F.lit(seed), "dst"))
-        roots = hashed.mapInArrow(_contract, struct(node=node_type, root=node_type))
+        roots = hashed.mapInArrow(_contract, struct(node=node_type, root=node_type)).repartition("node")
         # A node has at most one root per contraction, so the set is bounded by their number.
         nodes, pending = materialize_measured(
             roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")),

@@ -25,25 +25,32 @@ TOO_FEW_POINTS = "Insufficient points for convex hull"
 _POINTS_PER_MERGE = 200_000
 
 
-def _turns_left(x: np.ndarray, y: np.ndarray, relevant: np.ndarray) -> np.ndarray:
-    """For each inner point of a path, whether the path turns left there. Close calls are settled exactly."""
-    along = (x[1:-1] - x[:-2]) * (y[2:] - y[:-2])
-    across = (y[1:-1] - y[:-2]) * (x[2:] - x[:-2])
+def _turns_left(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each column of three points, whether their path turns left. Close calls are settled exactly."""
+    along, across = (x[1] - x[0]) * (y[2] - y[0]), (y[1] - y[0]) * (x[2] - x[0])
     left = along > across
-    for i in np.flatnonzero(relevant & (np.abs(along - across) < 1e-15 * (np.abs(along) + np.abs(across)))):
-        (x0, x1, x2), (y0, y1, y2) = map(Fraction, x[i : i + 3]), map(Fraction, y[i : i + 3])
+    for i in np.flatnonzero(np.abs(along - across) < 1e-15 * (np.abs(along) + np.abs(across))):
+        (x0, x1, x2), (y0, y1, y2) = map(Fraction, x[:, i]), map(Fraction, y[:, i])
         left[i] = (x1 - x0) * (y2 - y0) > (y1 - y0) * (x2 - x0)
     return left
 
 
 def _half_hulls(path: np.ndarray, group: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Drop points from sorted paths, one per group, until only left turns remain (Andrew 1979, vectorized)."""
+    """Drop points from sorted paths, one per group, until only left turns remain (Andrew 1979, vectorized).
+
+    A corner turns left between any earlier and any later point. Looking ever further clears a long dent quickly.
+    """
+    stride = 1
     while True:
-        is_inner = group[path[:-2]] == group[path[2:]]
-        dents = np.flatnonzero(is_inner & ~_turns_left(x[path], y[path], is_inner))
-        if not dents.size:
+        _, starts, member_of, sizes = np.unique(group[path], return_index=True, return_inverse=True, return_counts=True)
+        first, last, here = starts[member_of], (starts + sizes - 1)[member_of], np.arange(len(path))
+        triples = np.array([np.maximum(here - stride, first), here, np.minimum(here + stride, last)])
+        triples = triples[:, (first < here) & (here < last)]
+        dents = triples[1, ~_turns_left(x[path[triples]], y[path[triples]])]
+        if stride == 1 and not dents.size:
             return path
-        path = np.delete(path, dents + 1)
+        path = np.delete(path, dents)
+        stride = 2 * stride if dents.size else 1
 
 
 def _merge(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

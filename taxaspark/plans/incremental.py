@@ -16,7 +16,7 @@ from taxaspark.operators.cleaning import PLACE, CleaningRules, passing_records,
 from taxaspark.operators.fetch import is_eligible, latest_versions, not_older_than
 from taxaspark.operators.relational import first_rows
 from taxaspark.plans import JobResult
-from taxaspark.sources.tables import LOAD_ID, Table, table_append
+from taxaspark.sources.tables import LOAD_ID, Table, append_changes, table_append
 from taxaspark.workspace import materialize
 
 RECORD_CHANGES = schemas.struct(schemas.OCCURRENCE_EXPORT, is_removed=schemas.BOOLEAN)
@@ -36,7 +36,7 @@ def merge_versions(batch: DataFrame, table: str, start: datetime | None = None)
     stored = stored.selectExpr("gbifid AS stored_id", "lastinterpreted AS stored_at")
     superseded = (F.col("gbifid") == F.col("stored_id")) & (F.col("lastinterpreted") <= F.col("stored_at"))
     changes = latest_versions(batch).join(stored, superseded, "left_anti").withColumn("is_removed", ~is_eligible())
-    table_append(changes, target, target.next_load(spark))
+    append_changes(changes, target, target.next_load(spark), ["gbifid"])
 
 
 def read_eligible_records(spark: SparkSession, table: str) -> DataFrame:
@@ -86,7 +86,7 @@ def _merge_candidates(candidates: DataFrame, records: Table, load_id: str) -> di
         .where(is_new | (quality <= F.col("holder")))
         .observe(outcome, F.count_if(is_new).alias("n_inserted"), F.count_if(~is_new).alias("n_replaced"))
     )
-    table_append(changes, records, load_id)
+    append_changes(changes, records, load_id, PLACE)
     return outcome.get
 
 

@@ -3,7 +3,8 @@ WITH mentions AS (
         unnest([gadm.level0, gadm.level1, gadm.level2, gadm.level3]) AS area
     FROM raw_occurrences
 ), spread AS (
-    SELECT *, count(DISTINCT area.gid) OVER (PARTITION BY admin_level, file_name) AS n_areas FROM mentions WHERE area.gid <> ''
+    SELECT *, count(DISTINCT area.gid) OVER (PARTITION BY admin_level, file_name) AS n_areas FROM mentions
+        WHERE area.gid <> ''
 )
 SELECT admin_level, area.gid AS gid, min(area.name) AS area_name, count(DISTINCT gbifid) AS n_records,
     count(DISTINCT file_name) AS n_species,

@@ -1,2 +1,3 @@
 -- uses: species_file_lines
-SELECT window_start, run_ts, stage, species_key, count(nullif(line_text, '')) AS n_lines FROM species_file_lines GROUP BY ALL
+SELECT window_start, run_ts, stage, species_key, count(nullif(line_text, '')) AS n_lines
+    FROM species_file_lines GROUP BY ALL

@@ -8,8 +8,10 @@ WITH facts(window_start, run_ts, fact, species_key) AS (
 SELECT window_start, run_ts, count(*) FILTER (fact = 'expected') AS total_species_in_run,
     count(DISTINCT species_key) FILTER (fact IN ('download', 'cleaning', 'spatial'))
         + count(*) FILTER (fact IN ('rerun', 'taxonomic_issue')) AS total_species_missed,
-    count(*) FILTER (fact = 'taxonomic_issue') AS taxonomy_issues, count(*) FILTER (fact = 'rerun') AS taxonomy_ena_rerun,
-    count(*) FILTER (fact = 'download') AS rerun_occs_download, count(*) FILTER (fact = 'cleaning') AS rerun_occs_cleaning,
+    count(*) FILTER (fact = 'taxonomic_issue') AS taxonomy_issues,
+        count(*) FILTER (fact = 'rerun') AS taxonomy_ena_rerun,
+    count(*) FILTER (fact = 'download') AS rerun_occs_download,
+        count(*) FILTER (fact = 'cleaning') AS rerun_occs_cleaning,
     count(*) FILTER (fact = 'spatial') AS rerun_spatial_issues
 FROM facts
 GROUP BY window_start, run_ts

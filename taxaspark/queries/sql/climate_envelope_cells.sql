@@ -10,7 +10,8 @@ WITH cells AS (
 ), counted AS (
     SELECT e.*, count(rain) AS n_cells
     FROM envelopes e LEFT JOIN cells
-        ON temperature BETWEEN temp_low - 1e-6 AND temp_high + 1e-6 AND rain BETWEEN rain_low - 1e-6 AND rain_high + 1e-6
+        ON temperature BETWEEN temp_low - 1e-6 AND temp_high + 1e-6 AND rain BETWEEN rain_low - 1e-6
+            AND rain_high + 1e-6
     GROUP BY ALL
 )
 SELECT *, n_cells / nullif((SELECT count(*) FROM cells), 0) AS cell_share FROM counted

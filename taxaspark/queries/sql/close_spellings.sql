@@ -10,6 +10,7 @@ WITH pairs AS (
     SELECT string_agg(chr(code::INT), '') AS letters FROM range(1, 32) codes(code)
 )
 SELECT name, usagekey, canonicalname,
-    levenshtein(translate(name, coalesce(wide, ''), letters), translate(canonicalname, coalesce(wide, ''), letters)) AS edits
+    levenshtein(translate(name, coalesce(wide, ''), letters),
+        translate(canonicalname, coalesce(wide, ''), letters)) AS edits
 FROM pairs, narrow
 WHERE edits <= 2

@@ -7,6 +7,7 @@ WITH bins AS (
     QUALIFY sum(count(*)) OVER (PARTITION BY species) >= 5
 )
 SELECT a.species AS species_a, b.species AS species_b, split_part(a.species, ' ', 1) AS genus,
-    count(*) FILTER (a.bin = b.bin) AS n_shared_bins, sum(if(a.bin = b.bin, least(a.portion, b.portion), 0)) AS niche_overlap
+    count(*) FILTER (a.bin = b.bin) AS n_shared_bins,
+        sum(if(a.bin = b.bin, least(a.portion, b.portion), 0)) AS niche_overlap
 FROM bins a JOIN bins b ON split_part(a.species, ' ', 1) = split_part(b.species, ' ', 1) AND a.species < b.species
 GROUP BY ALL

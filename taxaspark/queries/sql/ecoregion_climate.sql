@@ -1,7 +1,8 @@
 -- uses: map_edges
 WITH cells AS (
     SELECT 90 - (cell_row + 0.5e0) / 120 AS lat, -180 + (cell_col + 0.5e0) / 120 AS lon,
-        if(isfinite(bio1), bio1 * 0.1e0 - 273.15e0, NULL) AS temperature, if(isfinite(bio12), bio12 * 0.1e0, NULL) AS rain
+        if(isfinite(bio1), bio1 * 0.1e0 - 273.15e0, NULL) AS temperature,
+            if(isfinite(bio12), bio12 * 0.1e0, NULL) AS rain
     FROM climate_cells
 ), sides AS (
     SELECT *, (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1) AS side

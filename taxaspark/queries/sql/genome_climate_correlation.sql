@@ -4,7 +4,8 @@ WITH fits AS (
         corr(y, x) AS r, regr_slope(y, x) AS b
     FROM (SELECT 'bio' || i AS variable FROM range(1, 20) numbers(i))
     LEFT JOIN (
-        SELECT variable, median AS x, n_coding_genes / n_genes AS y FROM climate_summary JOIN gene_totals USING (accession)
+        SELECT variable, median AS x, n_coding_genes / n_genes AS y
+            FROM climate_summary JOIN gene_totals USING (accession)
     ) USING (variable)
     GROUP BY variable
 )

@@ -2,7 +2,8 @@
 WITH manifest AS (
     SELECT accession FROM gtf_lines
     UNION
-    SELECT a.accession FROM (SELECT unnest(annotation) AS a FROM genome_catalog) WHERE a.accession <> '' AND a.annotation.gtf <> ''
+    SELECT a.accession FROM (SELECT unnest(annotation) AS a FROM genome_catalog) WHERE a.accession <> ''
+        AND a.annotation.gtf <> ''
 )
 SELECT accession, CASE WHEN seen IS NULL THEN 'FAILED' WHEN loaded IS NULL THEN 'EMPTY' ELSE 'SUCCESS' END AS status,
     coalesce(seen, 0) AS n_lines, coalesce(loaded, 0) AS n_loaded

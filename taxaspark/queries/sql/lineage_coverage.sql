@@ -6,6 +6,7 @@ SELECT depth, if(depth >= 1, l.kingdom, NULL) AS kingdom, if(depth >= 2, l.phylu
     count(DISTINCT genus) AS n_genera
 FROM lineage_enrich l
 JOIN genome_catalog USING (tax_id)
-LEFT JOIN (SELECT DISTINCT tax_id AS validated_id FROM gate_log WHERE status = 'validated') ON validated_id = tax_id::VARCHAR,
+LEFT JOIN (SELECT DISTINCT tax_id AS validated_id FROM gate_log
+    WHERE status = 'validated') ON validated_id = tax_id::VARCHAR,
     range(6) depths(depth)
 GROUP BY 1, 2, 3, 4, 5, 6

@@ -1,6 +1,7 @@
 -- SQL has no XML parser, so this relies on the way the lineage service lays its answers out.
 WITH uniform AS (
-    SELECT tax_id, regexp_replace(regexp_replace(xml_text, '=''([^'']*)''', '="\1"', 'g'), '"></taxon>', '"/>', 'g') AS xml_text
+    SELECT tax_id, regexp_replace(regexp_replace(xml_text, '=''([^'']*)''', '="\1"', 'g'), '"></taxon>', '"/>',
+        'g') AS xml_text
     FROM taxon_xml
 ), decoded AS (
     SELECT tax_id, replace(replace(xml_text, '&#215;', '×'), '&amp;', '&') AS xml,
@@ -8,7 +9,8 @@ WITH uniform AS (
     FROM uniform
 ), parts AS (
     SELECT tax_id,
-        CASE WHEN root IS NULL OR NOT regexp_matches(xml, '(</' || root || '>|<' || root || '/>)\s*$') THEN 'Retry failed'
+        CASE WHEN root IS NULL OR NOT regexp_matches(xml, '(</' || root || '>|<' || root || '/>)\s*$')
+            THEN 'Retry failed'
             WHEN NOT regexp_matches(xml, '<taxon[ />]') THEN 'Missing scientificName' END AS ena_error,
         regexp_extract(xml, '<taxon[ />][^>]*') AS head,
         regexp_extract(xml, '(?s)<taxon( [^>]*)?/>|<taxon.*?</taxon>') AS taxon
@@ -16,8 +18,10 @@ WITH uniform AS (
 ), nodes AS (
     SELECT tax_id, ena_error, if(ena_error IS NULL, head, NULL) AS head,
         if(ena_error IS NULL AND NOT contains(taxon, '<lineage'), 'Lineage parsing failed', NULL) AS ena_warning,
-        [{'rank': regexp_extract(tag, ' rank="([^"]*)"', 1), 'name': regexp_extract_all(tag, 'scientificName="([^"]*)"', 1)[1]}
-            FOR tag IN regexp_extract_all(regexp_extract(taxon, '(?s)<lineage/>|<lineage>.*?</lineage>'), '<taxon [^>]*')
+        [{'rank': regexp_extract(tag, ' rank="([^"]*)"', 1),
+            'name': regexp_extract_all(tag, 'scientificName="([^"]*)"', 1)[1]}
+            FOR tag IN regexp_extract_all(regexp_extract(taxon, '(?s)<lineage/>|<lineage>.*?</lineage>'),
+                '<taxon [^>]*')
             IF ena_error IS NULL] AS ranks
     FROM parts
 )

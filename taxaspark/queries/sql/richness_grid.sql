@@ -4,7 +4,8 @@ WITH presence AS (
         count(*) OVER (PARTITION BY species) AS n_cells
     FROM species_places GROUP BY 1, 2, 3
 )
-SELECT lat_index, lon_index, sum(n)::BIGINT AS n_records, count(*) AS n_species, count(*) FILTER (n_cells = 1) AS n_endemic,
+SELECT lat_index, lon_index, sum(n)::BIGINT AS n_records, count(*) AS n_species,
+    count(*) FILTER (n_cells = 1) AS n_endemic,
     sum(1 / n_cells) AS weighted_endemism
 FROM presence
 GROUP BY ALL

@@ -3,7 +3,8 @@ WITH words AS (
     FROM (SELECT species FROM gate_log UNION SELECT species FROM raw_occurrences)
     WHERE species IS NOT NULL
 ), keyed AS (
-    SELECT species, trim(regexp_replace(concat_ws('_', words[1], words[2]), '[^A-Za-z0-9]+', '_', 'g'), '_') AS species_key
+    SELECT species, trim(regexp_replace(concat_ws('_', words[1], words[2]), '[^A-Za-z0-9]+', '_', 'g'),
+        '_') AS species_key
     FROM words
 )
 SELECT species, species_key, 'occ_' || species_key || '.jsonl' AS file_name,

@@ -16,6 +16,7 @@ SELECT (SELECT count(*) FROM catalog_scan WHERE n_annotations > 0) AS catalog_em
     (SELECT count(*) FROM records WHERE is_invalid AND NOT is_missing) AS invalid_numeric,
     (SELECT count(*) FROM records WHERE NOT is_invalid) AS bufferable,
     (SELECT count(*) FROM files) AS gtf_found,
-    (SELECT count(DISTINCT tax_id) FROM gate_log WHERE status = 'validated') - (SELECT count(*) FROM files) AS gtf_missing,
+    (SELECT count(DISTINCT tax_id) FROM gate_log WHERE status = 'validated') - (SELECT count(*)
+        FROM files) AS gtf_missing,
     (SELECT count(*) FROM files WHERE is_there) AS gtf_downloaded,
     (SELECT count(*) FROM files WHERE NOT is_there) AS gtf_failed

@@ -1,5 +1,7 @@
 """Queries on the catalog, the name backbone and the gate log."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from taxaspark.operators import backbone, catalog, lineage, name_matching
@@ -10,6 +12,8 @@ from taxaspark.sources.datasets import DataFolder
 from taxaspark.sources.outputs import write_snapshot
 from taxaspark.workspace import scratch_path
 
+_log = logging.getLogger(__name__)
+
 
 def taxonomy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the names of all finished catalog entries that the gate log has not seen."""
@@ -59,7 +63,8 @@ def new_accessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the gate log's taxa that need a person's attention as a sorted CSV report."""
-    result, _ = write_to_check_report(DataFolder(spark, data_dir)["gate_log"], scratch_path(spark, "report"))
+    result, path = write_to_check_report(DataFolder(spark, data_dir)["gate_log"], scratch_path(spark, "report"))
+    _log.info("Wrote %d taxa to check to %s", result.counts["rows"], path)
     return result.rows
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaspark import filesystem
+from taxaspark.functions.geodesy import on_globe
 from taxaspark.functions.numbers import is_finite
 from taxaspark.grid import Grid
 from taxaspark.operators.relational import as_rows, computed_once, union_all
@@ -18,6 +19,7 @@ ZONE_CELLS = 3600
 
 _ZONE = ("zone_row", "zone_col")
 _SIDECARS = (".prj", ".xml", ".md")
+_WGS84_TEXT = r'\A\s*GEOGCR?S\["(WGS 84|GCS_WGS_1984)"'
 # How far, in cells, a point of an export may lie from a cell centre.
 _CENTRE_TOLERANCE = 0.1
 
@@ -37,39 +39,51 @@ def layer_files(spark: SparkSession, folder: str) -> dict[str, str]:
     return layers
 
 
-def read_raster_layers(spark: SparkSession, folder: str, nodata: float | None = None, grid: Grid = Grid()) -> DataFrame:
-    """One row per cell that has a value, with a column per variable in the folder.
+def _check_projection_files(spark: SparkSession, folder: str) -> None:
+    if filesystem.has_match(spark, f"{folder}/*.prj"):
+        declarations = spark.read.text(f"{folder}/*.prj", wholetext=True).select("value", "_metadata.file_name")
+        if other := declarations.where(~F.col("value").rlike(_WGS84_TEXT)).first():
+            raise ValueError(f"{other.file_name} says that its layer is not in EPSG:4326.")
 
-    A layer has a line ``x y value`` per cell. Values that are not finite numbers, or equal ``nodata``, are dropped. A
-    layer is refused if a line ``# crs=...`` names another system than EPSG:4326 or if its points are off the grid.
-    """
-    layers = layer_files(spark, folder)
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """Drop comments and blank lines, after checking any comment that names a coordinate system."""
     line = F.col("value")
-    lines = union_all(*(spark.read.text(path).withColumn("layer", F.lit(i)) for i, path in enumerate(layers.values())))
     declared = F.trim(F.substr(line, F.lit(len(CRS_HEADER) + 1)))
     in_degrees = ~line.startswith(CRS_HEADER) | declared.isin(*WGS84_NAMES)
-    lines = computed_once(
-        refuse_unless(lines, in_degrees, "The layer is not in EPSG:4326", declared), words=F.split(F.trim(line), " ")
-    )
+    checked = refuse_unless(lines, in_degrees, "The layer is not in EPSG:4326", declared)
+    return checked.where(~line.startswith("#") & (F.trim(line) != ""))
+
 
+def _readings(lines: DataFrame, grid: Grid) -> DataFrame:
+    """Add the ``cell_row``, ``cell_col`` and ``reading`` of each ``x y value`` line."""
     x, y, value = (F.get("words", index).try_cast("double") for index in range(3))
     points = computed_once(
-        lines.where(~line.startswith("#") & (F.trim(line) != "")),
+        lines.withColumn("words", F.split(F.trim("value"), " ")),
         row=grid.rows_down_to(y) - 0.5,
         column=grid.columns_up_to(x) - 0.5,
         reading=value,
     )
-    row, column, reading = F.col("row"), F.col("column"), F.col("reading")
-    on_grid = (F.greatest(F.abs(row - F.rint(row)), F.abs(column - F.rint(column))) < _CENTRE_TOLERANCE) & (
-        grid.centre_lat(row).between(-90, 90) & grid.centre_lon(column).between(-180, 180)
-    )
-    points = computed_once(
-        refuse_unless(points, on_grid, "A point is not a cell centre in EPSG:4326", line),
-        cell_row=F.rint(row).cast("long"),
-        cell_col=F.rint(column).cast("long"),
-    )
+    row, column = F.col("row"), F.col("column")
+    is_centre = F.greatest(F.abs(row - F.rint(row)), F.abs(column - F.rint(column))) < _CENTRE_TOLERANCE
+    on_grid = is_centre & on_globe(grid.centre_lat(row), grid.centre_lon(column))
+    checked = refuse_unless(points, on_grid, "A point is not a cell centre in EPSG:4326", F.col("value"))
+    return checked.withColumns({"cell_row": F.rint(row).cast("long"), "cell_col": F.rint(column).cast("long")})
+
+
+def read_raster_layers(spark: SparkSession, folder: str, nodata: float | None = None, grid: Grid = Grid()) -> DataFrame:
+    """One row per cell that has a value, with a column per variable in the folder.
+
+    A layer has a line ``x y value`` per cell. Values that are not finite numbers, or equal ``nodata``, are dropped. A
+    layer is refused if its ``.prj`` file or a line ``# crs=...`` names another system than EPSG:4326, or if its points
+    are off the grid.
+    """
+    _check_projection_files(spark, folder)
+    layers, reading = layer_files(spark, folder), F.col("reading")
+    lines = union_all(*(spark.read.text(path).withColumn("layer", F.lit(i)) for i, path in enumerate(layers.values())))
     return (
-        points.where(is_finite(reading) & ~reading.eqNullSafe(nodata))
+        _readings(_data_lines(lines), grid)
+        .where(is_finite(reading) & ~reading.eqNullSafe(nodata))
         # The values of a cell lie in different files, so there is nothing to combine before the shuffle.
         .repartition("cell_row", "cell_col")
         .groupBy("cell_row", "cell_col")

@@ -15,6 +15,9 @@ from taxaspark import filesystem, schemas
 from taxaspark.operators.relational import first_rows
 
 LOAD_ID = "load_id"
+LOADS_PER_SNAPSHOT = 50
+
+_SNAPSHOT = "-snapshot"
 
 
 def numbered_load(number: int) -> str:
@@ -22,6 +25,10 @@ def numbered_load(number: int) -> str:
     return f"n{number:012d}"
 
 
+def _number_of(load_id: str) -> int:
+    return int(load_id.removeprefix("n").removesuffix(_SNAPSHOT))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast the fields of ``schema`` by name. A value that does not fit its type becomes null."""
     return rows.selectExpr(*(f"try_cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
@@ -51,14 +58,17 @@ class Table:
 
     def current(self, spark: SparkSession, keys: Sequence[str], excluding: str | None = None) -> DataFrame:
         """The newest row of every key, for a table whose numbered loads hold the rows that changed."""
-        return first_rows(self.read(spark, excluding), keys, [F.desc(LOAD_ID)]).drop(LOAD_ID)
+        changes = self.read(spark, excluding)
+        if snapshots := [load for load in self._numbered_loads(spark) if load.endswith(_SNAPSHOT)]:
+            changes = changes.where(F.col(LOAD_ID) >= snapshots[-1])
+        return first_rows(changes, keys, [F.desc(LOAD_ID)]).drop(LOAD_ID)
 
     def next_load(self, spark: SparkSession) -> str:
         """The id that follows the table's numbered loads."""
-        prefix = f"{LOAD_ID}=n"
-        names = filesystem.child_names(spark, self.path)
-        numbers = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-        return numbered_load(max(numbers, default=-1) + 1)
+        return numbered_load(max(map(_number_of, self._numbered_loads(spark)), default=-1) + 1)
+
+    def _numbered_loads(self, spark: SparkSession) -> list[str]:
+        return sorted(name.partition("=")[2] for name in filesystem.matching_names(spark, f"{self.path}/{LOAD_ID}=n*"))
 
 
 def _check_target(spark: SparkSession, table: Table, load_id: Column | str | None) -> None:
@@ -92,3 +102,17 @@ def table_append(rows: DataFrame, table: Table, load_id: Column | str, cluster_b
         rows = ranges.sortWithinPartitions(LOAD_ID, *cluster_by)
     _replace_loads(rows, table.path)
     return n_rejected
+
+
+def append_changes(changes: DataFrame, table: Table, load_id: str, keys: Sequence[str]) -> None:
+    """Add the rows that changed as a numbered load of a table that is read with ``current``.
+
+    Every so often the state before the load is first stored whole, so that readers can skip all earlier loads.
+    """
+    spark, number = changes.sparkSession, _number_of(load_id)
+    snapshot = numbered_load(number - 1) + _SNAPSHOT
+    if number and number % LOADS_PER_SNAPSHOT == 0 and not filesystem.exists(
+        spark, f"{table.path}/{LOAD_ID}={snapshot}"
+    ):
+        table_append(table.current(spark, keys, excluding=load_id), table, snapshot)
+    table_append(changes, table, load_id)

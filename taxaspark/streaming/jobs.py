@@ -13,7 +13,7 @@ from taxaspark.operators.ranges import located
 from taxaspark.operators.relational import first_rows
 from taxaspark.operators.summaries import climate_values
 from taxaspark.plans.taxonomy import TaxonomyOutputs, run_taxonomy
-from taxaspark.sources.tables import LOAD_ID, Table, table_append
+from taxaspark.sources.tables import LOAD_ID, Table, append_changes, table_append
 from taxaspark.streaming.store import StreamStore
 from taxaspark.workspace import scratch_scope
 
@@ -111,7 +111,8 @@ def range_updates(records: DataFrame, store: StreamStore) -> DataFrame:
         points = hulls.as_point_sets(located(batch), "species")
         stored = table.current(batch.sparkSession, ["species"], excluding=load_id).select(*points.columns)
         affected = stored.join(points.select("species").distinct(), "species", "left_semi")
-        table_append(hulls.with_range_km2(hulls.merge_hulls(points.union(affected), "species")), table, load_id)
+        grown = hulls.with_range_km2(hulls.merge_hulls(points.union(affected), "species"))
+        append_changes(grown, table, load_id, ["species"])
 
     store.each_batch(records, grow)
     return table.current(records.sparkSession, ["species"])

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from taxaspark.operators.relational import SHUFFLE_PARTITIONS, task_count
 from taxaspark.schemas import requiring
-from taxaspark.sources.tables import LOAD_ID, Table, numbered_load, table_append
+from taxaspark.sources.tables import LOAD_ID, Table, append_changes, numbered_load, table_append
 
 
 @contextmanager
@@ -61,5 +61,5 @@ class StreamStore:
     def update(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store the rows of a streaming aggregate that each batch changes, and return the current row of every key."""
         table = self.table(aggregate.schema)
-        self.each_batch(aggregate, lambda rows, load_id: table_append(rows, table, load_id), "update")
+        self.each_batch(aggregate, lambda rows, load_id: append_changes(rows, table, load_id, keys), "update")
         return table.current(aggregate.sparkSession, keys)

@@ -156,4 +156,8 @@ def test_a_merge_that_was_stopped_goes_on_with_the_unfinished_run(spark, raw, ru
         [(utc(2025, 1, 1), 18, 4, 0, 0, 4), (utc(2025, 2, 1), 2, 0, 1, 0, 4), (utc(2025, 3, 1), 1, 0, 0, 1, 4)],
     )
     assert_same_rows(incremental.read_merged_records(spark, str(tmp_path)), rows_of(cleaning.clean(raw, rules)))
-    assert incremental.run_cleaned_merge(raw, rules, str(tmp_path)).counts == {"runs_merged": 0}
+
+    unusable = table(spark, schemas.RAW_OCCURRENCE, [record("19", "0", "0", month=4)])
+    extended = incremental.run_cleaned_merge(raw.union(unusable), rules, str(tmp_path))
+    assert extended.counts == {"runs_merged": 1}
+    assert (utc(2025, 4, 1), 1, 0, 0, 0, 4) in rows_of(extended.rows)

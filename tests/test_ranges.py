@@ -41,6 +41,7 @@ def test_hulls_do_not_depend_on_how_points_are_split(spark, monkeypatch):
     }
     points["hot"] = [(rng.gauss(0, 9), rng.gauss(0, 9)) for _ in range(12_000)]
     points["circle"] = [(math.cos(step / 16), math.sin(step / 16)) for step in range(100)]
+    points["arc and stray"] = [(x, x * x) for x in map(float, range(300))] + [(301.0, 50_000.0)]
     expected = [
         (name, number, lat, lon)
         for name, own in points.items()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taxaspark import schemas
 from taxaspark.grid import Grid
-from taxaspark.sources import raster, species_files, vector
+from taxaspark.sources import raster, species_files, tables, vector
 from taxaspark.sources.jsonl import dead_letter_sink, jsonl_scan, jsonl_sink
 from taxaspark.sources.lines import read_lines
 from taxaspark.sources.species_files import species_file_scan, species_partitioned_sink
@@ -138,6 +138,22 @@ def test_a_table_sets_incomplete_rows_aside_and_repeats_no_load(spark, tmp_path)
         table_append(rows, target, None)
 
 
+def test_snapshots_spare_readers_the_older_changes_and_survive_a_repeated_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_SNAPSHOT", 2)
+    target, expected = Table(str(tmp_path), schemas.uniform(["key", "value"], schemas.LONG)), {}
+    for number, changed in [(0, [1, 2, 3]), (1, [2]), (2, [3]), (2, [3]), (3, [4])]:
+        changes = dict.fromkeys(changed, number)
+        tables.append_changes(
+            table(spark, target.schema, changes.items()), target, tables.numbered_load(number), ["key"]
+        )
+        expected |= changes
+        assert_same_rows(target.current(spark, ["key"]), expected.items())
+    assert target.next_load(spark) == tables.numbered_load(4)
+    for file in tmp_path.glob(f"load_id={tables.numbered_load(0)}/part-*"):
+        file.write_bytes(b"unreadable on purpose")
+    assert_same_rows(target.current(spark, ["key"]), expected.items())
+
+
 def test_clustered_files_hold_sorted_ranges_even_of_a_hot_key(spark, tmp_path):
     rows = spark.range(3000).select(F.greatest(F.col("id") * 7919 % 30, F.lit(10)).alias("key"), "id")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -220,3 +236,12 @@ def test_rasters_in_another_system_are_refused(spark, tmp_path, line):
     write_lines(tmp_path / "climate_bio1_v1", line)
     with pytest.raises(Exception, match="EPSG:4326"):
         raster.read_raster_layers(spark, str(tmp_path)).collect()
+
+
+def test_a_projection_file_beside_a_layer_is_honoured(spark, tmp_path):
+    write_lines(tmp_path / "climate_bio1.xyz", "0.25 0.25 1")
+    write_lines(tmp_path / "climate_bio1.prj", 'GEOGCS["WGS 84",DATUM["WGS_1984"]]')
+    assert raster.read_raster_layers(spark, str(tmp_path), grid=Grid(2)).count() == 1
+    write_lines(tmp_path / "climate_bio1.prj", 'GEOGCS["NAD27",DATUM["North_American_Datum_1927"]]')
+    with pytest.raises(ValueError, match="EPSG:4326"):
+        raster.read_raster_layers(spark, str(tmp_path), grid=Grid(2))

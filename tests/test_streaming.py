@@ -30,13 +30,13 @@ def kept(tmp_path):
 
 def stop_after_next_write(patch, module):
     """Make a stream die between storing a batch and recording that it did."""
-    append = module.table_append
+    append = module.append_changes
 
     def append_and_stop(*arguments):
         append(*arguments)
         raise InterruptedError
 
-    patch.setattr(module, "table_append", append_and_stop)
+    patch.setattr(module, "append_changes", append_and_stop)
 
 
 def test_redelivered_and_late_versions_count_once_across_restarts(land, kept):
