@@ -1,3 +1,6 @@
+"""Entry point for ``python -m taxaspark`` and ``spark-submit``."""
+
 from taxaspark.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

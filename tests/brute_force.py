@@ -9,7 +9,6 @@ import numpy as np
 
 SEMI_MAJOR = 6378137.0
 E2 = (2 - 1 / 298.257223563) / 298.257223563
-SHIFTS = [np.array([shift, 0]) for shift in (-360, 0, 360)]
 
 
 def great_circle_m(a: Sequence[float], b: Sequence[float]) -> float:
@@ -46,6 +45,12 @@ def buffer_ring(lat: float, lon: float, uncertainty: float) -> np.ndarray | None
     return np.degrees(state[:2].T)
 
 
+def copies_on_map(ring: np.ndarray | None) -> list[np.ndarray]:
+    """A buffer, and its copy on the other side of the map if it passes the antimeridian."""
+    moved = [] if ring is None else [ring + (shift, 0) for shift in (-360, 0, 360)]
+    return [copy for copy in moved if copy[:, 0].min() <= 180 and copy[:, 0].max() >= -180]
+
+
 def edges_of(rings: Iterable[Sequence]) -> np.ndarray:
     """Rows of x1, y1, x2, y2. Rings may be open or closed."""
     return np.vstack([np.hstack([ring, np.roll(ring, -1, axis=0)]) for ring in map(np.asarray, rings)])
@@ -198,11 +203,10 @@ class Layer:
         )
 
     def met_by(self, ring: np.ndarray | None) -> list[int]:
-        moved = [] if ring is None else [ring + shift for shift in SHIFTS]
         return sorted(
             {
                 int(key)
-                for copy in moved
+                for copy in copies_on_map(ring)
                 for key in self.ids[((self.low <= copy.max(0)) & (self.high >= copy.min(0))).all(1)]
                 if ring_meets(copy, self.edges[key])
             }
@@ -210,7 +214,7 @@ class Layer:
 
     def share(self, key: int, ring: np.ndarray) -> float:
         common = 0.0
-        for copy in (ring[::-1] + shift for shift in SHIFTS):
+        for copy in copies_on_map(ring[::-1]):
             (west, south), (east, north) = copy.min(0), copy.max(0)
             frame = [(west, south), (east, south), (east, north), (west, north)]
             common += common_area([clip(own, frame) for own in self.rings[key]], copy)
@@ -227,7 +231,7 @@ class Raster:
 
     def over(self, ring: np.ndarray | None) -> tuple:
         inside = []
-        for copy in [] if ring is None else [ring + shift for shift in SHIFTS]:
+        for copy in copies_on_map(ring):
             near = np.flatnonzero(((self.centres >= copy.min(0)) & (self.centres <= copy.max(0))).all(1))
             inside += list(near[strictly_inside(edges_of([copy]), self.centres[near])])
         return len(inside), *(
