@@ -19,7 +19,8 @@ from taxaspark.workspace import materialize_measured
 _BATCHES_PER_CONTRACTION = 100
 
 
-def _lowest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes ``0 .. n_nodes - 1`` of one task's edges ``a`` - ``b``, the lowest node of their component."""
     root = np.arange(n_nodes)
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
@@ -38,7 +39,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes[index] = pa.concat_arrays([src_hash, dst_hash]).to_numpy()
         by_hash = np.argsort(hashes)
         nodes = ends.dictionary.take(by_hash)
-        roots = _lowest_reachable(len(nodes), *np.split(np.argsort(by_hash)[index], 2))
+        roots = lowest_reachable(len(nodes), *np.split(np.argsort(by_hash)[index], 2))
         yield pa.record_batch([nodes, nodes.take(roots)], ["node", "root"])
 
 
