@@ -14,6 +14,7 @@ from pathlib import Path
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -27,9 +28,10 @@ from taxaspark.llm.frames import utf8
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-_CHUNK_BYTES = 2**21
-# A task remembers the merges of this many pre-tokens, if they are short, and starts afresh when it has more.
-_MAX_REMEMBERED, _MAX_REMEMBERED_BYTES = 300_000, 64
+_CHUNK_BYTES = 2**22
+# Pre-tokens that are shorter than one of these widths are merged in lockstep, so many at a time.
+_LOCKSTEP_WIDTHS, _LOCKSTEP_PIECES = (8, 16, 32, 64), 2**12
+_NO_TOKEN, _NO_PAIR = -1, np.iinfo(np.int32).max
 _POSITION_BITS = 32
 
 
@@ -126,35 +128,74 @@ def _hashes(pieces: pa.Array) -> np.ndarray:
 
 
 class _Encoder:
-    """One task's lookup tables."""
+    """The lookup tables of a vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
         ids = np.flatnonzero(vocabulary.tokens.is_valid().to_numpy(zero_copy_only=False))
         tokens = vocabulary.tokens.drop_null()
-        hashes = _hashes(tokens)
         self._pattern = regex.compile(vocabulary.pattern)
-        self._ranks = dict(zip(tokens.to_pylist(), ids.tolist()))
-        self._perfect_hash = MinimalPerfectHash(hashes)
-        by_number = np.argsort(self._perfect_hash.numbers(hashes))
+        self._ranks = ranks = dict(zip(tokens.to_pylist(), ids.tolist()))
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+
+        self._token_numbers = MinimalPerfectHash(_hashes(tokens))
+        by_number = np.argsort(self._token_numbers.numbers(_hashes(tokens)))
         self._tokens, self._ids = tokens.take(by_number), ids[by_number].astype(np.int32)
-        self._remembered = {}
 
-    def _merged(self, piece: bytes) -> tuple[int, ...]:
-        ids = tuple(merge_bytes(piece, self._ranks))
-        if len(piece) <= _MAX_REMEMBERED_BYTES:
-            self._remembered[piece] = ids
-        return ids
+        joins = [
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        pairs, joined = np.array(joins, np.int64).reshape(-1, 2).T
+        self._pairs, self._joined = pd.Index(pairs), np.append(joined, _NO_TOKEN)
+
+    def _merge_in_lockstep(self, pieces: pa.Array, width: int) -> pa.ListArray:
+        """``merge_bytes`` for many pieces, each of which makes one merge per step.
+
+        A piece has a row of linked cells that ends in padding, and a heap with one leaf per cell, for the pair that starts
+        there. Every inner node holds the lower of its children, so the next merge stands at the root, node 1.
+        """
+        data, bounds = arrays.flat_bytes(pieces)
+        changed = np.flatnonzero(np.arange(width) < np.diff(bounds)[:, None])
+        ids = np.full(len(pieces) * width, _NO_TOKEN)
+        ids[changed] = self._byte_ids[data]
+        following, preceding = np.roll(np.arange(len(ids)), -1), np.roll(np.arange(len(ids)), 1)
+        heaps, roots = np.full(2 * len(ids), _NO_PAIR, np.int32), 2 * width * np.arange(len(pieces)) + 1
+        while len(roots):
+            rank = self._joined[self._pairs.get_indexer(ids[changed] << 32 | ids[following[changed]])]
+            cell = changed & (width - 1)
+            heap, node = 2 * (changed - cell), width + cell
+            heaps[heap + node] = np.where(rank == _NO_TOKEN, _NO_PAIR, rank * width + cell)
+            for _ in range(width.bit_length() - 1):
+                child, node = heap + node, node >> 1
+                heaps[heap + node] = np.minimum(heaps[child], heaps[child ^ 1])
+
+            roots = roots[heaps[roots] < _NO_PAIR]
+            start = roots // 2 + (heaps[roots] & (width - 1))
+            absorbed = following[start]
+            ids[start], ids[absorbed] = heaps[roots] // width, _NO_TOKEN
+            following[start] = following[absorbed]
+            preceding[following[start]] = start
+            changed = np.concatenate([preceding[start], start, absorbed])
+        is_token = ids != _NO_TOKEN
+        n_tokens = is_token.reshape(-1, width).sum(axis=1)
+        return pa.ListArray.from_arrays(arrays.bounds_of(n_tokens), ids[is_token].astype(np.int32))
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        numbers = self._perfect_hash.numbers(_hashes(pieces))
+        numbers = self._token_numbers.numbers(_hashes(pieces))
         is_whole = pc.equal(self._tokens.take(numbers), pieces).to_numpy(zero_copy_only=False)
-        whole = self._ids[numbers[is_whole]]
-        if len(self._remembered) > _MAX_REMEMBERED:
-            self._remembered.clear()
-        misses = pieces.filter(~is_whole).to_numpy(zero_copy_only=False)
-        merged = pa.array([self._remembered.get(piece) or self._merged(piece) for piece in misses], pa.list_(pa.int32()))
-        both = pa.concat_arrays([pa.ListArray.from_arrays(np.arange(len(whole) + 1), whole), merged])
-        return both.take(np.where(is_whole, np.cumsum(is_whole), len(whole) + np.cumsum(~is_whole)) - 1)
+        whole, misses = np.flatnonzero(is_whole), np.flatnonzero(~is_whole)
+        positions, lists = [whole], [pa.ListArray.from_arrays(np.arange(len(whole) + 1), self._ids[numbers[whole]])]
+        lengths = pc.binary_length(pieces).to_numpy()
+        for width in _LOCKSTEP_WIDTHS:
+            fitting, misses = misses[lengths[misses] < width], misses[lengths[misses] >= width]
+            for first in range(0, len(fitting), _LOCKSTEP_PIECES):
+                positions.append(fitting[first : first + _LOCKSTEP_PIECES])
+                lists.append(self._merge_in_lockstep(pieces.take(positions[-1]), width))
+        positions.append(misses)
+        lists.append(pa.array([merge_bytes(piece.as_py(), self._ranks) for piece in pieces.take(misses)], lists[0].type))
+        return pa.concat_arrays(lists).take(np.argsort(np.concatenate(positions)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         decoded = (text.decode("utf-8", "replace") for text in texts.to_pylist())
