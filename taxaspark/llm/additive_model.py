@@ -63,7 +63,7 @@ class AdditiveModel:
     @classmethod
     def from_json(cls, text: str) -> Self:
         intercept, terms = json.loads(text)
-        terms = (Term(tuple(features), tuple(map(np.array, edges)), np.array(table)) for features, edges, table in terms)
+        terms = (Term(tuple(used), tuple(map(np.array, edges)), np.array(table)) for used, edges, table in terms)
         return cls(intercept, tuple(terms))
 
 

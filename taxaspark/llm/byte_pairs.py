@@ -1,7 +1,8 @@
 """Byte-level byte-pair encoding with a two-tier lookup.
 
-A pattern cuts each text into pre-tokens. Most of these are whole entries of the vocabulary, which a minimal perfect hash
-resolves for many at once. The others are merged from single bytes, lowest rank first, with a heap over a linked list.
+A pattern cuts each text into pre-tokens. Most of these are whole entries of the vocabulary, which a minimal perfect
+hash resolves for many at once. The others are merged from single bytes, lowest rank first, with a heap over a linked
+list.
 """
 
 import base64
@@ -153,8 +154,8 @@ class _Encoder:
     def _merge_in_lockstep(self, pieces: pa.Array, width: int) -> pa.ListArray:
         """``merge_bytes`` for many pieces, each of which makes one merge per step.
 
-        A piece has a row of linked cells that ends in padding, and a heap with one leaf per cell, for the pair that starts
-        there. Every inner node holds the lower of its children, so the next merge stands at the root, node 1.
+        A piece has a row of linked cells that ends in padding, and a heap with one leaf per cell, for the pair that
+        starts there. Every inner node holds the lower of its children, so the next merge stands at the root, node 1.
         """
         data, bounds = arrays.flat_bytes(pieces)
         changed = np.flatnonzero(np.arange(width) < np.diff(bounds)[:, None])
@@ -194,7 +195,8 @@ class _Encoder:
                 positions.append(fitting[first : first + _LOCKSTEP_PIECES])
                 lists.append(self._merge_in_lockstep(pieces.take(positions[-1]), width))
         positions.append(misses)
-        lists.append(pa.array([merge_bytes(piece.as_py(), self._ranks) for piece in pieces.take(misses)], lists[0].type))
+        one_by_one = [merge_bytes(piece.as_py(), self._ranks) for piece in pieces.take(misses)]
+        lists.append(pa.array(one_by_one, lists[0].type))
         return pa.concat_arrays(lists).take(np.argsort(np.concatenate(positions)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

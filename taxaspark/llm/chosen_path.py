@@ -1,9 +1,10 @@
 """Candidate search for a Jaccard join by chosen paths (Christiani, Pagh and Sivertsen 2018).
 
 Each set is embedded as a sketch of MinHash tokens, so two sketches agree in about the Jaccard share of their positions.
-A run starts with all sets in one bucket. A bucket samples ``1 / threshold`` positions on average and splits by the tokens
-there, so the paths that a similar pair has in common do not die out on average, while those of other pairs do. Small
-buckets are compared by brute force, and runs are repeated until a pair at the threshold reaches the target recall.
+A run starts with all sets in one bucket. A bucket samples ``1 / threshold`` positions on average and splits by the
+tokens there, so the paths that a similar pair has in common do not die out on average, while those of other pairs do.
+Small buckets are compared by brute force, and runs are repeated until a pair at the threshold reaches the target
+recall.
 """
 
 import math
@@ -70,8 +71,8 @@ class ChosenPath:
 
     def _agreement_chances(self) -> np.ndarray:
         """How likely a pair at the threshold is to agree in 0, 1, ... ``N_TOKENS`` positions."""
-        share = self.threshold
-        return np.array([math.comb(N_TOKENS, n) * share**n * (1 - share) ** (N_TOKENS - n) for n in range(N_TOKENS + 1)])
+        share, counts = self.threshold, range(N_TOKENS + 1)
+        return np.array([math.comb(N_TOKENS, n) * share**n * (1 - share) ** (N_TOKENS - n) for n in counts])
 
     def min_agreement(self) -> int:
         """The positions in which a candidate pair must agree. This costs a hundredth of the misses allowed."""

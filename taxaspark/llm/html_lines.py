@@ -23,9 +23,9 @@ _FURNITURE = frozenset(
 # Words in a class, id or role by which sites name what surrounds an article. ``has-sidebar`` only describes a layout.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ad|advert|advertisement|advertising|alert|banner|breadcrumb|comment|"
-    r"complementary|consent|contentinfo|cookie|copyright|dialog|footer|header|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notice|pager|pagination|popup|promo|related|replies|reply|search|share|sharing|sidebar|signup|social|"
-    r"sponsor|sponsored|subscribe|toolbar|topbar|widget)s?(?![a-z])"
+    r"complementary|consent|contentinfo|cookie|copyright|dialog|footer|header|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|reply|search|share|sharing|sidebar|"
+    r"signup|social|sponsor|sponsored|subscribe|toolbar|topbar|widget)s?(?![a-z])"
 )
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -181,7 +181,8 @@ def _without_shared(lines: list[Line], shared: Set[int]) -> dict[int, Line]:
     """Delete the shared lines, but not from the story's own box, where two articles just have a paragraph in common."""
     own = _chars_by_box({n: line for n, line in enumerate(lines) if n not in shared and not line.is_furniture})
     story = {box for box, _ in own.most_common(1) if box.stop - box.start < len(lines)}
-    return {n: line for n, line in enumerate(lines) if n not in shared or line.box in story or line.box.role == "article"}
+    story.update(line.box for line in lines if line.box.role == "article")
+    return {n: line for n, line in enumerate(lines) if n not in shared or line.box in story}
 
 
 def _without_furniture(lines: dict[int, Line]) -> dict[int, Line]:

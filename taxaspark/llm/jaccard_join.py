@@ -109,7 +109,7 @@ def _verify(tiles: pa.RecordBatch, width: int, threshold: float) -> Iterator[pa.
 
 
 def _linked_texts(docs: DataFrame, search: ChosenPath, width: int, block_bytes: int) -> DataFrame:
-    """Per ``digest`` of a text with a link: ``class_id``, ``n_links``, and whether the class's first document has it."""
+    """Per ``digest`` of a text with a link: ``class_id``, ``n_links``, and whether it ``is_first`` in its class."""
     nodes = _nodes(docs, width)
     plan = _tile_plan(candidate_groups(nodes.select("node", "sketch"), search), nodes, block_bytes)
     texts = docs.select(utf8("text").alias("content")).withColumn("digest", digest("content"))
@@ -139,7 +139,7 @@ def _linked_texts(docs: DataFrame, search: ChosenPath, width: int, block_bytes:
 def similarity_classes(
     docs: DataFrame, search: ChosenPath = ChosenPath(), width: int = SHINGLE_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Per input row: ``doc_id``, ``class_id`` and ``n_links``, the number of other rows that reach the threshold with it.
+    """Per input row: ``doc_id``, ``class_id`` and ``n_links``, the other rows that reach the threshold with it.
 
     A class is a connected group of links and bears its lowest ``doc_id``. Words lie between ASCII white space and are
     compared exactly; a text of fewer than ``width`` words is one shingle. Equal texts, repeated rows included, are

@@ -4,8 +4,8 @@ An inner product is no metric. But when the vectors are scaled into the unit bal
 coordinate, the highest product is the shortest chord, and chords obey the triangle inequality.
 
 The vectors are dealt by hash into shards of bounded size, and each shard is one tree of pages. Every entry stores its
-distance to the routing object of its page, and a routing entry also the radius that covers its subtree. Blocks of queries
-visit every shard, and only each shard's best ``k`` are shuffled.
+distance to the routing object of its page, and a routing entry also the radius that covers its subtree. Blocks of
+queries visit every shard, and only each shard's best ``k`` are shuffled.
 """
 
 import math

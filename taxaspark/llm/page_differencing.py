@@ -85,7 +85,8 @@ def _partner(own: int, others: Sequence[int], paths: Sequence[str], lines: Seque
     everything = set(lines[own])
     content = {line for line in everything if line & _LENGTH_MASK}
     longest = max(lines[own], key=lambda line: line & _LENGTH_MASK, default=None)
-    usable = [other for other in others if not everything.isdisjoint(lines[other]) and not content.issubset(lines[other])]
+    related = [other for other in others if not everything.isdisjoint(lines[other])]
+    usable = [other for other in related if not content.issubset(lines[other])]
     return max([other for other in usable if longest not in lines[other]] or usable, key=nearness, default=None)
 
 

@@ -118,7 +118,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the measurements of every whole text, all 0 for a null text.
 
     Words lie between ASCII white space, and ``word_chars`` counts their code points. ``n_lines`` counts the lines that
-    hold a word and ``n_dup_lines`` those equal to an earlier one. ``n_echo_words`` counts words equal to the one before.
+    hold a word and ``n_dup_lines`` those equal to an earlier one. ``n_echo_words`` counts words equal to the one
+    before.
     """
     text = F.coalesce("text", F.lit(""))
     parts = computed_once(

@@ -1,9 +1,9 @@
 """Finding and removing passages that occur more than once anywhere in a corpus, exactly and byte by byte.
 
-One suffix array over a corpus fits no machine. So texts are cut into anchored segments (``anchors``), the segments whose
-anchor occurs only once are set aside, and Spark sorts the others by anchor and suffix into a partitioned, sparse suffix
-array. Scanning it (``suffix_intervals``) yields the maximal repeats with all their occurrences. Hashes only route the
-segments; what repeats is decided on the bytes.
+One suffix array over a corpus fits no machine. So texts are cut into anchored segments (``anchors``), the segments
+whose anchor occurs only once are set aside, and Spark sorts the others by anchor and suffix into a partitioned, sparse
+suffix array. Scanning it (``suffix_intervals``) yields the maximal repeats with all their occurrences. Hashes only
+route the segments; what repeats is decided on the bytes.
 """
 
 import hashlib
@@ -14,17 +14,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from taxaspark.llm.anchors import SEGMENTS, Anchoring
 from taxaspark.llm.frames import digest, map_groups, stored, stored_measured, unused_name, utf8
 from taxaspark.llm.suffix_intervals import Repeat, maximal_repeats
 from taxaspark.operators.relational import union_all
+from taxaspark.schemas import struct
 
 MIN_LENGTH = 400
 MAX_BUCKET = 4096
 
 # The offsets of a crowded bucket's anchor are dealt into this many ranges at a time.
 _FAN_OUT = 17
+_SEGMENTS_PER_BATCH = 10_000
 _PLACE = ("level", "owner", "start", "times", "period")
 _FOUND = "level int, owner binary, start int, times int, period int, length int, passage binary"
 _SPANS = "array<struct<start: int, stop: int>>"
@@ -79,38 +82,44 @@ def _with_bucket_sizes(segments: DataFrame) -> DataFrame:
     return segments.join(sizes.where("n_segments > 1 OR any_recurs").drop("any_recurs"), "bucket")
 
 
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per wanted segment of each text, with its ``content``."""
+    for batch in batches:
+        texts, all_rows = batch["text"].to_pylist(), batch["wanted"].value_parent_indices()
+        all_segments = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+        for first in range(0, len(all_rows), _SEGMENTS_PER_BATCH):
+            rows, segments = (column.slice(first, _SEGMENTS_PER_BATCH) for column in (all_rows, all_segments))
+            places = zip(*(column.to_numpy().tolist() for column in (rows, segments["start"], segments["length"])))
+            content = pa.array([texts[row][start : start + length] for row, start, length in places], pa.binary())
+            yield segments.append_column("owner", batch["owner"].take(rows)).append_column("content", content)
+
+
 def _candidate_segments(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
     """The segments whose anchor occurs again, with their ``content``. Equal texts are one ``owner``, their digest."""
+
+    @F.arrow_udf(SEGMENTS)
+    def segments_of(texts: pa.Array) -> pa.Array:
+        return anchoring.segments(texts)
+
     texts = docs.select(utf8("text").alias("text")).withColumn("owner", digest("text"))
-    cut = texts.select("owner", F.arrow_udf(lambda batch: anchoring.segments(batch), SEGMENTS)("text").alias("segments"))
+    cut = texts.select("owner", segments_of("text").alias("segments"))
     distinct = cut.groupBy("owner").agg(F.first("segments").alias("segments"), F.count("*").alias("copies"))
     distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
     segments = distinct.select("node", "copies", F.inline("segments"))
-    segments = segments.withColumn("recurs", F.col("copies") * F.col("times") > 1).drop("copies")
-    fields = ("start", "length", "bucket", "n_segments", "recurs", "lead", "times", "period")
-    wanted = _with_bucket_sizes(segments).groupBy("node").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("at"))
+    segments = _with_bucket_sizes(segments.withColumn("recurs", F.col("copies") * F.col("times") > 1))
+    fields = segments.select("start", "length", "bucket", "n_segments", "recurs", "lead", "times", "period").schema
+    wanted = segments.groupBy("node").agg(F.sort_array(F.collect_list(F.struct(*fields.names))).alias("wanted"))
     wanted = stored(wanted.join(distinct.select("node", "owner"), "node").drop("node"))
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners, contents = batch["at"].value_parent_indices(), batch["text"].to_pylist()
-            located = pa.RecordBatch.from_struct_array(batch["at"].flatten()).append_column("row", owners)
-            for part in pa.Table.from_batches([located]).to_batches(MAX_BUCKET):
-                places = zip(*(part[name].to_numpy().tolist() for name in ("row", "start", "length")))
-                content = pa.array([contents[row][start : start + length] for row, start, length in places], pa.binary())
-                columns = {name: part[name] for name in fields if name != "length"}
-                yield pa.record_batch(columns | {"owner": batch["owner"].take(part["row"]), "content": content})
-
-    schema = "start int, bucket long, n_segments long, recurs boolean, lead int, times int, period int"
-    fetched = texts.dropDuplicates(["owner"]).join(wanted, "owner")
-    return fetched.mapInArrow(fetch, f"{schema}, owner binary, content binary")
+    schema = struct(fields, owner=BinaryType(), content=BinaryType())
+    return texts.dropDuplicates(["owner"]).join(wanted, "owner").mapInArrow(_cut_out, schema).drop("length")
 
 
 def _split_crowd(crowd: DataFrame, anchoring: Anchoring, n_offsets: int) -> DataFrame:
     """Deal the distinct segments of crowded buckets into smaller buckets. Their digests own the new segments.
 
-    Windows whose anchor lies within one range of ``n_offsets`` offsets all contain a core that is longer than the anchor,
-    and equal windows have equal cores. With a single offset the core is the window, so a bucket holds only copies.
+    Windows whose anchor lies within one range of ``n_offsets`` offsets all contain a core that is longer than the
+    anchor, and equal windows have equal cores. With a single offset the core is the window, so a bucket holds only
+    copies.
     """
     distinct = crowd.groupBy("content", "lead").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("recurs"))
     first_offset = F.col("lead")
@@ -187,7 +196,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int
         .groupBy("first.owner", "pattern", "repeat")
         .agg(F.min_by("passage", "first.start").alias("passage"), (F.max(stop) - F.min("first.start")).alias("length"))
     )
-    occurrences = stored(pieces.drop("length").join(wholes.select("passage", "length"), "passage").join(owners, "owner"))
+    heads = pieces.drop("length").join(wholes.select("passage", "length"), "passage")
+    occurrences = stored(heads.join(owners, "owner"))
     counts = occurrences.groupBy("passage").agg(F.count("*").alias("n_occurrences"))
     group_id = F.lower(F.hex("passage")).alias("group_id")
     return occurrences.join(counts, "passage").select(group_id, "n_occurrences", "doc_id", "start", "length")
@@ -237,9 +247,9 @@ def _with_spans(docs: DataFrame, name: str, min_length: int, max_bucket: int) ->
 def mark_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Find every byte that lies in a string of ``min_length`` bytes which also starts anywhere else.
 
-    All occurrences count, the first too, whether they lie in other documents, in repeated rows or in the same text. Every
-    row gets these bytes as maximal ``spans`` (``start`` and ``stop`` in UTF-8 bytes) and the other bytes as ``kept``,
-    which replace columns so named. A null text counts as empty.
+    All occurrences count, the first too, whether they lie in other documents, in repeated rows or in the same text.
+    Every row gets these bytes as maximal ``spans`` (``start`` and ``stop`` in UTF-8 bytes) and the other bytes as
+    ``kept``, which replace columns so named. A null text counts as empty.
     """
     joined, affected = _with_spans(docs.drop("spans"), "spans", min_length, max_bucket)
     kept = F.coalesce(F.arrow_udf(_kept_bytes, "binary")(affected, "spans"), utf8("text"))
@@ -249,7 +259,8 @@ def mark_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Cut the spans of ``mark_repeats`` out of ``text``, together with any character that they split.
 
-    A row that this leaves without a word is dropped. Rows without repeats, null and empty ones included, stay unchanged.
+    A row that this leaves without a word is dropped. Rows without repeats, null and empty ones included, stay
+    unchanged.
     """
     spans = unused_name(docs, "spans")
     joined, affected = _with_spans(docs, spans, min_length, max_bucket)

@@ -42,7 +42,7 @@ def prefix_intervals(neighbours_share: Iterable[int], least: int) -> Iterator[tu
 def maximal_repeats(
     buckets: Sequence[int], suffixes: Sequence[bytes], extensions: Sequence[bytes], min_length: int
 ) -> Iterator[Repeat]:
-    """Every repeat of at least ``min_length`` bytes whose occurrences differ both in the byte before and the byte after.
+    """Every repeat of at least ``min_length`` bytes whose occurrences differ in the byte before and in the byte after.
 
     The segments are sorted by bucket and suffix, and only those of one bucket are compared. An extension is what stands
     before the anchor, reversed. The end of a segment differs from everything.

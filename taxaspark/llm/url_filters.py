@@ -119,7 +119,7 @@ def host_reputation(
         nodes = nodes.groupBy(*_LEVELS[:depth]).agg(*evidence)
         levels.append(level)
 
-    # The root has a uniform prior. ``alpha`` is a posterior's bad pages and ``mass`` all its pages, the prior's included.
+    # The root's prior is uniform. A posterior has ``alpha`` bad pages among ``mass`` pages, the prior's included.
     judged = nodes.withColumns({"alpha": F.col("n_bad") + 1, "mass": F.col("n_pages") + 2})
     for level in reversed(levels):
         # A node's own evidence is taken out of its parent's posterior, so that it does not count twice.

@@ -15,8 +15,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for working columns, and one that needs quoting.
 CLASHING_NAMES = (
-    "block bucket content count digest distribution draw group identity lines node nth offset owner page rate rated row "
-    "section shared size sketch start words _position a.b"
+    "block bucket content count digest distribution draw group identity lines node nth offset owner page rate "
+    "rated row section shared size sketch start words _position a.b"
 ).split()
 
 _SYLLABLES = "an be co da en fi go ha in ju ka lo mi né or pu ra se ti ün".split()

@@ -17,7 +17,8 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 def library_encoder(vocabulary: Vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    return tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_the_perfect_hash_is_minimal():
@@ -55,7 +56,8 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark, file
 
 
 def test_lists_with_unknown_ids_decode_to_null(spark):
-    rows = [([104, 105], b"hi"), ([], b""), ([195], b"\xc3"), (None, None), ([104, None], None), ([-1], None), ([256], None)]
+    rows = [([104, 105], b"hi"), ([], b""), ([195], b"\xc3")]
+    rows += [(ids, None) for ids in (None, [104, None], [-1], [256])]
     decoded = decode(table(spark, "token_ids array<int>, decoded binary", rows), Vocabulary.from_ranks(SINGLE_BYTES))
     assert_same_rows(decoded, rows)
 

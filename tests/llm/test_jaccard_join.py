@@ -40,7 +40,8 @@ def test_large_groups_are_split_without_losing_a_link(spark):
 
 def test_odd_rows(spark):
     long = prose(2, 150_000)
-    texts = [None, None, "", "", " ", "two words", "two\n words", "words two", long, edited(long, 0, 50), "a " * 9, "a " * 30]
+    texts = [None, None, "", "", " ", "two words", "two\n words", "words two"]
+    texts += [long, edited(long, 0, 50), "a " * 9, "a " * 30]
     found = similarity_classes(with_clashing_columns(documents(spark, texts)))
     assert_same_rows(found, similarity_by_all_pairs(dict(enumerate(texts))))
     assert rows_of(similarity_classes(documents(spark, []))) == []

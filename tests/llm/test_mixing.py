@@ -44,7 +44,9 @@ def test_the_mixture_meets_its_weights_in_one_repeatable_random_order(spark):
 
 
 def test_odd_rows(spark):
-    docs = with_clashing_columns(documents(spark, ["x" * 900_000, "é" * 50_000, None, ""], ["web", None, "void", "web"]))
+    docs = with_clashing_columns(
+        documents(spark, ["x" * 900_000, "é" * 50_000, None, ""], ["web", None, "void", "web"])
+    )
     rates = repetition_rates(docs, epochs=20)
     assert_same_rows(rates, [("web", 900_000, 0.75, 15 / 0.9), (None, 100_000, 0.25, 50.0), ("void", 0, 0.0, 0.0)])
     mixed = poisson_mix(docs.withColumn("copy", F.lit("mine")), rates, number_copies=False)

@@ -22,7 +22,7 @@ def story(seed: int) -> str:
 
 def unmarked_page(site: str, seed: int) -> str:
     """Nothing but a second page of the site tells its template from its story."""
-    return f"<p>Welcome to {site}<p>Today at {site}<p>{story(seed)}<p>Read more of {site}<p>{story(-seed - 1)}<p>© {site}"
+    return f"<p>Welcome to {site}<p>Today at {site}<p>{story(seed)}<p>More of {site}<p>{story(-seed - 1)}<p>© {site}"
 
 
 def test_alignment_is_a_longest_common_subsequence():
@@ -55,8 +55,8 @@ def test_alignment_is_a_longest_common_subsequence():
         ("<div>outside</div><article><header><h1>Title</h1></header><p>story</article>", "Title story"),
         ('<article><p>story<div class="comments"><p>first!</div><article>reply</article><p>end</article>', "story end"),
         ('<p>a <span hidden>x</span>b<div style="display: none">y</div><p>c<button>go</button>', "a b c"),
-        ("<ul><li><a>Home</a><li><a>News</a></ul><div><p>see <a>this</a> story<ul><li>one<li>two</ul>", "see this story one two"),
-        ("<div>an offer</div><div><h1>Title</h1><div><p>the story itself</div></div><div>a remark</div>", "Title the story itself"),
+        ("<ul><li><a>Home</a><li><a>News</a></ul><div><p>see <a>it</a><ul><li>one<li>two</ul>", "see it one two"),
+        ("<div>an offer</div><div><h1>Title</h1><div><p>the story</div></div><div>a remark</div>", "Title the story"),
         ("<form><main><p>story</p></main><p>imprint</p></form>", "story"),
     ],
 )

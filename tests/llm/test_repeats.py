@@ -44,9 +44,12 @@ def test_the_scan_reports_exactly_the_maximal_repeats_with_all_their_occurrences
             for (before, after), members in holders.items()
             if len(members) > 1
             and len(before + after) >= 4
-            and all(members not in (holders.get((before + x, after)), holders.get((before, after + x))) for x in (b"a", b"b"))
+            and all(members != holders.get((before + letter, after)) for letter in (b"a", b"b"))
+            and all(members != holders.get((before, after + letter)) for letter in (b"a", b"b"))
         }
-        found = [(left, right, tuple(sorted(group))) for left, right, group in maximal_repeats([0] * 12, *zip(*entries), 4)]
+        found = [
+            (left, right, tuple(sorted(group))) for left, right, group in maximal_repeats([0] * 12, *zip(*entries), 4)
+        ]
         assert sorted(found) == sorted(expected)
 
 

@@ -56,7 +56,9 @@ def test_a_host_with_many_labels_stands_alone_and_two_bad_pages_prove_nothing(sp
     verdicts = {"h0.spam.co.uk/": "block", "hacked.fine1.co.uk/": "block", "h0.spam.co.uk/about": "allow"}
     verdicts |= {"unlucky.fine0.co.uk/": "allow", "unknown.org/": "allow", "unlisted.org/": "allow"}
     expected = [(f"http://{address}", verdict) for address, verdict in verdicts.items()]
-    judged = judge_urls(table(spark, "url string, verdict string", expected), reputation, [UrlRule(ALLOW, "uk", "/about")])
+    judged = judge_urls(
+        table(spark, "url string, verdict string", expected), reputation, [UrlRule(ALLOW, "uk", "/about")]
+    )
     assert_same_rows(judged.select("url", "verdict"), expected)
 
 
