@@ -1,7 +1,7 @@
 """From raw documents to a shuffled stream of token ids.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that the
-stage before it kept. All but the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
+the stage before it kept. All but the last return the columns of ``documents``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
