@@ -9,6 +9,7 @@ of any size is spread over many tasks.
 """
 
 import hashlib
+import zlib
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from os.path import commonprefix
@@ -30,6 +31,7 @@ BLOCK_PAGES = 256
 _REACH = 2
 # A line's signature is its hash with, in the lowest bits, its length up to a limit, or 0 if it is furniture.
 _LENGTH_MASK = 2**12 - 1
+_DEFLATE_LEVEL = 3
 
 
 def _lcs_lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -65,12 +67,12 @@ def _signature(line: Line) -> int:
     return hashed & ~_LENGTH_MASK | (0 if line.is_furniture else min(len(line.text), _LENGTH_MASK))
 
 
-def _pages_lines(pages: pa.Array) -> Iterator[list[Line]]:
-    return (read_lines(page.as_py().decode("utf-8", "replace")) for page in pages)
+def _lines_of(page: bytes) -> list[Line]:
+    return read_lines(page.decode("utf-8", "replace"))
 
 
 def _signatures(pages: pa.Array) -> pa.Array:
-    return pa.array([list(map(_signature, lines)) for lines in _pages_lines(pages)], pa.list_(pa.int64()))
+    return pa.array([list(map(_signature, _lines_of(page.as_py()))) for page in pages], pa.list_(pa.int64()))
 
 
 def _partner(own: int, others: Sequence[int], paths: Sequence[str], lines: Sequence[list[int]]) -> int | None:
@@ -128,23 +130,29 @@ def _shared_lines(pages: DataFrame, block_pages: int) -> DataFrame:
     return stored(map_groups(blocks, "block", _difference, "page binary, shared array<int>", ["position"]))
 
 
-def _articles(pages: pa.Array, shared: pa.Array) -> pa.Array:
-    texts = (article_text(lines, set(numbers or ())) for lines, numbers in zip(_pages_lines(pages), shared.to_pylist()))
+def _deflated(pages: pa.Array) -> pa.Array:
+    return pa.array((zlib.compress(page.as_py(), _DEFLATE_LEVEL) for page in pages), pa.binary())
+
+
+def _articles(deflated: pa.Array, shared: pa.Array) -> pa.Array:
+    pages = (_lines_of(zlib.decompress(page.as_py())) for page in deflated)
+    texts = (article_text(lines, set(numbers or ())) for lines, numbers in zip(pages, shared.to_pylist()))
     return pa.array(texts, pa.string())
 
 
 def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
-    """Add the article ``text`` of each row's whole ``html``, and ``n_shared_lines``, replacing columns so named.
+    """Exchange each row's whole ``html`` for its article ``text`` and ``n_shared_lines``, replacing columns so named.
 
     Null or empty HTML gives the empty text. A page without a host in its ``url``, or alone on its host, has no partner
     and is judged by its markup alone. Repeated rows get equal results and do not count as each other's partners. Of two
     equally near partners the earlier is taken.
     """
-    page, shared = unused_name(pages, "page"), unused_name(pages, "shared")
+    page, shared, deflated = (unused_name(pages, stem) for stem in ("page", "shared", "deflated"))
     differences = _shared_lines(pages, block_pages).toDF(page, shared)
-    # Reading the HTML a second time costs less than storing and shuffling its lines.
+    # This is the only shuffle of whole pages, so they are packed tighter than Spark's fast codec would pack them.
+    packed = pages.withColumns({page: _page_key(), deflated: F.arrow_udf(_deflated, "binary")(utf8("html"))})
     results = {
-        "text": F.arrow_udf(_articles, "string")(utf8("html"), shared),
+        "text": F.arrow_udf(_articles, "string")(deflated, shared),
         "n_shared_lines": F.coalesce(F.array_size(shared), F.lit(0)),
     }
-    return pages.withColumn(page, _page_key()).join(differences, page, "left").withColumns(results).drop(page, shared)
+    return packed.drop("html").join(differences, page, "left").withColumns(results).drop(page, shared, deflated)
