@@ -11,6 +11,9 @@ from taxaspark.llm import byte_pairs, jaccard_join, mixing, quality_classifier,
 from taxaspark.llm.frames import stored
 from taxaspark.llm.queries import quality_model, read_table
 
+# About 40 words of average length, so that a passage of over 50 words is caught even if its words are short.
+MIN_PASSAGE_BYTES = 240
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects. A null text is scored as the empty one."""
@@ -24,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of a repeated passage, drop the documents that this empties, and recount ``n_chars``."""
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(docs, MIN_PASSAGE_BYTES)
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
