@@ -1,29 +1,19 @@
 """Occurrence records kept as one JSON-lines output per species.
 
-A species is normally one file, ``occ_<key>.jsonl``. One with too many records for a single task is a partition of part
-files instead, ``file_name=occ_<key>.jsonl/``. Readers treat both alike.
+A species of any size is written as a folder of part files, ``file_name=occ_<key>.jsonl/``. Readers also take the plain
+files ``occ_<key>.jsonl`` that older runs left, and treat both alike.
 """
 
-import itertools
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaspark import filesystem, layout
 from taxaspark.functions.json_values import file_schema
-from taxaspark.operators.relational import computed_once, task_count, union_all
+from taxaspark.operators.relational import computed_once, union_all
 from taxaspark.schemas import OCCURRENCE, RAW_RECORD
 from taxaspark.sources.jsonl import as_declared, json_line
-from taxaspark.sources.lines import output_path, with_partitions
-from taxaspark.sources.task_files import is_reachable, published
-from taxaspark.workspace import lookup_table, materialize
-
-MAX_FILE_RECORDS = 100_000
+from taxaspark.sources.lines import output_path, scanned_path, with_partitions
 
-_SAFE_NAME = r"\Aocc_\w{0,200}\.jsonl\z"
 _BOOKKEEPING = (layout.DEAD_LETTERS_NAME, layout.DOWNLOAD_SUMMARY_NAME)
 
 
@@ -33,7 +23,7 @@ def _options(strict: bool) -> dict[str, str]:
 
 def _with_origin(parsed: DataFrame) -> DataFrame:
     uri = F.col("_metadata.file_path")
-    name = F.substring_index(output_path(uri), "/", -1)
+    name = F.substring_index(output_path(scanned_path()), "/", -1)
     stamp = F.regexp_extract(F.substring_index(uri, "/run_ts=", -1), r"\A([0-9]{8}T[0-9]{6})/", 1)
     run_ts = F.when(stamp != "", F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssX")))
     # Spark tests this on the file listing, so leftovers of an interrupted write are never opened.
@@ -55,52 +45,31 @@ def species_file_stream(spark: SparkSession, pattern: str) -> DataFrame:
     return _with_origin(spark.readStream.schema(file_schema(RAW_RECORD)).options(**_options(True)).json(pattern))
 
 
-def _publish_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for file_name, lines in itertools.groupby(rows, lambda row: row[0]):
-        with published(f"{folder}/{file_name}") as file:
-            for _, line in lines:
-                file.write(line or b"")
-            # To a worker whose executor dies, the input may simply seem to end.
-            if line is not None:
-                raise EOFError(f"The records of {file_name} broke off.")
-    yield from ()
+def written_species(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every species that ``species_partitioned_sink`` wrote to a folder. No file is opened."""
+    parts = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    return parts.select(F.substring_index(output_path(F.col("path")), "/", -1).alias("file_name")).distinct()
 
 
-def _write_files(lines: DataFrame, names: DataFrame, folder: str) -> None:
-    """Write one file for each of ``names``, whose row comes last and marks the file as complete."""
-    encoded = union_all(lines, names).select("file_name", F.concat("line", F.lit("\n")).cast("binary").alias("line"))
-    gathered = encoded.repartition(task_count(lines), "file_name").sortWithinPartitions("file_name", F.isnull("line"))
-    gathered.mapInArrow(partial(_publish_files, folder), names.schema).write.format("noop").mode("append").save()
+def replace_partitions(lines: DataFrame, folder: str, *keys: str) -> None:
+    """Write the column ``line`` under one partition per value of ``keys``, and leave all other partitions alone.
 
-
-def _write_partitions(lines: DataFrame, folder: str) -> None:
-    writer = lines.hint("rebalance", "file_name").write.partitionBy("file_name")
+    Spark stages the new partitions and exchanges them for the old ones only when every task has finished. A partition
+    with many lines is written by several tasks.
+    """
+    writer = lines.select(*keys, "line").hint("rebalance", *keys).write.partitionBy(*keys)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
 
 
 def species_partitioned_sink(records: DataFrame, folder: str, empty_files: DataFrame | None = None) -> None:
-    """Replace the output of every species in ``records``, each at once, and leave other species alone.
+    """Replace the output of every species in ``records`` in one write, and leave other species alone.
 
-    The names in ``empty_files`` get an output without records. Tasks put the files in place themselves, because
-    Spark's commit would move the partitions of all species one after the other, on one machine.
+    The names in ``empty_files`` get an output of one blank line. A folder of plain species files is refused, since its
+    old records would be read along with the new ones.
     """
-    spark = records.sparkSession
-    folder = filesystem.qualified(spark, folder)
-    filesystem.make_folder(spark, folder)
+    if filesystem.has_match(records.sparkSession, f"{folder}/occ_*.jsonl"):
+        raise FileExistsError(f"{folder} holds plain species files, which are never replaced. Choose another folder.")
     lines = records.select("file_name", json_line(records, *OCCURRENCE.names).alias("line"))
     if empty_files is not None:
-        lines = union_all(lines, materialize(empty_files.select("file_name")))
-    if not is_reachable(folder):
-        _write_partitions(lines, folder)
-        return
-
-    # A species that was a partition once stays one, so that its earlier records are always the ones replaced.
-    earlier = [name.removeprefix("file_name=") for name in filesystem.matching_names(spark, f"{folder}/file_name=*")]
-    is_safe = F.col("file_name").rlike(_SAFE_NAME)
-    is_split = (F.col("count") > MAX_FILE_RECORDS) | F.col("file_name").isin(earlier) | ~is_safe
-    sizes = lines.groupBy("file_name").count()
-    split = lookup_table(sizes.where(is_split).select("file_name"))
-    _write_files(lines.join(split, "file_name", "left_anti"), sizes.where(is_safe).select("file_name"), folder)
-    if not split.isEmpty():
-        _write_partitions(lines.join(split, "file_name", "left_semi"), folder)
+        lines = union_all(lines, empty_files.select("file_name"))
+    replace_partitions(lines, folder, "file_name")

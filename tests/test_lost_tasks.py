@@ -1,8 +1,8 @@
-"""Tasks that write files themselves must be safe to run again after they die halfway."""
-
-import contextlib
+"""Writes must be safe when tasks die halfway, whether they are run again or the job stops."""
 
+import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from taxaspark import schemas
 from taxaspark.sources import gene_files, species_files
@@ -25,19 +25,24 @@ def test_a_file_copied_by_a_lost_task_still_counts_as_downloaded(spark, tmp_path
     assert_same_rows(staged.select("accession", "status"), [("G1", "DOWNLOADED")])
 
 
-def test_species_files_are_whole_after_their_task_was_lost(spark, tmp_path, monkeypatch):
-    publish = species_files.published
-
-    @contextlib.contextmanager
-    def die_once_before_publishing(path):
-        with publish(path) as file:
-            yield file
-            if TaskContext.get().attemptNumber() == 0 and path.endswith("5.jsonl"):
-                raise ConnectionError("lost")
-
-    monkeypatch.setattr(species_files, "published", die_once_before_publishing)
-    rows = [{"file_name": f"occ_{number % 20}.jsonl", "gbifid": str(number)} for number in range(100)]
-    species_files.species_partitioned_sink(table(spark, schemas.RAW_OCCURRENCE, rows), str(tmp_path))
-    stored = species_files.species_file_scan(spark, str(tmp_path)).select("file_name", "gbifid")
-    assert_same_rows(stored, [tuple(row.values()) for row in rows])
-    assert len(list(tmp_path.iterdir())) == 20
+def test_a_stopped_write_leaves_a_small_and_a_hot_species_whole(spark, tmp_path):
+    def version(name, n_hot, last_file="occ_Small.jsonl"):
+        file_name = F.when(F.col("id") < n_hot, "occ_Hot.jsonl").when(F.col("id") < n_hot + 2, "occ_Small.jsonl")
+        fields = {field.name: F.lit(None).cast(field.dataType) for field in schemas.OCCURRENCE}
+        return spark.range(n_hot + 3).withColumns(
+            fields | {"species": F.lit(name), "file_name": file_name.otherwise(last_file)}
+        )
+
+    def assert_stored(name, n_hot):
+        sizes = species_files.species_file_scan(spark, str(tmp_path)).groupBy("file_name", "species").count()
+        assert_same_rows(sizes, [("occ_Hot.jsonl", name, n_hot), ("occ_Small.jsonl", name, 3)])
+
+    species_files.species_partitioned_sink(version("old", 5), str(tmp_path))
+    # One write stops before the shuffle, the other at a name that no folder can have, after other parts are staged.
+    for last_file in (F.raise_error(F.lit("stop")), "z" * 300):
+        with pytest.raises(Exception, match="stop|zzz"):
+            species_files.species_partitioned_sink(version("lost", 100_001, last_file), str(tmp_path))
+        assert_stored("old", 5)
+    for name, n_hot in (("grown", 100_001), ("shrunk", 3)):
+        species_files.species_partitioned_sink(version(name, n_hot), str(tmp_path))
+        assert_stored(name, n_hot)
