@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxaspark import schemas
+from taxaspark import filesystem, schemas
 from taxaspark.functions.text import empty_as_null, is_filled, strip
 from taxaspark.operators.legacy import parse_occurrences, parse_summaries
 from taxaspark.plans import JobResult
@@ -20,17 +20,19 @@ def _backfill(parsed: DataFrame, table: Table, load_id: Column | str, strict: bo
     is_loaded = F.col("is_loaded")
     failed_text = F.when(~is_loaded & is_filled(strip(F.col("line_text"))), F.col("line_text"))
     parsed, counts = materialize_measured(
-        parsed.withColumn("line_text", failed_text), loaded=F.count_if(is_loaded), unreadable=F.count("line_text")
+        parsed.withColumn("line_text", failed_text),
+        loaded=F.count_if(is_loaded),
+        unreadable=F.count("line_text"),
+        loads=F.collect_set(F.lit(load_id)),
     )
-    if counts["unreadable"]:
-        failed = parsed.where(F.col("line_text").isNotNull())
-        if strict:
-            raise ValueError(
-                f"{counts['unreadable']} lines cannot be loaded, one of them in {failed.first().file_path}"
-            )
-        table_append(failed, unreadable_lines(table.path), load_id)
+    loads, failed = counts.pop("loads"), parsed.where(F.col("line_text").isNotNull())
+    if strict and counts["unreadable"]:
+        raise ValueError(f"{counts['unreadable']} lines cannot be loaded, one of them in {failed.first().file_path}")
+    set_aside = unreadable_lines(table.path)
+    if counts["unreadable"] or filesystem.exists(parsed.sparkSession, set_aside.path):
+        table_append(failed, set_aside, load_id, loads=loads)
     loaded = parsed.where(is_loaded).drop("is_loaded", "line_text")
-    table_append(loaded, table, load_id)
+    table_append(loaded, table, load_id, loads=loads)
     return JobResult(loaded, counts)
 
 

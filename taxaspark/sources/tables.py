@@ -4,15 +4,16 @@ Each load owns one partition, ``load_id=<id>``, which Spark stages elsewhere and
 see half a load, and a restarted job that repeats a load replaces it rather than doubling it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taxaspark import filesystem, schemas
-from taxaspark.operators.relational import first_rows
+from taxaspark.operators.relational import first_rows, small_table
 
 LOAD_ID = "load_id"
 LOADS_PER_SNAPSHOT = 50
@@ -36,10 +37,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place and declared schema. It need not exist yet."""
+    """A table's place and declared schema. It need not exist yet.
+
+    Within each load, ``partition_by`` makes folders that a filter on those columns can skip.
+    """
 
     path: str
     schema: StructType
+    partition_by: tuple[str, ...] = ()
 
     @property
     def rejected(self) -> "Table":
@@ -78,29 +83,51 @@ def _check_target(spark: SparkSession, table: Table, load_id: Column | str | Non
         raise ValueError(f"{table.path} is not a table of loads. Import it into a new table first.")
 
 
-def _replace_loads(rows: DataFrame, path: str) -> None:
-    rows.write.partitionBy(LOAD_ID).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+def _stored_loads(spark: SparkSession, table: Table, loads: Collection[str]) -> dict[str, str]:
+    """The folders of those of some loads that a table holds."""
+    names = {unquote(name.partition("=")[2]): name for name in filesystem.child_names(spark, table.path) if "=" in name}
+    return {load: f"{table.path}/{names[load]}" for load in loads if load in names}
+
+
+def _replace_loads(rows: DataFrame, table: Table, loads: Collection[str]) -> None:
+    """Replace the loads that ``rows`` name. Spark leaves those alone for which it has no row, so they are emptied."""
+    earlier, written = _stored_loads(rows.sparkSession, table, loads), Observation()
+    observed = rows.observe(written, F.collect_set(LOAD_ID).alias("loads")) if earlier else rows
+    writer = observed.write.partitionBy(LOAD_ID, *table.partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path)
+    for load, folder in earlier.items():
+        if load not in written.get["loads"]:
+            nothing = small_table(rows.sparkSession, table.schema, []).write.partitionBy(*table.partition_by)
+            nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 
-def table_append(rows: DataFrame, table: Table, load_id: Column | str, cluster_by: Sequence[str] = ()) -> int:
-    """Add rows to a table as one load, or as several if ``load_id`` is a column.
+def table_append(
+    rows: DataFrame, table: Table, load_id: Column | str, cluster_by: Sequence[str] = (), loads: Collection[str] = ()
+) -> int:
+    """Make ``rows`` the content of one load of a table, even if there are none.
 
+    If ``load_id`` is a column it deals the rows into several loads, and ``loads`` can name others that are to be empty.
     Rows that lack a required field go to ``table.rejected``, and their number is returned. With ``cluster_by`` each
     file holds a sorted range of those columns, so that filters on them skip most files.
     """
     _check_target(rows.sparkSession, table, load_id)
+    loads = {*loads} if isinstance(load_id, Column) else {load_id}
     rows = conform(rows.withColumn(LOAD_ID, F.lit(load_id)), schemas.struct(table.schema, load_id=schemas.TEXT))
     n_rejected = 0
     if required := [field.name for field in table.schema if not field.nullable]:
-        incomplete = rows.where(" OR ".join(f"`{name}` IS NULL" for name in required))
-        if n_rejected := incomplete.count():
-            _replace_loads(incomplete, table.rejected.path)
-        rows = rows.dropna(subset=required)
+        is_incomplete = F.expr(" OR ".join(f"`{name}` IS NULL" for name in required))
+        n_rejected, named = rows.agg(F.count_if(is_incomplete), F.collect_set(LOAD_ID)).first()
+        loads.update(named)
+        if n_rejected or _stored_loads(rows.sparkSession, table.rejected, loads):
+            _replace_loads(rows.where(is_incomplete), table.rejected, loads)
+        rows = rows.where(~is_incomplete)
     if cluster_by:
         # The hash lets a cluster of any size span several files.
         ranges = rows.repartitionByRange(*cluster_by, F.xxhash64(*table.schema.names))
-        rows = ranges.sortWithinPartitions(LOAD_ID, *cluster_by)
-    _replace_loads(rows, table.path)
+        rows = ranges.sortWithinPartitions(LOAD_ID, *table.partition_by, *cluster_by)
+    elif table.partition_by:
+        rows = rows.hint("rebalance", *table.partition_by)
+    _replace_loads(rows, table, loads)
     return n_rejected
 
 
@@ -111,8 +138,6 @@ def append_changes(changes: DataFrame, table: Table, load_id: str, keys: Sequenc
     """
     spark, number = changes.sparkSession, _number_of(load_id)
     snapshot = numbered_load(number - 1) + _SNAPSHOT
-    if number and number % LOADS_PER_SNAPSHOT == 0 and not filesystem.exists(
-        spark, f"{table.path}/{LOAD_ID}={snapshot}"
-    ):
+    if number and number % LOADS_PER_SNAPSHOT == 0 and not _stored_loads(spark, table, [snapshot]):
         table_append(table.current(spark, keys, excluding=load_id), table, snapshot)
     table_append(changes, table, load_id)

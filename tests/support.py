@@ -23,11 +23,15 @@ def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 
 
+def arrow_table(schema: StructType, rows: Iterable[dict | Sequence]) -> pa.Table:
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def table(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | Sequence]) -> DataFrame:
     """A DataFrame from tuples, or from dicts in which missing fields are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schemas.requiring(schema)
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def polygons(spark: SparkSession, *shapes: Sequence[Sequence[tuple]], **attributes: Sequence) -> DataFrame:

@@ -1,15 +1,14 @@
 import math
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from taxaspark import schemas
 from taxaspark.grid import Grid
-from taxaspark.sources import raster, species_files, tables, vector
+from taxaspark.sources import raster, tables, vector
 from taxaspark.sources.jsonl import dead_letter_sink, jsonl_scan, jsonl_sink
-from taxaspark.sources.lines import read_lines
+from taxaspark.sources.lines import list_files, read_lines
 from taxaspark.sources.species_files import species_file_scan, species_partitioned_sink
 from taxaspark.sources.tables import Table, table_append
 from tests import world
@@ -55,11 +54,7 @@ def test_dead_letters_appear_only_when_needed_and_do_not_go_stale(spark, tmp_pat
     assert json_lines(path) == []
 
 
-@pytest.mark.parametrize("reachable", [True, False])
-def test_species_are_replaced_whole_as_they_grow_and_shrink(spark, tmp_path, monkeypatch, reachable):
-    monkeypatch.setattr(species_files, "MAX_FILE_RECORDS", 2)
-    monkeypatch.setattr(species_files, "is_reachable", lambda folder: reachable)
-
+def test_species_are_replaced_whole_as_they_grow_and_shrink(spark, tmp_path):
     def pairs(ids_by_key):
         return [(f"occ_{key}.jsonl", gbifid) for key, ids in ids_by_key.items() for gbifid in ids]
 
@@ -72,19 +67,32 @@ def test_species_are_replaced_whole_as_they_grow_and_shrink(spark, tmp_path, mon
         assert_same_rows(species_file_scan(spark, str(tmp_path)).select("file_name", "gbifid"), pairs(expected))
     listed = {path.rsplit("/", 1)[1] for (path,) in rows_of(read_lines(spark, str(tmp_path)), "file_path")}
     assert listed == {f"occ_{key}.jsonl" for key in "ABCD"}
-    assert (tmp_path / "occ_B.jsonl").is_file() == reachable
+    assert {entry.name for entry in tmp_path.glob("[!._]*")} == {f"file_name={name}" for name in listed}
 
 
-def test_a_species_whose_records_break_off_keeps_its_earlier_file(tmp_path):
-    write_lines(tmp_path / "occ_B.jsonl", "earlier")
-    received = pa.record_batch(
-        {"file_name": ["occ_A.jsonl", "occ_A.jsonl", "occ_B.jsonl"], "line": [b"a\n", None, b"b\n"]}
-    )
-    with pytest.raises(EOFError):
-        list(species_files._publish_files(str(tmp_path), [received]))
-    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {
-        "occ_A.jsonl": "a\n", "occ_B.jsonl": "earlier\n"
-    }
+def test_plain_species_files_are_never_replaced_or_doubled(spark, tmp_path):
+    write_lines(tmp_path / "occ_A.jsonl", {"gbifID": "old"})
+    records = table(spark, schemas.RAW_OCCURRENCE, [{"file_name": "occ_A.jsonl", "gbifid": "new"}])
+    with pytest.raises(FileExistsError):
+        species_partitioned_sink(records, str(tmp_path))
+    assert rows_of(species_file_scan(spark, str(tmp_path)), "gbifid") == [("old",)]
+
+
+@pytest.mark.parametrize(
+    "pattern, expected",
+    [
+        ("", ["a b%20+/empty", "deep/x=1/y/z/empty", "top"]),
+        ("top", ["top"]),
+        ("*/*", ["a b%20+/empty", "deep/x=1/y/z/empty"]),
+        ("{deep,none}/x=[0-4]/?", ["deep/x=1/y/z/empty"]),
+        ("missing/*", []),
+    ],
+)
+def test_executors_list_empty_files_but_not_hidden_ones(spark, tmp_path, pattern, expected):
+    for name in ("top", "a b%20+/empty", "deep/x=1/y/z/empty", "deep/_temporary/part-0", "deep/x=1/.crc"):
+        write_lines(tmp_path / name)
+    listed = rows_of(list_files(spark, str(tmp_path / pattern)), "file_path")
+    assert sorted(path.partition(f"{tmp_path}/")[2] for (path,) in listed) == expected
 
 
 def test_a_pattern_of_plain_files_finds_partitioned_species_too(spark, tmp_path):
@@ -138,6 +146,16 @@ def test_a_table_sets_incomplete_rows_aside_and_repeats_no_load(spark, tmp_path)
         table_append(rows, target, None)
 
 
+@pytest.mark.parametrize("load", ["plain", "2025-01-06 10:00/a%b"])
+def test_a_repeated_load_clears_what_it_no_longer_has(spark, tmp_path, load):
+    target = Table(str(tmp_path / "table"), schemas.requiring(schemas.struct(id=schemas.LONG), "id"))
+    table_append(table(spark, "id long", [(9,), (None,)]), target, "other")
+    for ids, kept, n_rejected in (([1, None], [1, 9], 2), ([1, 2], [1, 2, 9], 1), ([None], [9], 2), ([], [9], 1)):
+        table_append(table(spark, "id long", zip(ids)), target, load)
+        assert_same_rows(target.read(spark).select("id"), zip(kept))
+        assert target.rejected.read(spark).count() == n_rejected
+
+
 def test_snapshots_spare_readers_the_older_changes_and_survive_a_repeated_load(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "LOADS_PER_SNAPSHOT", 2)
     target, expected = Table(str(tmp_path), schemas.uniform(["key", "value"], schemas.LONG)), {}
@@ -221,11 +239,12 @@ def test_raster_layers_become_one_table_that_is_read_by_area(spark, tmp_path):
     )
     write_lines(layers / "climate_snow.xyz", "-179.995 89.995 -9999", "10.005 -0.005 2\r", "")
     raster.write_cells(raster.read_raster_layers(spark, str(layers), nodata=-9999, grid=grid), stored)
-    assert_same_rows(
-        raster.read_cells(spark, stored, ["bio1", "snow"]), [(0, 0, 0.0, None), (9000, 19000, math.pi, 2.0)], 0
-    )
+    cells = raster.read_cells(spark, stored, ["bio1", "snow"])
+    assert_same_rows(cells, [(0, 0, 0.0, None, 0, 0), (9000, 19000, math.pi, 2.0, 2, 5)], 0)
+    statistics = [("bio1", 0, 0, 1, *[0.0] * 3), ("bio1", 90, 190, 1, *[math.pi] * 3), ("snow", 90, 190, 1, *[2.0] * 3)]
+    assert_same_rows(raster.block_statistics(cells, grid), statistics)
     area = raster.read_cells(spark, stored, ["snow"], (9.0, -1.0, 11.0, 1.0), grid)
-    assert rows_of(area) == [(9000, 19000, 2.0)]
+    assert rows_of(area) == [(9000, 19000, 2.0, 2, 5)]
     assert "PartitionFilters: []" not in executed_plan(area)
 
 
