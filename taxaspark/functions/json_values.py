@@ -6,6 +6,7 @@ present and on the JSON type of its value, and ``from_json`` forgets both.
 
 import ast
 import json
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,7 +22,10 @@ _NEVER_JSON = "\x01"
 
 
 def json_object(line: Column) -> Column:
-    """A line as a variant when it is exactly one complete JSON object, else null."""
+    """A line as a variant when it is exactly one complete JSON object, else null.
+
+    Whether a key may be repeated is up to the session; see ``without_repeated_keys``.
+    """
     # The parser stops after the first value, so a checksum placed behind the line proves that nothing follows it.
     checksum = F.xxhash64(line)
     pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), checksum.cast("string"), F.lit("]")))
@@ -89,14 +93,30 @@ def requoted(line: Column) -> Column:
     return F.when(is_plain, F.array_join(F.transform(F.split(line, '"'), requote), '"')).otherwise(line)
 
 
-@F.arrow_udf(TEXT)
-def python_literal_as_json(lines: pa.Array) -> pa.Array:
-    """Python literals as JSON text, null where a line is none. Nothing in a line is ever executed."""
-
+def _as_json(lines: pa.Array, parse: Callable[[str], object]) -> pa.Array:
     def convert(line: str) -> str | None:
         try:
-            return json.dumps(ast.literal_eval(line.strip()))
+            return json.dumps(parse(line))
         except (SyntaxError, ValueError, TypeError, MemoryError, RecursionError):
             return None
 
     return pa.array([convert(line) if line else None for line in lines.to_pylist()], pa.string())
+
+
+@F.arrow_udf(TEXT)
+def without_repeated_keys(lines: pa.Array) -> pa.Array:
+    """JSON text in which each key has only its last value, null where a line is no JSON."""
+    return _as_json(lines, json.loads)
+
+
+@F.arrow_udf(TEXT)
+def python_literal_as_json(lines: pa.Array) -> pa.Array:
+    """Like ``without_repeated_keys``, but also for Python literals. Nothing in a line is ever executed."""
+
+    def parse(line: str) -> object:
+        try:
+            return json.loads(line)
+        except ValueError:
+            return ast.literal_eval(line.strip())
+
+    return _as_json(lines, parse)

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark import layout
-from taxaspark.functions.json_values import has_key, json_object, string_value, text_value
+from taxaspark.functions.json_values import has_key, string_value, text_value
 from taxaspark.functions.names import species_key
+from taxaspark.functions.numbers import lenient_long
 from taxaspark.functions.text import is_filled
-from taxaspark.operators.legacy import legacy_summary_scan
+from taxaspark.operators.legacy import legacy_summary_scan, with_json_record
 from taxaspark.operators.relational import computed_once, union_all
 from taxaspark.workspace import lookup_table
 
@@ -53,8 +54,7 @@ def species_file_lines(lines: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame, artifact: str) -> DataFrame:
-    parsed = computed_once(artifact_lines(lines, artifact), record=json_object(F.col("line_text")))
-    return parsed.where(F.col("record").isNotNull())
+    return with_json_record(artifact_lines(lines, artifact)).where(F.col("record").isNotNull())
 
 
 def _named(records: DataFrame, key: str) -> DataFrame:
@@ -62,6 +62,19 @@ def _named(records: DataFrame, key: str) -> DataFrame:
     return named.where(is_filled(F.col("name"))).withColumn("species_key", species_key(F.col("name")))
 
 
+def validated_lines(lines: DataFrame) -> DataFrame:
+    """The validated taxa of every run with their ``species_key``, under their confirmed name as ``species``."""
+    record = F.col("record")
+    return _named(_records(lines, layout.VALIDATED_TAXA), "scientificName").select(
+        *lines.columns,
+        *RUN,
+        "species_key",
+        F.col("name").alias("species"),
+        *(text_value(record, key).alias(key) for key in ("accession", "tax_id")),
+        lenient_long(text_value(record, "gbif_usageKey")).alias("gbif_usagekey"),
+    )
+
+
 def artifact_listing(lines: DataFrame) -> DataFrame:
     """The raw and cleaned species files of every run, empty ones included."""
     files = species_file_lines(lines).groupBy(*RUN, "stage", "species_key")
@@ -75,7 +88,7 @@ def species_progress(lines: DataFrame) -> DataFrame:
     aggregation takes the place of all the set differences between the stages.
     """
     sightings = {
-        "expected": _named(_records(lines, layout.VALIDATED_TAXA), "scientificName"),
+        "expected": validated_lines(lines),
         "dead": _named(_records(lines, layout.DEAD_LETTERS), "species"),
         "summarized": _named(legacy_summary_scan(artifact_lines(lines, layout.SPATIAL_SUMMARY)), "species"),
     }
@@ -99,22 +112,11 @@ def missed_species(progress: DataFrame) -> DataFrame:
 
 def rerun_lists(lines: DataFrame, progress: DataFrame) -> DataFrame:
     """The validated lines whose species was lost, once per stage that lost it and once on the list ``all``."""
-    record = F.col("record")
     lost = lookup_table(progress.where(F.size("lost_at") > 0).select(*RUN, "species_key", "lost_at"))
-    return (
-        _named(_records(lines, layout.VALIDATED_TAXA), "scientificName")
-        .join(lost, [*RUN, "species_key"])
-        .select(
-            F.explode(F.array_append("lost_at", ALL_STAGES)).alias("list_name"),
-            "file_path",
-            "line_no",
-            "species_key",
-            F.col("name").alias("scientificname"),
-            text_value(record, "accession").alias("accession"),
-            text_value(record, "tax_id").alias("tax_id"),
-            "line_text",
-        )
-    )
+    list_name = F.explode(F.array_append("lost_at", ALL_STAGES)).alias("list_name")
+    taxon = F.col("species").alias("scientificname"), "accession", "tax_id"
+    listed = validated_lines(lines).join(lost, [*RUN, "species_key"])
+    return listed.select(list_name, "file_path", "line_no", "species_key", *taxon, "line_text")
 
 
 def triage_to_check(lines: DataFrame) -> DataFrame:

@@ -13,11 +13,27 @@ from taxaspark.functions.json_values import (
     string_value,
     text_value,
     value_type,
+    without_repeated_keys,
 )
 from taxaspark.operators.relational import computed_once, widen
 from taxaspark.schemas import OCCURRENCE, SUMMARY
 
 
+def _with_second_try(parsed: DataFrame, as_json: Column) -> DataFrame:
+    retried = computed_once(parsed, as_json=as_json)
+    return computed_once(retried, record=F.coalesce("record", json_object(F.col("as_json")))).drop("as_json")
+
+
+def with_json_record(lines: DataFrame) -> DataFrame:
+    """Add ``record``: the object that ``line_text`` holds, else null. Of a repeated key the last value counts.
+
+    Only the lines that Spark's parser rejects are handed to Python, so no setting of the session changes the result.
+    """
+    text = F.col("line_text")
+    parsed = computed_once(lines, record=json_object(text))
+    return _with_second_try(parsed, without_repeated_keys(F.when(F.col("record").isNull(), text)))
+
+
 def normalize_legacy_columns(record: Column) -> dict[str, Column]:
     """Today's spelling of old keys. ``licence`` stands in only when ``license`` is absent, not when it is null."""
     license_text = F.when(has_key(record, "license"), text_value(record, "license"))
@@ -29,7 +45,7 @@ def parse_occurrences(lines: DataFrame) -> DataFrame:
     record = F.col("record")
     values = declared_values(OCCURRENCE, "fields") | normalize_legacy_columns(record)
     values["is_loaded"] = record.isNotNull()
-    parsed = computed_once(widen(lines), record=json_object(F.col("line_text")))
+    parsed = with_json_record(widen(lines))
     return computed_once(parsed, fields=parsed_as(record, OCCURRENCE)).withColumns(values).drop("record", "fields")
 
 
@@ -41,8 +57,7 @@ def legacy_summary_scan(lines: DataFrame) -> DataFrame:
     text, record = F.col("line_text"), F.col("record")
     parsed = computed_once(widen(lines), as_json=requoted(text))
     parsed = computed_once(parsed, record=json_object(F.col("as_json")))
-    parsed = computed_once(parsed, as_json=python_literal_as_json(F.when(record.isNull(), text)))
-    return computed_once(parsed, record=F.coalesce(record, json_object(F.col("as_json")))).drop("as_json")
+    return _with_second_try(parsed, python_literal_as_json(F.when(record.isNull(), text)))
 
 
 def parse_summaries(lines: DataFrame) -> DataFrame:

@@ -16,8 +16,6 @@ SETTINGS = {
     # Recording the Python call site of every column expression takes longer than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Of a key that a JSON line repeats, take the last value rather than call the line unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
