@@ -4,7 +4,7 @@ from typing import Annotated
 
 from pyspark.sql import SparkSession
 
-from taxaspark.grid import Grid
+from taxaspark.grid import ZONES, Grid
 from taxaspark.operators.annotation import Layers
 from taxaspark.operators.cleaning import CleaningRules, Thresholds
 from taxaspark.operators.overlay import ECOREGION_FIELDS
@@ -35,7 +35,8 @@ Gate = Annotated[str, "gate table; a missing one is empty"]
 RunId = Annotated[str, "name of this run in the tables; using it again replaces the run's rows"]
 Strict = Annotated[bool, "fail on bad input instead of setting it aside"]
 
-Limit = Annotated[int, "most records per taxon"]
+Limit = Annotated[int, "most records per taxon; 0 takes all"]
+MinRadius = Annotated[float, "smallest radius of an area of uncertainty, in metres"]
 MinUncertainty = Annotated[float, "lowest accepted uncertainty, in metres"]
 MaxUncertainty = Annotated[float, "highest accepted uncertainty, in metres"]
 CentroidDistance = Annotated[float, "records at most this many metres from a country point are dropped"]
@@ -63,4 +64,4 @@ def annotation_layers(
         climate = materialize(raster.read_raster_layers(spark, cells, grid=grid))
     fields = dict(pair.split("=") for pair in region_fields.split(","))
     polygons = read_layer(spark, regions, "ecoregion", list(fields.values()))
-    return Layers(climate, polygons, climate.drop("cell_row", "cell_col").columns, fields, grid)
+    return Layers(climate, polygons, climate.drop(*ZONES, *ZONES.values()).columns, fields, grid)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taxaspark.functions.climate import MEAN_TEMPERATURE, YEARLY_RAIN, climate_units, real_units
 from taxaspark.functions.geometry import encloses
 from taxaspark.functions.numbers import finite
-from taxaspark.grid import Grid
+from taxaspark.grid import ZONE_CELLS, ZONES, Grid
 from taxaspark.operators.buffers import buffer_boxes, buffer_slabs, reach_at
 from taxaspark.operators.relational import computed_once, span, union_all
 from taxaspark.operators.tiles import TILE, polygon_tiles, tile_of, tiles_of_box
@@ -18,6 +18,9 @@ from taxaspark.workspace import is_small_scan, lookup_scan, lookup_table
 # Cells of one raster row that share a join key.
 STRIP_CELLS = 32
 
+# The scan of the raster gets one range of cells per sector of the map, so at most 7 x 13 of them.
+_SECTOR_DEGREES = 30
+
 
 def _raster_runs(sites: DataFrame, grid: Grid) -> DataFrame:
     """Per buffer and raster row, the run ``first_col`` to ``last_col`` of the cells whose centres it holds."""
@@ -33,6 +36,28 @@ def _raster_runs(sites: DataFrame, grid: Grid) -> DataFrame:
     return runs.select(*SITE, "cell_row", "first_col", "last_col")
 
 
+def cropped(cells: DataFrame, sites: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """The cells within the ranges that the buffers span, by filters that prune partitions and row groups."""
+    first, last = grid.cell_of(F.col("west"), F.col("north")), grid.cell_of(F.col("east"), F.col("south"))
+    sectors = buffer_boxes(sites).groupBy(*(F.floor(F.col(side) / _SECTOR_DEGREES) for side in ("north", "west")))
+    extents = sectors.agg(*(F.array(F.min(first[index]), F.max(last[index])).alias(index) for index in ZONES)).collect()
+
+    def within_extents(columns: dict[str, str], unit: int) -> str:
+        ranges = {
+            " AND ".join(
+                f"{name} >= {extent[index][0] // unit} AND {name} <= {extent[index][1] // unit}"
+                for index, name in columns.items()
+            )
+            for extent in extents
+        }
+        return " OR ".join(sorted(ranges)) or "false"
+
+    cells = cells.where(within_extents({index: index for index in ZONES}, 1))
+    if "zone_row" in cells.columns:
+        cells = cells.where(f"zone_row IS NULL OR {within_extents(ZONES, ZONE_CELLS)}")
+    return cells.drop(*ZONES.values())
+
+
 def _cells_near(sites: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
     """The cells in the map tiles that some buffer reaches, so that a small run does not shuffle the world's raster."""
     reached = lookup_table(tiles_of_box(buffer_boxes(sites)).select(*TILE).distinct())
@@ -62,7 +87,7 @@ def zonal_climate(
 
     A variable without a value in the buffer is null; there is no fallback to the nearest cell.
     """
-    values = cells.select("cell_row", "cell_col", *(finite(F.col(name)).alias(name) for name in variables))
+    values = cropped(cells, sites, grid).select(*ZONES, *(finite(F.col(name)).alias(name) for name in variables))
     # Each site also enters without a cell, which keeps the empty ones without a second join.
     means = (
         union_all(cells_in_buffers(sites, values, grid), sites.select(*SITE))

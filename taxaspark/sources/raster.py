@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from taxaspark import filesystem
 from taxaspark.functions.geodesy import on_globe
 from taxaspark.functions.numbers import is_finite
-from taxaspark.grid import Grid
+from taxaspark.grid import ZONE_CELLS, ZONES, Grid
 from taxaspark.operators.relational import as_rows, computed_once, union_all
 from taxaspark.schemas import CLIMATE_VARIABLES, DOUBLE, LONG, struct, uniform
 from taxaspark.sources.vector import WGS84_NAMES, refuse_unless
 
 CRS_HEADER = "# crs="
-ZONE_CELLS = 3600
 
-_ZONE = ("zone_row", "zone_col")
+_ZONE = tuple(ZONES.values())
 _SIDECARS = (".prj", ".xml", ".md")
 _WGS84_TEXT = r'\A\s*GEOGCR?S\["(WGS 84|GCS_WGS_1984)"'
 # How far, in cells, a point of an export may lie from a cell centre.
@@ -93,7 +92,7 @@ def read_raster_layers(spark: SparkSession, folder: str, nodata: float | None =
 
 def write_cells(cells: DataFrame, path: str) -> None:
     """Store cells in a new table, partitioned by zones of the grid so that an area can be read without the rest."""
-    zones = {zone: F.floor(F.col(index) / ZONE_CELLS) for zone, index in zip(_ZONE, ("cell_row", "cell_col"))}
+    zones = {zone: F.floor(F.col(index) / ZONE_CELLS) for index, zone in ZONES.items()}
     ordered = cells.withColumns(zones).hint("rebalance", *_ZONE).sortWithinPartitions(*_ZONE, "cell_row", "cell_col")
     ordered.write.partitionBy(*_ZONE).parquet(path)
 
@@ -110,7 +109,10 @@ def read_cells(
     area: tuple[float, float, float, float] | None = None,
     grid: Grid = Grid(),
 ) -> DataFrame:
-    """The cells of a stored table, or those that the ``area`` (west, south, east, north) touches."""
+    """The cells of a stored table, or those that the ``area`` (west, south, east, north) touches.
+
+    The zone columns stay, so that later filters can skip partitions. They are null in a table without zones.
+    """
     schema = struct(uniform(["cell_row", "cell_col"], LONG), uniform(variables, DOUBLE), uniform(_ZONE, LONG))
     cells = spark.read.schema(schema).parquet(path)
     if area:
@@ -119,13 +121,13 @@ def read_cells(
         for zone, index in zip(map(F.col, _ZONE), first):
             in_zones = zone.between(F.floor(first[index] / ZONE_CELLS), F.floor(last[index] / ZONE_CELLS))
             cells = cells.where(zone.isNull() | in_zones).where(F.col(index).between(first[index], last[index]))
-    return cells.drop(*_ZONE)
+    return cells
 
 
 def block_statistics(cells: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Count, extremes and mean of each variable per one-degree block, for checking a freshly loaded raster."""
     blocks = [F.floor(F.col(f"cell_{axis}") / grid.cells_per_degree).alias(f"block_{axis}") for axis in ("row", "col")]
-    values = {name: [F.col(name).alias("value")] for name in cells.drop("cell_row", "cell_col").columns}
+    values = {name: [F.col(name).alias("value")] for name in cells.drop(*ZONES, *_ZONE).columns}
     return (
         cells.select(as_rows("variable", values), *blocks)
         .where(F.col("value").isNotNull())
