@@ -132,9 +132,9 @@ def preference() -> list[Column]:
     return [F.col(UNCERTAINTY), F.col("gbifid"), -F.unix_micros("run_ts"), F.col("tax_id").try_cast("long")]
 
 
-def best_record_dedup(records: DataFrame) -> DataFrame:
-    """Keep the preferred record of every species file and place."""
-    return first_rows(records, PLACE, preference())
+def best_record_dedup(records: DataFrame, *apart_by: str) -> DataFrame:
+    """Keep the preferred record of every species file and place. An unknown uncertainty is the least precise."""
+    return first_rows(records, [*apart_by, *PLACE], [F.isnull(UNCERTAINTY), *preference()])
 
 
 def clean(raw: DataFrame, rules: CleaningRules) -> DataFrame:

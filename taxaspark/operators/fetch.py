@@ -45,9 +45,10 @@ def eligible_occurrences(export: DataFrame) -> DataFrame:
     return latest_versions(export).where(is_eligible())
 
 
-def request_projection(validated: DataFrame) -> DataFrame:
+def request_projection(validated: DataFrame, *kept: str) -> DataFrame:
     """The distinct requests among validated taxa, with their ``file_name`` and the ``error_text`` that stops them."""
-    requests = validated.select(taxon_text().alias("tax_id"), "accession", "species", "gbif_usagekey").distinct()
+    taxon = taxon_text().alias("tax_id"), "accession", "species", "gbif_usagekey"
+    requests = validated.select(*kept, *taxon).distinct()
     key = species_key(F.col("species"))
     error = F.when(F.col("gbif_usagekey").isNull(), "no usage key").when(~is_filled(key), "no usable species name")
     return computed_once(requests, file_name=species_file_name(key), error_text=error)
@@ -71,8 +72,8 @@ def _by_request_key(export: DataFrame) -> DataFrame:
 
 
 def per_species_cap(records: DataFrame, limit: int = RECORDS_PER_SPECIES) -> DataFrame:
-    """The ``limit`` records with the lowest ids for each ``request_key``."""
-    return first_rows(records, ["request_key"], ["gbifid"], limit)
+    """The ``limit`` records with the lowest ids for each ``request_key``; all of them if it is 0."""
+    return first_rows(records, ["request_key"], ["gbifid"], limit) if limit > 0 else records
 
 
 def occurrence_projection(records: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def species_fetch_status(requests: DataFrame, export: DataFrame, limit: int = RE
         *requests.columns,
         F.when(served, SUCCESS).otherwise(FAILURE).alias("status"),
         F.when(served, available).alias("n_available"),
-        F.when(served, F.least(available, F.lit(limit))).alias("n_occurrences"),
+        F.when(served, F.least(available, F.lit(limit)) if limit > 0 else available).alias("n_occurrences"),
     )
 
 

@@ -101,7 +101,7 @@ def away_from_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most precise raw record per species and place, before any other rule."""
-    return cleaning.best_record_dedup(lenient_double(spark, data_dir).dropna(subset=list(SITE)))
+    return cleaning.best_record_dedup(lenient_double(spark, data_dir).dropna(subset=[LATITUDE, LONGITUDE]))
 
 
 def equal_area_xy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from taxaspark.schemas import SITE
 from taxaspark.sources.species_files import species_file_scan
 from taxaspark.sources.tables import Table
 from tests import brute_force
-from tests.support import assert_same_rows, box, executed_plan, polygons, rows_of, table, utc
+from tests.support import assert_same_rows, box, executed_plan, json_lines, polygons, rows_of, table, utc
 
 
 def record(gbifid, lat, lon, uncertainty="2000", file_name="occ_Aba_cede.jsonl", month=1):
@@ -123,7 +123,8 @@ def test_a_species_that_loses_all_records_does_not_keep_its_earlier_file(spark,
     assert species_file_scan(spark, str(tmp_path)).count() == 1
     strictest = cleaning.CleaningRules(rules.tiles, cleaning.Thresholds(1, 1))
     run_cleaning(raw, strictest, str(tmp_path))
-    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"occ_Aba_fina.jsonl": ""}
+    outputs = {folder.name: json_lines(folder) for folder in tmp_path.glob("[!._]*")}
+    assert outputs == {"file_name=occ_Aba_fina.jsonl": []}
 
 
 def test_the_sweep_has_all_its_rows_even_without_records(raw, rules):
@@ -161,3 +162,10 @@ def test_a_merge_that_was_stopped_goes_on_with_the_unfinished_run(spark, raw, ru
     extended = incremental.run_cleaned_merge(raw.union(unusable), rules, str(tmp_path))
     assert extended.counts == {"runs_merged": 1}
     assert (utc(2025, 4, 1), 1, 0, 0, 0, 4) in rows_of(extended.rows)
+
+
+def test_a_place_of_unknown_uncertainty_is_kept_but_never_preferred(spark):
+    rows = [("1", 1.0, None), ("2", 1.0, 9000.0), ("3", 2.0, None), ("4", 2.0, None)]
+    records = [{"gbifid": gbifid, **dict(zip(SITE, (lat, 0.0, uncertainty)))} for gbifid, lat, uncertainty in rows]
+    best = cleaning.best_record_dedup(table(spark, schemas.CLEANED_OCCURRENCE, records))
+    assert sorted(rows_of(best, "gbifid")) == [("2",), ("3",)]
