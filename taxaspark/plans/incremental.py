@@ -5,9 +5,10 @@ key. A merge that is stopped therefore leaves the earlier state untouched.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaspark import schemas
@@ -17,14 +18,18 @@ from taxaspark.operators.fetch import is_eligible, latest_versions, not_older_th
 from taxaspark.operators.relational import first_rows
 from taxaspark.plans import JobResult
 from taxaspark.sources.tables import LOAD_ID, Table, append_changes, table_append
-from taxaspark.workspace import materialize
+from taxaspark.workspace import materialize, materialize_measured
 
+# Part of the layout of stored tables: a table must be read and merged with the number that it was started with.
+RECORD_BUCKETS = 16
 RECORD_CHANGES = schemas.struct(schemas.OCCURRENCE_EXPORT, is_removed=schemas.BOOLEAN)
 MERGED_RUNS = schemas.struct(
     schemas.struct(run_ts=schemas.TIMESTAMP),
     schemas.uniform(["n_raw", "n_inserted", "n_replaced", "n_ignored", "n_stored"], schemas.LONG),
 )
 
+_STORED_PLACE = ["bucket", *PLACE]
+
 
 def merge_versions(batch: DataFrame, table: str, start: datetime | None = None) -> None:
     """Apply one batch of the occurrence feed, none of it from before ``start``: inserts, corrections and withdrawals.
@@ -62,32 +67,50 @@ def run_upsert(export: DataFrame, table: str) -> JobResult:
     return JobResult(read_eligible_records(export.sparkSession, table), {"batches": len(batches)})
 
 
-def _cleaned_records(folder: str) -> Table:
-    return Table(f"{folder}/records", schemas.CLEANED_OCCURRENCE)
+@dataclass(frozen=True)
+class BestRecords:
+    """The standing table of the best record per species file and place.
+
+    Its loads are partitioned by a hash of the file name, so a merge reads only the buckets of the species that it has.
+    """
+
+    path: str
+
+    @property
+    def _table(self) -> Table:
+        return Table(self.path, schemas.struct(schemas.CLEANED_OCCURRENCE, bucket=schemas.LONG), ("bucket",))
+
+    def read(self, spark: SparkSession, excluding: str | None = None) -> DataFrame:
+        """The records that hold a place now."""
+        return self._table.current(spark, _STORED_PLACE, excluding).drop("bucket")
+
+    def holders(self, candidates: DataFrame, load_id: str) -> DataFrame:
+        """The stored records, before a load, in the buckets that some candidates touch."""
+        (buckets,) = candidates.agg(F.collect_set(_bucket())).first()
+        return self._table.current(candidates.sparkSession, _STORED_PLACE, load_id).where(F.col("bucket").isin(buckets))
+
+    def merge(self, candidates: DataFrame, load_id: str) -> dict[str, int]:
+        """Store those of the candidates, one per place, that find it free or are preferred. They are read twice."""
+        order, is_new = F.struct(*preference()), F.col("holder").isNull()
+        holders = self.holders(candidates, load_id).select(*_STORED_PLACE, order.alias("holder"))
+        contested = candidates.withColumn("bucket", _bucket()).join(holders, _STORED_PLACE, "left")
+        winners, outcome = materialize_measured(
+            contested.where(is_new | (order < F.col("holder"))),
+            n_inserted=F.count_if(is_new),
+            n_replaced=F.count_if(~is_new),
+        )
+        append_changes(winners, self._table, load_id, _STORED_PLACE)
+        return outcome
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(RECORD_BUCKETS))
 
 
 def read_merged_records(spark: SparkSession, folder: str) -> DataFrame:
     """The best record per species and place, over all runs that ``run_cleaned_merge`` has finished."""
     unfinished = Table(f"{folder}/runs", MERGED_RUNS).next_load(spark)
-    return _cleaned_records(folder).current(spark, PLACE, excluding=unfinished)
-
-
-def _merge_candidates(candidates: DataFrame, records: Table, load_id: str) -> dict[str, int]:
-    quality = F.struct(schemas.UNCERTAINTY, "gbifid")
-    holders = (
-        records.current(candidates.sparkSession, PLACE, excluding=load_id)
-        .join(candidates.select("file_name").distinct(), "file_name", "left_semi")
-        .select(*PLACE, quality.alias("holder"))
-    )
-    is_new = F.col("holder").isNull()
-    outcome = Observation()
-    changes = (
-        candidates.join(holders, PLACE, "left")
-        .where(is_new | (quality <= F.col("holder")))
-        .observe(outcome, F.count_if(is_new).alias("n_inserted"), F.count_if(~is_new).alias("n_replaced"))
-    )
-    append_changes(changes, records, load_id, PLACE)
-    return outcome.get
+    return BestRecords(f"{folder}/records").read(spark, excluding=unfinished)
 
 
 def run_cleaned_merge(raw: DataFrame, rules: CleaningRules, folder: str) -> JobResult:
@@ -96,7 +119,7 @@ def run_cleaned_merge(raw: DataFrame, rules: CleaningRules, folder: str) -> JobR
     All new runs are cleaned in one pass. A run is logged only after its records are stored, so a restart repeats at
     most an unfinished one.
     """
-    spark, records, log = raw.sparkSession, _cleaned_records(folder), Table(f"{folder}/runs", MERGED_RUNS)
+    spark, records, log = raw.sparkSession, BestRecords(f"{folder}/records"), Table(f"{folder}/runs", MERGED_RUNS)
     run_micros = F.unix_micros("run_ts").alias("run")
     # One row per fetch, of which there are about a dozen a year.
     size_after = dict(log.read(spark).select(run_micros, "n_stored").collect())
@@ -111,7 +134,7 @@ def run_cleaned_merge(raw: DataFrame, rules: CleaningRules, folder: str) -> JobR
     n_stored = max(size_after.values(), default=0)
     for run in sorted(n_raw):
         load_id = log.next_load(spark)
-        outcome = _merge_candidates(candidates.where(F.col("run") == run), records, load_id)
+        outcome = records.merge(candidates.where(F.col("run") == run), load_id)
         n_stored += outcome["n_inserted"]
         n_ignored = n_candidates.get(run, 0) - sum(outcome.values())
         entry = {"n_raw": n_raw[run], **outcome, "n_ignored": n_ignored, "n_stored": n_stored}

@@ -12,21 +12,23 @@ from taxaspark.operators.genes import gene_rows
 from taxaspark.operators.ranges import located
 from taxaspark.operators.relational import first_rows
 from taxaspark.operators.summaries import climate_values
+from taxaspark.plans.incremental import BestRecords
 from taxaspark.plans.taxonomy import TaxonomyOutputs, run_taxonomy
 from taxaspark.sources.tables import LOAD_ID, Table, append_changes, table_append
 from taxaspark.streaming.store import StreamStore
-from taxaspark.workspace import scratch_scope
+from taxaspark.workspace import materialize, scratch_scope
 
 _RANGES = schemas.struct(species=schemas.TEXT, n_points=schemas.LONG, corners=schemas.RING, range_km2=schemas.DOUBLE)
 
 
 def gate_taxa(
-    entries: DataFrame, documents: DataFrame, backbone: DataFrame, gate: str, store: StreamStore, name: str = "stream"
+    entries: DataFrame, documents: DataFrame, backbone: DataFrame, gate: str, store: StreamStore
 ) -> DataFrame:
     """Run the taxonomy job on each batch of catalog entries, and return the rows that this added to the gate.
 
-    ``name`` starts the ids of the stream's loads, and must differ between streams that share a gate.
+    The ids of the loads start with the stream's own identity, so any number of streams can share a gate.
     """
+    name = store.identity(entries.sparkSession)
 
     def validate(batch: DataFrame, load_id: str) -> None:
         once_each = first_rows(
@@ -42,11 +44,18 @@ def gate_taxa(
 
 
 def clean_records(raw: DataFrame, rules: cleaning.CleaningRules, store: StreamStore) -> DataFrame:
-    """Keep the best record per species file and place among all that have arrived."""
-    passing = cleaning.passing_records(raw, rules)
-    others = F.struct(*passing.drop(*cleaning.PLACE).columns)
-    best = passing.groupBy(*cleaning.PLACE).agg(F.min_by(others, F.struct(*cleaning.preference())).alias("best"))
-    return store.update(best.select(*cleaning.PLACE, "best.*"), cleaning.PLACE)
+    """Keep the best record per species file and place among all that have arrived.
+
+    Each batch is merged into the stored table, so the stream itself holds no state.
+    """
+    records = BestRecords(f"{store.folder}/table")
+
+    def merge(batch: DataFrame, load_id: str) -> None:
+        with scratch_scope(batch.sparkSession):
+            records.merge(materialize(cleaning.best_record_dedup(batch)), load_id)
+
+    store.each_batch(cleaning.passing_records(raw, rules), merge)
+    return records.read(raw.sparkSession)
 
 
 def record_history(export: DataFrame, store: StreamStore) -> DataFrame:

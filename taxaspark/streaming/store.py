@@ -1,12 +1,14 @@
 """Where a stream keeps its checkpoint and its table."""
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from taxaspark import filesystem
 from taxaspark.operators.relational import SHUFFLE_PARTITIONS, task_count
 from taxaspark.schemas import requiring
 from taxaspark.sources.tables import LOAD_ID, Table, append_changes, numbered_load, table_append
@@ -41,6 +43,13 @@ class StreamStore:
         """The table that the stream maintains."""
         return Table(f"{self.folder}/table", requiring(schema))
 
+    def identity(self, spark: SparkSession) -> str:
+        """A name that no other stream has. It is kept with the checkpoint, so it lasts as long as the batch numbers."""
+        folder = f"{self.folder}/checkpoint/identity"
+        if not filesystem.child_names(spark, folder):
+            filesystem.touch(spark, f"{folder}/stream-{uuid.uuid4().hex}")
+        return filesystem.child_names(spark, folder)[0]
+
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append") -> None:
         """Call ``handle`` with the rows and the load id of every batch."""
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}

@@ -1,15 +1,19 @@
+import math
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from taxaspark import schemas
 from taxaspark.operators.cleaning import CleaningRules
+from taxaspark.plans import incremental
 from taxaspark.queries.streams import stream_taxonomy_gate
 from taxaspark.sources.species_files import species_file_stream
 from taxaspark.streaming import jobs, store
 from taxaspark.streaming.arrivals import read_arrivals
 from taxaspark.streaming.store import StreamStore
 from tests import world
-from tests.support import assert_same_rows, rows_of, sql_rows, table, utc, write_lines
+from tests.support import assert_same_rows, executed_plan, rows_of, sql_rows, table, utc, write_lines
 
 
 @pytest.fixture
@@ -28,15 +32,15 @@ def kept(tmp_path):
     return StreamStore(str(tmp_path / "store"))
 
 
-def stop_after_next_write(patch, module):
+def stop_after_next_write(patch, module, writer="append_changes"):
     """Make a stream die between storing a batch and recording that it did."""
-    append = module.append_changes
+    append = getattr(module, writer)
 
     def append_and_stop(*arguments):
         append(*arguments)
         raise InterruptedError
 
-    patch.setattr(module, "append_changes", append_and_stop)
+    patch.setattr(module, writer, append_and_stop)
 
 
 def test_redelivered_and_late_versions_count_once_across_restarts(land, kept):
@@ -56,6 +60,26 @@ def test_a_repeated_batch_is_not_counted_twice(land, kept, monkeypatch):
     assert_same_rows(weeks, [(utc(2025, 9, 1), "museum", 2, 2, 2, 0), (utc(2024, 12, 30), "museum", 1, 0, 0, 1)])
 
 
+def test_climate_moments_resume_after_a_stop(land, kept, monkeypatch):
+    def records(*values):
+        return land(schemas.ANNOTATED, *({"accession": "G1", schemas.CLIMATE: {"bio1": value}} for value in values))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_after_next_write(patch, store)
+        jobs.climate_moments(records(1.0, 1.0, None), kept)
+    assert rows_of(jobs.climate_moments(records(5.0, 5.0, math.nan), kept)) == [("G1", "bio1", 4, 3.0, 2.0, 1.0, 5.0)]
+
+
+def test_gene_lines_are_loaded_once_after_a_stop(land, kept, monkeypatch):
+    def lines(*ids):
+        return land(schemas.GENE_LINES, *(("G1", 1, f"1\ts\tgene\t1\t9\t.\t+\t.\tgene_id {gene}") for gene in ids))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_after_next_write(patch, store, "table_append")
+        jobs.load_genes(lines("a", "a"), kept)
+    assert sorted(rows_of(jobs.load_genes(lines("b"), kept), "gene_id")) == list(zip("aab"))
+
+
 def test_ranges_grow_from_stored_corners_and_survive_a_stop(land, kept, monkeypatch):
     def at(lon, lat, species="Aba cede"):
         return {"species": species, "decimallongitude": lon, "decimallatitude": lat}
@@ -68,7 +92,7 @@ def test_ranges_grow_from_stored_corners_and_survive_a_stop(land, kept, monkeypa
     assert_same_rows(ranges.drop("corners"), [("Aba cede", 5, 12308.46), ("Bea nova", 1, None)])
 
 
-def test_a_better_record_in_a_later_species_file_takes_the_place(spark, kept, tmp_path):
+def test_a_better_record_in_a_later_species_file_takes_the_place(spark, kept, tmp_path, monkeypatch):
     rules = CleaningRules.build(
         world.frame(spark, "map_polygons").where("layer = 'land'"), world.frame(spark, "country_points")
     )
@@ -80,8 +104,16 @@ def test_a_better_record_in_a_later_species_file_takes_the_place(spark, kept, tm
             "coordinateUncertaintyInMeters": uncertainty,
         }
         write_lines(tmp_path / f"landing/run_ts=2025010{number}T000000/occ_Aba_cede.jsonl", record)
-        cleaned = jobs.clean_records(species_file_stream(spark, str(tmp_path / "landing")), rules, kept)
+        arrivals = species_file_stream(spark, str(tmp_path / "landing"))
+        if number == 2:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                stop_after_next_write(patch, incremental)
+                jobs.clean_records(arrivals, rules, kept)
+        cleaned = jobs.clean_records(arrivals, rules, kept)
         assert rows_of(cleaned, "file_name", "gbifid") == [("occ_Aba_cede.jsonl", holder)]
+    assert not (tmp_path / "store/checkpoint/state").exists()
+    holders = incremental.BestRecords(f"{kept.folder}/table").holders(cleaned, "next")
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", executed_plan(holders))
 
 
 def test_a_taxon_that_is_delivered_again_passes_the_gate_once(spark, land, kept, tmp_path):
