@@ -2,6 +2,7 @@
 
 import itertools
 import json
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from taxaspark.functions.text import is_filled
 from taxaspark.operators.catalog import TO_CHECK, VALIDATED
 from taxaspark.operators.lineage import lineage_enrich
 from taxaspark.operators.relational import first_rows, union_all
+from taxaspark.session import together
 from taxaspark.workspace import lookup_table, materialize
 
+ALTERNATIVES = "gbif_alternatives"
+N_ALTERNATIVES = 5
 MAX_EDITS = 2
 MIN_FUZZY_CONFIDENCE = 95
 
@@ -79,59 +83,57 @@ def near_spellings(names: DataFrame, spellings: DataFrame) -> DataFrame:
     )
 
 
-def _usages(backbone: DataFrame, ranks: list[str], per_name: int = 1) -> DataFrame:
-    """The rows of some ranks with the lowest keys per name. No other row of that name can ever be chosen."""
-    ranked = backbone.where(F.col("taxonrank").isin(ranks) & F.col("canonicalname").isNotNull())
-    kept = first_rows(ranked, ["canonicalname"], ["usagekey"], per_name)
-    return kept.select("canonicalname", *(F.col(source).alias(name) for source, name in _MATCH_COLUMNS.items()))
+def _usages(backbone: DataFrame, choices: int) -> DataFrame:
+    """The backbone, reduced once to the lowest keys per name and rank. No other row can be chosen or suggested."""
+    ranked = backbone.where("taxonrank IN ('SPECIES', 'SUBSPECIES', 'GENUS') AND canonicalname IS NOT NULL")
+    kept = first_rows(ranked, ["canonicalname", "taxonrank"], ["usagekey"], choices)
+    return materialize(kept.select("canonicalname", *_MATCH_COLUMNS).withColumnsRenamed(_MATCH_COLUMNS))
 
 
-def _distinct_names(taxa: DataFrame) -> DataFrame:
-    return taxa.where(is_filled(F.col("scientificname"))).select("scientificname").distinct()
-
-
-def _exact_matches(names: DataFrame, backbone: DataFrame) -> DataFrame:
-    """All names, with the columns of their exact match or nulls."""
-    same_name = F.col("scientificname") == F.col("canonicalname")
-    return materialize(names.join(_usages(backbone, ["SPECIES", "SUBSPECIES"]), same_name, "left"))
-
-
-def _unmatched(exact: DataFrame) -> DataFrame:
-    return exact.where(F.col("canonicalname").isNull()).select("scientificname")
-
-
-def backbone_match(taxa: DataFrame, backbone: DataFrame) -> DataFrame:
-    """The best match of each distinct ``scientificname``: exact, a near spelling in its genus, its genus, or none."""
-    genus = genus_of(F.col("scientificname"))
-    exact = _exact_matches(_distinct_names(taxa), backbone)
-    others = _unmatched(exact)
-    near = near_spellings(others, _usages(backbone, ["SPECIES"])).where(genus == genus_of(F.col("canonicalname")))
-    genera = others.join(_usages(backbone, ["GENUS"]), genus == F.col("canonicalname"))
+def _matches(taxa: DataFrame, usages: DataFrame, choices: int) -> DataFrame:
+    """Per distinct ``scientificname``: its best match and, unless that is exact, the list ``gbif_alternatives``."""
+    name, spelling, rank = F.col("scientificname"), F.col("canonicalname"), F.col("gbif_rank")
+    names = taxa.where(is_filled(name)).select(name).distinct()
+    exact = names.join(usages.where(rank != "GENUS"), name == spelling)
+    others = names.join(usages.where(rank != "GENUS"), name == spelling, "left_anti")
+    near = near_spellings(others, usages.where(rank == "SPECIES"))
+    genera = names.join(usages.where(rank == "GENUS"), genus_of(name) == spelling)
 
     def rated(matches: DataFrame, kind: str, confidence: Column | int) -> DataFrame:
         return matches.withColumns({"gbif_matchtype": F.lit(kind), "gbif_confidence": F.lit(confidence).cast("long")})
 
+    # A near spelling in another genus has no confidence: it is suggested, but never chosen.
+    distance, in_genus = F.col("edit_distance"), genus_of(name) == genus_of(spelling)
     candidates = union_all(
-        rated(exact.where(F.col("canonicalname").isNotNull()), "EXACT", EXACT_CONFIDENCE),
-        rated(near, "FUZZY", EXACT_CONFIDENCE - CONFIDENCE_PER_EDIT * F.col("edit_distance")),
+        rated(exact, "EXACT", EXACT_CONFIDENCE),
+        rated(near, "FUZZY", F.when(in_genus, EXACT_CONFIDENCE - CONFIDENCE_PER_EDIT * distance)),
         rated(genera, "HIGHERRANK", GENUS_CONFIDENCE),
-        rated(others, "NONE", 0),
+        rated(names, "NONE", 0),
     )
-    best = first_rows(candidates, ["scientificname"], [F.desc("gbif_confidence"), "gbif_usagekey"])
-    return best.select("scientificname", "gbif_matchtype", "gbif_confidence", *_MATCH_COLUMNS.values())
+    match = F.struct(-F.col("gbif_confidence"), *_MATCH_COLUMNS.values(), "gbif_matchtype", "gbif_confidence")
+    suggestion = F.struct(
+        distance, F.col("gbif_usagekey").alias("usagekey"), spelling, F.col("gbif_status").alias("taxonomicstatus")
+    )
+    judged = candidates.groupBy(name).agg(
+        F.min(F.when(F.col("gbif_confidence").isNotNull(), match)).alias("best"),
+        F.slice(F.sort_array(F.collect_list(F.when(distance.isNotNull(), suggestion))), 1, choices).alias("near"),
+    )
+    chosen = (f"best.{column}" for column in ("gbif_matchtype", "gbif_confidence", *_MATCH_COLUMNS.values()))
+    return judged.select(name, *chosen, F.when(F.size("near") > 0, F.col("near")).alias(ALTERNATIVES))
+
+
+def backbone_match(taxa: DataFrame, backbone: DataFrame) -> DataFrame:
+    """The best match of each distinct ``scientificname``: exact, a near spelling in its genus, its genus, or none."""
+    return _matches(materialize(taxa.select("scientificname")), _usages(backbone, 1), 1).drop(ALTERNATIVES)
 
 
-def name_alternatives(taxa: DataFrame, backbone: DataFrame, choices: int = 5) -> DataFrame:
+def name_alternatives(taxa: DataFrame, backbone: DataFrame, choices: int = N_ALTERNATIVES) -> DataFrame:
     """For each name without an exact match, the closest species of any genus, numbered by ``choice_no``."""
-    others = _unmatched(_exact_matches(_distinct_names(taxa), backbone))
-    near = near_spellings(others, _usages(backbone, ["SPECIES"], choices))
-    return first_rows(near, ["scientificname"], ["edit_distance", "gbif_usagekey"], choices, "choice_no").select(
+    matches = _matches(materialize(taxa.select("scientificname")), _usages(backbone, choices), choices)
+    return matches.select("scientificname", F.posexplode(ALTERNATIVES).alias("position", "choice")).select(
         "scientificname",
-        "choice_no",
-        F.col("gbif_usagekey").alias("usagekey"),
-        "canonicalname",
-        F.col("gbif_status").alias("taxonomicstatus"),
-        "edit_distance",
+        (F.col("position") + 1).cast("long").alias("choice_no"),
+        *(f"choice.{name}" for name in ("usagekey", "canonicalname", "taxonomicstatus", "edit_distance")),
     )
 
 
@@ -152,8 +154,13 @@ def route_name_matches(matched: DataFrame) -> DataFrame:
 
 
 def validate_taxa(taxa: DataFrame, documents: DataFrame, backbone: DataFrame) -> DataFrame:
-    """Look up the lineage of each taxon, match its name and route it. One row out per row in."""
-    named = materialize(lineage_enrich(taxa, documents))
-    matches = backbone_match(named, backbone)
-    matched = named.join(lookup_table(matches), "scientificname", "left")
-    return route_name_matches(matched.select(*named.columns, *matches.drop("scientificname").columns))
+    """Look up the lineage of each taxon, match its name and route it. One row out per row in.
+
+    A taxon to check carries the species that its name may stand for as ``gbif_alternatives``, null if there are none.
+    """
+    lineages = partial(materialize, lineage_enrich(taxa, documents))
+    named, usages = together(taxa.sparkSession, lineages, partial(_usages, backbone, N_ALTERNATIVES))
+    matches = _matches(named, usages, N_ALTERNATIVES)
+    matched = named.join(matches, "scientificname", "left")
+    routed = route_name_matches(matched.select(*named.columns, *matches.drop("scientificname").columns))
+    return routed.withColumn(ALTERNATIVES, F.when(F.col("status") == TO_CHECK, F.col(ALTERNATIVES)))

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from taxaspark import layout, schemas
 from taxaspark.operators import catalog as catalog_ops
-from taxaspark.operators.name_matching import validate_taxa
+from taxaspark.operators.name_matching import ALTERNATIVES, validate_taxa
 from taxaspark.plans import JobResult
 from taxaspark.session import together
 from taxaspark.sources.jsonl import dead_letter_sink, jsonl_sink
@@ -33,15 +34,16 @@ def store_checked_taxa(checked: DataFrame, outputs: TaxonomyOutputs, run_id: str
     )
     validated, to_check = checked.where(is_validated), checked.where(~is_validated)
 
-    def write_lists() -> None:
-        for rows, name in ((validated, layout.VALIDATED_NAME), (to_check, layout.TO_CHECK_NAME)):
-            jsonl_sink(rows.select(*schemas.CHECKED_TAXON.names), f"{outputs.folder}/{name}")
+    def write_list(rows: DataFrame, name: str, *more: str) -> None:
+        jsonl_sink(rows.select(*schemas.CHECKED_TAXON.names, *more), f"{outputs.folder}/{name}")
 
     def write_table() -> None:
         if outputs.table:
             counts["set_aside"] = table_append(validated, Table(outputs.table, schemas.TAXONOMY), run_id)
 
-    together(checked.sparkSession, write_lists, write_table)
+    write_validated = partial(write_list, validated, layout.VALIDATED_NAME)
+    write_to_check = partial(write_list, to_check, layout.TO_CHECK_NAME, ALTERNATIVES)
+    together(checked.sparkSession, write_validated, write_to_check, write_table)
     if outputs.gate:
         attempts = catalog_ops.gate_log_union(validated, to_check, datetime.now(timezone.utc))
         table_append(attempts, Table(outputs.gate, schemas.GATE_LOG), run_id)
@@ -68,13 +70,14 @@ def run_taxonomy(
     unannotated = entries.where("n_annotations = 0").select("tax_id")
     if strict and (example := unannotated.first()):
         raise ValueError(f"Catalog entry {example.tax_id} is marked as done but lists no assembly.")
-    dead_letter_sink(unannotated, f"{outputs.folder}/{layout.UNANNOTATED_NAME}")
+    set_aside = partial(dead_letter_sink, unannotated, f"{outputs.folder}/{layout.UNANNOTATED_NAME}")
 
     taxa = entries.where("n_annotations > 0").select(*schemas.TAXON.names)
     if outputs.gate:
         seen = Table(outputs.gate, schemas.GATE_LOG).read(catalog.sparkSession, excluding=run_id)
         taxa = catalog_ops.incremental_gate(taxa, seen)
-    return store_checked_taxa(validate_taxa(taxa, documents, backbone), outputs, run_id)
+    checked, _ = together(catalog.sparkSession, partial(validate_taxa, taxa, documents, backbone), set_aside)
+    return store_checked_taxa(checked, outputs, run_id)
 
 
 def run_taxonomy_rerun(

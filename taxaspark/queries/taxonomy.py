@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxaspark.operators import backbone, catalog, lineage, name_matching
 from taxaspark.plans.provenance import run_provenance
@@ -15,13 +16,31 @@ from taxaspark.workspace import scratch_path
 _log = logging.getLogger(__name__)
 
 
-def taxonomy_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the names of all finished catalog entries that the gate log has not seen."""
+def _checked_taxa(spark: SparkSession, data_dir: str) -> DataFrame:
     data, out = DataFolder(spark, data_dir), scratch_path(spark, "taxonomy")
     outputs = TaxonomyOutputs(f"{out}/lists", f"{out}/taxonomy", inputs.gate_copy(data, f"{out}/gate_log"))
     return run_taxonomy(data["genome_catalog"], data["taxon_xml"], data["name_backbone"], outputs, inputs.RUN_ID).rows
 
 
+def taxonomy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the names of all finished catalog entries that the gate log has not seen."""
+    return _checked_taxa(spark, data_dir).drop(name_matching.ALTERNATIVES)
+
+
+def to_check_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxa that the taxonomy job leaves to a curator, each with the closest species that its name may stand for."""
+    alternatives = F.col(name_matching.ALTERNATIVES)
+    to_check = _checked_taxa(spark, data_dir).where(F.col("status") == catalog.TO_CHECK)
+    return to_check.select(
+        *("tax_id", "accession", "species", "scientificname", "ena_error"),
+        *("gbif_matchtype", "gbif_confidence", "gbif_usagekey", "gbif_acceptedusagekey"),
+        alternatives["usagekey"].alias("alternative_keys"),
+        alternatives["canonicalname"].alias("alternative_names"),
+        alternatives["taxonomicstatus"].alias("alternative_statuses"),
+        alternatives["edit_distance"].alias("alternative_distances"),
+    )
+
+
 def provenance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the portal, gene file, browser and name links of every validated taxon."""
     data, out = DataFolder(spark, data_dir), scratch_path(spark, "provenance")
