@@ -8,7 +8,7 @@ ever building the intersection, so touching and nested shapes need no special ca
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxaspark.functions.geometry import edge, lon_at, side_of
@@ -20,6 +20,7 @@ from taxaspark.workspace import lookup_table, materialize
 Density = Callable[[Column], Column]
 
 _NUDGE_DEGREES = 1e-9
+_PIECE = ("south", "north", "lon", "slope", "direction")
 
 
 def _is_level(line: Column) -> Column:
@@ -55,6 +56,44 @@ def pieces_by_band(edges: DataFrame, name: str, band_degrees: float) -> DataFram
     return computed_once(crossings, **{name: piece}).drop("edge")
 
 
+def closed_pieces(pieces: DataFrame, name: str, band_degrees: float, column_degrees: float) -> DataFrame:
+    """Cut the ``pieces_by_band`` of one outline into columns of longitude, and close each ``band`` and ``column``.
+
+    A shape then has to meet only the pieces of the columns that it reaches. All pieces further west are replaced with
+    upright ones on the column's borders, whose direction is the running total of theirs. That total changes with the
+    latitude only where the outline crosses the border, so a column far inside has just two pieces.
+    """
+    piece, column = F.col(name), F.col("column")
+    north_lon = piece.lon + piece.slope * (piece.north - piece.south)
+    columns = F.sequence(F.floor(piece.lon / column_degrees), F.floor(north_lon / column_degrees))
+    sides = column * column_degrees, (column + 1) * column_degrees
+    crossings = [piece.south + F.try_divide(side - piece.lon, piece.slope) for side in sides]
+    south, north = F.greatest(piece.south, F.least(*crossings)), F.least(piece.north, F.greatest(*crossings))
+
+    def as_piece(*values: Column) -> Column:
+        return F.struct(*(value.alias(field) for value, field in zip(values, _PIECE, strict=True))).alias(name)
+
+    part = as_piece(south, north, piece.lon + piece.slope * (south - piece.south), piece.slope, piece.direction)
+    crossed = pieces.withColumn("column", F.explode(columns)).where(south < north)
+    parts = materialize(crossed.select("band", column, part))
+
+    ends = f"inline(array(({name}.south, {name}.direction), ({name}.north AS south, -{name}.direction AS direction)))"
+    band_north, eastwards = (F.col("band") + 1) * band_degrees, Window.partitionBy("band", "south").orderBy(column)
+    borders = (
+        parts.selectExpr("band", "column", ends)
+        .where(F.col("south") < band_north)
+        .groupBy("band", "south", column)
+        .agg(F.sum("direction").alias("change"))
+        .withColumns({"total": F.sum("change").over(eastwards), "next": F.lead(column).over(eastwards)})
+        .where("total != 0")
+        .withColumn("border", F.explode(F.sequence(column + 1, F.coalesce("next", column + 1))))
+        .withColumn("side", F.explode(F.lit([-1, 0])))
+    )
+    direction = F.when(F.col("side") == 0, F.col("total")).otherwise(-F.col("total"))
+    upright = as_piece(F.col("south"), band_north, F.col("border") * column_degrees, F.lit(0.0), direction)
+    return parts.union(borders.select("band", F.col("border") + F.col("side"), upright))
+
+
 def _weighted_trapezoid(
     south: Column, north: Column, south_width: Column, north_width: Column, density: Density
 ) -> Column:
@@ -96,11 +135,12 @@ def shared_area_terms(pairs: DataFrame, keep: Sequence[str], density: Density =
     return beside.select(*keep, (-a.direction * b.direction * area).alias("shared"))
 
 
-def union_edges(polygons: DataFrame) -> DataFrame:
-    """The outline of the union of a layer's polygons, so that ground covered twice is measured once.
+def union_edges(polygons: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """``union_id`` and ``edge`` of the outlines of unions of polygons, so that ground covered twice is measured once.
 
-    Edges are cut where another polygon's outline meets them. A part is dropped when another polygon lies just outside
-    it, or when it repeats the outline of a polygon with a lower id.
+    ``members`` gives each ``feature_id`` any number of ``union_id``; by default all polygons form one union. Edges are
+    cut where another polygon's outline meets them. A part is dropped when another polygon of the union lies just
+    outside it, or when it repeats the outline of one with a lower id.
     """
     tiles = lookup_table(polygon_tiles(polygons))
     edges = polygon_edges(polygons).withColumnRenamed("feature_id", "owner")
@@ -136,4 +176,7 @@ def union_edges(polygons: DataFrame) -> DataFrame:
     lon = (line.x1 + line.x2) / 2 + F.col("outward") * F.signum(line.y2 - line.y1) * _NUDGE_DEGREES
     could_hide = F.expr("feature_id < owner OR (feature_id > owner AND outward = 1)")
     hidden = points_in_polygons(probes, tiles, lon, (line.y1 + line.y2) / 2, could_hide)
-    return parts.join(hidden.select("owner", "edge"), ["owner", "edge"], "left_anti").select("edge")
+    members = polygons.select("feature_id", F.lit(0).alias("union_id")) if members is None else members
+    part = ["union_id", "owner", "edge"]
+    outlines = parts.join(members.withColumnRenamed("feature_id", "owner"), "owner")
+    return outlines.join(hidden.join(members, "feature_id").select(*part), part, "left_anti").select("union_id", "edge")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark.functions.text import ascii_lower, is_filled
-from taxaspark.operators.relational import partners, union_all
+from taxaspark.operators.relational import computed_once, partners, spread, union_all
 from taxaspark.workspace import lookup_table, materialize
 
 MIN_JACCARD = 0.5
@@ -15,25 +15,32 @@ MIN_NAMES = 5
 _HASHES_PER_BAND = 4
 # Chance that a pair right at the threshold shares no band. More similar pairs are missed far less often.
 _MISS_RATE = 0.005
+# A pair is verified unless its signatures put it this many standard errors under the threshold.
+_STANDARD_ERRORS = 3
 
 
-def _candidates(names: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pairs of accessions that agree on a whole band of their signatures and whose sizes allow the similarity."""
+def candidate_pairs(genomes: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
+    """The pairs ``first`` and ``second`` worth verifying, among rows of ``accession`` and its distinct ``names``.
+
+    They agree on a whole band of their signatures, and their sizes and whole signatures allow the similarity.
+    """
     n_bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-min(min_jaccard**_HASHES_PER_BAND, 0.99)))
-    minimums = [F.min(F.xxhash64("band", F.lit(row), "name_hash")) for row in range(_HASHES_PER_BAND)]
-    buckets = materialize(
-        names.select("accession", "size", F.xxhash64("name").alias("name_hash"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .groupBy("accession", "size", "band")
-        .agg(F.xxhash64("band", *minimums).alias("bucket"))
-        .drop("band")
-    )
-    a, b = F.col("a"), F.col("b")
+    n_hashes = n_bands * _HASHES_PER_BAND
+    hashed = computed_once(spread(genomes, "accession"), hashes=F.transform("names", lambda name: F.xxhash64(name)))
+    signature = f"transform(sequence(1, {n_hashes}), seed -> array_min(transform(hashes, name -> hash(seed, name))))"
+    signed = materialize(hashed.selectExpr("accession", "size(names) AS size", f"{signature} AS signature"))
+    band = f"first -> xxhash64(first, slice(signature, first, {_HASHES_PER_BAND}))"
+    buckets = f"explode(transform(sequence(1, {n_hashes}, {_HASHES_PER_BAND}), {band})) AS bucket"
+    least_agreement = n_hashes * min_jaccard - _STANDARD_ERRORS * math.sqrt(n_hashes * min_jaccard * (1 - min_jaccard))
     return (
-        partners(buckets, ["bucket"], "accession")
-        .where(F.least(a["size"], b["size"]) >= min_jaccard * F.greatest(a["size"], b["size"]))
-        .select(a.accession.alias("first"), b.accession.alias("second"), (a["size"] + b["size"]).alias("sizes"))
+        partners(signed.selectExpr("accession", "size", buckets), ["bucket"], "accession")
+        .where(F.least("a.size", "b.size") >= min_jaccard * F.greatest("a.size", "b.size"))
+        .selectExpr("a.accession AS first", "b.accession AS second")
         .distinct()
+        .join(signed.selectExpr("accession AS first", "signature AS a"), "first")
+        .join(signed.selectExpr("accession AS second", "signature AS b"), "second")
+        .where(F.expr("size(filter(a, (value, position) -> value = b[position]))") >= least_agreement)
+        .select("first", "second")
     )
 
 
@@ -44,24 +51,24 @@ def similar_genomes(genes: DataFrame, min_jaccard: float = MIN_JACCARD, min_name
     than the rows that they add to the result.
     """
     named = genes.where((F.col("record_type") == "gene") & is_filled(F.col("gene_name")))
-    names = materialize(named.select("accession", ascii_lower(F.col("gene_name")).alias("name")).distinct())
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "name")).alias(f"hash_{seed}") for seed in range(2)))
-    sets = names.groupBy("accession").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+    names = named.select("accession", ascii_lower(F.col("gene_name")).alias("name")).distinct()
+    # A genome has some tens of thousands of distinct names at most, however many lines its file has.
+    sets = names.groupBy("accession").agg(F.sort_array(F.collect_list("name")).alias("names"))
+    sets = sets.withColumns({"size": F.size("names").cast("long"), "fingerprint": F.sha2(F.to_json("names"), 256)})
     sets = materialize(sets.where(F.col("size") >= min_names))
-    originals = lookup_table(sets.groupBy("size", "fingerprint").agg(F.min("accession").alias("original")))
-    copies = sets.join(originals, ["size", "fingerprint"]).select("original", "size", "accession")
-    names = names.join(originals.select(F.col("original").alias("accession"), "size"), "accession")
-
-    def as_side(side: str) -> DataFrame:
-        return names.select(F.col("accession").alias(side), "name")
+    originals = lookup_table(sets.groupBy("fingerprint").agg(F.min("accession").alias("original")))
+    copies = sets.join(originals, "fingerprint")
+    genomes = copies.where("accession = original").select("accession", "names")
+    copies = copies.select("original", "size", "accession")
 
+    compared = (
+        candidate_pairs(genomes, min_jaccard)
+        .join(genomes.toDF("first", "a"), "first")
+        .join(genomes.toDF("second", "b"), "second")
+    )
     verified = (
-        _candidates(names, min_jaccard)
-        .join(as_side("first"), "first")
-        .join(as_side("second"), ["second", "name"])
-        .groupBy("first", "second", "sizes")
-        .agg(F.count("*").alias("n_shared"))
-        .withColumn("jaccard", F.col("n_shared") / (F.col("sizes") - F.col("n_shared")))
+        computed_once(compared, n_shared=F.size(F.array_intersect("a", "b")).cast("long"))
+        .selectExpr("first", "second", "n_shared", "n_shared / (size(a) + size(b) - n_shared) AS jaccard")
         .where(F.col("jaccard") >= min_jaccard)
         .join(copies.selectExpr("original AS first", "accession AS a"), "first")
         .join(copies.selectExpr("original AS second", "accession AS b"), "second")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from taxaspark.functions.geodesy import SPHERE_RADIUS_M, haversine_m, sphere_xyz, z_order
 from taxaspark.operators.components import connected_components
 from taxaspark.operators.ranges import located
-from taxaspark.operators.relational import task_count, union_all
+from taxaspark.operators.relational import fanned_join, task_count, union_all
 from taxaspark.schemas import LATITUDE, LONGITUDE
 from taxaspark.workspace import lookup_table, materialize, materialize_measured
 
@@ -61,6 +61,7 @@ def isolated_records(records: DataFrame, outlier_distance_m: float = OUTLIER_DIS
 
     A place's neighbours on a space-filling curve give an upper bound, and it then searches cubes of about that size.
     Only a few places of any cube can have so large a bound, so the work per place stays small in dense areas too.
+    The huge cube that a stray place searches is split over many tasks.
     """
     places = materialize(places_of(records).withColumn("curve", z_order(F.col(LATITUDE), F.col(LONGITUDE))))
     # Slices of equal size cut a hot species apart. That only loosens the bounds at their ends.
@@ -84,8 +85,7 @@ def isolated_records(records: DataFrame, outlier_distance_m: float = OUTLIER_DIS
     others = others.select("species", "level", _cube(size).alias("cube"), here.alias("there"))
     nearest = F.min(F.when(here != F.col("there"), _metres(here, F.col("there"))))
     return (
-        probes.select("species", "level", "cube", "here")
-        .join(others.hint("merge"), ["species", "level", "cube"])
+        fanned_join(probes.select("species", "level", "cube", "here"), others, ["species", "level", "cube"], ["there"])
         .groupBy("species", here.lat.alias(LATITUDE), here.lon.alias(LONGITUDE))
         .agg(nearest.alias("nearest_m"), (nearest > outlier_distance_m).eqNullSafe(True).alias("is_outlier"))
     )
@@ -118,13 +118,13 @@ def _cell_links(places: DataFrame, step_m: float, chord: float, cell_size: float
 
     Two boxes are linked if one place of each is close enough, and apart if the boxes themselves are too distant. Any
     others are compared place by place when they hold few, and are otherwise split into smaller boxes and tried again.
+    On the finest level all that are left are compared place by place.
     """
     a, b, box = F.col("a"), F.col("b"), F.col("box")
     gaps = [F.greatest(a[f"min_{x}"] - b[f"max_{x}"], b[f"min_{x}"] - a[f"max_{x}"], F.lit(0.0)) for x in _AXES]
     reach = chord + _SLACK_M
     within_reach = sum(gap * gap for gap in gaps) <= reach**2
     is_linked = _metres(a, b) <= step_m
-    is_crowded = a.n_places.cast("double") * b.n_places > _DIRECT_COMPARISONS
     cells = ["species", a.cell.alias("cell_a"), b.cell.alias("cell_b")]
 
     boxes = _boxes(places, cell_size)
@@ -135,6 +135,8 @@ def _cell_links(places: DataFrame, step_m: float, chord: float, cell_size: float
     links = []
     for level in range(_FINEST_LEVEL):
         size = cell_size / _REFINEMENT**level
+        most = _DIRECT_COMPARISONS if level < _FINEST_LEVEL - 1 else math.inf
+        is_crowded = a.n_places.cast("double") * b.n_places > most
         pairs, pending = materialize_measured(pairs.where(within_reach), crowded=F.count_if(is_crowded & ~is_linked))
         links.append(pairs.where(is_linked).select(*cells))
         undecided = pairs.where(~is_linked).select(*cells, a, b).join(links[-1], links[-1].columns, "left_anti")

@@ -101,6 +101,21 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def fanned_join(
+    probes: DataFrame, members: DataFrame, keys: Sequence[str], member: Sequence[str], block_rows: int = PAIR_BLOCK_ROWS
+) -> DataFrame:
+    """An inner join on ``keys`` that is spread by the size of its result, which skew handling cannot see.
+
+    The ``members`` of a crowded key are dealt into blocks of about ``block_rows`` by their ``member`` columns, and a
+    probe meets each block under a join key of its own. ``members`` is read twice.
+    """
+    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+    crowded, n_blocks = lookup_table(sizes.where("n_blocks > 1")), F.coalesce("n_blocks", F.lit(1))
+    dealt = members.join(crowded, list(keys), "left").withColumn("block", F.pmod(F.xxhash64(*member), n_blocks))
+    fanned = probes.join(crowded, list(keys), "left").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    return fanned.drop("n_blocks").join(dealt.drop("n_blocks").hint("merge"), [*keys, "block"]).drop("block")
+
+
 def partners(rows: DataFrame, keys: Sequence[str], member: str, block_rows: int = PAIR_BLOCK_ROWS) -> DataFrame:
     """Self-join on ``keys``: the keys and the structs ``a`` and ``b`` of two rows, ``a`` with the lower ``member``.
 

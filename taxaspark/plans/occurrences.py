@@ -11,12 +11,12 @@ from taxaspark.operators import fetch
 from taxaspark.operators.cleaning import CleaningRules, clean, parse_site, with_verdict
 from taxaspark.operators.cleaning_reports import retention_summary
 from taxaspark.operators.hulls import range_area
+from taxaspark.operators.ranges import wrapped_range_area
 from taxaspark.operators.relational import union_all
 from taxaspark.plans import JobResult
 from taxaspark.session import together
 from taxaspark.sources.jsonl import dead_letter_sink, jsonl_sink
-from taxaspark.sources.lines import list_files
-from taxaspark.sources.species_files import species_partitioned_sink
+from taxaspark.sources.species_files import species_partitioned_sink, written_species
 from taxaspark.sources.tables import Table, table_append
 from taxaspark.workspace import materialize, materialize_measured
 
@@ -35,7 +35,7 @@ def run_fetch(
 ) -> JobResult:
     """Write up to ``limit`` specimen records per validated taxon to its species file, with dead letters and a summary.
 
-    A species without records gets an empty file: that supersedes older records and tells the audit it was not lost.
+    A species without records gets an empty output: that supersedes older records and tells the audit it was not lost.
     """
     requests = materialize(fetch.request_projection(validated))
     records = materialize(fetch.species_occurrences(requests, export, limit))
@@ -53,8 +53,8 @@ def _emptied_files(raw: DataFrame, cleaned: DataFrame, folder: str) -> DataFrame
     """
     if not filesystem.exists(raw.sparkSession, folder):
         return None
-    earlier = list_files(raw.sparkSession, folder).select(F.substring_index("file_path", "/", -1).alias("file_name"))
-    return earlier.intersect(raw.select("file_name").distinct()).subtract(cleaned.select("file_name").distinct())
+    revisited = written_species(raw.sparkSession, folder).intersect(raw.select("file_name").distinct())
+    return materialize(revisited.subtract(cleaned.select("file_name").distinct()))
 
 
 def run_cleaning(
@@ -83,10 +83,16 @@ def run_quarantine(raw: DataFrame, rules: CleaningRules, table: str, run_id: str
     return JobResult(judged, {})
 
 
-def run_range(cleaned: DataFrame, table: str, run_id: str, output: str | None = None) -> JobResult:
-    """Estimate the range of each species file and add it to the range table, and to ``output`` if that is given."""
+def run_range(
+    cleaned: DataFrame, table: str, run_id: str, output: str | None = None, wrap: bool = False
+) -> JobResult:
+    """Estimate the range of each species file and add it to the range table, and to ``output`` if that is given.
+
+    With ``wrap`` a range may cross the antimeridian rather than span the globe.
+    """
     points = materialize(parse_site(cleaned.select("file_name", "accession", *schemas.SITE)))
-    ranges, counts = materialize_measured(range_area(points), species=F.count("*"), too_few_points=F.count("note"))
+    ranges = wrapped_range_area(points) if wrap else range_area(points)
+    ranges, counts = materialize_measured(ranges, species=F.count("*"), too_few_points=F.count("note"))
     if output:
         jsonl_sink(ranges, output)
     counts["set_aside"] = table_append(ranges, Table(table, schemas.RANGE), run_id)

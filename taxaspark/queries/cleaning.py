@@ -56,6 +56,12 @@ def range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_range(inputs.cleaned(DataFolder(spark, data_dir)), scratch_path(spark, "ranges"), inputs.RUN_ID).rows
 
 
+def range_across_antimeridian(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each species' convex range with wrapping at 180 degrees, so that Pacific species do not span the globe."""
+    cleaned = inputs.cleaned(DataFolder(spark, data_dir))
+    return run_range(cleaned, scratch_path(spark, "ranges"), inputs.RUN_ID, wrap=True).rows
+
+
 def spatial_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned record per species and climate cell."""
     return specimens.spatial_thinning(inputs.cleaned(DataFolder(spark, data_dir)))

@@ -146,7 +146,9 @@ def test_nearest_places_are_exact_at_any_distance(spark, places):
     assert_same_rows(proximity.isolated_records(place_records(spark, places)), expected, 1e-6)
 
 
-def test_populations_in_crowded_cells_and_around_the_globe(spark, places):
+@pytest.mark.parametrize("levels", [1, proximity._FINEST_LEVEL])
+def test_populations_in_crowded_cells_and_around_the_globe(spark, places, monkeypatch, levels):
+    monkeypatch.setattr(proximity, "_FINEST_LEVEL", levels)
     expected = []
     for species, points in places.items():
         links = [pair for pair in itertools.combinations(points, 2) if brute_force.great_circle_m(*pair) <= 10_000]

@@ -34,6 +34,31 @@ def test_known_range_areas(spark):
     )
 
 
+def test_wrapped_ranges_begin_after_the_widest_gap(spark):
+    everywhere = [(lon / 4, 0) for lon in range(-720, 720) if lon != 41]
+    cases = {
+        "pacific": (box(-179, 0, 179, 1), 179.0, -179.0, True, 24616.93),
+        "atlantic": (box(-1, 0, 1, 1), -1.0, 1.0, False, 24616.93),
+        "tie": ([(-90, 0), (90, 0)], -90.0, 90.0, False, None),
+        "alone": ([(5, 5)] * 3, 5.0, 5.0, False, 0.0),
+        "gap within a degree": (everywhere, 10.5, 10.0, True, 0.0),
+    }
+    result = ranges.wrapped_range_area(records(spark, {name: case[0] for name, case in cases.items()}, "file_name"))
+    expected = [(name, *case[1:]) for name, case in cases.items()]
+    assert_same_rows(result.select("file_name", "west_lon", "east_lon", "wraps", "range_km2"), expected)
+
+
+def test_a_hull_meets_only_the_coast_near_it(spark, monkeypatch):
+    n_pairs, terms = [], ranges.shared_area_terms
+    monkeypatch.setattr(
+        ranges, "shared_area_terms", lambda pairs, *rest: n_pairs.append(pairs.count()) or terms(pairs, *rest)
+    )
+    lakes = [box(lon, 0.05, lon + 0.5, 0.2) for lon in range(-170, 0)]
+    inland = ranges.species_hulls(records(spark, {"Aba inland": box(101, 0, 102, 0.25)}))
+    ((_, hull_km2, land_km2),) = rows_of(ranges.range_on_land(inland, polygons(spark, [box(-175, -1, 175, 1), *lakes])))
+    assert land_km2 == pytest.approx(hull_km2) and n_pairs == [4]
+
+
 def test_hulls_do_not_depend_on_how_points_are_split(spark, monkeypatch):
     rng = random.Random(3)
     points = {
@@ -87,6 +112,14 @@ def test_congeners_that_nest_cross_touch_or_miss(spark):
     )
 
 
+def test_small_congeners_are_paired_with_their_neighbours_only(spark, monkeypatch):
+    joins, join = [], ranges.fanned_join
+    monkeypatch.setattr(ranges, "fanned_join", lambda *arguments: joins.append(join(*arguments)) or joins[-1])
+    shapes = {f"Aba {x} {y}": box(x, y, x + 0.5, y + 0.5) for x in range(20) for y in range(20)}
+    overlaps = ranges.congener_range_overlap(ranges.species_hulls(records(spark, shapes | {"Aba": box(0, 0, 30, 30)})))
+    assert overlaps.count() == joins[0].where("a.species != b.species").count() == 400
+
+
 @pytest.fixture(scope="module")
 def places(data_dir):
     return brute_force.grouped(
@@ -119,6 +152,17 @@ def test_range_job_query(spark, data_dir):
     assert_same_rows(cleaning.range_job(spark, data_dir), expected)
 
 
+def test_range_across_antimeridian_query(spark, data_dir):
+    cleaned, expected = sql_rows(data_dir, "cleaned_records", "file_name, lon, lat"), []
+    for name, points in brute_force.grouped((row[0], row[1:]) for row in cleaned).items():
+        lons = sorted({lon for lon, _ in points})
+        gaps = [round(lon - before, 9) for before, lon in itertools.pairwise([lons[-1] - 360, *lons])]
+        first = gaps.index(max(gaps))
+        shifted = [(lon + 360 * (lon < lons[first]), lat) for lon, lat in points]
+        expected.append((name, len(points), lons[first], lons[first - 1], first > 0, brute_force.range_km2(shifted)))
+    assert_same_rows(cleaning.range_across_antimeridian(spark, data_dir).drop("species", "accession", "note"), expected)
+
+
 def test_stream_range_updates_query(spark, data_dir, places):
     expected = [(species, len(points), brute_force.range_km2(points)) for species, points in places.items()]
     assert_same_rows(streams.stream_range_updates(spark, data_dir), expected)

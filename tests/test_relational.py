@@ -56,3 +56,15 @@ def test_a_cluster_must_name_a_shared_folder():
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
     assert workspace.shared_folder(named) == "hdfs:///shared"
+
+
+def test_the_matches_of_one_hot_key_are_made_by_all_tasks(spark):
+    members = spark.range(2000).selectExpr("id div 1990 AS key", "id")
+    probes = spark.range(4).selectExpr("greatest(id - 1, 0) AS key", "id AS probe")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = relational.fanned_join(probes, members, ["key"], ["id"], block_rows=50)
+        sizes = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 2 * 1990 + 10 and max(sizes) < sum(sizes) / 2
