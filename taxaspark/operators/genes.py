@@ -74,6 +74,20 @@ def gene_rows(lines: DataFrame, record_type: str | None = None) -> DataFrame:
     return gtf_attributes(features.where(F.col("record_type") == record_type) if record_type else features)
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line, split once: as a row of the gene table, with a null ``record_type`` if it is no feature.
+
+    ``is_break`` marks a row of ``lines`` without text, which stands where reading broke off.
+    """
+    fields = _with_fields(lines).select(
+        "accession",
+        F.col("fields").isNull().alias("is_break"),
+        F.when(_is_feature(), F.get("fields", _TYPE_FIELD)).alias("record_type"),
+        F.when(_is_feature(), F.get("fields", _ATTRIBUTE_FIELD)).alias("attributes"),
+    )
+    return gtf_attributes(fields)
+
+
 def linked_accessions(catalog: DataFrame) -> DataFrame:
     """The accessions of all assemblies in the catalog, old ones included, that link to a gene file."""
     assemblies = catalog.select(F.explode("annotation").alias("assembly"))

@@ -1,20 +1,32 @@
 """Jobs that stage gene annotation files and load them into the gene table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark import schemas
 from taxaspark.operators import genes
-from taxaspark.operators.catalog import gtf_url_lookup, new_accessions
+from taxaspark.operators.catalog import gtf_url_lookup
+from taxaspark.operators.relational import union_all
 from taxaspark.plans import JobResult
+from taxaspark.session import together
 from taxaspark.sources import gene_files
 from taxaspark.sources.jsonl import jsonl_sink
 from taxaspark.sources.tables import LOAD_ID, Table, table_append
-from taxaspark.workspace import lookup_table, materialize, materialize_measured
+from taxaspark.workspace import lookup_scan, lookup_table, materialize, materialize_measured
 
 MANIFEST_NAME = "gtf_manifest.jsonl"
 DOWNLOAD_STATUS_NAME = "download_status.jsonl"
 CLUSTER_BY = ("accession", "record_type", "gene_biotype")
+SKIPPED, LOADED, KEPT, REPLACED = "skipped", "loaded", "kept", "replaced"
+STATUSES = schemas.struct(
+    schemas.uniform(["accession", "gtf_path", "action", "status"], schemas.TEXT),
+    schemas.uniform(["n_rows", "n_genes"], schemas.LONG),
+)
+
+_OWN_LOAD = "accession-"
 
 
 def _counted_by_status(files: DataFrame, *statuses: str) -> tuple[DataFrame, dict[str, int]]:
@@ -44,29 +56,90 @@ def run_gtf_ingest(
     return JobResult(files, counts)
 
 
-def _store_genes(files: DataFrame, lines: DataFrame, table: Table, status_output: str, run_id: str) -> JobResult:
-    table_append(materialize(genes.gene_rows(lines)), table, run_id, CLUSTER_BY)
-    statuses = files.join(genes.gtf_file_status(files, lines), "accession")
+def status_table(table: str) -> Table:
+    """Where the loads into a gene table keep the statuses of their manifests."""
+    return Table(f"{table.rstrip('/')}_status", STATUSES)
+
+
+def _own_load() -> Column:
+    return F.concat(F.lit(_OWN_LOAD), F.url_encode("accession"))
+
+
+def _earlier_state(manifest: DataFrame, table: str, run_id: str) -> DataFrame:
+    """Per listed accession: whether the table ``has_rows`` of it, and whether it ``is_complete`` there."""
+    spark = manifest.sparkSession
+    stored = Table(table, schemas.GENES).read(spark, excluding=run_id).select("accession", LOAD_ID).distinct()
+    mended = status_table(table).read(spark, excluding=run_id).where(F.col("action") == REPLACED)
+    facts = union_all(
+        manifest.select("accession", "gtf_path", F.lit(True).alias("is_listed")),
+        stored.selectExpr("accession", "true AS has_rows", f"NOT startswith({LOAD_ID}, '{_OWN_LOAD}') AS is_complete"),
+        mended.select("accession", (F.col("status") == genes.SUCCESS).alias("is_complete")),
+    )
+    flags = (F.bool_or(name).eqNullSafe(True).alias(name) for name in ("is_listed", "has_rows", "is_complete"))
+    files = facts.groupBy("accession").agg(F.min("gtf_path").alias("gtf_path"), *flags)
+    return lookup_table(files.where("is_listed AND accession IS NOT NULL"))
+
+
+def _outcomes(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The ``status`` of each accession's file, and the ``action`` that it leads to."""
+    is_broken, n_features = F.bool_or("is_break"), F.count("record_type")
+    found = F.when(is_broken, genes.FAILED).when(n_features == 0, genes.EMPTY).otherwise(genes.SUCCESS)
+    action = (
+        F.when(F.col("is_complete"), SKIPPED)
+        .when(~F.col("has_rows"), LOADED)
+        .when(F.col("found") == genes.FAILED, KEPT)
+        .otherwise(REPLACED)
+    )
+    return files.join(parsed.groupBy("accession").agg(found.alias("found")), "accession", "left").select(
+        "accession", action.alias("action"), F.coalesce("found", F.lit(genes.SUCCESS)).alias("status")
+    )
+
+
+def _load(
+    manifest: DataFrame, lines_of: Callable[[DataFrame], DataFrame], table: str, status_output: str, run_id: str
+) -> JobResult:
+    """Sound files go into the run's load. The rows of a broken file get a load of their own, named after the accession,
+    so that a sound copy can later take their place in one exchange and without touching any other rows.
+    """
+    spark, target = manifest.sparkSession, Table(table, schemas.requiring(schemas.GENES))
+    files = _earlier_state(manifest, table, run_id)
+    parsed = materialize(genes.parsed_lines(lines_of(files.where("NOT is_complete"))))
+    action, status = F.col("action"), F.col("status")
+    is_emptied = (action == REPLACED) & (status == genes.EMPTY)
+    outcomes, emptied = materialize_measured(
+        _outcomes(files, parsed), loads=F.collect_set(F.when(is_emptied, _own_load()))
+    )
+    load_id = F.when((action == LOADED) & (status != genes.FAILED), run_id).otherwise(_own_load()).alias(LOAD_ID)
+    destinations = lookup_scan(outcomes.where(action.isin(LOADED, REPLACED)).select("accession", load_id))
+    rows = parsed.where(F.col("record_type").isNotNull()).join(destinations, "accession")
+    table_append(rows, target, F.col(LOAD_ID), CLUSTER_BY, [run_id, *emptied["loads"]])
+
+    per_gene = target.read(spark).join(files, "accession", "left_semi").groupBy("accession", "gene_id").count()
+    sizes = per_gene.groupBy("accession").agg(F.sum("count").alias("n_rows"), F.count("gene_id").alias("n_genes"))
+    statuses = manifest.join(outcomes.join(sizes, "accession", "left"), "accession", "left")
+    statuses = statuses.fillna({"status": genes.FAILED, "n_rows": 0, "n_genes": 0}).select(*STATUSES.names)
     statuses, counts = _counted_by_status(statuses, genes.SUCCESS, genes.EMPTY, genes.FAILED)
-    jsonl_sink(statuses, status_output)
-    return JobResult(table.read(lines.sparkSession).where(F.col(LOAD_ID) == run_id).drop(LOAD_ID), counts)
+    write_table = partial(table_append, statuses, status_table(table), run_id)
+    together(spark, write_table, partial(jsonl_sink, statuses, status_output))
+    return JobResult(statuses, counts)
 
 
 def run_gtf_load(manifest: DataFrame, table: str, status_output: str, run_id: str) -> JobResult:
-    """Load the gzip files of a manifest whose accessions the gene table lacks, and write a status per file.
+    """Load the gzip files of a manifest into the gene table. The result has the status of every row of the manifest.
 
-    A gzip file can only be read by one task, so its lines are dealt out again before the costly parsing.
+    An accession that was loaded in full is ``skipped``. One without rows is ``loaded``, as far as its file can be read.
+    Partial rows are ``replaced`` by a sound copy and ``kept`` otherwise. The statuses go to ``status_output`` and are
+    added to ``status_table``.
     """
-    target = Table(table, schemas.GENES)
-    files = manifest.groupBy("accession").agg(F.min("gtf_path").alias("gtf_path"))
-    files = materialize(new_accessions(files, target.read(manifest.sparkSession, excluding=run_id)))
-    lines = materialize(gene_files.gtf_scan(files).hint("rebalance"))
-    return _store_genes(files, lines, target, status_output, run_id)
+
+    def lines_of(files: DataFrame) -> DataFrame:
+        # Only one task can read a gzip file, so its lines are dealt out again before the costly parsing.
+        return gene_files.gtf_scan(files).hint("rebalance")
+
+    return _load(manifest.select("accession", "gtf_path"), lines_of, table, status_output, run_id)
 
 
 def run_gtf_lines_load(lines: DataFrame, table: str, status_output: str, run_id: str) -> JobResult:
     """``run_gtf_load`` for files that are already at hand as a table of ``accession`` and ``line_text``."""
-    target = Table(table, schemas.GENES)
-    files = new_accessions(lines.select("accession").distinct(), target.read(lines.sparkSession, excluding=run_id))
-    files = lookup_table(files)
-    return _store_genes(files, lines.join(files, "accession", "left_semi"), target, status_output, run_id)
+    manifest = lines.select("accession", F.lit(None).cast("string").alias("gtf_path")).distinct()
+    return _load(manifest, lambda files: lines.join(files, "accession", "left_semi"), table, status_output, run_id)

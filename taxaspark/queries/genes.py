@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from taxaspark.operators import genes, genome_similarity, profiles
 from taxaspark.plans.genes import run_gtf_lines_load
 from taxaspark.queries import inputs
+from taxaspark.schemas import GENES
 from taxaspark.sources.datasets import DataFolder
 from taxaspark.sources.outputs import write_snapshot
+from taxaspark.sources.tables import LOAD_ID, Table
 from taxaspark.workspace import scratch_path
 
 
 def gtf_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse all gene annotation files into a new clustered gene table, and return its rows."""
     lines, out = DataFolder(spark, data_dir)["gtf_lines"], scratch_path(spark, "genes")
-    return run_gtf_lines_load(lines, f"{out}/genes", f"{out}/status.jsonl", inputs.RUN_ID).rows
+    run_gtf_lines_load(lines, f"{out}/genes", f"{out}/status.jsonl", inputs.RUN_ID)
+    return Table(f"{out}/genes", GENES).read(spark).drop(LOAD_ID)
 
 
 def gtf_file_status(spark: SparkSession, data_dir: str) -> DataFrame:

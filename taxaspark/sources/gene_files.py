@@ -5,9 +5,7 @@ which file broke off, and that is what the load status has to report.
 """
 
 import contextlib
-import gzip
 import http.client
-import itertools
 import shutil
 import time
 import urllib.request
@@ -15,13 +13,14 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark import filesystem
 from taxaspark.functions.text import is_filled
 from taxaspark.operators.relational import spread, union_all
-from taxaspark.schemas import TEXT, struct
+from taxaspark.schemas import TEXT
 from taxaspark.sources.task_files import opened, published
 from taxaspark.workspace import lookup_table
 
@@ -31,7 +30,8 @@ ATTEMPTS = 3
 TIMEOUT_SECONDS = 60
 
 _WEB_SCHEMES = ("http://", "https://", "ftp://")
-_LINES_PER_BATCH = 10_000
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_COMPRESSED_BYTES, _BLOCK_BYTES = 2**16, 2**21
 
 
 def staged_path(folder: str, accession: Column) -> Column:
@@ -94,31 +94,66 @@ def gtf_stage_files(
     )
 
 
-def _lines_of(path: str | None) -> Iterator[str | None]:
+def _unzipped(stored: pa.NativeFile) -> Iterator[bytes]:
+    """The bytes of all gzip members in blocks. A fault is raised only after all that precedes it has been yielded."""
+    member = None
+    while compressed := stored.read(_COMPRESSED_BYTES):
+        while compressed:
+            member = member or zlib.decompressobj(_GZIP_WINDOW)
+            before = member.copy()
+            try:
+                yield member.decompress(compressed)
+            except zlib.error:
+                # The failed call took its output with it, so the block is fed again byte by byte.
+                yield from (before.decompress(bytes([byte])) for byte in compressed)
+                raise
+            compressed, member = (member.unused_data, None) if member.eof else (b"", member)
+    if member:
+        raise EOFError("The file ends within a gzip member.")
+
+
+def _line_blocks(path: str | None) -> Iterator[bytes | None]:
+    """Blocks of whole lines, each without its last line feed, and then None if the file is missing or broken."""
+    pending = bytearray()
     try:
-        with opened(path or "") as stored, gzip.open(stored) as unzipped:
-            for line in unzipped:
-                with contextlib.suppress(UnicodeDecodeError):
-                    yield line.removesuffix(b"\n").decode()
+        with opened(path or "") as stored:
+            for block in _unzipped(stored):
+                pending += block
+                if len(pending) >= _BLOCK_BYTES and b"\n" in block:
+                    whole, _, pending = pending.rpartition(b"\n")
+                    yield bytes(whole)
     except (OSError, EOFError, ValueError, zlib.error):
-        yield None
+        yield from (bytes(pending.rpartition(b"\n")[0]), None)
     else:
         # A closing blank line tells a file that is empty from one that is missing.
-        yield ""
+        yield bytes(pending.removesuffix(b"\n") + b"\n" if pending else pending)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = (entry for batch in batches for entry in batch.to_pylist())
-    lines = ((entry["accession"], line) for entry in entries for line in _lines_of(entry["gtf_path"]))
-    while chunk := list(itertools.islice(lines, _LINES_PER_BATCH)):
-        yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*chunk)], ["accession", "line_text"])
+    def as_lines(accessions: list[str], blocks: list[bytes | None]) -> pa.RecordBatch:
+        lines = pc.split_pattern(pa.array(blocks, pa.binary()), b"\n").fill_null([None])
+        owners = pa.array(accessions, pa.string()).take(lines.value_parent_indices())
+        return pa.record_batch({"accession": owners, "line": lines.flatten()})
+
+    accessions, blocks, n_bytes = [], [], 0
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        for block in _line_blocks(entry["gtf_path"]):
+            accessions.append(entry["accession"])
+            blocks.append(block)
+            n_bytes += len(block or b"")
+            if n_bytes >= _BLOCK_BYTES:
+                yield as_lines(accessions, blocks)
+                accessions, blocks, n_bytes = [], [], 0
+    yield as_lines(accessions, blocks)
 
 
 def gtf_scan(manifest: DataFrame) -> DataFrame:
-    """``accession`` and ``line_text`` for the lines of every ``gtf_path``, streamed in bounded batches.
+    """``accession`` and ``line_text`` for the lines of every ``gtf_path``, streamed in bounded blocks.
 
-    Lines that are not UTF-8 are skipped. Where a file is missing or breaks off, the lines so far are followed by one
-    without text.
+    Arrow splits the blocks and Spark skips the lines that are not UTF-8. Where a file is missing or damaged, the lines
+    that ended before the fault are followed by one without text.
     """
     files = spread(manifest.select("accession", "gtf_path"), "accession")
-    return files.mapInArrow(_read_files, struct(accession=TEXT, line_text=TEXT))
+    lines = files.mapInArrow(_read_files, "accession string, line binary")
+    text = F.col("line").cast("string")
+    return lines.where(text.isNull() | F.is_valid_utf8(text)).select("accession", text.alias("line_text"))

@@ -4,10 +4,12 @@ import itertools
 import math
 import random
 
+import pytest
+
 from taxaspark import schemas
 from taxaspark.operators import genes
-from taxaspark.operators.genome_similarity import similar_genomes
-from taxaspark.plans.genes import run_gtf_ingest, run_gtf_load
+from taxaspark.operators.genome_similarity import candidate_pairs, similar_genomes
+from taxaspark.plans.genes import run_gtf_ingest, run_gtf_load, status_table
 from taxaspark.queries.genes import approx_similar_genomes
 from taxaspark.sources import gene_files
 from taxaspark.sources.tables import Table
@@ -34,33 +36,54 @@ def test_attributes_and_skipped_lines(spark):
     assert_same_rows(rows.select("gene_id", "tag", "gene_name", "exon_number"), parsed.values())
 
 
-def test_loading_reports_every_file_and_skips_what_is_loaded(spark, tmp_path):
+def test_every_listed_file_has_a_status_and_sound_copies_replace_partial_rows(spark, tmp_path, monkeypatch):
     # The damaged files are made up for the test.
-    many = "".join(line(f'gene_id "G{number}";') + "\n" for number in range(30_000)).encode()
-    contents = {
-        "good": gzip.compress(line("gene_id 1").encode() + b"\n" + line("gene_id \xff").encode("latin-1")),
-        "comments": gzip.compress(b"#!build\n"),
-        "nothing": gzip.compress(b""),
-        "cut": gzip.compress(many)[:40_000],
-        "plain": many,
-    }
-    for name, content in contents.items():
-        (tmp_path / name).write_bytes(content)
-    manifest = table(
-        spark, "accession string, gtf_path string", [(n, str(tmp_path / n)) for n in [*contents, "good", "missing"]]
+    many = "".join(line(f'gene_id "G{number}";') + "\n" for number in range(60_000)).encode()
+    two = gzip.compress(f"{line('gene_id 1')}\n{line('gene_id 2')}".encode())
+    target, output = str(tmp_path / "genes"), tmp_path / "status.jsonl"
+
+    def load(run_id, **contents):
+        for name, content in contents.items():
+            (tmp_path / name).write_bytes(content)
+        listed = [(name, str(tmp_path / str(name))) for name in [*contents, "good", "missing", None]]
+        manifest = table(spark, "accession string, gtf_path string", listed)
+        statuses = run_gtf_load(manifest, target, str(output), run_id).rows
+        assert len(json_lines(output)) == len(listed)
+        return {row[0]: row[1:] for row in rows_of(statuses, "accession", "action", "status", "n_rows")}
+
+    good = line("gene_id 1").encode() + b"\n" + line("gene_id \xff").encode("latin-1")
+    first = load(
+        "first",
+        good=gzip.compress(good[:9]) + gzip.compress(good[9:]),
+        comments=gzip.compress(b"#!build\n"),
+        nothing=b"",
+        cut=gzip.compress(many)[:40_000],
+        junk=two + b"junk",
+        checksum=two[:-8] + bytes(8),
+        plain=many,
     )
-    target, statuses = str(tmp_path / "genes"), tmp_path / "status.jsonl"
-
-    loaded = run_gtf_load(manifest, target, str(statuses), "first").rows.groupBy("accession").count()
-    counts = dict(rows_of(loaded))
-    assert counts.keys() == {"good", "cut"} and counts["good"] == 1 and 1000 < counts["cut"] < 30_000
-    assert {entry["accession"]: entry["status"] for entry in json_lines(statuses)} == (
-        {"good": "SUCCESS", "comments": "EMPTY", "nothing": "EMPTY"}
-        | dict.fromkeys(["cut", "plain", "missing"], "FAILED")
-    )
-    for run_id in ("first", "second"):
-        run_gtf_load(manifest, target, str(statuses), run_id)
-        assert Table(target, schemas.GENES).read(spark).count() == sum(counts.values())
+    assert first["cut"][:2] == ("loaded", "FAILED") and 1000 < first.pop("cut")[2] < 60_000
+    always = {"missing": ("loaded", "FAILED", 0), None: (None, "FAILED", 0)}
+    assert first == always | {
+        "good": ("loaded", "SUCCESS", 1),
+        "plain": ("loaded", "FAILED", 0),
+        **dict.fromkeys(["comments", "nothing"], ("loaded", "EMPTY", 0)),
+        **dict.fromkeys(["junk", "checksum"], ("loaded", "FAILED", 1)),
+    }
+
+    later = {"good": b"broken", "cut": gzip.compress(many), "junk": b"", "checksum": b"broken", "plain": two}
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr("taxaspark.plans.genes.together", None)
+        load("second", **later)
+    assert load("second", **later) == always | {
+        "good": ("skipped", "SUCCESS", 1),
+        "cut": ("replaced", "SUCCESS", 60_000),
+        "junk": ("loaded", "EMPTY", 0),
+        "checksum": ("kept", "FAILED", 1),
+        "plain": ("loaded", "SUCCESS", 2),
+    }
+    assert Table(target, schemas.GENES).read(spark).count() == 60_004
+    assert status_table(target).read(spark).count() == 10 + 8
 
 
 def test_files_are_staged_once_and_only_new_ones_enter_the_manifest(spark, tmp_path):
@@ -129,5 +152,10 @@ def test_similar_genomes_with_many_copies_and_a_gene_that_all_share(spark):
     assert_nearly_all(rows_of(found), true_pairs)
 
 
+def test_genomes_that_share_a_third_of_their_names_are_hardly_ever_verified(spark):
+    genomes = [(f"G{n}", [f"{owner}-{i}" for owner in ("core", n) for i in range(100)]) for n in range(60)]
+    assert candidate_pairs(table(spark, "accession string, names array<string>", genomes)).count() < 60
+
+
 def test_approx_similar_genomes_query(spark, data_dir):
     assert_nearly_all(rows_of(approx_similar_genomes(spark, data_dir)), sql_rows(data_dir, "similar_gene_sets"))
