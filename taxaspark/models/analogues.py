@@ -1,8 +1,9 @@
 """The accessions that live in the most similar climates, by an inverted-file search.
 
 Each profile is filed under the nearest of some pivot profiles. A first search of its own list gives it a radius, and a
-second covers the lists whose border passes well within that radius. Spark shuffles blocks of bounded size, and NumPy
-compares two blocks at a time.
+second covers the lists whose border passes well within that radius. Only a bounded number of pivots is sent to every
+task, so lists that are overfull are split again by pivots of their own. Spark shuffles blocks of bounded size, and
+NumPy compares two blocks at a time.
 """
 
 import math
@@ -11,9 +12,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from taxaspark.functions.numbers import finite
 from taxaspark.models.scaling import Scaling
@@ -24,8 +24,8 @@ from taxaspark.workspace import lookup_table, materialize, materialize_measured
 
 N_ANALOGUES = 5
 LIST_SIZE = 256
+MAX_PIVOTS = 8192
 
-_MAX_PIVOTS = 8192
 _BLOCK_ROWS = 2048
 # Share of the radius within which a border makes its list worth searching; 1 would make the search exact.
 _PROBE_SHARE = 0.5
@@ -40,35 +40,61 @@ def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] - 2 * a @ b.T + (b * b).sum(1), 0)
 
 
-def _lists_near(pivots: np.ndarray, vectors: Column, reach: Column) -> Column:
-    """The own list of each vector, followed by those whose border with it is closer than ``reach``."""
+def _visits(pivots: np.ndarray, seekers: pa.RecordBatch, first_list: int) -> pa.RecordBatch:
+    """Each seeker under the list of its nearest pivot, and under those whose border with it is within its ``reach``."""
+    squared = _squared_distances(_matrix(seekers["vector"]), pivots)
+    own = squared.argmin(1)
+    between = np.maximum(np.sqrt(_squared_distances(pivots[own], pivots)), 1e-12)
+    is_near = (squared - squared.min(1, keepdims=True)) / (2 * between) < seekers["reach"].to_numpy()[:, None]
+    is_near[np.arange(len(own)), own] = True
+    seeker, pivot = np.nonzero(is_near)
+    return seekers.take(seeker).append_column("list_no", pa.array(first_list + pivot))
 
-    @F.arrow_udf(ArrayType(LONG))
-    def search(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
-        lists = []
-        for start in range(0, len(vectors), _BLOCK_ROWS):
-            squared = _squared_distances(_matrix(vectors.slice(start, _BLOCK_ROWS)), pivots)
-            own = squared.argmin(1)
-            between = np.maximum(np.sqrt(_squared_distances(pivots[own], pivots)), 1e-12)
-            border = (squared - squared.min(1, keepdims=True)) / (2 * between)
-            border[np.arange(len(own)), own] = np.inf
-            near = border < reaches.slice(start, _BLOCK_ROWS).to_numpy()[:, None]
-            lists += [np.append(first, np.flatnonzero(others)) for first, others in zip(own, near)]
-        return pa.array(lists, pa.list_(pa.int64()))
 
-    return search(vectors, reach)
-
-
-def _blocks(rows: DataFrame, name: str) -> DataFrame:
+def _blocks(rows: DataFrame, name: str, fields: Sequence[str] = ("accession", "vector")) -> DataFrame:
     sizes = lookup_table(rows.groupBy("list_no").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("n_blocks")))
     return (
         rows.join(sizes, "list_no")
         .groupBy("list_no", F.pmod(F.xxhash64("accession"), F.col("n_blocks")))
-        .agg(F.sort_array(F.collect_list(F.struct("accession", "vector"))).alias(name))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
         .select("list_no", name)
     )
 
 
+def _routed(seekers: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """The stored ``_visits`` of the seekers among the pivots of the first level."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_visits(pivots, batch.slice(at, _BLOCK_ROWS), 0) for at in range(0, len(batch), _BLOCK_ROWS))
+
+    return materialize(seekers.mapInArrow(route, struct(seekers.schema, list_no=LONG)))
+
+
+def _second_pivots(filed: DataFrame, list_size: int) -> DataFrame:
+    """For each overfull list, about one in ``list_size`` of its distinct profiles as ``pivots``."""
+    distinct = filed.select("list_no", "vector").distinct()
+    overfull = distinct.groupBy("list_no").count().where(F.col("count") > 2 * list_size)
+    is_drawn = F.pmod(F.xxhash64("vector"), F.greatest(F.lit(list_size), F.ceil(F.col("count") / _BLOCK_ROWS))) == 0
+    drawn = distinct.join(overfull, "list_no").where(is_drawn)
+    return materialize(drawn.groupBy("list_no").agg(F.sort_array(F.collect_list("vector")).alias("pivots")))
+
+
+def _refined(visits: DataFrame, second_pivots: DataFrame | None) -> DataFrame:
+    """Replace the visits to overfull lists with visits to their parts."""
+    if second_pivots is None:
+        return visits
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for list_no, seekers, pivots in (row for batch in batches for row in zip(*batch.columns)):
+            block = pa.RecordBatch.from_struct_array(seekers.values)
+            yield _visits(_matrix(pivots.values), block, (list_no.as_py() + 1) << 32)
+
+    blocks = _blocks(visits, "seekers", visits.drop("list_no").columns).join(second_pivots, "list_no")
+    unsplit = visits.join(second_pivots, "list_no", "left_anti")
+    return materialize(union_all(blocks.mapInArrow(route, visits.schema), unsplit))
+
+
 def _nearest_in_blocks(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for seekers, members in zip(batch.column("seekers"), batch.column("members")):
@@ -86,16 +112,19 @@ def climate_analogues(
     count: int = N_ANALOGUES,
     variables: Sequence[str] = CLIMATE_VARIABLES,
     list_size: int = LIST_SIZE,
+    max_pivots: int = MAX_PIVOTS,
 ) -> DataFrame:
     """For each accession, about the ``count`` nearest others by standardized mean climate, with true distances."""
     means = records.groupBy("accession").agg(*(F.avg(finite(climate_value(name))).alias(name) for name in variables))
     means, size = materialize_measured(means.dropna(), profiles=F.count("*"))
     profiles = means.select("accession", Scaling.fit(means, variables).vector().alias("vector"))
 
-    n_pivots = min(math.ceil(size["profiles"] / list_size), _MAX_PIVOTS)
-    drawn = profiles.groupBy("vector").agg(F.min(F.xxhash64("accession")).alias("lot")).orderBy("lot").take(n_pivots)
-    lists_near = partial(_lists_near, np.array([row.vector for row in drawn]), F.col("vector"))
-    filed = materialize(profiles.withColumn("list_no", lists_near(F.lit(0.0))[0]))
+    n_pivots = math.ceil(size["profiles"] / list_size)
+    lots = profiles.groupBy("vector").agg(F.min(F.xxhash64("accession")).alias("lot")).orderBy("lot")
+    pivots = np.array([row.vector for row in lots.take(min(n_pivots, max_pivots))])
+    filed = _routed(profiles.withColumn("reach", F.lit(0.0)), pivots)
+    second_pivots = _second_pivots(filed, list_size) if n_pivots > max_pivots else None
+    filed = _refined(filed, second_pivots)
     # Of many equal profiles only the first few can be anyone's neighbours.
     members = materialize(_blocks(first_rows(filed, ["vector"], ["accession"], count + 1), "members"))
 
@@ -108,7 +137,8 @@ def climate_analogues(
 
     at_home = materialize(closest(search(filed)))
     radii = at_home.where(F.col("neighbour_no") == count).select("accession", "distance")
-    further = F.slice(lists_near(F.coalesce(F.col("distance") * _PROBE_SHARE, F.lit(math.inf))), 2, _MAX_PIVOTS)
-    visits = filed.join(radii, "accession", "left").select("accession", "vector", F.explode(further).alias("list_no"))
-    matches = union_all(at_home.drop("neighbour_no"), search(materialize(visits)))
+    reach = F.coalesce(F.col("distance") * _PROBE_SHARE, F.lit(math.inf)).alias("reach")
+    seekers = filed.join(radii, "accession", "left").select("accession", "vector", reach, F.expr("list_no AS home"))
+    visits = _refined(_routed(seekers, pivots), second_pivots).where("list_no != home")
+    matches = union_all(at_home.drop("neighbour_no"), search(visits))
     return closest(matches).select("accession", "neighbour_no", "neighbour", "distance")

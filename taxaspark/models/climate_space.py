@@ -84,6 +84,8 @@ def _best_k_means(training: DataFrame, n_zones: int, n_distinct: int, starts: in
     fits = []
     while not fits or (min(fits)[0] and len(fits) < _MAX_STARTS):
         fits += together(training.sparkSession, *(partial(fit, len(fits) + start) for start in range(starts)))
+    if unused := min(fits)[0]:
+        raise RuntimeError(f"{unused} of {n_zones} zones stay empty after {len(fits)} starts. Ask for fewer zones.")
     return min(fits)[-1]
 
 

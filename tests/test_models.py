@@ -102,8 +102,8 @@ def test_approx_climate_analogues_query(spark, large_dir):
     assert_good_analogues(result, [row[0] for row in rows], np.array([row[1:] for row in rows]))
 
 
-@pytest.mark.parametrize("n_profiles, list_size", [(900, 8), (3, 1)])
-def test_analogues_with_many_short_lists_and_a_third_of_the_profiles_equal(spark, n_profiles, list_size):
+@pytest.mark.parametrize("n_profiles, list_size, max_pivots", [(900, 8, 1000), (900, 8, 6), (3, 1, 1000)])
+def test_analogues_with_many_short_lists_and_a_third_of_the_profiles_equal(spark, n_profiles, list_size, max_pivots):
     profiles = np.random.default_rng(13).normal(size=(n_profiles, 4)) * (1, 30, 5, 0)
     profiles[: n_profiles // 3] = profiles[0]
     names, variables = [f"A{n}" for n in range(n_profiles)], CLIMATE_VARIABLES[:4]
@@ -111,7 +111,8 @@ def test_analogues_with_many_short_lists_and_a_third_of_the_profiles_equal(spark
         {"accession": name, schemas.CLIMATE: dict(zip(variables, profile))} for name, profile in zip(names, profiles)
     ]
     records = table(spark, schemas.ANNOTATED, [*rows, {"accession": "incomplete", schemas.CLIMATE: {"bio1": 1.0}}])
-    assert_good_analogues(rows_of(analogues.climate_analogues(records, 5, variables, list_size)), names, profiles)
+    found = analogues.climate_analogues(records, 5, variables, list_size, max_pivots)
+    assert_good_analogues(rows_of(found), names, profiles)
 
 
 def test_biome_classifier_query(spark, large_dir):
@@ -162,38 +163,44 @@ def test_threat_scores_without_both_labels_or_any_measurements(spark, tmp_path,
 
 
 def test_niches_favour_held_out_places_of_their_own_species(spark, large_dir):
-    records = DataFolder(spark, large_dir)["annotated_occurrences"]
+    data = DataFolder(spark, large_dir)
+    records, axes = data["annotated_occurrences"], habitat.ClimateAxes.fit(data["climate_cells"])
     held_out = F.xxhash64(schemas.LATITUDE, schemas.LONGITUDE) % 4 == 0
-    niches = habitat.fit_niches(records.where(~held_out))
-    places = habitat.record_climate(records.where(held_out)).select(
-        F.col("species").alias("found"), "temperature", "wetness"
-    )
+    niches = habitat.fit_niches(records.where(~held_out), axes)
+    places = axes.of_records(records.where(held_out)).select(F.col("species").alias("found"), "x", "y")
     trials = niches.join(places, F.xxhash64("species") % 10 == F.xxhash64("found") % 10)
     accepted = (habitat.suitability() >= habitat.MIN_SUITABILITY).cast("double")
     shares = dict(rows_of(trials.groupBy((F.col("species") == F.col("found")).alias("own")).agg(F.avg(accepted))))
     assert shares[True] >= 0.85 and shares[False] <= 0.3
 
 
-def test_habitat_is_mapped_near_the_records_only_also_across_the_antimeridian(spark):
-    def record(species, lat, temperature=20.0):
-        climate = {"bio1": temperature, "bio12": 500.0}
-        return {"species": species, "decimallatitude": lat, "decimallongitude": 179.9, schemas.CLIMATE: climate}
-
-    records = [record("Aba cede", n / 20) for n in range(6)] + [
-        record("Aba cede", 0.4, math.nan)
-    ] + [record("Aba rara", 0.1)] * 9
-    climates = [(43199, 2931.5), (43198, 2531.5), (43197, None), (0, 2931.5), (20000, 2931.5)]
-    cells = [{"cell_row": 10799, "cell_col": column, "bio1": bio1, "bio12": 5000.0} for column, bio1 in climates]
-    records = table(spark, schemas.ANNOTATED, records)
-    mapped = habitat.map_habitat(habitat.fit_niches(records), records, table(spark, schemas.CLIMATE_CELLS, cells))
-    expected = [("Aba cede", 0, 359, True, 2, 1, 0.855, 0.5, 1.0), ("Aba cede", 0, -360, False, 1, 1, 0.855, 1.0, 1.0)]
-    assert_same_rows(mapped, expected, 1e-3)
-
-
-def test_habitat_suitability_query(spark, data_dir):
-    blocks = rows_of(
-        models.habitat_suitability(spark, data_dir), "n_cells", "n_suitable", "mean_suitability", "max_suitability"
-    )
-    assert blocks and all(
-        suitable <= cells and 0 <= mean <= best + 1e-12 <= 1.001 for cells, suitable, mean, best in blocks
-    )
+def test_every_species_is_mapped_over_the_whole_raster_or_says_why_not(spark):
+    def record(species, temperature):
+        climate = {"bio1": temperature, "bio12": temperature and 500.0}
+        return {"species": species, "decimallatitude": 0.1, "decimallongitude": 179.9, schemas.CLIMATE: climate}
+
+    records = table(spark, schemas.ANNOTATED, [record("once", 20.0), record("blank", None), record("too hot", 60.0)])
+    climates = [
+        (43199, 2931.5, 5e3), (43198, 2531.5, 5e3), (43197, 2931.5, 0.0), (0, 2931.5, 5e3), (20000, 2931.5, 5e3)
+    ]
+    cells = table(spark, "cell_col long, bio1 double, bio12 double", climates).withColumn("cell_row", F.lit(10799))
+    axes = habitat.ClimateAxes.fit(cells, ["bio1", "bio12"])
+    niches = habitat.fit_niches(records, axes)
+    unmapped = [("blank", habitat.NO_CLIMATE, *[None] * 5), ("too hot", habitat.NO_HABITAT, *[None] * 5)]
+    near = [("once", habitat.MAPPED, 359, True, 3, 1, 0.855), ("once", habitat.MAPPED, -360, False, 1, 1, 0.855)]
+    far = [("once", habitat.MAPPED, -27, False, 1, 1, 0.855)]
+    columns = "species", "status", "lon_index", "is_recorded", "n_cells", "n_suitable", "suitable_km2"
+    for reach, blocks in ((None, near + far), (1, near)):
+        assert_same_rows(
+            habitat.map_habitat(niches, axes, records, cells, reach).select(*columns), unmapped + blocks, 1e-3
+        )
+
+
+def test_habitat_suitability_query_accounts_for_every_species(spark, data_dir):
+    statuses = rows_of(models.habitat_suitability(spark, data_dir).select("species", "status").distinct())
+    usable = "isfinite(clim_chelsa.bio1 + clim_chelsa.bio12)"
+    usable += " AND abs(decimallatitude) <= 90 AND abs(decimallongitude) <= 180"
+    species = dict(run_sql(data_dir, f"SELECT species, bool_or({usable}) FROM annotated_occurrences GROUP BY 1")[1])
+    assert sorted(name for name, _ in statuses) == sorted(species)
+    assert not any(species[name] for name, status in statuses if status == habitat.NO_CLIMATE)
+    assert sum(status == habitat.MAPPED for _, status in statuses) > len(species) / 2
