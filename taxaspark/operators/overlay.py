@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from taxaspark.functions.geometry import edge, encloses, lon_at
 from taxaspark.functions.numbers import clamp
-from taxaspark.operators.areas import own_area, pieces_by_band, shared_area_terms
+from taxaspark.operators.areas import own_area, pieces_by_band, shared_area_terms, union_edges
 from taxaspark.operators.buffers import buffer_boxes, buffer_slabs, reach_at
-from taxaspark.operators.relational import computed_once, spread, union_all
+from taxaspark.operators.relational import as_rows, computed_once, spread, union_all
 from taxaspark.operators.tiles import TILE, polygon_edges, polygon_tiles, tile_index, tiles_of_box
 from taxaspark.schemas import LATITUDE, LONGITUDE, SITE
 from taxaspark.workspace import lookup_scan, lookup_table, materialize
@@ -84,14 +84,14 @@ def near_misses(sites: DataFrame, polygons: DataFrame) -> DataFrame:
     return met.where(~F.col("is_held")).drop("is_held")
 
 
-def overlap_shares(
-    sites: DataFrame, regions: DataFrame, name: str = "eco_name", occupied_share: float = OCCUPIED_SHARE
-) -> DataFrame:
-    """Per site and polygon that its buffer meets, the share of the buffer's area that lies in the polygon."""
-    pair = [*SITE, "radius_m", "feature_id"]
-    contacts = buffer_contacts(sites, regions).groupBy(*pair).agg(F.bool_or("is_near_outline").alias("is_near_outline"))
-    contacts = materialize(contacts)
+def _contacts(sites: DataFrame, regions: DataFrame) -> DataFrame:
+    pairs = buffer_contacts(sites, regions).groupBy(*SITE, "radius_m", "feature_id")
+    return materialize(pairs.agg(F.bool_or("is_near_outline").alias("is_near_outline")))
 
+
+def _with_share(contacts: DataFrame, edges: DataFrame, key: str) -> DataFrame:
+    """Add the ``share`` of each site's buffer that lies within the ``edges`` of the same ``key``."""
+    pair = [*SITE, "radius_m", key]
     # A buffer that no outline comes near lies wholly inside its polygon, and need not be measured.
     near_outline = contacts.where("is_near_outline").select(*pair, F.lit(True).alias("has_buffer"))
     centre, top, bottom = F.col("centre_lon"), F.col("top_lat"), F.col("bottom_lat")
@@ -102,16 +102,45 @@ def overlap_shares(
     slabs = buffer_slabs(buffer_boxes(spread(near_outline, *pair)))
     outline = slabs.select(*pair, (centre == F.col(LONGITUDE)).alias("is_unshifted"), F.explode(sides).alias("edge"))
     buffers = pieces_by_band(outline, "a", _BAND_DEGREES)
-    borders = lookup_table(pieces_by_band(polygon_edges(regions), "b", _BAND_DEGREES))
+    borders = lookup_table(pieces_by_band(edges, "b", _BAND_DEGREES))
     terms = union_all(
-        shared_area_terms(buffers.join(borders, ["feature_id", "band"]), pair),
+        shared_area_terms(buffers.join(borders, [key, "band"]), pair),
         buffers.where("is_unshifted").select(*pair, own_area(F.col("a")).alias("whole"), F.lit(0.0).alias("shared")),
     )
     measured = terms.groupBy(*pair).agg(F.try_divide(F.sum("shared"), F.sum("whole")).alias("share"))
+    share = clamp(F.coalesce("share", (~F.col("is_near_outline")).cast("double")), 0.0, 1.0)
+    return contacts.join(measured, pair, "left").withColumn("share", share)
+
 
-    share = clamp(F.coalesce("share", F.lit(1.0)), 0.0, 1.0)
+def overlap_shares(
+    sites: DataFrame, regions: DataFrame, name: str = "eco_name", occupied_share: float = OCCUPIED_SHARE
+) -> DataFrame:
+    """Per site and polygon that its buffer meets, the share of the buffer's area that lies in the polygon."""
+    share = F.col("share")
     return (
-        contacts.join(measured, pair, "left")
+        _with_share(_contacts(sites, regions), polygon_edges(regions), "feature_id")
         .join(lookup_scan(regions.select("feature_id", name)), "feature_id")
         .select(*SITE, "feature_id", name, share.alias("overlap_share"), (share >= occupied_share).alias("occupied"))
     )
+
+
+def region_overlay_by_share(
+    sites: DataFrame,
+    regions: DataFrame,
+    fields: Mapping[str, str] = ECOREGION_FIELDS,
+    min_share: float = OCCUPIED_SHARE,
+) -> DataFrame:
+    """``region_overlay``, but a name is listed only if its polygons together hold ``min_share`` of the buffer.
+
+    Ground on which pieces of one name overlap counts once.
+    """
+    names = as_rows("field", {field: [F.col(source).cast("string").alias("name")] for field, source in fields.items()})
+    named = regions.select("feature_id", names).where(F.col("name").isNotNull())
+    members = lookup_table(named.withColumn("union_id", F.xxhash64("field", "name")))
+    contacts = _contacts(sites, regions)
+    unions = contacts.join(members, "feature_id").groupBy(*SITE, "radius_m", "union_id", "field", "name")
+    unions = materialize(unions.agg(F.bool_and("is_near_outline").alias("is_near_outline")))
+    shares = _with_share(unions, union_edges(regions, members.select("feature_id", "union_id")), "union_id")
+    facts = union_all(contacts, shares.where(F.col("share") >= min_share))
+    lists = {field: F.collect_set(F.when(F.col("field") == field, F.col("name"))) for field in fields}
+    return facts.groupBy(*SITE).agg(_n_polygons(), *(F.sort_array(lists[field]).alias(field) for field in fields))
