@@ -15,7 +15,7 @@ from taxaspark.plans.full_run import STAGES, FullRun, RunInputs
 from taxaspark.plans.genes import run_gtf_ingest, run_gtf_load
 from taxaspark.plans.occurrences import run_cleaning, run_fetch, run_quarantine, run_range, run_retention, stage_lines
 from taxaspark.plans.provenance import run_provenance
-from taxaspark.plans.spatial import run_climate_summary, run_region_summary, run_spatial
+from taxaspark.plans.spatial import run_buffers, run_climate_summary, run_region_summary, run_spatial
 from taxaspark.plans.taxonomy import TaxonomyOutputs, run_taxonomy
 from taxaspark.sources.datasets import read_country_points, read_dataset, read_layer, read_records, read_validated
 from taxaspark.sources.jsonl import jsonl_scan
@@ -32,7 +32,7 @@ def taxonomy(
     gate: o.Gate = None,
     run_id: o.RunId = None,
     page_size: Annotated[int, "catalog entries per page"] = 10,
-    pages: Annotated[int, "pages to take before the gate; 0 takes all"] = 1,
+    pages: Annotated[int, "pages to take before the gate; 0 takes all"] = 0,
     strict: o.Strict = False,
 ) -> dict:
     """Validate the names of newly annotated species."""
@@ -88,7 +88,7 @@ def spatial(
     variables: o.Variables = o.ALL_VARIABLES,
     region_fields: o.RegionFields = o.ALL_REGION_FIELDS,
     cells_per_degree: o.CellsPerDegree = Grid.cells_per_degree,
-    min_radius: Annotated[float, "smallest radius of an area of uncertainty, in metres"] = MIN_RADIUS_M,
+    min_radius: o.MinRadius = MIN_RADIUS_M,
 ) -> dict:
     """Annotate cleaned records with climate and ecoregions, and summarize them per accession."""
     layers = o.annotation_layers(spark, cells, regions, variables, region_fields, cells_per_degree)
@@ -96,11 +96,21 @@ def spatial(
     return run_spatial(read_records(spark, records), layers, *outputs, run_id, min_radius).counts
 
 
+def buffers(spark: SparkSession, records: o.Records, output: o.Output, min_radius: o.MinRadius = MIN_RADIUS_M) -> dict:
+    """Write cleaned records together with the polygon of their area of uncertainty."""
+    return run_buffers(read_records(spark, records), output, min_radius).counts
+
+
 def ranges(
-    spark: SparkSession, records: o.Records, table: o.TablePath, run_id: o.RunId, output: o.Output = None
+    spark: SparkSession,
+    records: o.Records,
+    table: o.TablePath,
+    run_id: o.RunId,
+    output: o.Output = None,
+    wrap: Annotated[bool, "let ranges cross the antimeridian rather than span the globe"] = False,
 ) -> dict:
     """Estimate each species' range from the convex hull of its cleaned records."""
-    return run_range(read_records(spark, records, strict=False), table, run_id, output).counts
+    return run_range(read_records(spark, records, strict=False), table, run_id, output, wrap).counts
 
 
 def provenance(
@@ -140,7 +150,7 @@ def gtf_load(
     run_id: o.RunId,
     output: o.Output,
 ) -> dict:
-    """Load staged gene annotation files into the gene table, with a status per file."""
+    """Load staged gene files that are not yet loaded in full, and write a status for every row of the manifest."""
     return run_gtf_load(jsonl_scan(spark, manifest, schemas.GENE_MANIFEST), table, output, run_id).counts
 
 
@@ -214,6 +224,7 @@ COMMANDS = (
     occurrences,
     cleaning,
     spatial,
+    buffers,
     ranges,
     provenance,
     gtf_ingest,

@@ -10,15 +10,17 @@ from taxaspark import layout, schemas
 from taxaspark.cli import options as o
 from taxaspark.grid import Grid
 from taxaspark.operators.cleaning import Thresholds
+from taxaspark.operators.fetch import RECORDS_PER_SPECIES
 from taxaspark.plans.audit import run_audit
 from taxaspark.plans.backfill import run_occurrence_backfill, run_summary_backfill
 from taxaspark.plans.incremental import run_cleaned_merge, run_upsert
+from taxaspark.plans.rerun import RerunOutputs, run_missed_species
 from taxaspark.plans.taxonomy import TaxonomyOutputs, run_taxonomy_rerun, write_to_check_report
 from taxaspark.queries import all_queries
 from taxaspark.sources import raster, vector
 from taxaspark.sources.datasets import read_dataset, read_records
 from taxaspark.sources.jsonl import jsonl_scan
-from taxaspark.sources.lines import read_lines, read_runs
+from taxaspark.sources.lines import read_lines, read_run_records, read_runs
 from taxaspark.sources.outputs import write_snapshot
 from taxaspark.sources.tables import Table, table_append
 
@@ -37,6 +39,37 @@ def audit(
     return run_audit(read_runs(spark, layout.run_folder(runs, window_start, run_ts)), output).counts
 
 
+def species_rerun(
+    spark: SparkSession,
+    runs: Annotated[str, "folder that holds all run folders; it is only read"],
+    export: o.Export,
+    land: o.Land,
+    country_points: o.CountryPoints,
+    cells: o.Cells,
+    regions: o.Regions,
+    output: o.Folder,
+    run_id: o.RunId,
+    occurrence_table: o.TablePath = None,
+    summary_table: o.TablePath = None,
+    window_start: Annotated[str, "window of the run to repair"] = "*",
+    run_ts: Annotated[str, "time stamp of the run to repair"] = "*",
+    limit: o.Limit = RECORDS_PER_SPECIES,
+    cells_per_degree: o.CellsPerDegree = Grid.cells_per_degree,
+) -> dict:
+    """Run the species that one run, or all runs, lost again, each from the stage that lost it."""
+    folders = layout.run_folder(runs, window_start, run_ts)
+    return run_missed_species(
+        read_runs(spark, folders),
+        read_run_records(spark, folders),
+        read_dataset(spark, export, schemas.OCCURRENCE_EXPORT),
+        o.cleaning_rules(spark, land, country_points),
+        o.annotation_layers(spark, cells, regions, o.ALL_VARIABLES, o.ALL_REGION_FIELDS, cells_per_degree),
+        RerunOutputs(output, occurrence_table, summary_table),
+        run_id,
+        limit,
+    ).counts
+
+
 def taxonomy_rerun(
     spark: SparkSession,
     rerun_file: Annotated[str, "JSON lines with accession, species and tax_id, as the audit writes them"],
@@ -156,6 +189,7 @@ def query(
 
 COMMANDS = (
     audit,
+    species_rerun,
     taxonomy_rerun,
     occurrence_backfill,
     summary_backfill,

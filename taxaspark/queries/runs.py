@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from taxaspark import layout
 from taxaspark.operators import audit
+from taxaspark.operators.name_matching import ALTERNATIVES
 from taxaspark.plans.audit import run_audit, write_rerun_lists
 from taxaspark.plans.backfill import run_occurrence_backfill, run_summary_backfill
 from taxaspark.plans.full_run import FullRun, RunInputs
 from taxaspark.plans.occurrences import run_retention
+from taxaspark.plans.rerun import RerunOutputs, run_missed_species
 from taxaspark.plans.taxonomy import TaxonomyOutputs, run_taxonomy_rerun
 from taxaspark.queries import inputs
 from taxaspark.schemas import CLIMATE, REGIONS, SITE, TAXON
@@ -77,7 +79,16 @@ def taxonomy_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = audit.triage_to_check(data["run_files"]).where(F.col("triage") == audit.RERUN)
     taxa = failed.select("file_path", "line_no", *TAXON.names)
     outputs = TaxonomyOutputs(f"{out}/lists", f"{out}/taxonomy", f"{out}/gate_log")
-    return run_taxonomy_rerun(taxa, data["taxon_xml"], data["name_backbone"], outputs, inputs.RUN_ID).rows
+    checked = run_taxonomy_rerun(taxa, data["taxon_xml"], data["name_backbone"], outputs, inputs.RUN_ID).rows
+    return checked.drop(ALTERNATIVES)
+
+
+def missed_species_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every species that a stored run lost again, from the stage that lost it, and report which are recovered."""
+    data, out, lines = DataFolder(spark, data_dir), scratch_path(spark, "species-rerun"), _lines(spark, data_dir)
+    sources = data["occurrence_export"], inputs.cleaning_rules(data), inputs.layers(data)
+    outputs = RerunOutputs(f"{out}/runs", f"{out}/occurrences", f"{out}/summaries")
+    return run_missed_species(lines, lines, *sources, outputs, inputs.RUN_ID).rows
 
 
 def occurrence_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:

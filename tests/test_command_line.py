@@ -8,16 +8,18 @@ import pytest
 
 from taxaspark import cli, schemas
 from taxaspark.cli.options import annotation_layers
+from taxaspark.operators.buffers import sites_of
+from taxaspark.operators.zonal import zonal_climate
 from taxaspark.plans import full_run, incremental
 from taxaspark.plans.backfill import unreadable_lines
 from taxaspark.sources.tables import Table
 from tests import world
-from tests.support import assert_same_rows, json_lines, rows_of, write_lines
+from tests.support import assert_same_rows, executed_plan, json_lines, rows_of, table, write_lines
 
 
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory) -> dict[str, str]:
-    paths = world.write(spark, tmp_path_factory.mktemp("world"))
+    paths = world.write(tmp_path_factory.mktemp("world"))
     tables = ["genome_catalog", "taxon_xml", "name_backbone", "occurrence_export", "map_polygons", "map_polygons"]
     options = dict(zip(["catalog", "documents", "backbone", "export", "land", "regions"], map(paths.get, tables)))
     return options | {"country_points": paths["country_points"], "cells": paths["climate_cells"]}
@@ -50,12 +52,31 @@ def test_a_table_needs_a_run_id(run, tmp_path):
         run("taxonomy", "catalog documents backbone", output=tmp_path, table=tmp_path / "table")
 
 
+def test_taxonomy_takes_the_whole_catalog_and_suggests_alternatives(run, tmp_path):
+    near = {"usageKey": 1, "canonicalName": "Dea marina", "taxonRank": "SPECIES", "taxonomicStatus": "ACCEPTED"}
+    backbone = write_lines(tmp_path / "names.jsonl", near, near | {"usageKey": 2, "canonicalName": "Aba rare"})
+    counts = run("taxonomy", "catalog documents", backbone=backbone, output=tmp_path, page_size=1)
+    assert counts == {"validated": 1, "to_check": 4}
+    suggested = {line["tax_id"]: line["gbif_alternatives"] for line in json_lines(tmp_path / "taxonomy_tocheck.jsonl")}
+    del near["taxonRank"]
+    assert suggested == {1: None, 2: None, 4: None, 6: [near | {"edit_distance": 1}]}
+    assert "gbif_alternatives" not in json_lines(tmp_path / "taxonomy_validated.jsonl")[0]
+
+
+def test_two_streams_on_one_gate_keep_each_others_rows(spark, run, tmp_path):
+    for tax_id in (1, 2):
+        landing = tmp_path / f"landing{tax_id}"
+        table(spark, schemas.CATALOG, [world.entry(tax_id)]).write.parquet(str(landing))
+        run("stream-taxonomy", "documents backbone", landing=landing, gate=tmp_path / "gate", store=f"{landing}-store")
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path / "gate")), "tax_id")) == [("1",), ("2",)]
+
+
 def test_the_stages_one_by_one(run, tmp_path):
-    run("taxonomy", "catalog documents backbone", output=tmp_path, page_size=3)
+    run("taxonomy", "catalog documents backbone", output=tmp_path, page_size=3, pages=1)
     validated, raw, cleaned = tmp_path / "taxonomy_validated.jsonl", tmp_path / "raw", tmp_path / "cleaned"
     write_lines(validated / "part-added", {"tax_id": 8, "scientificName": " ", "gbif_usageKey": 101})
 
-    summary = run("occurrences", "export", validated=validated, output=raw)
+    summary = run("occurrences", "export", validated=validated, output=raw, limit=0)
     assert [summary] == json_lines(raw / "summary_occ_download.jsonl")
     assert summary == {"species_succeeded": 3, "species_failed": 1, "occurrences_written": 5}
     assert [
@@ -88,6 +109,9 @@ def test_the_stages_one_by_one(run, tmp_path):
     }
     assert regions["biogeo_Ecoregion"]["ecoregion"] == {"count": 2, "values": ["East", "West"]}
 
+    assert run("buffers", records=cleaned, output=tmp_path / "b.jsonl") == {"records": 6}
+    buffered = [(len(record), bool(record["uncertainty_geom_wkt"])) for record in json_lines(tmp_path / "b.jsonl")]
+    assert sorted(buffered) == [(23, False)] * 2 + [(23, True)] * 4
     assert run("ranges", records=cleaned, table=tmp_path / "ranges", run_id=1) == {
         "species": 2, "too_few_points": 1, "set_aside": 1
     }
@@ -178,6 +202,54 @@ def test_an_audit_list_feeds_the_taxonomy_rerun(run, tmp_path):
     assert run("to-check-report", gate=tmp_path / "copy", output=tmp_path)["rows"] == 0
 
 
+def test_lost_species_are_rerun_from_the_stage_that_lost_them(spark, run, tmp_path):
+    def record(lat, lon, uncertainty=1000):
+        site = {"decimalLatitude": lat, "decimalLongitude": lon, "coordinateUncertaintyInMeters": uncertainty}
+        return site | {"accession": "G3.1", "species": "Aba rara", "tax_id": 3}
+
+    first, second = (tmp_path / f"runs/window_start=w/run_ts={number}" for number in (1, 2))
+    taxon = {"tax_id": 1, "accession": "G1.1", "scientificName": "Aba cede", "gbif_usageKey": 101}
+    write_lines(first / "taxonomy/taxonomy_validated.jsonl", taxon, taxon, {"scientificName": "Bea nova"})
+    write_lines(first / "occurrences/raw/occ_Aba_rara.jsonl", record(10, 10), record("10", 10, 2000), record(0, 0))
+    write_lines(second / "occurrences/raw/occ_Aba_rara.jsonl", record(10, 10))
+    write_lines(second / "occurrences/cleaned/occ_Aba_rara.jsonl", record(0, 0), record(0, 0), record(None, 1))
+    write_lines(second / "occurrences/raw/occ_Cea_marina.jsonl", record(-40, -40))
+
+    tables = {"occurrence_table": tmp_path / "occurrences", "summary_table": tmp_path / "summaries"}
+    options = tables | {"runs": tmp_path / "runs", "output": tmp_path / "redone", "run_id": 1}
+    counts = run("species-rerun", "export land country_points cells regions", **options)
+    assert counts == {"no_records": 1, "all_dropped": 1, "recovered": 3}
+    assert [spark.read.parquet(str(path)).count() for path in tables.values()] == [5, 3]
+    redone = tmp_path / "redone/window_start=w"
+    assert {str(path.relative_to(redone)): len(json_lines(path)) for path in redone.glob("*/*/*")} == {
+        "run_ts=1/stage=download/output=raw": 4,
+        "run_ts=1/stage=download/output=cleaned": 4,
+        "run_ts=1/stage=download/output=spatial": 4 + 1,
+        "run_ts=1/stage=cleaning/output=cleaned": 1,
+        "run_ts=1/stage=cleaning/output=spatial": 1 + 1,
+        "run_ts=2/stage=spatial/output=spatial": 2 + 1,
+    }
+    (summary,) = json_lines(next(redone.glob("*/stage=download/*/*summary.jsonl")))
+    assert (summary["accession"], summary["clim_CHELSA"]["bio1"]["mean"]) == ("G1.1", 15)
+
+
+def test_a_repeated_json_key_counts_with_its_last_value(spark, run, tmp_path):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    folder = tmp_path / "runs/window_start=w/run_ts=1"
+    files = write_lines(
+        folder / "occurrences/cleaned/occ_A.jsonl", '{"gbifID": "1", "gadm": {"a": 1, "a": 2}, "gbifID": "2"}'
+    )
+    write_lines(folder / "taxonomy/taxonomy_tocheck.jsonl", '{"ena_error": "", "ena_error": "timeout"}')
+    write_lines(folder / "spatial/spatial_annotations_summary.jsonl", '{"species": null, "species": "A"}')
+    assert run("occurrence-backfill", files=files, table=tmp_path / "table", run_id=1) == {"loaded": 1, "unreadable": 0}
+    assert rows_of(spark.read.parquet(str(tmp_path / "table")), "gbifid") == [("2",)]
+    run("retention", raw=files, cleaned=files, output=tmp_path / "retention")
+    assert json_lines(tmp_path / "retention")[0]["total_records"] == 1
+    run("audit", runs=tmp_path / "runs", output=tmp_path / "audit")
+    (summary,) = json_lines(tmp_path / "audit/audit_summary.jsonl")
+    assert (summary["taxonomy_ena_rerun"], summary["rerun_spatial_issues"]) == (1, 0)
+
+
 def test_occurrence_backfill_mends_the_old_spelling_and_replaces_runs(spark, run, tmp_path):
     old = {"gbifID": "1", "licence": "old", "tax_id": 7, "decimalLatitude": " 1.5 "}
     both = {"gbifID": "2", "licence": "old", "license": None, "decimalLatitude": True}
@@ -197,6 +269,11 @@ def test_occurrence_backfill_mends_the_old_spelling_and_replaces_runs(spark, run
     ((source, text),) = rows_of(unreadable_lines(options["table"]).read(spark), "file_path", "line_text")
     assert source.endswith(path) and text == '{"gbifID": "3"'
 
+    write_lines(Path(path))
+    assert run("occurrence-backfill", **options, run_id=3, replace_runs=True) == {"loaded": 0, "unreadable": 0}
+    assert unreadable_lines(options["table"]).read(spark).isEmpty()
+    assert Table(options["table"], schemas.OCCURRENCE).read(spark).isEmpty()
+
 
 def test_summary_backfill_reads_both_notations_alike_and_runs_neither(spark, run, tmp_path):
     regions = {"realm": {"count": 3, "values": ["d'Île", 'say "None"', "a\xa0b\U0001f332"]}, "biome": None}
@@ -247,7 +324,10 @@ def test_layers_and_tables_are_loaded_from_text_and_then_used(spark, run, tmp_pa
 
     for cells in ("layers", "cells"):
         layers = annotation_layers(spark, str(tmp_path / cells), land, "bio1", "name=NAME", 2)
-        assert (layers.variables, rows_of(layers.cells)) == (["bio1"], [(179, 360, 2931.5)])
+        sites = sites_of(table(spark, schemas.uniform(schemas.SITE, schemas.DOUBLE), [(0.25, 0.25, 100.0)]))
+        climate = zonal_climate(sites, layers.cells, layers.variables, layers.grid)
+        assert rows_of(climate.drop(*schemas.SITE)) == [(1, 20.0)]
+    assert "PartitionFilters: [(isnull(zone_row" in executed_plan(climate)
 
     place = {"decimalLatitude": 10, "coordinateUncertaintyInMeters": 1000}
     records = [place | {"gbifID": lon, "decimalLongitude": lon} for lon in (10, 12, 20)]

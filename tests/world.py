@@ -6,10 +6,11 @@ accession and 7 is not finished.
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from taxaspark.sources.datasets import TABLES
-from tests.support import box, table, utc
+from tests.support import arrow_table, box, table, utc
 
 NAMES = {1: "Aba cede", 2: "Aba cede fina", 3: "Aba rara", 4: "Bea nova", 6: "Cea marina", 7: "Dea tarda"}
 
@@ -85,9 +86,9 @@ def frame(spark: SparkSession, name: str) -> DataFrame:
     return table(spark, TABLES[name], ROWS.get(name, []))
 
 
-def write(spark: SparkSession, folder: Path) -> dict[str, str]:
+def write(folder: Path, rows: dict[str, list] = ROWS) -> dict[str, str]:
     """Store all tables as Parquet, and return their paths."""
-    paths = {name: str(folder / f"{name}.parquet") for name in TABLES}
-    for name, path in paths.items():
-        frame(spark, name).write.parquet(path)
-    return paths
+    for name, schema in TABLES.items():
+        (folder / f"{name}.parquet").mkdir()
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet/part-0.parquet")
+    return {name: str(folder / f"{name}.parquet") for name in TABLES}
