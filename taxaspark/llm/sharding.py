@@ -6,7 +6,7 @@ only into or out of that shard.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,10 +25,6 @@ def equal_weights(n_shards: int) -> dict[int, float]:
     return dict.fromkeys(range(n_shards), 1.0)
 
 
-def _key_hash(key: str) -> Column:
-    return F.xxhash64(F.col(key).cast("string"))
-
-
 def shard_of(key: str, weights: Weights) -> Column:
     """The shard of each record. Keys are compared as text, so their type may change; null is a key like any other."""
     if not any(weights.values()) or not all(0 <= weight < math.inf for weight in weights.values()):
@@ -36,24 +32,26 @@ def shard_of(key: str, weights: Weights) -> Column:
     shards, rates = zip(*sorted((shard, float(weight)) for shard, weight in weights.items() if weight))
 
     def draw(shard: Column, rate: Column) -> Column:
-        wait = -F.log(unit_interval(F.xxhash64(_key_hash(key), shard))) / rate
+        wait = -F.log(unit_interval(F.xxhash64(F.col(key).cast("string"), shard))) / rate
         return F.struct(wait.alias("wait"), shard.alias("shard"))
 
     return F.array_min(F.zip_with(F.lit(list(shards)), F.lit(list(rates)), draw))["shard"]
 
 
-def assign_shards(records: DataFrame, key: str, weights: Weights) -> DataFrame:
-    """Add ``shard`` and ``slot``, the record's place in its shard, gapless from 0 in the order of the keys' hashes.
+def assign_shards(records: DataFrame, key: str, weights: Weights, apart_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``shard`` and ``slot``, the record's place in its shard, gapless from 0, replacing columns so named.
 
-    Columns of these names are replaced. Rows with equal keys share a shard and take consecutive slots. No task numbers
-    a whole shard: shards are cut into sections by hash, and only the sections' counts are added up.
+    Rows with equal keys share a shard. Slots follow a hash of the key and of the columns ``apart_by``, which should
+    tell the rows of a hot key apart. No task numbers a whole shard: shards are cut into sections by that hash, and only
+    the sections' counts are added up.
     """
     section, offset = unused_name(records, "section"), unused_name(records, "offset")
+    order = F.xxhash64(F.col(key).cast("string"), *apart_by)
     n_bits = max(1, (task_count(records) * _SECTIONS_PER_TASK // max(len(weights), 1)).bit_length())
-    placed = records.withColumns({"shard": shard_of(key, weights), section: F.shiftright(_key_hash(key), 64 - n_bits)})
+    placed = records.withColumns({"shard": shard_of(key, weights), section: F.shiftright(order, 64 - n_bits)})
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy(section)) - F.col("count")
     offsets = lookup_table(placed.groupBy("shard", section).count().select("shard", section, earlier.alias(offset)))
-    position = F.row_number().over(Window.partitionBy("shard", section).orderBy(_key_hash(key), key))
+    position = F.row_number().over(Window.partitionBy("shard", section).orderBy(order, key))
     numbered = placed.join(offsets, ["shard", section]).withColumn("slot", F.col(offset) + position - 1)
     return numbered.drop(section, offset)
 
