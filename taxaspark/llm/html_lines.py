@@ -61,6 +61,7 @@ class Line(NamedTuple):
     tag: str
     box: Box
     link_chars: int
+    in_article: bool
     is_furniture: bool
 
 
@@ -113,7 +114,7 @@ class _Reader:
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             block = self.open[self.open[-1].block]
-            self.lines.append(Line(text, block.tag, block.box, self.link_chars, block.is_furniture))
+            self.lines.append(Line(text, block.tag, block.box, self.link_chars, block.in_article, block.is_furniture))
         self.parts, self.link_chars = [], 0
 
     def close_from(self, depth: int) -> None:
@@ -178,11 +179,17 @@ def _chars_by_box(lines: dict[int, Line]) -> Counter:
 
 
 def _without_shared(lines: list[Line], shared: Set[int]) -> dict[int, Line]:
-    """Delete the shared lines, but not from the story's own box, where two articles just have a paragraph in common."""
+    """Delete the shared lines, except where two articles just have a paragraph or their headline in common.
+
+    That is so directly in a declared article, and in the box with most text of its own unless it spans the whole page.
+    """
     own = _chars_by_box({n: line for n, line in enumerate(lines) if n not in shared and not line.is_furniture})
     story = {box for box, _ in own.most_common(1) if box.stop - box.start < len(lines)}
-    story.update(line.box for line in lines if line.box.role == "article")
-    return {n: line for n, line in enumerate(lines) if n not in shared or line.box in story}
+
+    def is_story(line: Line) -> bool:
+        return line.box in story or line.box.role == "article" or (line.tag == "h1" and line.in_article)
+
+    return {n: line for n, line in enumerate(lines) if n not in shared or is_story(line)}
 
 
 def _without_furniture(lines: dict[int, Line]) -> dict[int, Line]:
