@@ -7,8 +7,9 @@ route the segments; what repeats is decided on the bytes.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ MAX_BUCKET = 4096
 
 # The offsets of a crowded bucket's anchor are dealt into this many ranges at a time.
 _FAN_OUT = 17
-_SEGMENTS_PER_BATCH = 10_000
+_SEGMENTS_PER_BATCH, _REPEATS_PER_BATCH = 10_000, 250
 _PLACE = ("level", "owner", "start", "times", "period")
 _FOUND = "level int, owner binary, start int, times int, period int, length int, passage binary"
 _SPANS = "array<struct<start: int, stop: int>>"
@@ -45,20 +46,30 @@ def _bucket_repeats(segments: pa.RecordBatch, min_length: int) -> tuple[np.ndarr
     return rows, maximal_repeats(buckets, suffixes, extensions, min_length)
 
 
-def _found(segments: pa.RecordBatch, left: np.ndarray, right: np.ndarray, passage: bytes | None) -> pa.RecordBatch:
-    start = segments["start"].to_numpy() + segments["lead"].to_numpy() - left
-    columns = {name: segments[name] for name in _PLACE} | {"start": start.astype(np.int32)}
-    columns["length"] = np.full(len(start), left + right, np.int32)
-    return pa.record_batch(columns | {"passage": pa.repeat(pa.scalar(passage, pa.binary()), len(start))})
+def _found(
+    segments: pa.RecordBatch, rows: np.ndarray, left: np.ndarray, right: np.ndarray, passages: pa.Array
+) -> pa.RecordBatch:
+    """The stretches from ``left`` bytes before to ``right`` bytes after the anchors of some ``rows``."""
+    places = segments.select([*_PLACE, "lead"]).take(rows)
+    start = places["start"].to_numpy() + places["lead"].to_numpy() - left
+    columns = {name: places[name] for name in _PLACE} | {"start": start.astype(np.int32)}
+    return pa.record_batch(columns | {"length": (left + right).astype(np.int32), "passage": passages})
 
 
 def _list_occurrences(segments: pa.RecordBatch, min_length: int) -> Iterator[pa.RecordBatch]:
-    """One row per repeat and segment that holds it."""
+    """One row per repeat and segment that holds it, with a digest of the repeat's bytes as its ``passage``."""
     rows, repeats = _bucket_repeats(segments, min_length)
-    for left, right, members in repeats:
-        holders = segments.take(np.unique(rows[members]))
-        lead, content = holders["lead"][0].as_py(), holders["content"][0].as_py()
-        yield _found(holders, left, right, hashlib.sha256(content[lead - left : lead + right]).digest()[:16])
+
+    def passage(left: int, right: int, members: Sequence[int]) -> bytes:
+        lead, content = (segments[name][rows[members[0]]].as_py() for name in ("lead", "content"))
+        return hashlib.sha256(content[lead - left : lead + right]).digest()[:16]
+
+    while some := list(islice(repeats, _REPEATS_PER_BATCH)):
+        lefts, rights, members = zip(*some)
+        holders = [np.unique(rows[entries]) for entries in members]
+        repeat = np.repeat(np.arange(len(some)), list(map(len, holders)))
+        passages = pa.array(starmap(passage, some), pa.binary()).take(repeat)
+        yield _found(segments, np.concatenate(holders), np.take(lefts, repeat), np.take(rights, repeat), passages)
 
 
 def _cover_occurrences(segments: pa.RecordBatch, min_length: int) -> Iterator[pa.RecordBatch]:
@@ -72,8 +83,8 @@ def _cover_occurrences(segments: pa.RecordBatch, min_length: int) -> Iterator[pa
             if right > rights[member]:
                 rights[member] = right
     covered = np.flatnonzero((np.array(rights) > 0) & (np.diff(rows, prepend=-1) > 0))
-    holders = segments.drop_columns(["content"]).take(rows[covered])
-    yield _found(holders, np.array(lefts)[covered], np.array(rights)[covered], None)
+    passages = pa.nulls(len(covered), pa.binary())
+    yield _found(segments, rows[covered], np.take(lefts, covered), np.take(rights, covered), passages)
 
 
 def _with_bucket_sizes(segments: DataFrame) -> DataFrame:
