@@ -15,6 +15,8 @@ from taxaspark.sources.jsonl import as_declared, json_line
 from taxaspark.sources.lines import output_path, scanned_path, with_partitions
 
 _BOOKKEEPING = (layout.DEAD_LETTERS_NAME, layout.DOWNLOAD_SUMMARY_NAME)
+# On a mounted disk Hadoop would put a checksum file beside every small part, which doubles the cost of the write.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def _options(strict: bool) -> dict[str, str]:
@@ -58,7 +60,7 @@ def replace_partitions(lines: DataFrame, folder: str, *keys: str) -> None:
     with many lines is written by several tasks.
     """
     writer = lines.select(*keys, "line").hint("rebalance", *keys).write.partitionBy(*keys)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
+    writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES).text(folder)
 
 
 def species_partitioned_sink(records: DataFrame, folder: str, empty_files: DataFrame | None = None) -> None:
