@@ -96,4 +96,4 @@ class Anchoring:
         ``bucket`` is the hash of the anchor and ``lead`` the number of bytes before it. A segment stands ``times``
         times in the text, every ``period`` bytes from ``start`` on.
         """
-        return pa.concat_arrays([self._chunk_segments(texts[chunk]) for chunk in arrays.chunk_slices(texts)])
+        return arrays.map_chunks(self._chunk_segments, texts)

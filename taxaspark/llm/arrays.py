@@ -1,6 +1,6 @@
 """NumPy kernels over the bytes of Arrow text columns."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -52,11 +52,17 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - bounds_of(counts)[group]
 
 
-def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a column into runs of whole texts of about ``chunk_bytes``. An empty column is one empty run."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    cuts = run_bounds(np.cumsum(sizes) // chunk_bytes) if len(texts) else (0, 0)
-    return (slice(start, stop) for start, stop in pairwise(cuts))
+def chunks(column: pa.Array, chunk_size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Cut texts, or lists, into runs of about ``chunk_size`` bytes, or items. An empty column is one empty run."""
+    lengths = column.value_lengths() if isinstance(column, pa.ListArray) else pc.binary_length(column)
+    sizes = lengths.fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+    cuts = run_bounds(np.cumsum(sizes) // chunk_size) if len(column) else (0, 0)
+    return (column[start:stop] for start, stop in pairwise(cuts))
+
+
+def map_chunks(function: Callable[[pa.Array], pa.Array], column: pa.Array, chunk_size: int = CHUNK_BYTES) -> pa.Array:
+    """Apply a function to the ``chunks`` of a column, which bounds its working memory."""
+    return pa.concat_arrays(list(map(function, chunks(column, chunk_size))))
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -29,7 +29,8 @@ from taxaspark.llm.frames import utf8
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-_CHUNK_BYTES = 2**22
+# Equal pre-tokens are resolved once per chunk of texts. Only a smaller part is held as Python strings at a time.
+_CHUNK_BYTES, _SPLIT_BYTES = 2**22, 2**17
 # Pre-tokens that are shorter than one of these widths are merged in lockstep, so many at a time.
 _LOCKSTEP_WIDTHS, _LOCKSTEP_PIECES = (8, 16, 32, 64), 2**12
 _NO_TOKEN, _NO_PAIR = -1, np.iinfo(np.int32).max
@@ -199,9 +200,12 @@ class _Encoder:
         lists.append(pa.array(one_by_one, lists[0].type))
         return pa.concat_arrays(lists).take(np.argsort(np.concatenate(positions)))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def _split(self, texts: pa.Array) -> pa.ListArray:
         decoded = (text.decode("utf-8", "replace") for text in texts.to_pylist())
-        pieces = pa.array([self._pattern.findall(text, concurrent=False) for text in decoded], pa.list_(pa.string()))
+        return pa.array([self._pattern.findall(text, concurrent=False) for text in decoded], pa.list_(pa.string()))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        pieces = arrays.map_chunks(self._split, texts, _SPLIT_BYTES)
         distinct = pieces.values.dictionary_encode()
         ids = self._ids_of(distinct.dictionary.cast(pa.binary())).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
@@ -213,7 +217,7 @@ def token_ids(text: Column | str, vocabulary: Vocabulary) -> Column:
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(vocabulary)
         for texts in batches:
-            yield pa.concat_arrays([encoder.encode(texts[part]) for part in arrays.chunk_slices(texts, _CHUNK_BYTES)])
+            yield from map(encoder.encode, arrays.chunks(texts, _CHUNK_BYTES))
 
     return F.arrow_udf(encode_batches, "array<int>")(utf8(text))
 
@@ -222,12 +226,15 @@ def decoded_bytes(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that a list of ids stands for. Null for a null list, or if an id is null or not in the vocabulary."""
     tokens = vocabulary.tokens
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
+    def decode_chunk(lists: pa.Array) -> pa.Array:
         flat = lists.flatten()
         known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
         bounds = arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.take(known), mask=lists.is_null()), b"")
 
+    def decode_batch(lists: pa.Array) -> pa.Array:
+        return arrays.map_chunks(decode_chunk, lists)
+
     return F.arrow_udf(decode_batch, "binary")(ids)
 
 
@@ -235,9 +242,10 @@ def packed_ids(ids: Column | str) -> Column:
     """A list of ids as little-endian unsigned 32-bit integers, the layout that training loaders map into memory."""
 
     def pack_batch(lists: pa.Array) -> pa.Array:
-        packed = lists.flatten().to_numpy().astype("<u4")
-        bounds = arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pa.array([packed[start:stop].tobytes() for start, stop in itertools.pairwise(bounds)], pa.binary())
+        packed = lists.flatten().to_numpy().astype("<i4", copy=False)
+        bounds = 4 * arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(packed)]
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
 
     return F.arrow_udf(pack_batch, "binary")(ids)
 

@@ -29,8 +29,7 @@ _CELLS_PER_PRODUCT = 2**22
 
 
 def _shingle_chunks(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for chunk in arrays.chunk_slices(texts):
-        data, bounds = arrays.flat_bytes(texts[chunk])
+    for data, bounds in map(arrays.flat_bytes, arrays.chunks(texts)):
         words = arrays.split_words(data, bounds)
         yield arrays.shingles(arrays.hash_spans(data, words.starts, words.lengths), words.bounds, width)
 

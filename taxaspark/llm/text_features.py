@@ -90,4 +90,4 @@ def _chunk_features(texts: pa.Array) -> np.ndarray:
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """One row of ``FEATURES`` per text; all 0 for a null or empty one."""
-    return np.concatenate([_chunk_features(texts[chunk]) for chunk in arrays.chunk_slices(texts)])
+    return np.concatenate(list(map(_chunk_features, arrays.chunks(texts))))
