@@ -7,7 +7,6 @@ list.
 
 import base64
 import heapq
-import itertools
 import os
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass

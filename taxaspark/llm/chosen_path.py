@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark.llm import arrays
-from taxaspark.llm.frames import map_groups, stored, stored_measured
+from taxaspark.llm.frames import map_groups, stored, stored_measured, with_totals
 from taxaspark.operators.components import lowest_reachable
 from taxaspark.operators.relational import first_rows, union_all
 
@@ -131,8 +131,8 @@ def _runs(sketches: DataFrame, search: ChosenPath, numbers: range) -> tuple[list
     small, dense = [], []
     while True:
         steps = frontier.mapInArrow(partial(_descend, threshold=search.threshold), "path long, node long")
-        sizes = steps.groupBy("path").agg(F.count("*").alias("count"), F.min("node").alias("lowest"))
-        members, found = stored_measured(steps.join(sizes.where("count > 1"), "path"), large=F.count_if(is_large))
+        shared = with_totals(steps, "path", having="count > 1", count=F.count("*"), lowest=F.min("node"))
+        members, found = stored_measured(shared, large=F.count_if(is_large))
         small.append(members.where(~is_large).select("path", "node"))
         if not found["large"]:
             break

@@ -60,6 +60,16 @@ def stored_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame,
         return materialize_measured(rows, **measures)
 
 
+def with_totals(rows: DataFrame, key: str, /, having: str = "true", **aggregates: Column) -> DataFrame:
+    """Give each row some aggregates over its ``key``, and keep the keys ``having`` a condition. ``rows`` is read twice.
+
+    A window would put a hot key into one task, and so would a join straight after the aggregation. Once the aggregates
+    are stored, both sides come from a plain shuffle, in which adaptive execution splits hot keys.
+    """
+    totals = rows.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return rows.join(stored(totals.where(having)), key)
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     unfinished = None
     for batch in filter(len, batches):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from taxaspark.llm import arrays
 from taxaspark.llm.chosen_path import ChosenPath, candidate_groups, sketch
-from taxaspark.llm.frames import digest, map_groups, stored, utf8
+from taxaspark.llm.frames import digest, map_groups, stored, utf8, with_totals
 from taxaspark.operators.components import connected_components, lowest_reachable
 from taxaspark.operators.relational import first_rows
 
@@ -56,13 +56,11 @@ def _tile_plan(groups: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFra
     """Per node in a candidate group: its ``block``, and the ``partners``, the blocks of all whom it must meet."""
     homes = stored(groups.groupBy("node").agg(F.min("lowest").alias("home")).join(nodes.drop("sketch"), "node"))
     room = F.sum(F.greatest("n_bytes", F.lit(_MIN_TEXT_BYTES)))
-    parts = homes.groupBy("home").agg(F.ceil(room / block_bytes).alias("n_parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_parts"))
-    blocks = homes.join(parts, "home").select("node", "digest", "copies", block.alias("block"))
-    members = stored(groups.join(blocks, "node"))
-    reach = members.groupBy("group").agg(F.collect_set("block").alias("partners"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_parts")).alias("block")
+    blocks = with_totals(homes, "home", n_parts=F.ceil(room / block_bytes)).select("node", "digest", "copies", block)
+    members = with_totals(stored(groups.join(blocks, "node")), "group", partners=F.collect_set("block"))
     partners = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
-    return members.join(reach, "group").groupBy("node", "digest", "copies", "block").agg(partners)
+    return members.groupBy(*blocks.columns).agg(partners)
 
 
 def _overlaps(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
@@ -129,8 +127,8 @@ def _linked_texts(docs: DataFrame, search: ChosenPath, width: int, block_bytes:
         .select("digest", "first_id", F.coalesce("component", "node").alias("component"), n_links.alias("n_links"))
         .where("n_links > 0")
     )
-    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest")).alias("first")
-    return members.join(members.groupBy("component").agg(first), "component").selectExpr(
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest"))
+    return with_totals(members, "component", first=first).selectExpr(
         "digest", "first.first_id AS class_id", "n_links", "digest = first.digest AS is_first"
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from taxaspark.llm.anchors import SEGMENTS, Anchoring
-from taxaspark.llm.frames import digest, map_groups, stored, stored_measured, unused_name, utf8
+from taxaspark.llm.frames import digest, map_groups, stored, stored_measured, unused_name, utf8, with_totals
 from taxaspark.llm.suffix_intervals import Repeat, maximal_repeats
 from taxaspark.operators.relational import union_all
 from taxaspark.schemas import struct
@@ -89,8 +89,8 @@ def _cover_occurrences(segments: pa.RecordBatch, min_length: int) -> Iterator[pa
 
 def _with_bucket_sizes(segments: DataFrame) -> DataFrame:
     """Add ``n_segments``, the size of the bucket, and drop the segments that nothing can match."""
-    sizes = segments.groupBy("bucket").agg(F.count("*").alias("n_segments"), F.bool_or("recurs").alias("any_recurs"))
-    return segments.join(sizes.where("n_segments > 1 OR any_recurs").drop("any_recurs"), "bucket")
+    totals = {"n_segments": F.count("*"), "any_recurs": F.bool_or("recurs")}
+    return with_totals(segments, "bucket", having="n_segments > 1 OR any_recurs", **totals).drop("any_recurs")
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,8 +129,7 @@ def _split_crowd(crowd: DataFrame, anchoring: Anchoring, n_offsets: int) -> Data
     """Deal the distinct segments of crowded buckets into smaller buckets. Their digests own the new segments.
 
     Windows whose anchor lies within one range of ``n_offsets`` offsets all contain a core that is longer than the
-    anchor, and equal windows have equal cores. With a single offset the core is the window, so a bucket holds only
-    copies.
+    anchor, and equal windows have equal cores. With a single offset the core is the window, so only copies meet.
     """
     distinct = crowd.groupBy("content", "lead").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("recurs"))
     first_offset = F.col("lead")
@@ -193,8 +192,7 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int
     pieces = stored(found.select("passage", "owner", "length", F.explode(starts).alias("start")))
 
     # Segments cut a long repeat into overlapping pieces, whose occurrences all lie alike relative to the first one.
-    firsts = pieces.groupBy("passage").agg(F.min(F.struct("owner", "start")).alias("first"))
-    pieces = stored(pieces.join(firsts, "passage"))
+    pieces = stored(with_totals(pieces, "passage", first=F.min(F.struct("owner", "start"))))
     pattern = F.bit_xor(F.xxhash64("owner", F.col("start") - F.col("first.start"))).alias("pattern")
     chain = Window.partitionBy("first.owner", "pattern").orderBy("first.start")
     stop = F.col("first.start") + F.col("length")
@@ -208,10 +206,8 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int
         .agg(F.min_by("passage", "first.start").alias("passage"), (F.max(stop) - F.min("first.start")).alias("length"))
     )
     heads = pieces.drop("length").join(wholes.select("passage", "length"), "passage")
-    occurrences = stored(heads.join(owners, "owner"))
-    counts = occurrences.groupBy("passage").agg(F.count("*").alias("n_occurrences"))
-    group_id = F.lower(F.hex("passage")).alias("group_id")
-    return occurrences.join(counts, "passage").select(group_id, "n_occurrences", "doc_id", "start", "length")
+    occurrences = with_totals(stored(heads.join(owners, "owner")), "passage", n_occurrences=F.count("*"))
+    return occurrences.selectExpr("lower(hex(passage)) AS group_id", "n_occurrences", "doc_id", "start", "length")
 
 
 def _repeated_spans(docs: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
@@ -270,8 +266,7 @@ def mark_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Cut the spans of ``mark_repeats`` out of ``text``, together with any character that they split.
 
-    A row that this leaves without a word is dropped. Rows without repeats, null and empty ones included, stay
-    unchanged.
+    A row that this leaves without a word is dropped. Rows without repeats, also null and empty ones, stay unchanged.
     """
     spans = unused_name(docs, "spans")
     joined, affected = _with_spans(docs, spans, min_length, max_bucket)
