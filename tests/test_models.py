@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from taxaspark import schemas
@@ -77,6 +78,13 @@ def test_all_zones_are_used_when_nearly_all_cells_are_equal(spark, tmp_path):
     assert len(result) == 400 and {row[2] for row in result} == set(range(8))
 
 
+def test_a_zone_that_stays_empty_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(climate_space, "_MAX_STARTS", 1)
+    one_point = spark.range(1, 3).select(array_to_vector(F.lit([1.0])).alias("features"), F.col("id").alias("count"))
+    with pytest.raises(RuntimeError, match="1 of 2 zones stay empty"):
+        climate_space._best_k_means(one_point, n_zones=2, n_distinct=2, starts=1)
+
+
 def assert_good_analogues(result, names, profiles):
     points, position = standardized(profiles), {name: index for index, name in enumerate(names)}
     found, close_enough = brute_force.grouped((row[0], row[1:]) for row in sorted(result)), []
