@@ -3,8 +3,9 @@
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Set
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
+from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 # Elements of the HTML standard, by the part that they play in a page's text.
@@ -15,7 +16,8 @@ _ITEMS = frozenset("dd dt li td th tr".split())
 _PARAGRAPHS = frozenset(
     "address blockquote br caption center figcaption figure h1 h2 h3 h4 h5 h6 hr p pre summary table".split()
 )
-_BLOCKS = _BOXES | _LISTS | _ITEMS | _PARAGRAPHS
+_CONTAINERS = _BOXES | _LISTS
+_BLOCKS = _CONTAINERS | _ITEMS | _PARAGRAPHS
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
@@ -35,24 +37,36 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are out of range already, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # A box whose text is links to at least this share is a menu.
 _MENU_LINK_SHARE = 0.8
-# Where no article is declared, it is the smallest box around the headline that holds this share of the remaining text.
+# Where no article is declared, it is the smallest box around a headline that holds this share of the remaining text.
 _MIN_ARTICLE_SHARE = 0.2
+# Without a headline it is the fullest box with its like siblings, if they hold this share.
+_DOMINANT_SHARE = 0.6
 
 
 @dataclass(eq=False)
 class Box:
-    """A container element, which holds the page's lines from ``start`` up to ``stop``."""
+    """A container element, which holds the page's lines from ``start`` up to ``stop``. ``markup`` is its start tag."""
 
     role: str
+    markup: str
     parent: "Box | None"
     start: int
     stop: int = 0
 
+    def outwards(self) -> Iterator["Box"]:
+        """This box and those around it."""
+        box = self
+        while box:
+            yield box
+            box = box.parent
+
 
 class Line(NamedTuple):
     """The text of one block. ``is_furniture`` says that the markup declares it to be no part of an article."""
@@ -99,16 +113,17 @@ def _role(tag: str, markup: str, in_article: bool) -> str:
 class _Reader:
     """Follows the open elements as leniently as a browser: end tags may be missing or stray."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Set[str]):
+        self.wrappers = wrappers
         self.lines: list[Line] = []
-        self.open = [_Element("body", 0, Box("", None, 0))]
+        self.open = [_Element("body", 0, Box("", "body", None, 0))]
         self.depths = defaultdict(list)
         self.parts, self.link_chars = [], 0
 
     def add_text(self, source: str) -> None:
         element = self.open[-1]
         if element.is_furniture == self.open[element.block].is_furniture:
-            self.parts.append(html.unescape(source))
+            self.parts.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", source)))
             self.link_chars += element.in_link * len(self.parts[-1].strip())
 
     def end_line(self) -> None:
@@ -132,13 +147,13 @@ class _Reader:
         if tag in _VOID or tag in ("html", "head", "body") or (tag == "svg" and attributes.endswith("/")):
             return
         outer = self.open[-1]
-        role = _role(tag, attributes, outer.in_article)
+        role = "" if tag + attributes in self.wrappers else _role(tag, attributes, outer.in_article)
         self.depths[tag].append(len(self.open))
         self.open.append(
             _Element(
                 tag,
                 len(self.open) if tag in _BLOCKS else outer.block,
-                Box(role, outer.box, len(self.lines)) if tag in _BOXES or tag in _LISTS else outer.box,
+                Box(role, tag + attributes, outer.box, len(self.lines)) if tag in _CONTAINERS else outer.box,
                 outer.in_link or tag == "a",
                 role == "article" or (outer.in_article and role != "main"),
                 role == "furniture" or (outer.is_furniture and role != "main"),
@@ -152,10 +167,8 @@ class _Reader:
             self.close_from(depths[-1])
 
 
-def read_lines(page: str | None) -> list[Line]:
-    """The visible lines of a page in order, with references decoded and white space collapsed."""
-    reader, position = _Reader(), 0
-    page = page or ""
+def _read(page: str, wrappers: Set[str]) -> list[Line]:
+    reader, position = _Reader(wrappers), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
             reader.add_text(page[position : markup.start()])
@@ -171,6 +184,21 @@ def read_lines(page: str | None) -> list[Line]:
     return reader.lines
 
 
+def read_lines(page: str | None) -> list[Line]:
+    """The visible lines of a page in order, with references decoded and white space collapsed.
+
+    A box that holds the last headline and most of the text only wraps the layout, whatever it is called.
+    """
+    lines = _read(page or "", set())
+    headlines = [line for line in lines if line.tag == "h1"]
+    if not headlines or not all(line.is_furniture for line in headlines):
+        return lines
+    before = [0, *accumulate(0 if line.tag == "h1" else len(line.text) - line.link_chars for line in lines)]
+    around = (box for box in headlines[-1].box.outwards() if box.role == "furniture")
+    wrappers = {box.markup for box in around if 2 * (before[box.stop] - before[box.start]) > before[-1]}
+    return _read(page, wrappers) if wrappers else lines
+
+
 def _chars_by_box(lines: dict[int, Line]) -> Counter:
     chars = Counter()
     for line in lines.values():
@@ -203,21 +231,25 @@ def _without_furniture(lines: dict[int, Line]) -> dict[int, Line]:
 
 def _article_boxes(lines: dict[int, Line]) -> list[Box]:
     """The boxes that frame the article; none if nothing tells."""
-    boxes = {}
+    boxes = set()
     for line in lines.values():
-        box = line.box
-        while box and box not in boxes:
-            boxes[box] = None
-            box = box.parent
-    headline = next((n for n, line in lines.items() if line.tag == "h1"), -1)
-    around_headline = sorted((box for box in boxes if box.start <= headline < box.stop), key=lambda b: b.stop - b.start)
+        boxes.update(takewhile(lambda box: box not in boxes, line.box.outwards()))
+    all_lines = [lines.get(n) for n in range(max((box.stop for box in boxes), default=0))]
+    headlines = [0, *accumulate(line is not None and line.tag == "h1" for line in all_lines)]
+    chars = [0, *accumulate(len(line.text) if line and line.tag != "h1" else 0 for line in all_lines)]
+
+    def size(box: Box) -> int:
+        return chars[box.stop] - chars[box.start]
+
+    headed = [box for box in boxes if headlines[box.stop] > headlines[box.start]]
     if articles := [box for box in boxes if box.role == "article"]:
-        return [box for box in around_headline if box.role == "article"] or articles
-    before = [0]
-    for n in range(max((box.stop for box in boxes), default=0)):
-        before.append(before[-1] + (len(lines[n].text) if n in lines and n != headline else 0))
-    framing = [box for box in around_headline if before[box.stop] - before[box.start] > _MIN_ARTICLE_SHARE * before[-1]]
-    return framing[:1] or [box for box in boxes if box.role == "main"]
+        return [box for box in headed if box.role == "article"] or articles
+    if framing := [box for box in headed if size(box) > _MIN_ARTICLE_SHARE * chars[-1]]:
+        return [min(framing, key=lambda box: (box.stop - box.start, box.start))]
+    fullest = [(box.parent, box.markup) for box, _ in _chars_by_box(lines).most_common(1)]
+    alike = [box for box in boxes if (box.parent, box.markup) in fullest and box.markup.split()[0] in _BOXES]
+    is_dominant = sum(map(size, alike)) > _DOMINANT_SHARE * chars[-1]
+    return [box for box in boxes if box.role == "main"] or (alike if is_dominant else [])
 
 
 def article_text(lines: list[Line], shared: Set[int]) -> str:

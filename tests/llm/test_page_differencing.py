@@ -47,6 +47,7 @@ def test_alignment_is_a_longest_common_subsequence():
         (None, ""),
         ("plain  \n text", "plain text"),
         ("<p>a &amp;lt; b &#233;&#xE9; &copy; 1 < 2</p>", "a &lt; b éé © 1 < 2"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="endless references"),
         ("<P>in<B>line</B><br>next<p>open<div>box", "inline next open box"),
         ('<title>t</title><script>a="</p>"</script><style>p{}</style><!-- <p>no</p> --><p title="a>b">yes', "yes"),
         ("<p>whole</p><script>never closed", "whole"),
@@ -58,6 +59,10 @@ def test_alignment_is_a_longest_common_subsequence():
         ("<ul><li><a>Home</a><li><a>News</a></ul><div><p>see <a>it</a><ul><li>one<li>two</ul>", "see it one two"),
         ("<div>an offer</div><div><h1>Title</h1><div><p>the story</div></div><div>a remark</div>", "Title the story"),
         ("<form><main><p>story</p></main><p>imprint</p></form>", "story"),
+        ('<div class="sidebar-layout"><h1>Title</h1><p>story</p><div class="ad">buy</div></div>', "Title story"),
+        ("<div><h1>Site</h1></div><div><h1>Title</h1><p>story</div><div>remark</div>", "Title story"),
+        ("<header><h1>The site's long name</h1></header><p>story", "story"),
+        ('<div class="a">offer</div><div class="b">the story</div><div class="b">ends</div>', "the story ends"),
     ],
 )
 def test_markup_alone(page, text):
