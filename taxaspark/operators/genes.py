@@ -28,7 +28,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     # Nearly all lines run from a sequence name to a semicolon, and need no stripping.
     stripped = F.when(line.endswith(";") & F.ascii(line).between(ord("!"), ord("~")), line).otherwise(strip(line))
-    return computed_once(widen(lines), fields=F.split(stripped, "\t", _FIELD_COUNT + 1)).drop("line_text")
+    return computed_once(lines, fields=F.split(stripped, "\t", _FIELD_COUNT + 1)).drop("line_text")
 
 
 def _is_feature() -> Column:
@@ -39,7 +39,7 @@ def gtf_features(lines: DataFrame) -> DataFrame:
     """The lines that describe a feature, split into fields. Blanks, comments and short lines are skipped."""
     fields = F.col("fields")
     return (
-        _with_fields(lines)
+        _with_fields(widen(lines))
         .where(_is_feature())
         .select(
             "accession",
@@ -101,7 +101,7 @@ def gtf_file_status(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     A row of ``lines`` without text marks the place where reading broke off.
     """
     counts = (
-        _with_fields(lines)
+        _with_fields(widen(lines))
         .groupBy("accession")
         .agg(
             F.count("fields").alias("n_lines"),

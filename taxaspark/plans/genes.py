@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from taxaspark import schemas
 from taxaspark.operators import genes
 from taxaspark.operators.catalog import gtf_url_lookup
-from taxaspark.operators.relational import union_all
+from taxaspark.operators.relational import union_all, widen
 from taxaspark.plans import JobResult
 from taxaspark.session import together
 from taxaspark.sources import gene_files
@@ -98,7 +98,9 @@ def _outcomes(files: DataFrame, parsed: DataFrame) -> DataFrame:
 def _load(
     manifest: DataFrame, lines_of: Callable[[DataFrame], DataFrame], table: str, status_output: str, run_id: str
 ) -> JobResult:
-    """Sound files go into the run's load. The rows of a broken file get a load of their own, named after the accession,
+    """Parse the files once into a stored table, and take both the rows and the statuses from it.
+
+    Sound files go into the run's load. The rows of a broken file get a load of their own, named after the accession,
     so that a sound copy can later take their place in one exchange and without touching any other rows.
     """
     spark, target = manifest.sparkSession, Table(table, schemas.requiring(schemas.GENES))
@@ -142,4 +144,4 @@ def run_gtf_load(manifest: DataFrame, table: str, status_output: str, run_id: st
 def run_gtf_lines_load(lines: DataFrame, table: str, status_output: str, run_id: str) -> JobResult:
     """``run_gtf_load`` for files that are already at hand as a table of ``accession`` and ``line_text``."""
     manifest = lines.select("accession", F.lit(None).cast("string").alias("gtf_path")).distinct()
-    return _load(manifest, lambda files: lines.join(files, "accession", "left_semi"), table, status_output, run_id)
+    return _load(manifest, partial(widen(lines).join, on="accession", how="left_semi"), table, status_output, run_id)
