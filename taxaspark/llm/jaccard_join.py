@@ -142,7 +142,7 @@ def similarity_classes(
     compared exactly; a text of fewer than ``width`` words is one shingle. Equal texts, repeated rows included, are
     linked. A null text or one without words has no links. Other columns are ignored.
     """
-    linked = stored(_linked_texts(docs, search, width, block_bytes))
+    linked = _linked_texts(docs, search, width, block_bytes)
     joined = docs.select("doc_id", digest(utf8("text")).alias("digest")).join(linked, "digest", "left")
     return joined.selectExpr("doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links")
 
@@ -151,7 +151,7 @@ def drop_near_duplicates(
     docs: DataFrame, search: ChosenPath = ChosenPath(), width: int = SHINGLE_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One unchanged row of each of the ``similarity_classes``: that with the lowest ``doc_id``, null coming last."""
-    linked = stored(_linked_texts(docs, search, width, block_bytes))
+    linked = _linked_texts(docs, search, width, block_bytes)
     has_word = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
     rows = docs.where(has_word).select(digest(utf8("text")).alias("digest"), F.struct("*").alias("row"))
     distinct = first_rows(rows, ["digest"], [F.col("row.doc_id").asc_nulls_last()])
