@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaspark.llm import byte_pairs, jaccard_join, mixing, quality_classifier, repeats
-from taxaspark.llm.frames import stored
 from taxaspark.llm.queries import quality_model, read_table
+from taxaspark.workspace import scratch_path, scratch_scope
 
 # About 40 words of average length, so that a passage of over 50 words is caught even if its words are short.
 MIN_PASSAGE_BYTES = 240
@@ -51,8 +51,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a folder. Each result is written to the shared folder and read again."""
+    """Apply the stages to the ``documents`` of a folder.
+
+    Each result is written to the shared folder and read again. A stage's own intermediate tables go when it ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
