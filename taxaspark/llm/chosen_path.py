@@ -29,8 +29,8 @@ _MULTIPLIERS = arrays.mix(np.arange(1, N_TOKENS + 1, dtype=np.uint64) * arrays.G
 _LEVELS_PER_PASS = 3
 # The first runs are counted for this depth. More follow if the buckets take longer to become small.
 _EXPECTED_DEPTH = 9
-# A large bucket's similarity is estimated from this many members. It is not split if that is near the threshold.
-_PROBES, _DENSE_SHARE = 16, 0.9
+# A large bucket's mean agreement is estimated from this many members.
+_PROBES = 16
 
 
 def sketch(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -127,7 +127,8 @@ def _runs(sketches: DataFrame, search: ChosenPath, numbers: range) -> tuple[list
     """Split until every bucket is small or dense. Returns the members of both kinds, and the depth reached."""
     frontier = sketches.withColumn("paths", F.array(*(F.xxhash64(F.lit(search.seed), F.lit(run)) for run in numbers)))
     is_large = F.col("count") > search.max_bucket
-    is_dense = F.col("agreement") >= _DENSE_SHARE * search.threshold
+    # Where the average pair is a candidate, splitting would only find the same group piece by piece.
+    is_dense = F.col("agreement") >= search.min_agreement() / N_TOKENS
     small, dense = [], []
     while True:
         steps = frontier.mapInArrow(partial(_descend, threshold=search.threshold), "path long, node long")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from taxaspark.operators.relational import computed_once
 from taxaspark.workspace import materialize, materialize_measured
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -63,11 +64,11 @@ def stored_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame,
 def with_totals(rows: DataFrame, key: str, /, having: str = "true", **aggregates: Column) -> DataFrame:
     """Give each row some aggregates over its ``key``, and keep the keys ``having`` a condition. ``rows`` is read twice.
 
-    A window would put a hot key into one task, and so would a join straight after the aggregation. Once the aggregates
-    are stored, both sides come from a plain shuffle, in which adaptive execution splits hot keys.
+    A window would put a hot key into one task, and so would a join that reuses the aggregation's partitioning. Passing
+    the key through a generator gives both sides a plain shuffle, in which adaptive execution splits hot keys.
     """
     totals = rows.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return rows.join(stored(totals.where(having)), key)
+    return rows.join(computed_once(totals.where(having), **{key: F.col(key)}), key)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

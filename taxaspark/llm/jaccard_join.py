@@ -5,6 +5,7 @@ compared exactly. For that, nodes are dealt into blocks of bounded size and two
 is counted once however often it was found, and a large group of near copies is spread over many tasks.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from taxaspark.llm import arrays
 from taxaspark.llm.chosen_path import ChosenPath, candidate_groups, sketch
-from taxaspark.llm.frames import digest, map_groups, stored, utf8, with_totals
+from taxaspark.llm.frames import digest, map_groups, stored, stored_measured, utf8, with_totals
 from taxaspark.operators.components import connected_components, lowest_reachable
 from taxaspark.operators.relational import first_rows
 
@@ -26,6 +27,7 @@ BLOCK_BYTES = 2**21
 # A text takes at least this much room in a block, which bounds the block's rows as well.
 _MIN_TEXT_BYTES = 2**11
 _CELLS_PER_PRODUCT = 2**22
+_EDGES_PER_SCOPE = 500_000
 
 
 def _shingle_chunks(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -54,11 +56,11 @@ def _nodes(docs: DataFrame, width: int) -> DataFrame:
 
 def _tile_plan(groups: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFrame:
     """Per node in a candidate group: its ``block``, and the ``partners``, the blocks of all whom it must meet."""
-    homes = stored(groups.groupBy("node").agg(F.min("lowest").alias("home")).join(nodes.drop("sketch"), "node"))
+    homes = groups.groupBy("node").agg(F.min("lowest").alias("home")).join(nodes, "node")
     room = F.sum(F.greatest("n_bytes", F.lit(_MIN_TEXT_BYTES)))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_parts")).alias("block")
     blocks = with_totals(homes, "home", n_parts=F.ceil(room / block_bytes)).select("node", "digest", "copies", block)
-    members = with_totals(stored(groups.join(blocks, "node")), "group", partners=F.collect_set("block"))
+    members = with_totals(groups.join(stored(blocks), "node"), "group", partners=F.collect_set("block"))
     partners = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
     return members.groupBy(*blocks.columns).agg(partners)
 
@@ -105,6 +107,18 @@ def _verify(tiles: pa.RecordBatch, width: int, threshold: float) -> Iterator[pa.
     yield pa.record_batch({"node": node, "root": node[root], "n_links": n_links}).filter(n_links > 0)
 
 
+def _with_components(members: DataFrame) -> DataFrame:
+    """Add each text's ``component``. Tiles have done most of the work: only texts with several ``roots`` join more."""
+    members, found = stored_measured(members, edges=F.sum(F.size("roots") - 1))
+    members = members.withColumn("node", F.array_min("roots"))
+    if not found["edges"]:
+        return members.withColumnRenamed("node", "component")
+    edges = members.select(F.col("node").alias("src"), F.explode("roots").alias("dst")).where("src != dst").distinct()
+    scope = F.pmod(F.xxhash64("src"), F.lit(math.ceil(found["edges"] / _EDGES_PER_SCOPE)))
+    joined = members.join(connected_components(edges.withColumn("scope", scope)), "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
 def _linked_texts(docs: DataFrame, search: ChosenPath, width: int, block_bytes: int) -> DataFrame:
     """Per ``digest`` of a text with a link: ``class_id``, ``n_links``, and whether it ``is_first`` in its class."""
     nodes = _nodes(docs, width)
@@ -117,16 +131,13 @@ def _linked_texts(docs: DataFrame, search: ChosenPath, width: int, block_bytes:
         .withColumn("tile", F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")))
     )
     verify = partial(_verify, width=width, threshold=search.threshold)
-    links = stored(map_groups(tiles, "tile", verify, "node long, root long, n_links long", ["block", "node"]))
-
-    components = connected_components(links.selectExpr("root AS src", "node AS dst", "root AS scope"))
-    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
-    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    members = stored(
-        nodes.join(linked, "node", "left")
-        .select("digest", "first_id", F.coalesce("component", "node").alias("component"), n_links.alias("n_links"))
-        .where("n_links > 0")
+    links = map_groups(tiles, "tile", verify, "node long, root long, n_links long", ["block", "node"])
+
+    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots"))
+    members = nodes.join(linked, "node", "left").selectExpr(
+        "digest", "first_id", "coalesce(roots, array(node)) AS roots", "coalesce(n_links, 0) + copies - 1 AS n_links"
     )
+    members = _with_components(members.where("n_links > 0"))
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest"))
     return with_totals(members, "component", first=first).selectExpr(
         "digest", "first.first_id AS class_id", "n_links", "digest = first.digest AS is_first"
