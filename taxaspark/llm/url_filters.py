@@ -18,6 +18,7 @@ from taxaspark.llm.frames import stored
 from taxaspark.workspace import lookup_table
 
 ALLOW, BLOCK = "allow", "block"
+MAX_BAD_RATE = 0.5
 
 # The commonest public suffixes of more than one label. Any other host's suffix is its last label.
 PUBLIC_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
@@ -27,6 +28,7 @@ _MIN_STRENGTH, _DEFAULT_STRENGTH, _MAX_STRENGTH = 1.0, 10.0, 200.0
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LEVELS = ("root", "suffix", "domain", "host")
+_INHERITED_BOUNDS = {"domain": "new_host_low", "suffix": "new_domain_low"}
 
 
 class UrlRule(NamedTuple):
@@ -101,13 +103,20 @@ def _prior_strength(nodes: DataFrame, parent: str) -> float:
     return min(max(total_most / max(total_excess, 1e-12) - 1, _MIN_STRENGTH), _MAX_STRENGTH)
 
 
+def _bound(rate: Column, mass: Column, deviations: float) -> Column:
+    """Wilson's approximation to the point that lies so many standard deviations above a beta distribution's mean."""
+    pull = deviations**2 / mass
+    return (rate + pull / 2 + deviations * F.sqrt((rate * (1 - rate) + pull / 4) / mass)) / (1 + pull)
+
+
 def host_reputation(
     outcomes: DataFrame, deviations: float = 1.645, public_suffixes: Sequence[str] = PUBLIC_SUFFIXES
 ) -> DataFrame:
     """One row per host of ``outcomes``: ``url`` and ``is_bad``, which is null for a page without a label.
 
     ``n_pages`` and ``n_bad`` count the host's labelled rows, repeats included. ``bad_rate`` is the posterior mean, and
-    ``bad_rate_low`` and ``bad_rate_high`` bound it at so many standard ``deviations`` (Wilson's approximation).
+    ``bad_rate_low`` and ``bad_rate_high`` bound it at so many standard ``deviations``. ``new_host_low`` is the lower
+    bound for an unlisted host of the same domain, and ``new_domain_low`` for one that shares only the suffix.
     """
     hosts = outcomes.groupBy(host_of("url").alias("host"))
     counts = hosts.agg(F.count("is_bad").alias("n_pages"), F.count_if("is_bad").alias("n_bad"))
@@ -121,23 +130,35 @@ def host_reputation(
 
     # The root's prior is uniform. A posterior has ``alpha`` bad pages among ``mass`` pages, the prior's included.
     judged = nodes.withColumns({"alpha": F.col("n_bad") + 1, "mass": F.col("n_pages") + 2})
+    rate, inherited = F.col("alpha") / F.col("mass"), []
     for level in reversed(levels):
+        inherited.append(f"{level.parent}_rate")
+        parents = judged.withColumn(inherited[-1], rate).select(level.parent, "alpha", "mass", *inherited)
         # A node's own evidence is taken out of its parent's posterior, so that it does not count twice.
         prior_mean = (F.col("alpha") - level.passed_up("n_bad")) / (F.col("mass") - level.passed_up("n_pages"))
-        judged = level.nodes.join(lookup_table(judged.select(level.parent, "alpha", "mass")), level.parent).withColumns(
+        judged = level.nodes.join(lookup_table(parents), level.parent).withColumns(
             {"alpha": level.strength * prior_mean + F.col("n_bad"), "mass": level.strength + F.col("n_pages")}
         )
 
-    rate, pull = F.col("alpha") / F.col("mass"), deviations**2 / F.col("mass")
-    margin = F.sqrt(pull * rate * (1 - rate) + pull * pull / 4)
+    prior_mass = F.lit(levels[0].strength)
     return judged.select(
         *("host", "domain", "suffix", "n_pages", "n_bad"),
         rate.alias("bad_rate"),
-        ((rate + pull / 2 - margin) / (1 + pull)).alias("bad_rate_low"),
-        ((rate + pull / 2 + margin) / (1 + pull)).alias("bad_rate_high"),
+        _bound(rate, F.col("mass"), -deviations).alias("bad_rate_low"),
+        _bound(rate, F.col("mass"), deviations).alias("bad_rate_high"),
+        _bound(F.col("domain_rate"), prior_mass, -deviations).alias("new_host_low"),
+        _bound(F.col("suffix_rate"), prior_mass, -deviations).alias("new_domain_low"),
     )
 
 
+def _lower_bounds(hosts: DataFrame, reputation: DataFrame, public_suffixes: Sequence[str]) -> DataFrame:
+    """Each host's ``bad_rate_low``: its own, else that of a new host of its domain, else of its suffix, else null."""
+    found = _with_ancestors(hosts, public_suffixes).join(reputation.select("host", "bad_rate_low"), "host", "left")
+    for ancestor, bound in _INHERITED_BOUNDS.items():
+        found = found.join(lookup_table(reputation.groupBy(ancestor).agg(F.min(bound).alias(bound))), ancestor, "left")
+    return found.select("host", F.coalesce("bad_rate_low", *_INHERITED_BOUNDS.values()).alias("bad_rate_low"))
+
+
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     """The ``name`` and ``verdict`` of the longest rule that fits ``host`` and ``path``; of equals, the first listed."""
     host, path = F.col("host"), F.col("path")
@@ -152,16 +173,22 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, reputation: DataFrame, rules: Sequence[UrlRule] = (), max_bad_rate: float = 0.5
+    pages: DataFrame,
+    reputation: DataFrame,
+    rules: Sequence[UrlRule] = (),
+    max_bad_rate: float = MAX_BAD_RATE,
+    public_suffixes: Sequence[str] = PUBLIC_SUFFIXES,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``bad_rate_low`` and ``verdict`` to every row, replacing columns so named.
 
     The longest fitting rule decides. Without one, a page is blocked when even the lower bound of its host's rate
-    exceeds ``max_bad_rate``, and allowed otherwise, also where ``reputation`` lacks the host. A null or malformed
-    ``url`` has the empty host and path.
+    exceeds ``max_bad_rate``, and allowed otherwise. A host that ``reputation`` lacks is judged by its domain or else
+    its suffix, so a new subdomain does not shed a bad name; one without any known relative is allowed. A null or
+    malformed ``url`` has the empty host and path.
     """
     located = pages.drop("bad_rate_low").withColumns({"host": host_of("url"), "path": path_of("url")})
-    rated = located.join(lookup_table(reputation.select("host", "bad_rate_low")), "host", "left")
+    bounds = _lower_bounds(located.select("host").distinct(), reputation, public_suffixes)
+    rated = located.join(lookup_table(bounds), "host", "left")
     rule = _longest_rule(rules)
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, BLOCK).otherwise(ALLOW)
     return rated.withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_reputation)})

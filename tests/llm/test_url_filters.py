@@ -62,6 +62,17 @@ def test_a_host_with_many_labels_stands_alone_and_two_bad_pages_prove_nothing(sp
     assert_same_rows(judged.select("url", "verdict"), expected)
 
 
+def test_a_host_of_a_later_crawl_is_judged_like_a_known_one_without_labels(spark):
+    earlier = HOSTS | {f"h{n}_casino{n % 4}_bet": (29, 1) for n in range(8)}
+    verdicts = {"fresh.spam.co.uk": "block", "fresh.fine0.co.uk": "allow", "www.fresh.bet": "block"}
+    pages = table(spark, "url string", [(f"http://{host}/",) for host in (*verdicts, "stranger.test")])
+    known = reputation_of(spark, **earlier, **dict.fromkeys(verdicts, (0, 0)))
+    bounds = dict(rows_of(known, "host", "bad_rate_low"))
+    expected = [(host, verdict, bounds[host]) for host, verdict in verdicts.items()]
+    judged = judge_urls(pages, reputation_of(spark, **earlier))
+    assert_same_rows(judged.select("host", "verdict", "bad_rate_low"), [*expected, ("stranger.test", "allow", None)])
+
+
 def test_a_lone_host_has_the_default_prior_around_one_half(spark):
     assert rows_of(reputation_of(spark, a_test=(8, 2)), "bad_rate") == [(pytest.approx((5 + 8) / (10 + 10)),)]
 
