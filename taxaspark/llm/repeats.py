@@ -20,6 +20,7 @@ from pyspark.sql.types import BinaryType
 from taxaspark.llm.anchors import SEGMENTS, Anchoring
 from taxaspark.llm.frames import digest, map_groups, stored, stored_measured, unused_name, utf8, with_totals
 from taxaspark.llm.suffix_intervals import Repeat, maximal_repeats
+from taxaspark.llm.whole_repeats import whole_repeats
 from taxaspark.operators.relational import union_all
 from taxaspark.schemas import struct
 
@@ -179,41 +180,10 @@ def _search(docs: DataFrame, scan: _Scan, min_length: int, max_bucket: int) -> D
     return placed.drop("level")
 
 
-def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET) -> DataFrame:
-    """One row per occurrence of a repeated passage: ``group_id``, ``n_occurrences``, ``doc_id``, ``start``, ``length``.
-
-    Positions count UTF-8 bytes from 0. A group lists all occurrences of its passage, overlapping ones included. It is a
-    whole maximal repeat unless a stretch inside that repeat has further occurrences; the repeat then comes in parts,
-    and that stretch has a group of its own.
-    """
-    found = _search(docs, _list_occurrences, min_length, max_bucket)
-    owners = docs.select("doc_id", digest(utf8("text")).alias("owner"))
-    starts = F.transform(F.sequence(F.lit(0), F.col("times") - 1), lambda nth: F.col("start") + nth * F.col("period"))
-    pieces = stored(found.select("passage", "owner", "length", F.explode(starts).alias("start")))
-
-    # Segments cut a long repeat into overlapping pieces, whose occurrences all lie alike relative to the first one.
-    pieces = stored(with_totals(pieces, "passage", first=F.min(F.struct("owner", "start"))))
-    pattern = F.bit_xor(F.xxhash64("owner", F.col("start") - F.col("first.start"))).alias("pattern")
-    chain = Window.partitionBy("first.owner", "pattern").orderBy("first.start")
-    stop = F.col("first.start") + F.col("length")
-    goes_on = F.lag(stop).over(chain) - F.col("first.start") >= min_length - 1
-    wholes = (
-        pieces.groupBy("passage", "first", "length")
-        .agg(pattern)
-        .withColumn("is_head", ~F.coalesce(goes_on, F.lit(False)))
-        .withColumn("repeat", F.count_if("is_head").over(chain))
-        .groupBy("first.owner", "pattern", "repeat")
-        .agg(F.min_by("passage", "first.start").alias("passage"), (F.max(stop) - F.min("first.start")).alias("length"))
-    )
-    heads = pieces.drop("length").join(wholes.select("passage", "length"), "passage")
-    occurrences = with_totals(stored(heads.join(owners, "owner")), "passage", n_occurrences=F.count("*"))
-    return occurrences.selectExpr("lower(hex(passage)) AS group_id", "n_occurrences", "doc_id", "start", "length")
-
-
-def _repeated_spans(docs: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
+def _repeated_spans(found: DataFrame) -> DataFrame:
     """Per digest of a text with repeats, the maximal runs of bytes that they cover, in order."""
     stop = F.col("start") + (F.col("times") - 1) * F.col("period") + F.col("length")
-    covered = _search(docs, _cover_occurrences, min_length, max_bucket).select("owner", "start", stop.alias("stop"))
+    covered = found.select("owner", "start", stop.alias("stop"))
     in_order = Window.partitionBy("owner").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (
@@ -225,6 +195,23 @@ def _repeated_spans(docs: DataFrame, min_length: int, max_bucket: int) -> DataFr
     return stored(runs.groupBy("owner").agg(F.sort_array(F.collect_list("span")).alias("spans")))
 
 
+def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET) -> DataFrame:
+    """One row per occurrence of a repeated passage: ``group_id``, ``n_occurrences``, ``doc_id``, ``start``, ``length``.
+
+    Positions count UTF-8 bytes from 0. Each group is a maximal repeat with all its occurrences, overlapping ones
+    included: a byte more on either side would lose one. Every string of ``min_length`` bytes that repeats lies in a
+    group that has exactly its occurrences. Repeats that only combine such groups can be quadratically many and need not
+    be listed. Null texts have no repeats, repeated rows are occurrences of their own, and other columns are ignored.
+    """
+    found = _search(docs, _list_occurrences, min_length, max_bucket)
+    texts = docs.select("doc_id", utf8("text").alias("text")).withColumn("owner", digest("text"))
+    starts = F.transform(F.sequence(F.lit(0), F.col("times") - 1), lambda nth: F.col("start") + nth * F.col("period"))
+    pieces = stored(found.select("passage", "owner", "length", F.explode(starts).alias("start")))
+    wholes = whole_repeats(pieces, _repeated_spans(found), texts, min_length)
+    occurrences = with_totals(stored(wholes.join(texts.drop("text"), "owner")), "passage", n_occurrences=F.count("*"))
+    return occurrences.selectExpr("lower(hex(passage)) AS group_id", "n_occurrences", "doc_id", "start", "length")
+
+
 def _kept_parts(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes] | None]:
     for text, removed in zip(texts.to_pylist(), spans.to_pylist()):
         if removed is None:
@@ -246,7 +233,7 @@ def _kept_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def _with_spans(docs: DataFrame, name: str, min_length: int, max_bucket: int) -> tuple[DataFrame, Column]:
     """The rows with their spans, if any, under an unused ``name``, and the bytes of only those texts that have some."""
     owner = unused_name(docs, "owner")
-    spans = _repeated_spans(docs, min_length, max_bucket).toDF(owner, name)
+    spans = _repeated_spans(_search(docs, _cover_occurrences, min_length, max_bucket)).toDF(owner, name)
     joined = docs.withColumn(owner, digest(utf8("text"))).join(spans, owner, "left").drop(owner)
     return joined, F.when(F.col(name).isNotNull(), utf8("text"))
 

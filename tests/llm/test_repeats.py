@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from os.path import commonprefix
 
 import pyarrow as pa
 import pytest
@@ -107,6 +108,37 @@ def test_groups_are_whole_and_list_every_occurrence(spark, max_bucket):
     ]
 
 
+@pytest.mark.parametrize("max_bucket", [4096, 3])
+def test_groups_stay_maximal_where_repeats_nest_overlap_or_are_periodic(spark, max_bucket):
+    head, middle, tail = (prose(seed, 30) for seed in range(3))
+    whole = head + middle + tail
+    texts = [f"1{whole}2", f"3{whole}4", f"5{middle}6", middle + tail, None, "", "abc" * 40, "x" + "abc" * 25]
+    texts += [edited(prose(3, 80), n, 2) for n in range(5)]
+    contents, windows = [(text or "").encode() for text in texts], defaultdict(list)
+    for doc_id, content in enumerate(contents):
+        for start in range(len(content) - 29):
+            windows[content[start : start + 30]].append((doc_id, start))
+
+    def maximal_repeat_around(passage: bytes) -> frozenset:
+        places = [(n, start) for n, start in windows[passage[:30]] if contents[n].startswith(passage, start)]
+        left = len(commonprefix([contents[n][:start][::-1] for n, start in places]))
+        right = len(commonprefix([contents[n][start:] for n, start in places]))
+        return frozenset((n, start - left, left + right) for n, start in places)
+
+    groups, listed = defaultdict(list), repeat_groups(with_clashing_columns(documents(spark, texts)), 30, max_bucket)
+    for group_id, doc_id, start, length in rows_of(listed, "group_id", "doc_id", "start", "length"):
+        groups[group_id, contents[doc_id][start : start + length]].append((doc_id, start, length))
+    for (_, passage), occurrences in groups.items():
+        assert len(occurrences) > 1 and sorted(occurrences) == sorted(maximal_repeat_around(passage))
+    found = set(map(frozenset, groups.values()))
+    assert len(found) == len(groups)
+    assert found >= {maximal_repeat_around(window) for window, places in windows.items() if len(places) > 1}
+
+
+def test_an_empty_corpus_has_no_groups(spark):
+    assert rows_of(repeat_groups(documents(spark, []))) == []
+
+
 def test_query_matches_a_count_of_all_windows(spark, data_root):
     docs = stored_rows(str(data_root / "sf0.001"), "documents")
     expected = [
