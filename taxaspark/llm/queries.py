@@ -95,7 +95,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown_shard = sharding.shard_of("doc_id", sharding.equal_weights(N_SHARDS + 1)).alias("grown_shard")
-    assigned = sharding.assign_shards(docs, "doc_id", sharding.equal_weights(N_SHARDS))
+    assigned = sharding.assign_shards(docs, "doc_id", sharding.equal_weights(N_SHARDS), ["size", "text_crc32"])
     return assigned.select(*docs.columns, "shard", "slot", grown_shard)
 
 
