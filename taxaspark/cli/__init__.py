@@ -33,19 +33,22 @@ def _add_command(subparsers, command: Callable) -> None:
             parser.add_argument(flag, type=kind, default=parameter.default, help=shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="taxaspark", description="Spark jobs for species, specimen and genome data.")
+def build_parser(
+    program: str = "taxaspark",
+    description: str = "Spark jobs for species, specimen and genome data.",
+    commands: Sequence[Callable] = COMMANDS,
+) -> argparse.ArgumentParser:
+    """The parser of a program's commands."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         _add_command(subparsers, command)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
-    parser = build_parser()
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Run one of a parser's commands in a session, and print its counts."""
     options = vars(parser.parse_args(argv))
     if "run_id" in options and not options["run_id"] and (options.get("table") or options.get("gate")):
         parser.error("--run-id is required when a table is written; repeat it to restart the run")
@@ -54,3 +57,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     spark = build_session(f"taxaspark {command.__name__}", options.pop("master"))
     print(json.dumps(command(spark, **options) or {}))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    run_command(build_parser(), argv)
