@@ -19,6 +19,22 @@ from taxaspark.schemas import DOUBLE, LONG, TEXT, json_spelling, struct
 _NUMBER_READERS = {LONG: lenient_long, DOUBLE: lenient_double}
 # A raw control character is valid neither inside nor outside a JSON string.
 _NEVER_JSON = "\x01"
+_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _with_checksum(line: Column) -> Column:
+    """A JSON list of a line and its hash. Parsers stop after one value, so only the hash proves that nothing follows."""
+    return F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]"))
+
+
+def _opens_object(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\r\n")).startswith("{")
+
+
+def is_json_object(line: Column) -> Column:
+    """Whether a line is exactly one complete JSON object, with or without repeated keys. No value is built."""
+    items = F.from_json(_with_checksum(line), "array<string>", _STRICT_SYNTAX)
+    return F.get(items, 1).eqNullSafe(F.xxhash64(line).cast("string")) & _opens_object(line)
 
 
 def json_object(line: Column) -> Column:
@@ -26,12 +42,9 @@ def json_object(line: Column) -> Column:
 
     Whether a key may be repeated is up to the session; see ``without_repeated_keys``.
     """
-    # The parser stops after the first value, so a checksum placed behind the line proves that nothing follows it.
-    checksum = F.xxhash64(line)
-    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), checksum.cast("string"), F.lit("]")))
+    pair, checksum = F.try_parse_json(_with_checksum(line)), F.xxhash64(line)
     complete = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "long") == checksum)
-    is_object = F.ltrim(line, F.lit(" \t\r\n")).startswith("{")
-    return F.when(is_object, F.try_variant_get(F.get(complete, 0), "$[0]", "variant"))
+    return F.when(_opens_object(line), F.try_variant_get(F.get(complete, 0), "$[0]", "variant"))
 
 
 def has_key(record: Column, key: str) -> Column:

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxaspark.functions.json_values import is_json_object
 from taxaspark.functions.names import species_from_key
 from taxaspark.functions.numbers import percent, total
 from taxaspark.operators.cleaning import FAULTS, PLACE, CleaningRules, passing_records, with_fault
-from taxaspark.operators.legacy import with_json_record
 from taxaspark.operators.relational import widen
 from taxaspark.schemas import LATITUDE, LONGITUDE, UNCERTAINTY
 
@@ -100,7 +100,8 @@ def retention_summary(lines: DataFrame) -> DataFrame:
     ``lines`` holds ``stage`` (``raw`` or ``cleaned``), ``species_key`` and ``line_text``. A species is listed when it
     has a raw record or a cleaned file, even an empty one.
     """
-    files = with_json_record(widen(lines)).groupBy("species_key", "stage").agg(F.count("record").alias("n_records"))
+    checked = widen(lines).select("species_key", "stage", is_json_object(F.col("line_text")).alias("is_record"))
+    files = checked.groupBy("species_key", "stage").agg(F.count_if("is_record").alias("n_records"))
     is_cleaned = F.col("stage") == "cleaned"
     species = files.groupBy("species_key").agg(
         total(F.when(~is_cleaned, F.col("n_records"))).alias("total_records"),

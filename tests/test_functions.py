@@ -80,6 +80,9 @@ def test_a_line_counts_only_as_one_complete_json_object(spark):
     ]
     cases = {'{"a": null}': True, " {} \r": True, "": False, None: False} | dict.fromkeys(broken, False)
     assert evaluate(spark, lambda line: json_values.json_object(line).isNotNull(), cases) == cases
+    cases |= dict.fromkeys(['{"a": 1, "a": 2}', '{"a": [{"é": 1, "é": "2"}]}'], True)
+    cases |= dict.fromkeys(['{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', '{"a": "\\x"}', '{"a": nul}'], False)
+    assert evaluate(spark, json_values.is_json_object, cases) == cases
 
 
 def test_periods_are_in_utc_whatever_the_session_zone(spark):
