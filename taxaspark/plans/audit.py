@@ -40,7 +40,11 @@ def write_rerun_lists(lines: DataFrame, progress: DataFrame, folder: str) -> Dat
 
 def run_audit(lines: DataFrame, folder: str) -> JobResult:
     """Write the rerun lists, the triage lists and one summary line for every run in ``lines``."""
-    progress, triaged = materialize(audit.species_progress(lines)), materialize(audit.triage_to_check(lines))
+    progress, triaged = together(
+        lines.sparkSession,
+        lambda: materialize(audit.species_progress(lines)),
+        lambda: materialize(audit.triage_to_check(lines)),
+    )
 
     def write_summary() -> JobResult:
         measures = {"runs": F.count("*"), "species_missed": total("total_species_missed")}
