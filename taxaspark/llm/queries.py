@@ -15,7 +15,7 @@ from taxaspark.llm import (
     url_filters,
 )
 from taxaspark.llm.additive_model import AdditiveModel
-from taxaspark.llm.frames import utf8
+from taxaspark.llm.frames import stored, utf8
 from taxaspark.llm.metric_tree import MetricForest
 from taxaspark.llm.page_differencing import extract_main_text
 from taxaspark.llm.url_filters import ALLOW, BLOCK, UrlRule
@@ -95,7 +95,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown_shard = sharding.shard_of("doc_id", sharding.equal_weights(N_SHARDS + 1)).alias("grown_shard")
-    assigned = sharding.assign_shards(docs, "doc_id", sharding.equal_weights(N_SHARDS), ["size", "text_crc32"])
+    assigned = sharding.assign_shards(stored(docs), "doc_id", sharding.equal_weights(N_SHARDS), ["size", "text_crc32"])
     return assigned.select(*docs.columns, "shard", "slot", grown_shard)
 
 
