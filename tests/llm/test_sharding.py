@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taxaspark.llm import queries
 from taxaspark.llm.sharding import assign_shards, equal_weights, moved_records, shard_of, write_shards
-from tests.llm.support import assert_clashing_columns_kept, stored_rows, with_clashing_columns
+from tests.llm.support import assert_clashing_columns_kept, documents, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, table
 
 
@@ -57,6 +57,15 @@ def test_unusable_weights_are_refused(spark, weights):
         shard_of("id", weights)
 
 
+def test_slots_of_rows_with_one_id_do_not_depend_on_their_order(spark, tmp_path):
+    def slots(texts: list[str], folder: str) -> list[tuple]:
+        documents(spark, texts).withColumn("doc_id", F.lit(7)).write.parquet(f"{folder}/documents.parquet")
+        return rows_of(queries.document_shards(spark, folder), "text_crc32", "slot")
+
+    texts = [f"text {n}" for n in range(50)]
+    assert_same_rows(slots(texts, f"{tmp_path}/forwards"), slots(texts[::-1], f"{tmp_path}/backwards"))
+
+
 def test_query_places_every_document(spark, data_dir):
     shards = queries.document_shards(spark, data_dir)
     contents = {doc["doc_id"]: (doc["text"] or "").encode() for doc in stored_rows(data_dir, "documents")}
