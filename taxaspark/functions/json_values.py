@@ -23,7 +23,7 @@ _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 
 def _with_checksum(line: Column) -> Column:
-    """A JSON list of a line and its hash. Parsers stop after one value, so only the hash proves that nothing follows."""
+    """A JSON list of a line and its hash. Parsers stop after one value, so the hash proves that nothing follows."""
     return F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]"))
 
 
