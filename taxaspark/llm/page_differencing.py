@@ -5,34 +5,43 @@ subsequence, and the lines that both have are deleted. Adverts and comments diff
 declares as such is deleted afterwards.
 
 Pairing moves only URLs and line hashes. It follows one global order of host and path that is cut into blocks, so a host
-of any size is spread over many tasks.
+of any size is spread over many tasks. Copies and unrelated pages are passed over however many there are: a page that
+its own block cannot settle finds the other candidates in an index of the lines that each block of its host holds.
 """
 
 import hashlib
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from functools import reduce
+from itertools import groupby
+from operator import and_, itemgetter, or_
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from taxaspark.llm import arrays
-from taxaspark.llm.frames import digest, map_groups, stored, unused_name, utf8
+from taxaspark.llm.frames import digest, map_groups, stored, stored_measured, unused_name, utf8
 from taxaspark.llm.html_lines import Line, article_text, read_lines
 from taxaspark.llm.url_filters import host_of, path_of
-from taxaspark.operators.relational import numbered
+from taxaspark.operators.relational import computed_once, numbered
 
 BLOCK_PAGES = 256
 
-# A page's partner is sought among this many pages on either side, so that a copy of the page can be passed over.
-_REACH = 2
 # A line's signature is its hash with, in the lowest bits, its length up to a limit, or 0 if it is furniture.
 _LENGTH_MASK = 2**12 - 1
 _DEFLATE_LEVEL = 3
 
+_DIFFERENCES = pa.schema({"page": pa.binary(), "shared": pa.list_(pa.int32())})
+# A request for the nearest pages that have one line and lack another. ``is_distinct`` if that is the longest line.
+_REQUEST = pa.struct({"has": pa.int64(), "lacks": pa.int64(), "is_distinct": pa.bool_()})
+_SEARCHES = pa.schema(
+    [*_DIFFERENCES, ("own", pa.int64()), ("nearby", pa.list_(pa.int64())), ("requests", pa.list_(_REQUEST))]
+)
+
 
 def _lcs_lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The length of the longest common subsequence of ``a`` with each prefix of ``b``."""
@@ -75,35 +84,120 @@ def _signatures(pages: pa.Array) -> pa.Array:
     return pa.array([list(map(_signature, _lines_of(page.as_py()))) for page in pages], pa.list_(pa.int64()))
 
 
-def _partner(own: int, others: Sequence[int], paths: Sequence[str], lines: Sequence[list[int]]) -> int | None:
-    """Of the pages that share a line with ``own``, the one with the nearest path that is no copy of it.
+def _longest(lines: Sequence[int]) -> int:
+    return max(lines, key=lambda line: line & _LENGTH_MASK)
+
 
-    A page that has all its content is a copy. One that has its longest line may be, and is taken as a last resort.
+def _difference(own: dict, candidates: Sequence[dict]) -> dict:
+    """Align a page with the candidate whose path is nearest.
+
+    One that has its longest line may be a copy, and is taken as a last resort.
     """
+    longest = _longest(own["lines"])
+
+    def rank(other: dict) -> tuple[bool, int, int, int]:
+        offset = other["position"] - own["position"]
+        return longest not in other["lines"], len(commonprefix([own["path"], other["path"]])), -abs(offset), -offset
 
-    def nearness(other: int) -> tuple[int, int]:
-        return len(commonprefix([paths[own], paths[other]])), -abs(own - other)
+    return {"page": own["page"], "shared": common_subsequence(own["lines"], max(candidates, key=rank)["lines"])}
 
-    everything = set(lines[own])
-    content = {line for line in everything if line & _LENGTH_MASK}
-    longest = max(lines[own], key=lambda line: line & _LENGTH_MASK, default=None)
-    related = [other for other in others if not everything.isdisjoint(lines[other])]
-    usable = [other for other in related if not content.issubset(lines[other])]
-    return max([other for other in usable if longest not in lines[other]] or usable, key=nearness, default=None)
 
+def _search_host(pages: Sequence[dict]) -> Iterator[dict]:
+    """For one host's pages in one block: the difference, or the ``nearby`` candidates and ``requests`` for others.
 
-def _difference(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    hosts, paths, lines, is_home = (blocks[name].to_pylist() for name in ("host", "path", "lines", "is_home"))
-    rows, shared = [], []
-    for start, stop in pairwise(arrays.run_bounds(blocks["block"].to_numpy())):
-        for own in filter(is_home.__getitem__, range(start, stop)):
-            nearby = range(max(start, own - _REACH), min(stop, own + _REACH + 1))
-            partner = _partner(own, [other for other in nearby if hosts[other] == hosts[own]], paths, lines)
-            if partner is not None:
-                rows.append(own)
-                shared.append(common_subsequence(lines[own], lines[partner]))
-    pages = blocks["page"].take(pa.array(rows, pa.int64()))
-    yield pa.record_batch({"page": pages, "shared": pa.array(shared, pa.list_(pa.int32()))})
+    A candidate shares a line with the page but does not have all its content. Sets of pages are the bits of an integer.
+    """
+    holders = defaultdict(int)
+    for number, page in enumerate(pages):
+        for line in page["lines"]:
+            holders[line] |= 1 << number
+    for number, own in enumerate(pages):
+        content = {line for line in own["lines"] if line & _LENGTH_MASK}
+        if not (own["is_home"] and content):
+            continue
+        longest = _longest(own["lines"])
+        usable = reduce(or_, map(holders.get, own["lines"])) & ~reduce(and_, map(holders.get, content))
+        distinct = usable & ~holders[longest]
+        before, after = (1 << number) - 1, -2 << number
+        earlier, later = (distinct & side or usable & side for side in (before, after))
+        nearby = [pages[found.bit_length() - 1] for found in (earlier, later & -later) if found]
+
+        # The host goes on beyond the block where its outermost page is a guest from the next one.
+        open_sides = [side for side, edge in ((before, pages[0]), (after, pages[-1])) if not edge["is_home"]]
+        requests = []
+        if not all(distinct & side for side in open_sides):
+            requests += [(line, longest, True) for line in set(own["lines"]) - {longest}]
+        if not distinct and not all(usable & side for side in open_sides):
+            requests += [(longest, line, False) for line in content - {longest}]
+        if requests:
+            yield {"own": own["position"], "nearby": [page["position"] for page in nearby], "requests": requests}
+        elif nearby:
+            yield _difference(own, nearby)
+
+
+def _search_blocks(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    hosts = groupby(blocks.to_pylist(), itemgetter("block", "host"))
+    yield pa.RecordBatch.from_pylist([row for _, pages in hosts for row in _search_host(list(pages))], _SEARCHES)
+
+
+def _difference_groups(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each group is a page followed by its candidates."""
+    groups = (pages for _, pages in groupby(rows.to_pylist(), itemgetter("own")))
+    yield pa.RecordBatch.from_pylist([_difference(own, others) for own, *others in groups if others], _DIFFERENCES)
+
+
+def _promising_blocks(pairs: DataFrame, index: DataFrame) -> DataFrame:
+    """Per pair of lines, the blocks in which a search for a page that ``has`` one and ``lacks`` the other can end.
+
+    A search starts in a block with both lines, and ends at the latest in the next one that has only the first. Blocks
+    with both are looked up by the rarer line, so that a template's lines do not lead to every block of the host.
+    """
+    of_line = Window.partitionBy("host", "line").orderBy("block")
+    around = F.array_compact(F.array(F.lag("block").over(of_line), "block", F.lead("block").over(of_line)))
+    steps = index.select("host", F.col("line").alias("has"), "block", around.alias("around"))
+    counts = computed_once(index.groupBy("host", "line").count(), line=F.col("line")).select("host", "line", "count")
+    return (
+        pairs.join(counts.toDF("host", "has", "n_has"), ["host", "has"])
+        .join(counts.toDF("host", "lacks", "n_lacks"), ["host", "lacks"])
+        .withColumn("line", F.when(F.col("n_has") < F.col("n_lacks"), F.col("has")).otherwise(F.col("lacks")))
+        .join(index, ["host", "line"])
+        .join(steps, ["host", "has", "block"])
+        .select(*pairs.columns, F.explode("around").alias("block"))
+        .distinct()
+    )
+
+
+def _distant_candidates(unsettled: DataFrame, signed: DataFrame) -> DataFrame:
+    """Per ``own`` page, the ``position`` of the nearest pages before and after its block that meet its requests."""
+    homes = signed.select(F.col("position").alias("own"), "host", "block")
+    requests = unsettled.join(homes, "own").select("own", "host", "block", F.inline("requests"))
+    key = ["host", "has", "lacks"]
+    asked = stored(requests.select(*key, "block").distinct())
+    wanted = asked.select("host", F.explode(F.array("has", "lacks")).alias("line"))
+    lines = signed.select("host", "block", "position", F.explode("lines").alias("line"))
+    index = lines.join(wanted, ["host", "line"], "semi").groupBy("host", "line", "block").agg(F.collect_set("position"))
+    index = stored(index.toDF("host", "line", "block", "holders"))
+
+    meeting = F.coalesce(F.array_except("holders", "excluded"), "holders")
+    offers = (
+        _promising_blocks(asked.select(*key).distinct(), index)
+        .join(index.withColumnRenamed("line", "has"), ["host", "has", "block"])
+        .join(index.toDF("host", "lacks", "block", "excluded"), ["host", "lacks", "block"], "left")
+        .select(*key, "block", F.array_min(meeting).alias("first"), F.array_max(meeting).alias("last"))
+        .where(F.col("first").isNotNull())
+    )
+    earlier, later = (
+        Window.partitionBy(*key).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("block"), F.desc("block"))
+    )
+    answers = (
+        offers.unionByName(asked, allowMissingColumns=True)
+        .withColumns({"before": F.max("last").over(earlier), "after": F.min("first").over(later)})
+        .where(F.col("first").isNull())
+    )
+    nearest = F.array_compact(F.array(F.max("before"), F.min("after"))).alias("nearest")
+    found = requests.join(answers, [*key, "block"]).groupBy("own", "is_distinct").agg(nearest)
+    return found.select("own", F.explode("nearest").alias("position"))
 
 
 def _page_key() -> Column:
@@ -122,12 +216,21 @@ def _shared_lines(pages: DataFrame, block_pages: int) -> DataFrame:
     def block_of(shift: int) -> Column:
         return F.floor((F.col("position") + shift) / block_pages)
 
-    blocks = (
-        order.join(signatures.dropDuplicates(["page"]), "page")
-        .withColumn("block", F.explode(F.sequence(block_of(-_REACH), block_of(_REACH))))
-        .withColumn("is_home", F.col("block") == block_of(0))
-    )
-    return stored(map_groups(blocks, "block", _difference, "page binary, shared array<int>", ["position"]))
+    signed = stored(order.join(signatures.dropDuplicates(["page"]), "page").withColumn("block", block_of(0)))
+    blocks = signed.withColumn("block", F.explode(F.sequence(block_of(-1), block_of(1))))
+    blocks = blocks.withColumn("is_home", F.col("block") == block_of(0))
+    searches = map_groups(blocks, "block", _search_blocks, from_arrow_schema(_SEARCHES), ["position"])
+    searches, seen = stored_measured(searches, unsettled=F.count("own"))
+    settled = searches.where(F.col("own").isNull()).select(*_DIFFERENCES.names)
+    if not seen["unsettled"]:
+        return settled
+
+    unsettled = searches.where(F.col("own").isNotNull())
+    nearby = unsettled.select("own", F.explode(F.array_append("nearby", F.col("own"))).alias("position"))
+    groups = stored(nearby.unionByName(_distant_candidates(unsettled, signed))).join(signed, "position")
+    is_candidate = F.col("position") != F.col("own")
+    rest = map_groups(groups, "own", _difference_groups, from_arrow_schema(_DIFFERENCES), [is_candidate])
+    return settled.unionByName(stored(rest))
 
 
 def _deflated(pages: pa.Array) -> pa.Array:

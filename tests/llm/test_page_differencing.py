@@ -4,6 +4,7 @@ import html
 import random
 import re
 from functools import cache
+from os.path import commonprefix
 
 import pytest
 
@@ -88,6 +89,39 @@ def test_copies_and_common_paragraphs_do_not_erase_an_article(spark):
     assert_same_rows(extracted.select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("block_pages", [2, 256])
+def test_every_copy_in_a_long_run_meets_a_different_page(spark, block_pages):
+    rows, expected = [], []
+    for host, counter in [("exact.test", ""), ("counted.test", "{} views")]:
+        for n in range(9):
+            rows.append((n, f"http://{host}/a?utm={n}", f"{unmarked_page(host, 1)}<p>{counter.format(n)}"))
+            expected.append((rows[-1][1], f"{story(1)} {story(-2)} {counter.format(n)}".strip(), 4))
+        rows.append((9, f"http://{host}/b", unmarked_page(host, 5)))
+        expected.append((rows[-1][1], f"{story(5)} {story(-6)}", 4))
+    extracted = extract_main_text(table(spark, PAGES, rows), block_pages)
+    assert_same_rows(extracted.select("url", "text", "n_shared_lines"), expected)
+
+
+@pytest.mark.parametrize("block_pages", [1, 7])
+def test_partners_are_those_of_a_search_of_the_whole_host(spark, block_pages):
+    draw, rows, expected = random.Random(0), [], []
+    for host in range(30):
+        pages, n_lines = [], draw.randint(4, 15)
+        for _ in range(draw.randint(1, 8)):
+            pages += [["x" * n for n in draw.sample(range(1, n_lines), draw.randint(1, 3))]] * draw.choice([1, 1, 9])
+        urls = [f"http://{host}.test/{n:03}" for n in range(len(pages))]
+        for own, lines in enumerate(pages):
+            ranked = [
+                (max(lines, key=len) not in other, len(commonprefix([urls[own], urls[n]])), -abs(own - n), -n, other)
+                for n, other in enumerate(pages)
+                if set() < set(lines) & set(other) < set(lines)
+            ]
+            shared = common_subsequence(list(map(len, lines)), list(map(len, max(ranked)[-1]))) if ranked else []
+            rows.append((own, urls[own], "<p>" + "<p>".join(lines)))
+            expected.append((urls[own], " ".join(line for n, line in enumerate(lines) if n not in shared)))
+    assert_same_rows(extract_main_text(table(spark, PAGES, rows), block_pages).select("url", "text"), expected)
+
+
 def test_odd_rows(spark):
     lines = [f"line {n}" for n in range(30_000)]
     rows = [
