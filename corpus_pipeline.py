@@ -11,8 +11,9 @@ from taxaspark.llm import byte_pairs, jaccard_join, mixing, quality_classifier,
 from taxaspark.llm.queries import quality_model, read_table
 from taxaspark.workspace import scratch_path, scratch_scope
 
-# About 40 words of average length, so that a passage of over 50 words is caught even if its words are short.
+# A repeated passage is cut if it reaches either size: about 40 words of average length, or over 50 of any length.
 MIN_PASSAGE_BYTES = 240
+MIN_PASSAGE_WORDS = 51
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of a repeated passage, drop the documents that this empties, and recount ``n_chars``."""
-    cut = repeats.remove_repeats(docs, MIN_PASSAGE_BYTES)
+    cut = repeats.remove_repeats(docs, MIN_PASSAGE_BYTES, min_words=MIN_PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from taxaspark.llm import word_windows
 from taxaspark.llm.anchors import SEGMENTS, Anchoring
 from taxaspark.llm.frames import digest, map_groups, stored, stored_measured, unused_name, utf8, with_totals
 from taxaspark.llm.suffix_intervals import Repeat, maximal_repeats
@@ -230,10 +231,16 @@ def _kept_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
-def _with_spans(docs: DataFrame, name: str, min_length: int, max_bucket: int) -> tuple[DataFrame, Column]:
+def _with_spans(
+    docs: DataFrame, name: str, min_length: int, max_bucket: int, min_words: int | None = None
+) -> tuple[DataFrame, Column]:
     """The rows with their spans, if any, under an unused ``name``, and the bytes of only those texts that have some."""
     owner = unused_name(docs, "owner")
-    spans = _repeated_spans(_search(docs, _cover_occurrences, min_length, max_bucket)).toDF(owner, name)
+    found = _search(docs, _cover_occurrences, min_length, max_bucket)
+    if min_words is not None:
+        short = word_windows.short_repeats(docs, min_words, min_length)
+        found = found.drop("passage").unionByName(short.withColumns({"times": F.lit(1), "period": F.lit(0)}))
+    spans = _repeated_spans(found).toDF(owner, name)
     joined = docs.withColumn(owner, digest(utf8("text"))).join(spans, owner, "left").drop(owner)
     return joined, F.when(F.col(name).isNotNull(), utf8("text"))
 
@@ -250,13 +257,16 @@ def mark_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int
     return joined.withColumns({"kept": kept, "spans": F.coalesce("spans", F.array().cast(_SPANS))})
 
 
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET, min_words: int | None = None
+) -> DataFrame:
     """Cut the spans of ``mark_repeats`` out of ``text``, together with any character that they split.
 
+    With ``min_words``, a repeated string that holds so many words is cut too, however few bytes it has.
     A row that this leaves without a word is dropped. Rows without repeats, also null and empty ones, stay unchanged.
     """
     spans = unused_name(docs, "spans")
-    joined, affected = _with_spans(docs, spans, min_length, max_bucket)
+    joined, affected = _with_spans(docs, spans, min_length, max_bucket, min_words)
     text = F.coalesce(F.arrow_udf(_kept_texts, "string")(affected, spans), "text")
     # A filter on the function's result would have Catalyst call it twice; a generator of one row or none does not.
     is_kept = F.col(spans).isNull() | F.col("text").rlike(r"\S")

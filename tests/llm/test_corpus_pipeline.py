@@ -1,6 +1,11 @@
+import random
+from collections import Counter
+from string import ascii_letters
+
 import corpus_pipeline
 from taxaspark.llm.byte_pairs import Vocabulary, decode
 from taxaspark.llm.frames import stored
+from taxaspark.llm.repeats import remove_repeats
 from tests.llm.support import assert_clashing_columns_kept, documents, edited, prose, with_clashing_columns
 from tests.support import rows_of, table
 
@@ -37,6 +42,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_clashing_columns_kept(tokens)
 
 
+def test_a_passage_of_over_fifty_words_is_cut_however_short_they_are(spark, tmp_path):
+    over, fifty = " ".join(ascii_letters[:51]), " ".join(ascii_letters[::-1][:50])
+    texts = [over, f"({over})", f"[{over}]", f"<{fifty}>", fifty, None]
+    cut = corpus_pipeline.remove_repeated_passages(spark, documents(spark, texts), str(tmp_path))
+    assert dict(rows_of(cut, "doc_id", "text")) == {1: "()", 2: "[]", 3: texts[3], 4: fifty, 5: None}
+
+
+def test_cuts_by_words_or_bytes_are_those_of_a_search_of_all_substrings(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(["a ", "b", "cd ", "e\n ", "fghijk ", "l"], k=draw.randrange(20))) for _ in range(60)]
+    places = [[(a, b) for b in range(len(text) + 1) for a in range(b)] for text in texts]
+    counts = Counter(text[a:b] for text, spans in zip(texts, places) for a, b in spans)
+    repeated = {part for part, count in counts.items() if count > 1 and (len(part) >= 18 or len(part.split()) >= 5)}
+    expected = {}
+    for doc_id, (text, spans) in enumerate(zip(texts, places)):
+        gone = {n for a, b in spans if text[a:b] in repeated for n in range(a, b)}
+        kept = "".join(character for n, character in enumerate(text) if n not in gone)
+        if kept.strip() or not gone:
+            expected[doc_id] = kept
+    assert dict(rows_of(remove_repeats(documents(spark, texts), 18, min_words=5), "doc_id", "text")) == expected
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []), []))
     assert rows_of(tokens, "doc_id", "token_ids") == []
