@@ -7,7 +7,7 @@ route the segments; what repeats is decided on the bytes.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice, starmap
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType
 from taxaspark.llm import word_windows
 from taxaspark.llm.anchors import SEGMENTS, Anchoring
 from taxaspark.llm.frames import digest, map_groups, stored, stored_measured, unused_name, utf8, with_totals
-from taxaspark.llm.suffix_intervals import Repeat, maximal_repeats
+from taxaspark.llm.suffix_intervals import Repeat, maximal_repeats, repeat_reaches
 from taxaspark.llm.whole_repeats import whole_repeats
 from taxaspark.operators.relational import union_all
 from taxaspark.schemas import struct
@@ -38,14 +38,20 @@ _SPANS = "array<struct<start: int, stop: int>>"
 _Scan = Callable[[pa.RecordBatch, int], Iterator[pa.RecordBatch]]
 
 
+def _entries(segments: pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
+    return zip(*(segments[name].to_numpy(zero_copy_only=False).tolist() for name in ("bucket", "lead", "content")))
+
+
+def _suffix_array(entries: Iterable[tuple[int, int, bytes]]) -> tuple[Sequence[int], list[bytes], list[bytes]]:
+    buckets, leads, contents = zip(*entries)
+    suffixes = [content[lead:] for content, lead in zip(contents, leads)]
+    return buckets, suffixes, [content[:lead][::-1] for content, lead in zip(contents, leads)]
+
+
 def _bucket_repeats(segments: pa.RecordBatch, min_length: int) -> tuple[np.ndarray, Iterator[Repeat]]:
     """The row behind each entry of the suffix array, and the repeats. A segment that recurs is entered twice."""
     rows = np.repeat(np.arange(len(segments)), 1 + segments["recurs"].to_numpy(zero_copy_only=False))
-    columns = (segments[name].to_numpy(zero_copy_only=False)[rows].tolist() for name in ("bucket", "lead", "content"))
-    buckets, leads, contents = columns
-    suffixes = [content[lead:] for content, lead in zip(contents, leads)]
-    extensions = [content[:lead][::-1] for content, lead in zip(contents, leads)]
-    return rows, maximal_repeats(buckets, suffixes, extensions, min_length)
+    return rows, maximal_repeats(*_suffix_array(_entries(segments.take(rows))), min_length)
 
 
 def _found(
@@ -75,18 +81,18 @@ def _list_occurrences(segments: pa.RecordBatch, min_length: int) -> Iterator[pa.
 
 
 def _cover_occurrences(segments: pa.RecordBatch, min_length: int) -> Iterator[pa.RecordBatch]:
-    """One row per segment with a repeat. All its repeats contain its anchor, so their union is one stretch."""
-    rows, repeats = _bucket_repeats(segments, min_length)
-    lefts, rights = [0] * len(rows), [0] * len(rows)
-    for left, right, members in repeats:
-        for member in members:
-            if left > lefts[member]:
-                lefts[member] = left
-            if right > rights[member]:
-                rights[member] = right
-    covered = np.flatnonzero((np.array(rights) > 0) & (np.diff(rows, prepend=-1) > 0))
-    passages = pa.nulls(len(covered), pa.binary())
-    yield _found(segments, rows[covered], np.take(lefts, covered), np.take(rights, covered), passages)
+    """One row per segment with a repeat. All its repeats contain its anchor, so their union is one stretch.
+
+    Equal segments are repeats as a whole, and share one entry of the suffix array.
+    """
+    distinct = {}
+    entry = np.array([distinct.setdefault(key, len(distinct)) for key in _entries(segments)])
+    buckets, suffixes, extensions = _suffix_array(distinct)
+    is_whole = np.bincount(entry, 1 + segments["recurs"].to_numpy(zero_copy_only=False)) > 1
+    wholes = [list(map(len, side)) for side in (extensions, suffixes)]
+    lefts, rights = np.where(is_whole, wholes, repeat_reaches(buckets, suffixes, extensions, min_length))[:, entry]
+    covered = np.flatnonzero(rights)
+    yield _found(segments, covered, lefts[covered], rights[covered], pa.nulls(len(covered), pa.binary()))
 
 
 def _with_bucket_sizes(segments: DataFrame) -> DataFrame:
@@ -156,6 +162,18 @@ def _split_crowd(crowd: DataFrame, anchoring: Anchoring, n_offsets: int) -> Data
     )
 
 
+def _within_parts(placed: DataFrame) -> DataFrame:
+    """What was found in the pieces of crowded segments, once per segment, its ``part``, and ``passage``.
+
+    Stretches without a passage all contain the segment's anchor and become one, rather than a row per window that each
+    copy of the segment would get. A passage can lie at several places in a segment, and these stay apart.
+    """
+    place = F.when(F.col("passage").isNotNull(), F.col("start")).alias("place")
+    length = F.max(F.col("start") + F.col("length")) - F.min("start")
+    stretches = placed.groupBy(F.col("owner").alias("part"), "passage", place)
+    return stored(stretches.agg(F.min("start").alias("shift"), length.alias("length")).drop("place"))
+
+
 def _search(docs: DataFrame, scan: _Scan, min_length: int, max_bucket: int) -> DataFrame:
     """What ``scan`` finds in the suffix array, placed in the texts. No bucket that it sees exceeds ``max_bucket``."""
     anchoring, is_crowded = Anchoring(min_length), F.col("n_segments") > max(max_bucket, 1)
@@ -175,7 +193,7 @@ def _search(docs: DataFrame, scan: _Scan, min_length: int, max_bucket: int) -> D
     placed = found.where(F.col("level") == len(levels) - 1)
     for level in reversed(range(len(levels) - 1)):
         crowd = levels[level].where(is_crowded).select(*_PLACE, digest("content").alias("part"))
-        inner = placed.selectExpr("owner AS part", "start AS shift", "length", "passage")
+        inner = _within_parts(placed)
         lifted = crowd.join(inner, "part").withColumn("start", F.col("start") + F.col("shift")).drop("part", "shift")
         placed = found.where(F.col("level") == level).unionByName(lifted)
     return placed.drop("level")

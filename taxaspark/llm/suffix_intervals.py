@@ -39,6 +39,18 @@ def prefix_intervals(neighbours_share: Iterable[int], least: int) -> Iterator[tu
             stack.append((shared, start))
 
 
+def _right_intervals(
+    buckets: Sequence[int], suffixes: Sequence[bytes], extensions: Sequence[bytes], min_length: int
+) -> Iterator[tuple[int, list[int], Iterator[int]]]:
+    """Per interval: its depth, the members that can hold a repeat in order of extension, and what neighbours share."""
+    entries = pairwise(zip(buckets, suffixes))
+    shared = (common_prefix(a, b) if bucket == next_bucket else -1 for (bucket, a), (next_bucket, b) in entries)
+    for right, start, stop in prefix_intervals(shared, 1):
+        long_enough = (i for i in range(start, stop) if len(extensions[i]) + right >= min_length)
+        members = sorted(long_enough, key=extensions.__getitem__)
+        yield right, members, (common_prefix(extensions[a], extensions[b]) for a, b in pairwise(members))
+
+
 def maximal_repeats(
     buckets: Sequence[int], suffixes: Sequence[bytes], extensions: Sequence[bytes], min_length: int
 ) -> Iterator[Repeat]:
@@ -47,14 +59,29 @@ def maximal_repeats(
     The segments are sorted by bucket and suffix, and only those of one bucket are compared. An extension is what stands
     before the anchor, reversed. The end of a segment differs from everything.
     """
-    entries = pairwise(zip(buckets, suffixes))
-    shared = (common_prefix(a, b) if bucket == next_bucket else -1 for (bucket, a), (next_bucket, b) in entries)
-    for right, start, stop in prefix_intervals(shared, 1):
-        least = max(min_length - right, 0)
-        members = sorted((i for i in range(start, stop) if len(extensions[i]) >= least), key=extensions.__getitem__)
-        left_shared = (common_prefix(extensions[a], extensions[b]) for a, b in pairwise(members))
-        for left, first, last in prefix_intervals(left_shared, least):
+    for right, members, left_shared in _right_intervals(buckets, suffixes, extensions, min_length):
+        for left, first, last in prefix_intervals(left_shared, max(min_length - right, 0)):
             group = members[first:last]
             # A group within one child of the interval goes on further to the right, and was reported there.
-            if len(group) == stop - start or common_prefix(suffixes[min(group)], suffixes[max(group)]) == right:
+            if common_prefix(suffixes[min(group)], suffixes[max(group)]) == right:
                 yield Repeat(left, right, group)
+
+
+def repeat_reaches(
+    buckets: Sequence[int], suffixes: Sequence[bytes], extensions: Sequence[bytes], min_length: int
+) -> tuple[list[int], list[int]]:
+    """The greatest ``left`` and ``right`` among the ``maximal_repeats`` that each segment holds; 0 if it holds none.
+
+    Near copies share a repeat for nearly every two of their edits, and most copies hold most of these. So the members
+    are not listed: within an interval, a segment's longest repeat is one that it shares with a neighbour.
+    """
+    lefts, rights = [0] * len(buckets), [0] * len(buckets)
+    for right, members, left_shared in _right_intervals(buckets, suffixes, extensions, min_length):
+        for neighbours, left in zip(pairwise(members), left_shared):
+            if left + right >= min_length:
+                for member in neighbours:
+                    if left > lefts[member]:
+                        lefts[member] = left
+                    if right > rights[member]:
+                        rights[member] = right
+    return lefts, rights

@@ -6,10 +6,10 @@ from os.path import commonprefix
 import pyarrow as pa
 import pytest
 
-from taxaspark.llm import queries
+from taxaspark.llm import queries, repeats
 from taxaspark.llm.anchors import Anchoring
 from taxaspark.llm.repeats import mark_repeats, remove_repeats, repeat_groups
-from taxaspark.llm.suffix_intervals import maximal_repeats
+from taxaspark.llm.suffix_intervals import maximal_repeats, repeat_reaches
 from tests.llm.support import (
     assert_clashing_columns_kept,
     documents,
@@ -54,6 +54,22 @@ def test_the_scan_reports_exactly_the_maximal_repeats_with_all_their_occurrences
         assert sorted(found) == sorted(expected)
 
 
+def test_reaches_are_the_widest_maximal_repeats_of_each_segment():
+    draw = random.Random(1)
+    for _ in range(200):
+        sides = [bytes(draw.choices(b"ab", k=draw.randrange(6))) for _ in range(24)]
+        entries = [[0] * 12, *zip(*sorted((b"#" + a, b) for a, b in zip(sides[::2], sides[1::2])))]
+        found = list(maximal_repeats(*entries, 4))
+        widest = [[max((r[side] for r in found if n in r.members), default=0) for n in range(12)] for side in (0, 1)]
+        assert list(repeat_reaches(*entries, 4)) == widest
+
+
+def test_a_segment_of_a_crowded_bucket_is_covered_by_one_stretch(spark):
+    texts = [edited(prose(1, 200), n, 2) for n in range(40)]
+    n_segments = len(Anchoring(400).segments(pa.array(texts, pa.binary())).flatten())
+    assert 0 < repeats._search(documents(spark, texts), repeats._cover_occurrences, 400, 10).count() <= n_segments
+
+
 def test_segments_hold_each_window_once_and_stay_few_in_periodic_text():
     texts = [prose(0, 20_000).encode(), b"short", b"a" * 100_000, b"", b"word " * 20_000, b"a" * 400, b"a" * 401]
     for text, segments in zip(texts, Anchoring(400).segments(pa.array(texts)).to_pylist()):
