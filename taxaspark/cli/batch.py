@@ -96,9 +96,15 @@ def spatial(
     return run_spatial(read_records(spark, records), layers, *outputs, run_id, min_radius).counts
 
 
-def buffers(spark: SparkSession, records: o.Records, output: o.Output, min_radius: o.MinRadius = MIN_RADIUS_M) -> dict:
+def buffers(
+    spark: SparkSession,
+    records: o.Records,
+    output: o.Output,
+    min_radius: o.MinRadius = MIN_RADIUS_M,
+    gzip: Annotated[bool, "compress the part files, which otherwise take about 3 KB per record"] = False,
+) -> dict:
     """Write cleaned records together with the polygon of their area of uncertainty."""
-    return run_buffers(read_records(spark, records), output, min_radius).counts
+    return run_buffers(read_records(spark, records), output, min_radius, gzip).counts
 
 
 def ranges(
