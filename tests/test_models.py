@@ -7,12 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from taxaspark import schemas
-from taxaspark.models import analogues, classifiers, climate_space, habitat
+from taxaspark.models import analogues, block_scores, classifiers, climate_space, habitat
 from taxaspark.queries import models
 from taxaspark.schemas import CLIMATE_VARIABLES
 from taxaspark.sources.datasets import DataFolder
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql, table
+from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, table
 
 
 @pytest.fixture(scope="module")
@@ -204,6 +204,27 @@ def test_every_species_is_mapped_over_the_whole_raster_or_says_why_not(spark):
         )
 
 
+def test_block_scores_are_whole_over_several_sheets_and_enter_no_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(block_scores, "BINS_PER_SHEET", 8)
+    cells = [(block - 3, -block, (block + n) % 7, n + 1, n + 0.5) for block in range(8) for n in range(3)]
+    niches = {f"s{n}": {n: 0.2, n + 1: 0.9} for n in range(9)}
+    expected = []
+    for name, scores in niches.items():
+        for block, own in brute_force.grouped((cell[:2], cell[2:]) for cell in cells if cell[2] in scores).items():
+            score, count, km2 = zip(*((scores[key], *sizes) for key, *sizes in own))
+            sums = sum(count), sum(km2), float(np.average(score, weights=count)), max(score)
+            expected.append((name, 1, *block, (name, block) == ("s1", (-2, -1)), 6, *sums))
+    covered = [(name, 1, *entry) for name, scores in niches.items() for entry in scores.items()]
+    scored = block_scores.block_scores(
+        table(spark, "species string, n_places long, bin long, score double", covered),
+        table(spark, "species string, lat_index long, lon_index long, is_recorded boolean", [("s1", -2, -1, True)]),
+        table(spark, "lat_index long, lon_index long, bin long, count long, km2 double", cells),
+        only_nearby=False,
+    )
+    assert "MapInArrow" in executed_plan(scored).partition("Exchange")[0]
+    assert_same_rows(scored, expected, 1e-9)
+
+
 def test_habitat_suitability_query_accounts_for_every_species(spark, data_dir):
     statuses = rows_of(models.habitat_suitability(spark, data_dir).select("species", "status").distinct())
     usable = "isfinite(clim_chelsa.bio1 + clim_chelsa.bio12)"
