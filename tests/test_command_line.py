@@ -231,6 +231,7 @@ def test_lost_species_are_rerun_from_the_stage_that_lost_them(spark, run, tmp_pa
     }
     (summary,) = json_lines(next(redone.glob("*/stage=download/*/*summary.jsonl")))
     assert (summary["accession"], summary["clim_CHELSA"]["bio1"]["mean"]) == ("G1.1", 15)
+    assert {file.name for file in redone.rglob("part-*")} == {"part-00000.txt"}
 
 
 def test_a_repeated_json_key_counts_with_its_last_value(spark, run, tmp_path):
