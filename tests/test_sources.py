@@ -70,6 +70,16 @@ def test_species_are_replaced_whole_as_they_grow_and_shrink(spark, tmp_path):
     assert {entry.name for entry in tmp_path.glob("[!._]*")} == {f"file_name={name}" for name in listed}
 
 
+def test_many_small_species_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    for number in range(400):
+        write_lines(tmp_path / f"file_name=occ_{number}.jsonl/part-0", {"gbifID": number})
+    tracker = spark.sparkContext.statusTracker()
+    records = species_file_scan(spark, str(tmp_path))
+    (listing,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    assert tracker.getStageInfo(listing).numTasks <= 32 and records.rdd.getNumPartitions() <= 4
+    assert_same_rows(records.select("file_name", "gbifid"), [(f"occ_{n}.jsonl", str(n)) for n in range(400)])
+
+
 def test_plain_species_files_are_never_replaced_or_doubled(spark, tmp_path):
     write_lines(tmp_path / "occ_A.jsonl", {"gbifID": "old"})
     records = table(spark, schemas.RAW_OCCURRENCE, [{"file_name": "occ_A.jsonl", "gbifid": "new"}])
