@@ -88,6 +88,7 @@ def test_the_stages_one_by_one(run, tmp_path):
         "cleaning", "land country_points", records=raw, output=cleaned, consolidated=everything
     ) == {"cleaned": 4}
     assert [len(record) for record in json_lines(everything)] == [22] * 4
+    assert [file.name for file in cleaned.rglob("part-*")] == ["part-00000.txt"]
     run("retention", raw=raw, cleaned=cleaned, output=tmp_path / "retention.jsonl")
     assert json_lines(tmp_path / "retention.jsonl") == [
         {"species": "Aba cede", "total_records": 5, "retained_records": 4, "percent_retained": 80.0}
