@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark import schemas
@@ -26,7 +26,8 @@ STATUSES = schemas.struct(
     schemas.uniform(["n_rows", "n_genes"], schemas.LONG),
 )
 
-_OWN_LOAD = "accession-"
+# The loads that are named so hold accessions which came from a broken file at first.
+_PARTIAL_LOAD = "accession-"
 
 
 def _counted_by_status(files: DataFrame, *statuses: str) -> tuple[DataFrame, dict[str, int]]:
@@ -61,22 +62,20 @@ def status_table(table: str) -> Table:
     return Table(f"{table.rstrip('/')}_status", STATUSES)
 
 
-def _own_load() -> Column:
-    return F.concat(F.lit(_OWN_LOAD), F.url_encode("accession"))
-
-
 def _earlier_state(manifest: DataFrame, table: str, run_id: str) -> DataFrame:
-    """Per listed accession: whether the table ``has_rows`` of it, and whether it ``is_complete`` there."""
+    """Per listed accession: the load that its rows are ``stored_in``, if any, and whether it ``is_complete``."""
     spark = manifest.sparkSession
     stored = Table(table, schemas.GENES).read(spark, excluding=run_id).select("accession", LOAD_ID).distinct()
     mended = status_table(table).read(spark, excluding=run_id).where(F.col("action") == REPLACED)
+    is_complete = (~F.col(LOAD_ID).startswith(_PARTIAL_LOAD)).alias("is_complete")
     facts = union_all(
         manifest.select("accession", "gtf_path", F.lit(True).alias("is_listed")),
-        stored.selectExpr("accession", "true AS has_rows", f"NOT startswith({LOAD_ID}, '{_OWN_LOAD}') AS is_complete"),
+        stored.select("accession", LOAD_ID, is_complete),
         mended.select("accession", (F.col("status") == genes.SUCCESS).alias("is_complete")),
     )
-    flags = (F.bool_or(name).eqNullSafe(True).alias(name) for name in ("is_listed", "has_rows", "is_complete"))
-    files = facts.groupBy("accession").agg(F.min("gtf_path").alias("gtf_path"), *flags)
+    flags = (F.bool_or(name).eqNullSafe(True).alias(name) for name in ("is_listed", "is_complete"))
+    places = F.min("gtf_path").alias("gtf_path"), F.min(LOAD_ID).alias("stored_in")
+    files = facts.groupBy("accession").agg(*places, *flags)
     return lookup_table(files.where("is_listed AND accession IS NOT NULL"))
 
 
@@ -86,12 +85,12 @@ def _outcomes(files: DataFrame, parsed: DataFrame) -> DataFrame:
     found = F.when(is_broken, genes.FAILED).when(n_features == 0, genes.EMPTY).otherwise(genes.SUCCESS)
     action = (
         F.when(F.col("is_complete"), SKIPPED)
-        .when(~F.col("has_rows"), LOADED)
+        .when(F.col("stored_in").isNull(), LOADED)
         .when(F.col("found") == genes.FAILED, KEPT)
         .otherwise(REPLACED)
     )
     return files.join(parsed.groupBy("accession").agg(found.alias("found")), "accession", "left").select(
-        "accession", action.alias("action"), F.coalesce("found", F.lit(genes.SUCCESS)).alias("status")
+        "accession", "stored_in", action.alias("action"), F.coalesce("found", F.lit(genes.SUCCESS)).alias("status")
     )
 
 
@@ -100,21 +99,23 @@ def _load(
 ) -> JobResult:
     """Parse the files once into a stored table, and take both the rows and the statuses from it.
 
-    Sound files go into the run's load. The rows of a broken file get a load of their own, named after the accession,
-    so that a sound copy can later take their place in one exchange and without touching any other rows.
+    Sound files go into the run's load, and the rows of all its broken files into a second one. A sound copy later takes
+    their place there in one exchange, which carries over the other accessions of that load and touches no further rows.
     """
     spark, target = manifest.sparkSession, Table(table, schemas.requiring(schemas.GENES))
     files = _earlier_state(manifest, table, run_id)
     parsed = materialize(genes.parsed_lines(lines_of(files.where("NOT is_complete"))))
     action, status = F.col("action"), F.col("status")
-    is_emptied = (action == REPLACED) & (status == genes.EMPTY)
-    outcomes, emptied = materialize_measured(
-        _outcomes(files, parsed), loads=F.collect_set(F.when(is_emptied, _own_load()))
+    first_load = F.when(status == genes.FAILED, f"{_PARTIAL_LOAD}group-{run_id}").otherwise(run_id)
+    load_id = F.when(action == LOADED, first_load).when(action == REPLACED, F.col("stored_in"))
+    outcomes, touched = materialize_measured(
+        _outcomes(files, parsed).withColumn(LOAD_ID, load_id), loads=F.collect_set(LOAD_ID)
     )
-    load_id = F.when((action == LOADED) & (status != genes.FAILED), run_id).otherwise(_own_load()).alias(LOAD_ID)
-    destinations = lookup_scan(outcomes.where(action.isin(LOADED, REPLACED)).select("accession", load_id))
+    destinations = lookup_scan(outcomes.where(F.col(LOAD_ID).isNotNull()).select("accession", LOAD_ID))
     rows = parsed.where(F.col("record_type").isNotNull()).join(destinations, "accession")
-    table_append(rows, target, F.col(LOAD_ID), CLUSTER_BY, [run_id, *emptied["loads"]])
+    neighbours = target.read(spark, excluding=run_id).where(F.col(LOAD_ID).isin(*touched["loads"]))
+    rows = union_all(rows, neighbours.join(destinations, "accession", "left_anti"))
+    table_append(rows, target, F.col(LOAD_ID), CLUSTER_BY, [run_id, *touched["loads"]])
 
     per_gene = target.read(spark).join(files, "accession", "left_semi").groupBy("accession", "gene_id").count()
     sizes = per_gene.groupBy("accession").agg(F.sum("count").alias("n_rows"), F.count("gene_id").alias("n_genes"))

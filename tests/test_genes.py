@@ -86,6 +86,24 @@ def test_every_listed_file_has_a_status_and_sound_copies_replace_partial_rows(sp
     assert status_table(target).read(spark).count() == 10 + 8
 
 
+def test_broken_files_share_a_load_and_are_still_replaced_one_by_one(spark, tmp_path):
+    target = tmp_path / "genes"
+
+    def load(run_id, contents):
+        for name, content in contents.items():
+            (tmp_path / name).write_bytes(content)
+        listed = [(name, str(tmp_path / name)) for name in contents]
+        run_gtf_load(table(spark, "accession string, gtf_path string", listed), str(target), f"{target}.jsonl", run_id)
+
+    old, new = (gzip.compress(line(f"gene_id {name}").encode() + b"\n") for name in ("old", "new"))
+    # The damaged files are made up for the test.
+    load("first", {f"A{n}": old + b"junk" for n in range(12)})
+    load("second", {"A0": new, "A1": b""})
+    assert len(list(target.glob("load_id=*"))) == 1
+    stored = Table(str(target), schemas.GENES).read(spark).select("accession", "gene_id")
+    assert_same_rows(stored, [("A0", "new"), *((f"A{n}", "old") for n in range(2, 12))])
+
+
 def test_files_are_staged_once_and_only_new_ones_enter_the_manifest(spark, tmp_path):
     mirror, staging = tmp_path / "mirror", tmp_path / "staging area"
     for folder, name, content in ((mirror, "G1.1", b"one"), (mirror, "G2.1", b"new"), (staging, "G2.1", b"old")):
