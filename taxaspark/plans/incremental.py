@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from taxaspark import schemas
 from taxaspark.functions.dates import utc_month
-from taxaspark.operators.cleaning import PLACE, CleaningRules, passing_records, preference
+from taxaspark.operators.cleaning import PLACE, CleaningRules, best_record_dedup, passing_records, preference
 from taxaspark.operators.fetch import is_eligible, latest_versions, not_older_than
-from taxaspark.operators.relational import first_rows
+from taxaspark.operators.relational import first_rows, union_all
 from taxaspark.plans import JobResult
 from taxaspark.sources.tables import LOAD_ID, Table, append_changes, table_append
 from taxaspark.workspace import materialize, materialize_measured
@@ -102,6 +102,17 @@ class BestRecords:
         append_changes(winners, self._table, load_id, _STORED_PLACE)
         return outcome
 
+    def absorb(self, raw: DataFrame, rules: CleaningRules, load_id: str) -> None:
+        """Clean raw records and store those that win their place. ``raw`` is read twice.
+
+        Unlike ``merge`` this counts nothing, so one ranking settles a place among the new records and its holder alike.
+        """
+        ranked = (schemas.UNCERTAINTY, "gbifid", "run_ts", "tax_id")
+        holders = self.holders(raw, load_id).select(*_STORED_PLACE, *ranked, F.lit(False).alias("is_new"))
+        arrivals = passing_records(raw, rules).withColumns({"bucket": _bucket(), "is_new": F.lit(True)})
+        best = best_record_dedup(union_all(arrivals, holders), "bucket", ties=["is_new"])
+        append_changes(best.where("is_new"), self._table, load_id, _STORED_PLACE)
+
 
 def _bucket() -> Column:
     return F.pmod(F.xxhash64("file_name"), F.lit(RECORD_BUCKETS))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from taxaspark.functions.json_values import file_schema
-from taxaspark.operators.relational import task_count, widen
+from taxaspark.operators.relational import task_count
 from taxaspark.sources.datasets import is_json
 from taxaspark.sources.jsonl import as_declared
-from taxaspark.workspace import SCRATCH_OPTIONS
 
 
 def read_arrivals(
@@ -26,8 +25,7 @@ def read_arrivals(
 
 def replay(rows: DataFrame, landing: str, batches: int = 3) -> DataFrame:
     """Deliver a stored table through a new landing folder in a few batches, to start a stream from history."""
-    n_rows, dealt = rows.count(), widen(rows)
-    rows_per_file = math.ceil(n_rows / (batches * (1 if dealt is rows else task_count(rows))))
-    dealt.write.options(maxRecordsPerFile=rows_per_file, **SCRATCH_OPTIONS).parquet(landing)
+    rows_per_file = math.ceil(rows.count() / (batches * task_count(rows)))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
     n_files = len(rows.sparkSession.read.schema(rows.schema).parquet(landing).inputFiles())
     return read_arrivals(rows.sparkSession, landing, rows.schema, math.ceil(n_files / batches))

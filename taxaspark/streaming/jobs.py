@@ -49,12 +49,7 @@ def clean_records(raw: DataFrame, rules: cleaning.CleaningRules, store: StreamSt
     Each batch is merged into the stored table, so the stream itself holds no state.
     """
     records = BestRecords(f"{store.folder}/table")
-
-    def merge(batch: DataFrame, load_id: str) -> None:
-        with scratch_scope(batch.sparkSession):
-            records.merge(materialize(cleaning.best_record_dedup(batch)), load_id)
-
-    store.each_batch(cleaning.passing_records(raw, rules), merge)
+    store.each_batch(raw, lambda batch, load_id: records.absorb(batch, rules, load_id))
     return records.read(raw.sparkSession)
 
 

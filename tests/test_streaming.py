@@ -116,6 +116,17 @@ def test_a_better_record_in_a_later_species_file_takes_the_place(spark, kept, tm
     assert re.search(r"PartitionFilters: \[[^]]*bucket", executed_plan(holders))
 
 
+def test_a_cleaned_batch_is_stored_once_and_repeated_records_not_at_all(spark, land, kept, monkeypatch):
+    rules = CleaningRules.build(
+        world.frame(spark, "map_polygons").where("layer = 'land'"), world.frame(spark, "country_points")
+    )
+    monkeypatch.setattr("taxaspark.workspace._store", None)
+    record = dict(zip(schemas.SITE, ("10", "10", "2000"))) | {"file_name": "occ_Aba_cede.jsonl", "gbifid": "1"}
+    for _ in range(2):
+        assert rows_of(jobs.clean_records(land(schemas.RAW_OCCURRENCE, record), rules, kept), "gbifid") == [("1",)]
+    assert spark.read.parquet(f"{kept.folder}/table").count() == 1
+
+
 def test_a_taxon_that_is_delivered_again_passes_the_gate_once(spark, land, kept, tmp_path):
     land(schemas.CATALOG, world.entry(1), world.entry(1), world.entry(4))
     entries = land(schemas.CATALOG, world.entry(4), world.entry(2))
