@@ -10,11 +10,14 @@ from taxaspark import filesystem
 from taxaspark.functions.geodesy import on_globe
 from taxaspark.functions.numbers import is_finite
 from taxaspark.grid import ZONE_CELLS, ZONES, Grid
-from taxaspark.operators.relational import as_rows, computed_once, union_all
+from taxaspark.operators.relational import as_rows, computed_once, sized_task_count, union_all
 from taxaspark.schemas import CLIMATE_VARIABLES, DOUBLE, LONG, struct, uniform
 from taxaspark.sources.vector import WGS84_NAMES, refuse_unless
+from taxaspark.workspace import scan_bytes
 
 CRS_HEADER = "# crs="
+# A task gathers the cells of so much text in its memory.
+TEXT_BYTES_PER_TASK = 2**27
 
 _ZONE = tuple(ZONES.values())
 _SIDECARS = (".prj", ".xml", ".md")
@@ -84,7 +87,7 @@ def read_raster_layers(spark: SparkSession, folder: str, nodata: float | None =
         _readings(_data_lines(lines), grid)
         .where(is_finite(reading) & ~reading.eqNullSafe(nodata))
         # The values of a cell lie in different files, so there is nothing to combine before the shuffle.
-        .repartition("cell_row", "cell_col")
+        .repartition(sized_task_count(lines, scan_bytes(lines), TEXT_BYTES_PER_TASK), "cell_row", "cell_col")
         .groupBy("cell_row", "cell_col")
         .agg(*(F.max(F.when(F.col("layer") == index, reading)).alias(name) for index, name in enumerate(layers)))
     )
