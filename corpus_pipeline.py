@@ -8,13 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaspark.llm import byte_pairs, jaccard_join, mixing, quality_classifier, repeats
-from taxaspark.llm.queries import quality_model, read_table
+from taxaspark.llm.queries import MIN_PASSAGE_BYTES, MIN_PASSAGE_WORDS, quality_model, read_table
 from taxaspark.workspace import scratch_path, scratch_scope
 
-# A repeated passage is cut if it reaches either size: about 40 words of average length, or over 50 of any length.
-MIN_PASSAGE_BYTES = 240
-MIN_PASSAGE_WORDS = 51
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects. A null text is scored as the empty one."""

@@ -15,7 +15,7 @@ from taxaspark.llm import (
     url_filters,
 )
 from taxaspark.llm.additive_model import AdditiveModel
-from taxaspark.llm.frames import stored, utf8
+from taxaspark.llm.frames import digest, stored, utf8
 from taxaspark.llm.metric_tree import MetricForest
 from taxaspark.llm.page_differencing import extract_main_text
 from taxaspark.llm.url_filters import ALLOW, BLOCK, UrlRule
@@ -28,6 +28,10 @@ URL_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 
+# A repeated string is a passage if it reaches either size: about 40 words of average length, or over 50 of any length.
+MIN_PASSAGE_BYTES = 240
+MIN_PASSAGE_WORDS = 51
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of a data folder."""
@@ -105,15 +109,24 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    """How much of every document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    Fifty words seldom fill 400 bytes, so ``n_passage_bytes`` counts the bytes of all repeated passages, removed or not.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    passages = repeats.spans_by_text(docs, MIN_PASSAGE_BYTES, min_words=MIN_PASSAGE_WORDS)
     n_bytes = F.octet_length(utf8("text")).cast("long")
-    return repeats.mark_repeats(read_table(spark, data_dir, "documents")).select(
+    removed = repeats.mark_repeats(docs).select(
+        digest(utf8("text")).alias("owner"),
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    covered = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    joined = removed.join(passages.select("owner", covered.alias("n_passage_bytes")), "owner", "left")
+    return joined.drop("owner").fillna(0, "n_passage_bytes")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -249,16 +249,26 @@ def _kept_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
+def spans_by_text(
+    docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: int = MAX_BUCKET, min_words: int | None = None
+) -> DataFrame:
+    """One row per distinct text with repeats: ``owner``, its digest, and its ``spans`` as in ``mark_repeats``.
+
+    With ``min_words``, a repeated string that holds so many words counts too, however few bytes it has.
+    """
+    found = _search(docs, _cover_occurrences, min_length, max_bucket)
+    if min_words is not None:
+        short = word_windows.short_repeats(docs, min_words, min_length)
+        found = found.drop("passage").unionByName(short.withColumns({"times": F.lit(1), "period": F.lit(0)}))
+    return _repeated_spans(found)
+
+
 def _with_spans(
     docs: DataFrame, name: str, min_length: int, max_bucket: int, min_words: int | None = None
 ) -> tuple[DataFrame, Column]:
     """The rows with their spans, if any, under an unused ``name``, and the bytes of only those texts that have some."""
     owner = unused_name(docs, "owner")
-    found = _search(docs, _cover_occurrences, min_length, max_bucket)
-    if min_words is not None:
-        short = word_windows.short_repeats(docs, min_words, min_length)
-        found = found.drop("passage").unionByName(short.withColumns({"times": F.lit(1), "period": F.lit(0)}))
-    spans = _repeated_spans(found).toDF(owner, name)
+    spans = spans_by_text(docs, min_length, max_bucket, min_words).toDF(owner, name)
     joined = docs.withColumn(owner, digest(utf8("text"))).join(spans, owner, "left").drop(owner)
     return joined, F.when(F.col(name).isNotNull(), utf8("text"))
 

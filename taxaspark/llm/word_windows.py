@@ -6,9 +6,11 @@ far as the bytes around them agree, up to where the next window takes over. Ordi
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from taxaspark.llm import arrays
 from taxaspark.llm.frames import digest, stored, utf8, with_totals
 
+_CONTEXT = ["passage", "before", "after"]
 _WINDOWS = pa.schema(
-    dict.fromkeys(["owner", "passage", "before", "after"], pa.binary()) | dict.fromkeys(["start", "length"], pa.int32())
+    dict.fromkeys(["owner", *_CONTEXT], pa.binary()) | dict.fromkeys(["start", "length", "copies"], pa.int32())
 )
 _WINDOWS_PER_BATCH = 10_000
 
 
+def _runs(content: bytes, places: Iterable[tuple]) -> Iterator[tuple]:
+    """The windows of one text. Equal ones that overlap in equal surroundings are one run, so periodic text has few."""
+    runs = defaultdict(list)
+    for _, low, start, stop, high in places:
+        earlier = runs[hashlib.sha256(content[start:stop]).digest()[:16], content[low:start], content[stop:high]]
+        first, _, copies = earlier.pop() if earlier and earlier[-1][1] >= start else (start, stop, 0)
+        earlier.append((first, stop, copies + 1))
+    return ((context, *run) for context, found in runs.items() for run in found)
+
+
 def _chunk_windows(texts: pa.Array, owners: list[bytes], n_words: int, max_length: int) -> Iterator[tuple]:
     """The windows of under ``max_length`` bytes, each with the bytes ``before`` and ``after`` it that it can gain."""
     data, bounds = arrays.flat_bytes(texts)
@@ -37,9 +50,9 @@ def _chunk_windows(texts: pa.Array, owners: list[bytes], n_words: int, max_lengt
     lows = np.where(nth[first] > 0, ends[first - 1], bounds[text])
     highs = np.where(last + 1 < words.bounds[text + 1], words.starts.take(last + 1, mode="clip"), bounds[text + 1])
     places = text, np.maximum(lows, stops - max_length), starts, stops, np.minimum(highs, starts + max_length)
-    for row, low, start, stop, high in zip(*(column.tolist() for column in places)):
-        passage = hashlib.sha256(content[start:stop]).digest()[:16]
-        yield owners[row], passage, content[low:start], content[stop:high], start - bounds[row], stop - start
+    for row, in_text in groupby(zip(*(column.tolist() for column in places)), itemgetter(0)):
+        for context, start, stop, copies in _runs(content, in_text):
+            yield owners[row], *context, start - bounds[row], stop - start, copies
 
 
 def _short_windows(batches: Iterator[pa.RecordBatch], n_words: int, max_length: int) -> Iterator[pa.RecordBatch]:
@@ -51,28 +64,34 @@ def _short_windows(batches: Iterator[pa.RecordBatch], n_words: int, max_length:
                 yield pa.record_batch(list(zip(*some)), schema=_WINDOWS)
 
 
-def _recurring(rows: DataFrame) -> DataFrame:
-    return with_totals(rows, "passage", having="n_occurrences > 1", n_occurrences=F.count("*"))
+def _recurring(rows: DataFrame, key: str) -> DataFrame:
+    return with_totals(rows, key, having="n_occurrences > 1", n_occurrences=F.sum("copies"))
+
+
+def _gains(windows: DataFrame) -> DataFrame:
+    """The bytes that a window gains to the ``left`` and ``right``, once for all its copies in equal surroundings."""
+    contexts = windows.groupBy(*_CONTEXT).agg(F.sum("copies").alias("copies"))
+    # A negative gain counts bytes before the window.
+    gain = F.col("gain")
+    gained = F.when(gain < 0, F.substring("before", gain, -gain)).otherwise(F.substring("after", F.lit(1), gain))
+    grown = contexts.withColumn("gain", F.explode(F.sequence(-F.length("before"), F.length("after"))))
+    grown = grown.withColumn("grown", digest(F.concat("passage", (gain < 0).cast("string").cast("binary"), gained)))
+    repeated = _recurring(grown, "grown")
+    return stored(repeated.groupBy(*_CONTEXT).agg((-F.min(gain)).alias("left"), F.max(gain).alias("right")))
 
 
 def short_repeats(docs: DataFrame, min_words: int, max_length: int) -> DataFrame:
     """Stretches that cover every repeated string of at least ``min_words`` words and under ``max_length`` bytes.
 
-    Each is itself a repeated string of so many words: ``owner``, the digest of its text, ``start`` and ``length``.
+    Each lies within repeated strings of so many words: ``owner``, the digest of its text, ``start`` and ``length``.
     """
     if min_words < 2:
         raise ValueError("Repeats must be at least 2 words long.")
     texts = docs.select(utf8("text").alias("text")).withColumn("owner", digest("text"))
     cut = partial(_short_windows, n_words=min_words, max_length=max_length)
-    windows = stored(_recurring(stored(texts.mapInArrow(cut, from_arrow_schema(_WINDOWS)))))
-
-    # A negative gain counts bytes before the window.
-    gain = F.col("gain")
-    gained = F.when(gain < 0, F.substring("before", gain, -gain)).otherwise(F.substring("after", F.lit(1), gain))
-    grown = windows.withColumn("gain", F.explode(F.sequence(-F.length("before"), F.length("after")))).select(
+    windows = stored(_recurring(stored(texts.mapInArrow(cut, from_arrow_schema(_WINDOWS))), "passage"))
+    return windows.join(_gains(windows), _CONTEXT).select(
         "owner",
-        digest(F.concat("passage", (gain < 0).cast("string").cast("binary"), gained)).alias("passage"),
-        (F.col("start") + F.least(gain, F.lit(0))).alias("start"),
-        (F.col("length") + F.abs(gain)).alias("length"),
+        (F.col("start") - F.col("left")).alias("start"),
+        (F.col("left") + F.col("length") + F.col("right")).alias("length"),
     )
-    return _recurring(grown).select("owner", "start", "length").distinct()

@@ -1,9 +1,10 @@
 """Small made-up corpora, and plain versions of what the corpus operators compute."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -90,3 +91,22 @@ def repeats_by_all_windows(texts: Sequence[str | None], min_length: int) -> list
         return b"".join(content[start:stop] for start, stop in zip(cuts[::2], cuts[1::2]))
 
     return [(removed, rest(content, removed)) for content, removed in zip(contents, spans)]
+
+
+def passage_bytes_by_all_windows(texts: Sequence[str | None], min_length: int, min_words: int) -> list[int]:
+    """The number of bytes of each text in repeated strings that reach either size.
+
+    The shortest such string is taken from every byte, forwards and backwards.
+    """
+    enough_words, places = re.compile(rb"\s*+(?:\S++\s++){%d}\S" % (min_words - 1)), defaultdict(list)
+    for (number, text), step in product(enumerate(texts), (1, -1)):
+        content = (text or "").encode()[::step]
+        for start in range(len(content)):
+            match = enough_words.match(content, start, start + min_length)
+            stop = match.end() if match else start + min_length
+            if stop <= len(content):
+                places[step, content[start:stop]].append((number, range(len(content))[::step][start:stop]))
+    covered = [set() for _ in texts]
+    for number, positions in (place for found in places.values() if len(found) > 1 for place in found):
+        covered[number].update(positions)
+    return list(map(len, covered))

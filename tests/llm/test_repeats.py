@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import defaultdict
 from os.path import commonprefix
+from string import ascii_letters
 
 import pyarrow as pa
 import pytest
@@ -10,10 +11,12 @@ from taxaspark.llm import queries, repeats
 from taxaspark.llm.anchors import Anchoring
 from taxaspark.llm.repeats import mark_repeats, remove_repeats, repeat_groups
 from taxaspark.llm.suffix_intervals import maximal_repeats, repeat_reaches
+from taxaspark.llm.word_windows import short_repeats
 from tests.llm.support import (
     assert_clashing_columns_kept,
     documents,
     edited,
+    passage_bytes_by_all_windows,
     prose,
     repeats_by_all_windows,
     stored_rows,
@@ -78,6 +81,18 @@ def test_segments_hold_each_window_once_and_stay_few_in_periodic_text():
         assert len(segments) <= len(text) / 100
 
 
+def test_short_passages_stay_few_and_exact_in_periodic_text(spark):
+    texts = [f"{n} {'ho ' * 500}x{n} {'ho hum ' * 300}{n}{'ho ' * 60}" for n in range(5)]
+    texts += ["la " * 52, "do " * 51, "a b c " * 18]
+    stretches = rows_of(short_repeats(documents(spark, texts), 51, 240), "owner", "start", "length")
+    covered = defaultdict(set)
+    for owner, start, length in stretches:
+        covered[owner].update(range(start, start + length))
+    sizes = [len(covered[hashlib.sha256(text.encode()).digest()[:16]]) for text in texts]
+    assert sizes == passage_bytes_by_all_windows(texts, 240, 51)
+    assert len(stretches) <= 10 * len(texts)
+
+
 @pytest.mark.parametrize(("min_length", "max_bucket"), [(12, 4096), (30, 3)])
 def test_texts_of_few_letters(spark, min_length, max_bucket):
     draw = random.Random(min_length)
@@ -157,9 +172,31 @@ def test_an_empty_corpus_has_no_groups(spark):
 
 def test_query_matches_a_count_of_all_windows(spark, data_root):
     docs = stored_rows(str(data_root / "sf0.001"), "documents")
+    texts = [doc["text"] for doc in docs]
+    passage_bytes = passage_bytes_by_all_windows(texts, 240, 51)
     expected = [
-        (doc["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc, (spans, kept) in zip(docs, repeats_by_all_windows([doc["text"] for doc in docs], 400))
+        (doc["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_passage_bytes)
+        for doc, (spans, kept), n_passage_bytes in zip(docs, repeats_by_all_windows(texts, 400), passage_bytes)
         for size in [len(doc["text"].encode())]
     ]
     assert_same_rows(queries.repeated_passages(spark, str(data_root / "sf0.001")), expected)
+
+
+def test_query_reports_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    tiny, fifty = " ".join(ascii_letters[:51]), " ".join(ascii_letters[::-1][:50])
+    short, long = " ".join(f"w{n:04}" for n in range(51)), " ".join(f"word{n:04}" for n in range(51))
+    assert len(tiny) < 240 < len(short) < 400 < len(long)
+    cases = [(None, "", 0), ("", "", 0), (prose(0, 100), prose(0, 100), 0)]
+    for frame in "(%s)", "[%s]":
+        cases += [(frame % passage, frame % passage, len(passage)) for passage in (tiny, short)]
+        cases += [(frame % long, frame % "", len(long)), (frame % fifty, frame % fifty, 0)]
+    twice = " ".join(f"t{n:03}" for n in range(51))
+    cases.append((twice, twice, len(twice)))
+    docs, last = documents(spark, [text for text, _, _ in cases]), len(cases) - 1
+    docs.union(docs.where(docs["doc_id"] == last)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, size, size - len(kept), int(size > len(kept)), hashlib.sha256(kept).hexdigest(), n_passage_bytes)
+        for doc_id, (text, rest, n_passage_bytes) in [*enumerate(cases), (last, cases[last])]
+        for size, kept in [(len((text or "").encode()), rest.encode())]
+    ]
+    assert_same_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
