spatial_summary: keep a site's rows together through the shuffles

Symptom: spatial_summary shuffled 521 MB to summarize 54 MB of records and raster.
Evidence: Rows that belong together were dealt apart. Each raster row of a buffer went to another task (82 MB of runs, 172 MB of partial sums), joining on coordinates shuffled climate and regions again (48 MB), and the summary was shuffled per variable (27 MB).
Fix: Join runs to cells in blocks of 16 rows, carry a site as one stored number, and split an accession into variables after the last shuffle. Nothing new is broadcast, and adaptive execution can still split a hot block.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 950 -> 1003 s, shuffle 5.96 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.45 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 512 -> 503 MB; at 6 GB of input CPU 4307 -> 4387 s, shuffle 39.47 -> 21.29 GB, spill 0.64 -> 0.50 GB, read 11.59 -> 9.29 GB, longest task 51 -> 47 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 971 -> 976 s, shuffle 5.96 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.46 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 512 -> 503 MB.

@@ -1,6 +1,6 @@
 """Which polygons the buffers of sites meet, and by how much."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ OCCUPIED_SHARE = 0.33
 _BAND_DEGREES = 1 / 32
 
 
-def _candidates(sites: DataFrame, polygons: DataFrame) -> DataFrame:
+def _candidates(sites: DataFrame, polygons: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per site, polygon and tile: ``holds_site``, and the polygon's ``near_edges`` that reach the buffer's box."""
     lat, lon = F.col(LATITUDE), F.col(LONGITUDE)
     in_own_tile = (F.col("tile_row") == tile_index(lat)) & (F.col("tile_col") == tile_index(lon))
@@ -34,11 +34,12 @@ def _candidates(sites: DataFrame, polygons: DataFrame) -> DataFrame:
         near_edges=F.expr(near_edges),
     )
     relevant = candidates.where("holds_site OR size(near_edges) > 0")
-    return relevant.select(*SITE, "radius_m", "centre_lon", "feature_id", "holds_site", "near_edges")
+    site = dict.fromkeys([*key, LATITUDE, "radius_m"])
+    return relevant.select(*site, "centre_lon", "feature_id", "holds_site", "near_edges")
 
 
-def buffer_contacts(sites: DataFrame, polygons: DataFrame) -> DataFrame:
-    """The sites and each ``feature_id`` that their buffers share a point with, in one or more rows.
+def buffer_contacts(sites: DataFrame, polygons: DataFrame, key: Sequence[str] = SITE) -> DataFrame:
+    """The sites, named by their ``key``, and each ``feature_id`` that their buffers share a point with, in one or more rows.
 
     A buffer meets a polygon when the polygon holds its site, which sets ``holds_site`` in one of the rows, or when the
     outline touches one of its slabs, which sets ``is_near_outline``. Most sites lie far from any outline and are
@@ -47,7 +48,7 @@ def buffer_contacts(sites: DataFrame, polygons: DataFrame) -> DataFrame:
     line, holds_site = F.col("edge"), F.col("holds_site")
     south = F.greatest(F.least(line.y1, line.y2), F.col("bottom_lat"))
     north = F.least(F.greatest(line.y1, line.y2), F.col("top_lat"))
-    slabs = buffer_slabs(_candidates(sites, polygons), first_only=holds_site)
+    slabs = buffer_slabs(_candidates(sites, polygons, key), first_only=holds_site)
     in_slab = computed_once(
         slabs.withColumn("edge", F.explode_outer("near_edges")).where(holds_site | (south <= north)),
         south_offset=F.coalesce(lon_at(line, south), line.x1) - F.col("centre_lon"),
@@ -58,18 +59,23 @@ def buffer_contacts(sites: DataFrame, polygons: DataFrame) -> DataFrame:
     passes_east = F.expr("south_offset > south_reach AND north_offset > north_reach")
     passes_west = F.expr("south_offset < -south_reach AND north_offset < -north_reach")
     touching = in_slab.where(holds_site | ~(passes_east | passes_west))
-    return touching.select(*SITE, "radius_m", "feature_id", holds_site, line.isNotNull().alias("is_near_outline"))
+    return touching.select(*key, "radius_m", "feature_id", holds_site, line.isNotNull().alias("is_near_outline"))
 
 
 def _n_polygons() -> Column:
     return F.size(F.collect_set("feature_id")).cast("long").alias("n_polygons")
 
 
-def region_overlay(sites: DataFrame, regions: DataFrame, fields: Mapping[str, str] = ECOREGION_FIELDS) -> DataFrame:
-    """Per site whose buffer meets a region, the sorted distinct names of each field. Any contact counts."""
+def region_overlay(
+    sites: DataFrame, regions: DataFrame, fields: Mapping[str, str] = ECOREGION_FIELDS, key: Sequence[str] = SITE
+) -> DataFrame:
+    """Per site whose buffer meets a region, the sorted distinct names of each field. Any contact counts.
+
+    The columns ``key`` name the site, and the result is partitioned by them.
+    """
     names = [F.col(attribute).cast("string").alias(field) for field, attribute in fields.items()]
-    met = buffer_contacts(sites, regions).join(lookup_scan(regions.select("feature_id", *names)), "feature_id")
-    return met.groupBy(*SITE).agg(
+    met = buffer_contacts(sites, regions, key).join(lookup_scan(regions.select("feature_id", *names)), "feature_id")
+    return met.groupBy(*key).agg(
         _n_polygons(), *(F.sort_array(F.collect_set(field)).alias(field) for field in fields)
     )
 

@@ -229,19 +229,25 @@ def merge_summaries(records: DataFrame) -> DataFrame:
 
 
 def summary_by_variable(records: DataFrame) -> DataFrame:
-    """Both summaries as a flat table: a row for every accession and climate variable, each with the region counts."""
+    """Both summaries as a flat table: a row for every accession and climate variable, each with the region counts.
+
+    An accession is split into its variables after the last shuffle, so its region names are not sent once for each.
+    """
     field = F.col("region_field")
-    counts = [
-        F.max(F.when(field == name, F.col("region_count"))).alias(f"{name}_count")
-        for name in nested_names(records, REGIONS)
-    ]
-    ecoregions = F.max(F.when(field == "ecoregion", F.col("region_values"))).alias("ecoregion_values")
-    regions = region_summary(records, "accession").groupBy("accession").agg(*counts, ecoregions)
+    regions = {f"{name}_count": F.when(field == name, F.col("region_count")) for name in nested_names(records, REGIONS)}
+    regions["ecoregion_values"] = F.when(field == "ecoregion", F.col("region_values"))
+    facts = union_all(
+        records.groupBy("accession").agg(F.count("*").alias("n_records")),
+        region_summary(records.where(F.col("accession").isNotNull()), "accession"),
+        climate_summary(records).select("accession", F.struct("variable", F.struct(*STATISTIC_COLUMNS)).alias("entry")),
+    )
+    gathered = facts.groupBy("accession").agg(
+        F.max("n_records").alias("n_records"),
+        F.map_from_entries(F.collect_list("entry")).alias("by_variable"),
+        *(F.max(value).alias(name) for name, value in regions.items()),
+    )
     return (
-        records.groupBy("accession")
-        .agg(F.count("*").alias("n_records"))
-        .join(regions, "accession", "left")
-        .withColumn("variable", F.explode(F.lit(nested_names(records, CLIMATE))))
-        .join(climate_summary(records), _GROUP, "left")
-        .select(*_GROUP, "n_records", *STATISTIC_COLUMNS, *regions.drop("accession").columns)
+        gathered.withColumn("variable", F.explode(F.lit(nested_names(records, CLIMATE))))
+        .withColumn("statistics", F.try_element_at("by_variable", "variable"))
+        .select(*_GROUP, "n_records", "statistics.*", *regions)
     )

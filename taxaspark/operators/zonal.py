@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaspark.functions.climate import MEAN_TEMPERATURE, YEARLY_RAIN, climate_units, real_units
 from taxaspark.functions.geometry import encloses
-from taxaspark.functions.numbers import finite
+from taxaspark.functions.numbers import clamp, finite
 from taxaspark.grid import ZONE_CELLS, ZONES, Grid
 from taxaspark.operators.buffers import buffer_boxes, buffer_slabs, reach_at
 from taxaspark.operators.relational import computed_once, span, union_all
@@ -15,14 +15,16 @@ from taxaspark.operators.tiles import TILE, polygon_tiles, tile_of, tiles_of_box
 from taxaspark.schemas import CLIMATE_VARIABLES, SITE
 from taxaspark.workspace import is_small_scan, lookup_scan, lookup_table
 
-# Cells of one raster row that share a join key.
+# The cells that share a join key: a band of raster rows, cut into strips of columns. Larger blocks split fewer buffers,
+# but a run is compared with every cell of its block.
+BAND_ROWS = 16
 STRIP_CELLS = 32
 
 # The scan of the raster gets one range of cells per sector of the map, so at most 7 x 13 of them.
 _SECTOR_DEGREES = 30
 
 
-def _raster_runs(sites: DataFrame, grid: Grid) -> DataFrame:
+def _raster_runs(sites: DataFrame, grid: Grid, key: Sequence[str]) -> DataFrame:
     """Per buffer and raster row, the run ``first_col`` to ``last_col`` of the cells whose centres it holds."""
     first_row = F.floor(grid.rows_down_to(F.col("top_lat")) + 0.5)
     last_row = F.floor(grid.rows_down_to(F.col("bottom_lat")) + 0.5) - 1
@@ -33,7 +35,7 @@ def _raster_runs(sites: DataFrame, grid: Grid) -> DataFrame:
     runs = computed_once(
         rows, first_col=F.ceil(grid.columns_up_to(west) - 0.5), last_col=F.floor(grid.columns_up_to(east) - 0.5)
     )
-    return runs.select(*SITE, "cell_row", "first_col", "last_col")
+    return runs.select(*key, "cell_row", "first_col", "last_col")
 
 
 def cropped(cells: DataFrame, sites: DataFrame, grid: Grid = Grid()) -> DataFrame:
@@ -65,36 +67,54 @@ def _cells_near(sites: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
     return cells.withColumns(tile).join(reached, TILE, "left_semi").drop(*TILE)
 
 
-def cells_in_buffers(sites: DataFrame, cells: DataFrame, grid: Grid = Grid()) -> DataFrame:
-    """One row per site and raster cell whose centre lies in its buffer.
+def cells_in_buffers(sites: DataFrame, cells: DataFrame, grid: Grid = Grid(), key: Sequence[str] = SITE) -> DataFrame:
+    """One row per site, named by its ``key``, and raster cell whose centre lies in its buffer.
 
     A buffer enters the join as a few runs of cells rather than cell by cell, so the rows that are shuffled grow
-    with its height, not its area.
+    with its height, not its area. The runs of one band meet their cells in the same task, which can therefore sum
+    most buffers whole. A raster that is broadcast needs no bands for that.
     """
+    nearby, band_rows = (cells, 1) if is_small_scan(cells) else (_cells_near(sites, cells, grid), BAND_ROWS)
+    band = F.floor(F.col("cell_row") / band_rows).alias("band")
+
+    def place_in_block(column: str) -> Column:
+        across = clamp(F.col(column) - F.col("strip") * STRIP_CELLS, 0, STRIP_CELLS - 1)
+        return F.pmod("cell_row", band_rows) * STRIP_CELLS + across
+
     strips = span(F.floor(F.col("first_col") / STRIP_CELLS), F.floor(F.col("last_col") / STRIP_CELLS))
-    runs = _raster_runs(sites, grid).withColumn("strip", F.explode(strips))
-    nearby = cells if is_small_scan(cells) else _cells_near(sites, cells, grid)
+    runs = _raster_runs(sites, grid, key).withColumn("strip", F.explode(strips))
+    ends = place_in_block("first_col").alias("first_place"), place_in_block("last_col").alias("last_place")
     keyed_cells = lookup_scan(nearby.withColumn("strip", F.floor(F.col("cell_col") / STRIP_CELLS)))
-    matches = runs.join(keyed_cells, ["cell_row", "strip"])
-    inside = F.col("cell_col").between(F.col("first_col"), F.col("last_col"))
-    return matches.where(inside).select(*SITE, *cells.columns)
+    keyed_cells = keyed_cells.select("*", band, place_in_block("cell_col").alias("place"))
+    matches = runs.select(*key, band, "strip", *ends).join(keyed_cells, ["band", "strip"])
+    return matches.where("place BETWEEN first_place AND last_place").select(*key, *cells.columns)
 
 
 def zonal_climate(
-    sites: DataFrame, cells: DataFrame, variables: Sequence[str] = CLIMATE_VARIABLES, grid: Grid = Grid()
+    sites: DataFrame,
+    cells: DataFrame,
+    variables: Sequence[str] = CLIMATE_VARIABLES,
+    grid: Grid = Grid(),
+    key: Sequence[str] = SITE,
 ) -> DataFrame:
     """Per site, the number of cells in its buffer and the mean of each variable over them, in real units.
 
-    A variable without a value in the buffer is null; there is no fallback to the nearest cell.
+    A variable without a value in the buffer is null; there is no fallback to the nearest cell. The columns ``key``
+    tell the sites apart, and the result is partitioned by them.
     """
     values = cropped(cells, sites, grid).select(*ZONES, *(finite(F.col(name)).alias(name) for name in variables))
+    carried = [name for name in SITE if name not in key]
     # Each site also enters without a cell, which keeps the empty ones without a second join.
     means = (
-        union_all(cells_in_buffers(sites, values, grid), sites.select(*SITE))
-        .groupBy(*SITE)
-        .agg(F.count("cell_col").alias("n_cells"), *(F.avg(name).alias(name) for name in variables))
+        union_all(cells_in_buffers(sites, values, grid, key), sites.select(*key, *carried))
+        .groupBy(*key)
+        .agg(
+            *(F.max(name).alias(name) for name in carried),
+            F.count("cell_col").alias("n_cells"),
+            *(F.avg(name).alias(name) for name in variables),
+        )
     )
-    return means.select(*SITE, "n_cells", *(climate_units(name, F.col(name)).alias(name) for name in variables))
+    return means.withColumns({name: climate_units(name, F.col(name)) for name in variables})
 
 
 def region_climate(regions: DataFrame, cells: DataFrame, name: str = "eco_name", grid: Grid = Grid()) -> DataFrame:
