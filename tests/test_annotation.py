@@ -1,4 +1,4 @@
-"""What annotating and summarizing cost, judged by their plans, and what they do with odd rows."""
+"""What annotating and summarizing cost, judged by plans and rows read, and what they do with odd rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from taxaspark import schemas, workspace
 from taxaspark.grid import Grid
 from taxaspark.operators import annotation, buffers, summaries, zonal
 from taxaspark.schemas import CLIMATE, REGIONS, SITE
-from tests.support import assert_same_rows, box, executed_plan, polygons, rows_of, table
+from tests.support import assert_same_rows, box, executed_plan, polygons, rows_of, rows_read, table
 
 RECORDS = schemas.struct(schemas.uniform(SITE, schemas.DOUBLE), accession=schemas.TEXT)
 ANNOTATED = schemas.annotated(["bio2", "bio3"], ["realm", "ecoregion"])
@@ -71,3 +71,23 @@ def test_the_flat_summary_of_odd_records(odd_annotated):
 def test_the_flat_summary_is_not_shuffled_by_variable(odd_annotated):
     plan = executed_plan(summaries.summary_by_variable(odd_annotated))
     assert "Exchange" not in plan[: plan.index("Generate explode([bio2,bio3])")]
+
+
+def test_passes_over_sites_that_are_too_many_to_broadcast(spark, layers, monkeypatch):
+    monkeypatch.setattr(workspace, "BROADCAST_MAX_SCAN_BYTES", 0)
+    records = table(spark, RECORDS, [(number / 1000, 0.0, 1000.0, "A") for number in range(500)])
+    assert rows_read(spark, lambda: rows_of(annotation.annotate(records, layers))) // 500 == 4
+
+
+def test_the_nested_summary_takes_two_passes(spark):
+    rows = [{"accession": "A", CLIMATE: {"bio2": float(n)}, REGIONS: {"realm": [str(n % 3)]}} for n in range(500)]
+    records = workspace.materialize(table(spark, ANNOTATED, rows))
+    assert rows_read(spark, lambda: summaries.merge_summaries(records)) // 500 == 2
+
+
+@pytest.mark.parametrize("max_gathered", [2, summaries.MAX_GATHERED_RECORDS])
+def test_the_nested_summary_of_odd_records(odd_annotated, monkeypatch, max_gathered):
+    monkeypatch.setattr(summaries, "MAX_GATHERED_RECORDS", max_gathered)
+    figures = f"{CLIMATE}.bio2.mean", f"{CLIMATE}.bio3", f"{REGIONS}.realm.values", f"{REGIONS}.ecoregion.values"
+    summary = summaries.merge_summaries(odd_annotated).select("accession", "species", "tax_id", "n_records", *figures)
+    assert_same_rows(summary, [("A", "a", 1, 3, 2.0, None, [], ["a", "b"]), ("B", None, None, 1, *[None] * 4)])
