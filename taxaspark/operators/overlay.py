spatial_summary: share crowded raster blocks between tasks

Symptom: With a fifth of all sites in one raster block, one task needed more memory than before runs were joined in blocks.
Evidence: That task received every run of the block, and its partition was too small for adaptive execution to split.
Fix: Count buffers per map tile in the pass that already finds the tiles. Sites in a crowded tile are dealt over more tasks as their number grows, and each task gets a copy of the cells.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 950 -> 1003 s, shuffle 5.96 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.45 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 512 -> 503 MB; at 6 GB of input CPU 4307 -> 4387 s, shuffle 39.47 -> 21.29 GB, spill 0.64 -> 0.50 GB, read 11.59 -> 9.29 GB, longest task 51 -> 47 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 971 -> 976 s, shuffle 5.96 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.46 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 512 -> 503 MB.

@@ -39,7 +39,7 @@ def _candidates(sites: DataFrame, polygons: DataFrame, key: Sequence[str]) -> Da
 
 
 def buffer_contacts(sites: DataFrame, polygons: DataFrame, key: Sequence[str] = SITE) -> DataFrame:
-    """The sites, named by their ``key``, and each ``feature_id`` that their buffers share a point with, in one or more rows.
+    """Each site's ``key`` and each ``feature_id`` that its buffer shares a point with, in one or more rows.
 
     A buffer meets a polygon when the polygon holds its site, which sets ``holds_site`` in one of the rows, or when the
     outline touches one of its slabs, which sets ``is_near_outline``. Most sites lie far from any outline and are

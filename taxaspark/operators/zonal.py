@@ -9,7 +9,7 @@ from taxaspark.functions.climate import MEAN_TEMPERATURE, YEARLY_RAIN, climate_u
 from taxaspark.functions.geometry import encloses
 from taxaspark.functions.numbers import clamp, finite
 from taxaspark.grid import ZONE_CELLS, ZONES, Grid
-from taxaspark.operators.buffers import buffer_boxes, buffer_slabs, reach_at
+from taxaspark.operators.buffers import BUFFERS_PER_TASK, buffer_boxes, buffer_slabs, reach_at
 from taxaspark.operators.relational import computed_once, span, union_all
 from taxaspark.operators.tiles import TILE, polygon_tiles, tile_of, tiles_of_box
 from taxaspark.schemas import CLIMATE_VARIABLES, SITE
@@ -61,10 +61,10 @@ def cropped(cells: DataFrame, boxes: DataFrame, grid: Grid = Grid()) -> DataFram
 
 
 def _reached_tiles(boxes: DataFrame) -> DataFrame:
-    """Every map tile that a box touches, with one box around all that do."""
+    """Every map tile that a box touches, with the number ``n_boxes`` of those that do and one box around them."""
     sides = {"west": F.min, "south": F.min, "east": F.max, "north": F.max}
     outermost = (extreme(side).alias(side) for side, extreme in sides.items())
-    return lookup_table(tiles_of_box(boxes).groupBy(*TILE).agg(*outermost))
+    return lookup_table(tiles_of_box(boxes).groupBy(*TILE).agg(F.count("*").alias("n_boxes"), *outermost))
 
 
 def _cells_near(reached: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
@@ -73,12 +73,24 @@ def _cells_near(reached: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
     return cells.withColumns(tile).join(reached, TILE, "left_semi").drop(*TILE)
 
 
-def cells_in_buffers(sites: DataFrame, cells: DataFrame, grid: Grid = Grid(), key: Sequence[str] = SITE) -> DataFrame:
+def _with_n_parts(rows: DataFrame, reached: DataFrame, grid: Grid) -> DataFrame:
+    """Add ``n_parts``: how many tasks share a row's block, going by the buffers in the map tile at its centre."""
+    lon = grid.centre_lon((F.col("strip") + 0.5) * STRIP_CELLS)
+    lat = grid.centre_lat((F.col("band") + 0.5) * BAND_ROWS)
+    crowded = reached.where(F.col("n_boxes") > BUFFERS_PER_TASK).select(*TILE, "n_boxes")
+    n_parts = F.coalesce(F.ceil(F.col("n_boxes") / BUFFERS_PER_TASK), F.lit(1)).alias("n_parts")
+    return rows.withColumns(tile_of(lon, lat)).join(crowded, TILE, "left").select(*rows.columns, n_parts)
+
+
+def cells_in_buffers(
+    sites: DataFrame, cells: DataFrame, grid: Grid = Grid(), key: Sequence[str] = SITE, reached: DataFrame | None = None
+) -> DataFrame:
     """One row per site, named by its ``key``, and raster cell whose centre lies in its buffer.
 
     A buffer enters the join as a few runs of cells rather than cell by cell, so the rows that are shuffled grow
     with its height, not its area. The runs of one band meet their cells in the same task, which can therefore sum
-    most buffers whole. A raster that is broadcast needs no bands for that.
+    most buffers whole. A raster that is broadcast needs no bands for that. Where the ``reached`` tiles are crowded,
+    the sites are dealt over several tasks, and each of these gets a copy of the cells.
     """
     band_rows = 1 if is_small_scan(cells) else BAND_ROWS
     band = F.floor(F.col("cell_row") / band_rows).alias("band")
@@ -90,9 +102,15 @@ def cells_in_buffers(sites: DataFrame, cells: DataFrame, grid: Grid = Grid(), ke
     strips = span(F.floor(F.col("first_col") / STRIP_CELLS), F.floor(F.col("last_col") / STRIP_CELLS))
     runs = _raster_runs(sites, grid, key).withColumn("strip", F.explode(strips))
     ends = place_in_block("first_col").alias("first_place"), place_in_block("last_col").alias("last_place")
-    keyed_cells = lookup_scan(cells.withColumn("strip", F.floor(F.col("cell_col") / STRIP_CELLS)))
+    keyed_cells = cells.withColumn("strip", F.floor(F.col("cell_col") / STRIP_CELLS))
     keyed_cells = keyed_cells.select("*", band, place_in_block("cell_col").alias("place"))
-    matches = runs.select(*key, band, "strip", *ends).join(keyed_cells, ["band", "strip"])
+    runs, block = runs.select(*key, band, "strip", *ends), ["band", "strip"]
+    if reached is not None and band_rows > 1:
+        runs = _with_n_parts(runs, reached, grid).withColumn("part", F.pmod(F.xxhash64(*key), "n_parts"))
+        every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+        keyed_cells = _with_n_parts(keyed_cells, reached, grid).withColumn("part", every_part)
+        block.append("part")
+    matches = runs.join(lookup_scan(keyed_cells), block)
     return matches.where("place BETWEEN first_place AND last_place").select(*key, *cells.columns)
 
 
@@ -108,16 +126,16 @@ def zonal_climate(
     A variable without a value in the buffer is null; there is no fallback to the nearest cell. The columns ``key``
     tell the sites apart, and the result is partitioned by them.
     """
-    boxes = buffer_boxes(sites)
+    boxes, reached = buffer_boxes(sites), None
     if not is_small_scan(cells):
         # The boxes of the tiles hold those of the buffers, so one pass over the sites serves both filters.
-        boxes = _reached_tiles(boxes)
-        cells = _cells_near(boxes, cells, grid)
+        boxes = reached = _reached_tiles(boxes)
+        cells = _cells_near(reached, cells, grid)
     values = cropped(cells, boxes, grid).select(*ZONES, *(finite(F.col(name)).alias(name) for name in variables))
     carried = [name for name in SITE if name not in key]
     # Each site also enters without a cell, which keeps the empty ones without a second join.
     means = (
-        union_all(cells_in_buffers(sites, values, grid, key), sites.select(*key, *carried))
+        union_all(cells_in_buffers(sites, values, grid, key, reached), sites.select(*key, *carried))
         .groupBy(*key)
         .agg(
             *(F.max(name).alias(name) for name in carried),

@@ -42,6 +42,13 @@ def test_a_small_buffer_meets_all_its_cells_in_one_task(spark, monkeypatch, requ
     rows, tasks = zip(*rows_of(met))
     assert (len(set(rows)), len(set(tasks))) == (10, 1)
 
+    monkeypatch.setattr(zonal, "BUFFERS_PER_TASK", 2)
+    crowd = buffers.sites_of(table(spark, RECORDS, [(-0.08, 0.16, 6000.0 + n / 1000, "A") for n in range(20)]))
+    met = zonal.cells_in_buffers(crowd, cells, GRID, reached=zonal._reached_tiles(buffers.buffer_boxes(crowd)))
+    placed = rows_of(met.select(F.spark_partition_id(), *SITE))
+    assert (len(placed), len(set(placed))) == (20 * len(rows), 20)
+    assert len({task for task, *_ in placed}) > 1
+
 
 def test_climate_and_regions_are_joined_where_they_were_grouped(spark, layers):
     merged = annotation.merge_annotations(buffers.sites_of(table(spark, RECORDS, [(0.0, 0.0, 1000.0, "A")])), layers)
@@ -70,7 +77,8 @@ def test_the_flat_summary_of_odd_records(odd_annotated):
 
 def test_the_flat_summary_is_not_shuffled_by_variable(odd_annotated):
     plan = executed_plan(summaries.summary_by_variable(odd_annotated))
-    assert "Exchange" not in plan[: plan.index("Generate explode([bio2,bio3])")]
+    after_split = plan[: plan.index("Generate explode([bio2,bio3])")]
+    assert "Exchange" not in after_split and "Join" not in after_split
 
 
 def test_passes_over_sites_that_are_too_many_to_broadcast(spark, layers, monkeypatch):
